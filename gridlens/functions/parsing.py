@@ -1,17 +1,25 @@
 """Strict readers for the fields of delivered text files. Whatever is unreadable becomes null."""
 
 import re
-from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import utc_wall_time
 from gridlens.functions.numbers import ColumnOrName, as_column
 
-ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
-# What each element of a time pattern has to look like. Spark alone would also take signed and longer years.
-_PATTERN_SHAPES = {"yyyy": r"(?!0000)\d{4}", "XXX": r"[+-]\d\d:\d\d", "'": ""}
+ISO_WITH_OFFSET = "yyyy-MM-ddTHH:mm:ss+hh:nn"
+
+# The elements of a time pattern, each as wide as the text that it stands for, and what that text may be.
+_ELEMENTS = {
+    "+hh:nn": r"[+-]\d\d:[0-5]\d",
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"([01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+_ELEMENT = re.compile("(" + "|".join(map(re.escape, _ELEMENTS)) + ")")
 
 
 def field(fields: ColumnOrName, index: int) -> Column:
@@ -35,20 +43,22 @@ def parse_index(text: ColumnOrName) -> Column:
 def parse_instant(text: ColumnOrName, pattern: str = ISO_WITH_OFFSET) -> Column:
     """The instant named by a time with an offset, written exactly as ``pattern`` says.
 
-    Patterns are made of ``yyyy MM dd HH mm ss XXX`` and separators. None is ever guessed,
-    since 01/02 is a valid date in both orders.
+    A pattern has ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and, for the offset, ``+hh:nn``, with any
+    text between them. It is never guessed, since 01/02 is a valid date in both orders.
     """
-    text = as_column(text)
-    shape = re.sub("yyyy|MM|dd|HH|mm|ss|XXX|'", lambda m: _PATTERN_SHAPES.get(m[0], r"\d\d"), re.escape(pattern))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_timestamp(text, F.lit(pattern)))
+    return _rewritten(as_column(text), pattern, ISO_WITH_OFFSET).try_cast("timestamp")
 
 
 def parse_wall_time(text: ColumnOrName, pattern: str) -> Column:
-    """A clock time without a zone, written exactly as ``pattern`` says."""
-    return utc_wall_time(parse_instant(F.concat(text, F.lit("+00:00")), pattern + "XXX"))
-
-
-def utc_datetime(text: str) -> datetime:
-    """Read an ISO time given as a job argument; without an offset it is taken as UTC."""
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    """Like :func:`parse_instant`, for a clock time without an offset."""
+    return _rewritten(as_column(text), pattern, "yyyy-MM-dd HH:mm:ss").try_cast("timestamp_ntz")
+
+
+def _rewritten(text: Column, pattern: str, target: str) -> Column:
+    """Text that fits ``pattern``, rearranged as ``target``. Casting that is thrice as fast as ``to_timestamp``."""
+    shape = "".join(_ELEMENTS.get(part, re.escape(part)) for part in _ELEMENT.split(pattern))
+    parts = [
+        text.substr(pattern.index(part) + 1, len(part)) if part in _ELEMENTS else F.lit(part)
+        for part in filter(None, _ELEMENT.split(target))
+    ]
+    return F.when(text.rlike(rf"\A{shape}\z"), text if pattern == target else F.concat(*parts))

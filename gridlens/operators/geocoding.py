@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.geo import has_position
 from gridlens.operators.arrow import Columns, map_rows
 from gridlens.operators.cleaning import keep_first, keep_last
-from gridlens.runtime import materialize
+from gridlens.runtime import materialize, spread
 
 # Shorter words are too easily one typing error away from something unrelated.
 MIN_LOOSE_LETTERS = 5
@@ -88,7 +88,7 @@ def _decompose(batch: pa.RecordBatch) -> Columns:
 
 def _with_words(df: DataFrame) -> DataFrame:
     """Add the ``words`` of ``name_key``, without accents, apostrophes and punctuation."""
-    decomposed = map_rows(df, df.columns, _decompose, "_decomposed string", 10_000)
+    decomposed = map_rows(spread(df, "name_key"), df.columns, _decompose, "_decomposed string", 10_000)
     plain = F.regexp_replace(F.lower("_decomposed"), r"[\p{M}'’]", "")
     return decomposed.withColumn("words", F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")).drop("_decomposed")
 

@@ -26,7 +26,7 @@ _SERIES = "_series"
 _MARKS_PER_CHUNK = 16
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SeriesOrder:
     """Rows grouped into series by ``keys`` and ordered by ``by``, which must be unique in a series.
 
@@ -38,6 +38,7 @@ class SeriesOrder:
     by: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    may_be_long: Column | None = None
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str], by: Sequence[str], identity: Sequence[str] = ()) -> SeriesOrder:
@@ -60,14 +61,17 @@ class SeriesOrder:
                 break
             stride *= math.ceil(total / MAX_CUTS)
 
-        cuts = (
+        cuts = materialize(
             marks.withColumn("rank", F.row_number().over(Window.partitionBy(_SERIES).orderBy("mark")))
             .where(F.col("rank") % _MARKS_PER_CHUNK == 0)
             .groupBy(_SERIES)
             .agg(F.sort_array(F.collect_list("mark")).alias("_cuts"))
             .where(F.size("_cuts") > 1)
         )
-        return cls(keys, by, materialize(cuts), most)
+        # Unlike a join with the cuts, a list of keys is pushed down to the scan.
+        leading = F.col(keys[0])
+        long_keys = [row[0] for row in cuts.select(F.col(_SERIES)[keys[0]]).collect()]
+        return cls(keys, by, cuts, most, leading.isin(long_keys) | leading.isNull())
 
     @property
     def is_cut(self) -> bool:
@@ -90,19 +94,12 @@ class SeriesOrder:
         return Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
     def chunked(self, df: DataFrame) -> DataFrame:
-        """Label each row with its chunk, by binary search in its series' cuts."""
-        if not self.is_cut:
-            return df
-        here = F.struct(*self.by)
-        df = df.join(F.broadcast(self.cuts), self._same_series, "left").withColumn(CHUNK, F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(CHUNK) + 2**bit
-            df = df.withColumn(CHUNK, F.when(F.get("_cuts", further - 1) <= here, further).otherwise(F.col(CHUNK)))
-        return df.drop(_SERIES, "_cuts")
+        """Label each row with its chunk."""
+        return self._labelled(df, "left") if self.is_cut else df
 
     def long_series(self, df: DataFrame) -> DataFrame:
         """The rows of the series that were cut, labelled with their chunk."""
-        return self.chunked(df.join(F.broadcast(self.cuts.select(_SERIES)), self._same_series, "left_semi"))
+        return self._labelled(df.where(self.may_be_long), "inner")
 
     def with_carry(self, df: DataFrame, per_chunk: DataFrame, *carried: Column) -> DataFrame:
         """Label rows with their chunk and attach ``carried``, computed on a table with one row per chunk.
@@ -160,8 +157,7 @@ class SeriesOrder:
 
     def fill_forward(self, df: DataFrame, column: str) -> DataFrame:
         """Replace each null in ``column`` with the series' latest earlier value."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        latest = F.last(column, ignorenulls=True).over(so_far)
+        latest = F.last(column, ignorenulls=True).over(self._so_far)
         if self.is_cut:
             closing = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self.by)))
             closings = self.long_series(df).groupBy(*self.parts).agg(closing.alias("_closing"))
@@ -172,13 +168,45 @@ class SeriesOrder:
     def with_run_number(self, df: DataFrame, compared: Sequence[str], continues: Column, name: str) -> DataFrame:
         """Number each series' runs of neighbouring rows from 1.
 
-        A row stays in the run where ``continues`` is true. That condition sees the row before it as
-        ``previous_<column>`` for each column in ``compared``.
+        A row stays in the run where ``continues`` is true. That condition sees the ``compared``
+        columns of the row, and those of the row before it as ``previous_<column>``.
         """
-        previous = {f"previous_{column}": (column, 1) for column in compared}
-        flagged = self.with_lags(df, previous).withColumn("_opens", F.when(continues, 0).otherwise(1))
-        numbered = self.with_sum_before(flagged.drop(*previous), F.col("_opens"), name)
-        return numbered.withColumn(name, F.col(name) + F.col("_opens")).drop("_opens")
+        opens = F.when(continues, 0).otherwise(1)
+
+        def beside_previous(rows: DataFrame, window: WindowSpec, prefix: str = "") -> DataFrame:
+            return rows.withColumns({f"previous_{column}": F.lag(prefix + column).over(window) for column in compared})
+
+        rows, runs_before = df, F.lit(0)
+        if self.is_cut:
+            place = F.struct(*self.by)
+            chunks = (
+                beside_previous(self.long_series(df), self.window)
+                .groupBy(*self.parts)
+                .agg(
+                    F.sum(opens).alias("_runs"),
+                    *[F.min_by(column, place).alias(column) for column in compared],
+                    *[F.max_by(column, place).alias(f"_last_{column}") for column in compared],
+                )
+            )
+            # Each chunk counts its first row as opening a run. Take that back where the run began earlier.
+            edges = beside_previous(chunks, Window.partitionBy(*self.keys).orderBy(CHUNK), prefix="_last_")
+            carried = F.sum(F.col("_runs") + opens - 1).over(self.earlier_chunks) + opens - 1
+            rows, runs_before = self.with_carry(df, edges, carried.alias("_before")), F.coalesce("_before", F.lit(0))
+        number = F.sum(opens).over(self._so_far) + runs_before
+        return beside_previous(rows, self.window).select(*df.columns, number.alias(name))
+
+    def _labelled(self, df: DataFrame, how: str) -> DataFrame:
+        """Find each row's chunk by binary search in its series' cuts."""
+        here = F.struct(*self.by)
+        df = df.join(F.broadcast(self.cuts), self._same_series, how).withColumn(CHUNK, F.lit(0))
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = F.col(CHUNK) + 2**bit
+            df = df.withColumn(CHUNK, F.when(F.get("_cuts", further - 1) <= here, further).otherwise(F.col(CHUNK)))
+        return df.drop(_SERIES, "_cuts")
+
+    @property
+    def _so_far(self) -> WindowSpec:
+        return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     @property
     def _same_series(self) -> Column:

@@ -1 +1,30 @@
 """Jobs on vehicles: battery ratings, stored energy, and what fleets mean to the grid."""
+
+from gridlens.plans.fleet.balances import battery_daily_balance
+from gridlens.plans.fleet.batteries import (
+    battery_event_validation,
+    battery_ledger,
+    battery_sessions,
+    battery_time_to_full,
+)
+from gridlens.plans.fleet.grid import battery_event_frequency, fleet_energy_cost, fleet_energy_hourly, fleet_imbalance
+from gridlens.plans.fleet.live import battery_ledger_stream, fleet_monitor_stream, vehicle_state_stream
+from gridlens.plans.fleet.ratings import fleet_rated_capacity, vehicle_charge_times, vehicle_ratings
+
+__all__ = [
+    "battery_daily_balance",
+    "battery_event_frequency",
+    "battery_event_validation",
+    "battery_ledger",
+    "battery_ledger_stream",
+    "battery_sessions",
+    "battery_time_to_full",
+    "fleet_energy_cost",
+    "fleet_energy_hourly",
+    "fleet_imbalance",
+    "fleet_monitor_stream",
+    "fleet_rated_capacity",
+    "vehicle_charge_times",
+    "vehicle_ratings",
+    "vehicle_state_stream",
+]

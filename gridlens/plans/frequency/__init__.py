@@ -1 +1,63 @@
 """Jobs on grid frequency: the meter feed, the monthly files, and forecasts."""
+
+from gridlens.plans.frequency.feed import (
+    frequency_archive_export,
+    frequency_clip_band,
+    frequency_daily_quality,
+    frequency_dedup_first,
+    frequency_excursions,
+    frequency_gap_report,
+    frequency_head,
+    frequency_impute_mean,
+    frequency_minute_autocorrelation,
+    frequency_month_coverage,
+    frequency_month_scan,
+    frequency_plot_envelope,
+    frequency_quantiles_approx,
+    frequency_stuck_runs,
+)
+from gridlens.plans.frequency.files import (
+    archive_times_to_utc,
+    frequency_clean_months,
+    frequency_file_audit,
+    frequency_profile_files,
+    frequency_raw_to_profile,
+    frequency_restore_archives,
+)
+from gridlens.plans.frequency.forecast import frequency_forecast
+from gridlens.plans.frequency.incremental import frequency_incremental_load
+from gridlens.plans.frequency.live import (
+    frequency_clean_stream,
+    frequency_feed_health_stream,
+    frequency_gap_stream,
+    frequency_window_stream,
+)
+
+__all__ = [
+    "archive_times_to_utc",
+    "frequency_archive_export",
+    "frequency_clean_months",
+    "frequency_clean_stream",
+    "frequency_clip_band",
+    "frequency_daily_quality",
+    "frequency_dedup_first",
+    "frequency_excursions",
+    "frequency_feed_health_stream",
+    "frequency_file_audit",
+    "frequency_forecast",
+    "frequency_gap_report",
+    "frequency_gap_stream",
+    "frequency_head",
+    "frequency_impute_mean",
+    "frequency_incremental_load",
+    "frequency_minute_autocorrelation",
+    "frequency_month_coverage",
+    "frequency_month_scan",
+    "frequency_plot_envelope",
+    "frequency_profile_files",
+    "frequency_quantiles_approx",
+    "frequency_raw_to_profile",
+    "frequency_restore_archives",
+    "frequency_stuck_runs",
+    "frequency_window_stream",
+]

@@ -5,7 +5,7 @@ Every job here first keeps one reading per area and time: the one that arrived f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import clock
@@ -52,6 +52,25 @@ def frequency_head(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataF
     return head(kept, SeriesOrder.measure(kept, AREA, ["ts"]), n).select("area_id", "position", "ts", "frequency_hz")
 
 
+def frequency_plot_envelope(spark: SparkSession, data_dir: str, columns: int = 1200) -> DataFrame:
+    """What a chart of each area's month needs: the lowest and highest deviation in each of its pixel columns.
+
+    Drawing these shows every spike and hole that plotting all readings would, at a fixed size per chart.
+    """
+    month = F.trunc(clock.utc_date("ts"), "month")
+    elapsed = clock.micros_between(clock.utc_midnight(month), "ts")
+    column = F.call_function("div", elapsed * columns, clock.slots_in_month(month, clock.SECOND) * 1_000_000)
+    return (
+        first_readings(_feed(spark, data_dir))
+        .groupBy("area_id", month.alias("month"), column.cast("int").alias("pixel"))
+        .agg(
+            F.count("frequency_hz").alias("n_values"),
+            F.min(to_deviation_mhz()).alias("min_mhz"),
+            F.max(to_deviation_mhz()).alias("max_mhz"),
+        )
+    )
+
+
 def frequency_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hole in each area's ten-second series. A reading without a value is no hole."""
     return find_gaps(_feed(spark, data_dir), AREA, READING_STEP)
@@ -197,5 +216,5 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "frequency_readings")
 
 
-def _run_extent() -> list:
+def _run_extent() -> list[Column]:
     return [F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_readings")]

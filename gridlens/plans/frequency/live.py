@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.runtime import output_folder
-from gridlens.streaming.frequency import CleanReadings, OutageAlerts, QuarterHourStatistics
+from gridlens.streaming.frequency import CleanReadings, FeedHealth, OutageAlerts, QuarterHourStatistics
 from gridlens.streaming.replay import BATCHES, replay
 
 
@@ -26,3 +26,10 @@ def frequency_window_stream(
 ) -> DataFrame:
     """Keep each area's quarter-hour statistics current, restating them when late readings come."""
     return replay(QuarterHourStatistics(spark, output_folder(spark, output_dir)), data_dir, batches)
+
+
+def frequency_feed_health_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Watch the feed itself: per area and quarter hour of receipt, how many readings came, late or empty."""
+    return replay(FeedHealth(spark, output_folder(spark, output_dir)), data_dir, batches)

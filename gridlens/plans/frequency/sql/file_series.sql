@@ -12,4 +12,4 @@ QUALIFY x IS NOT NULL
 UNION ALL
 SELECT file_id, number, false, try_cast(split_part(line, ',', 3) AS DOUBLE)
 FROM text_lines
-WHERE file_kind = 'frequency_csv' AND regexp_full_match(split_part(line, ',', 3), ' *-?\d+(\.\d+)? *')
+WHERE file_kind = 'frequency_csv' AND number > 1 AND regexp_full_match(split_part(line, ',', 3), ' *-?\d+(\.\d+)? *')

@@ -1 +1,27 @@
 """Jobs on the hourly market table: lag features and boosted price models."""
+
+from gridlens.plans.market.boosted import (
+    market_boosted_forecast,
+    market_boosted_per_area,
+    market_saved_model_scoring,
+    market_score_history,
+)
+from gridlens.plans.market.day_ahead import market_day_ahead_forecast
+from gridlens.plans.market.features import market_clock_lags, market_lag_features, market_training_table
+from gridlens.plans.market.live import market_features_stream
+from gridlens.plans.market.tuning import market_early_stopping, market_grid_search, market_random_search
+
+__all__ = [
+    "market_boosted_forecast",
+    "market_boosted_per_area",
+    "market_clock_lags",
+    "market_day_ahead_forecast",
+    "market_early_stopping",
+    "market_features_stream",
+    "market_grid_search",
+    "market_lag_features",
+    "market_random_search",
+    "market_saved_model_scoring",
+    "market_score_history",
+    "market_training_table",
+]

@@ -1 +1,62 @@
 """Jobs on spot prices: ingest, profiles, model inputs, forecasts and their scores."""
+
+from gridlens.plans.prices.from_files import price_forecast_from_files
+from gridlens.plans.prices.ingest import price_ingest_files, price_upsert
+from gridlens.plans.prices.inputs import (
+    price_calendar_covariates,
+    price_scaler_fit,
+    price_split_scale,
+    price_training_windows,
+)
+from gridlens.plans.prices.live import forecast_accuracy_stream
+from gridlens.plans.prices.networks import (
+    recurrent_networks_train,
+    saved_networks_compare,
+    saved_networks_forecast,
+    saved_networks_one_step,
+    trained_networks_compare,
+)
+from gridlens.plans.prices.profiles import (
+    price_autocorrelation,
+    price_describe,
+    price_regular_grid,
+    price_seasonality,
+    price_series_extent,
+)
+from gridlens.plans.prices.ridge import price_autoregression_fit, price_backtest, price_recursive_forecast
+from gridlens.plans.prices.scores import (
+    forecast_accuracy,
+    forecast_accuracy_legacy,
+    forecast_model_ranking,
+    forecast_residuals,
+    forecast_skill,
+)
+
+__all__ = [
+    "forecast_accuracy",
+    "forecast_accuracy_legacy",
+    "forecast_accuracy_stream",
+    "forecast_model_ranking",
+    "forecast_residuals",
+    "forecast_skill",
+    "price_autocorrelation",
+    "price_autoregression_fit",
+    "price_backtest",
+    "price_calendar_covariates",
+    "price_describe",
+    "price_forecast_from_files",
+    "price_ingest_files",
+    "price_recursive_forecast",
+    "price_regular_grid",
+    "price_scaler_fit",
+    "price_seasonality",
+    "price_series_extent",
+    "price_split_scale",
+    "price_training_windows",
+    "price_upsert",
+    "recurrent_networks_train",
+    "saved_networks_compare",
+    "saved_networks_forecast",
+    "saved_networks_one_step",
+    "trained_networks_compare",
+]

@@ -47,8 +47,7 @@ def station_search(spark: SparkSession, data_dir: str, output_dir: str | None =
     centres = located.where("place_id IS NOT NULL").select("request_id", "place_id", *POSITION, F.lit(MAP_ZOOM).alias("zoom"))
     centres = store(centres, f"{folder}/map_centres")
 
-    labelled = _nearest(centres, stations).join(stations.select("station_id", "label"), "station_id")
-    answers = centres.select("request_id", "place_id").join(labelled, "place_id")
+    answers = centres.select("request_id", "place_id").join(_labelled_nearest(centres, stations), "place_id")
     columns = ["request_id", "nearness", "place_id", "station_id", "distance_km", *POSITION, "label"]
     return store(answers.select(*columns), f"{folder}/map_markers")
 
@@ -69,6 +68,24 @@ def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM
     return located.select("request_id", "place_id").join(clusters, "place_id").drop("place_id")
 
 
+def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
+    """Each answered request's map as one GeoJSON document, with its centre, zoom and markers, nearest first."""
+    located, stations = _located(spark, data_dir), _markers(spark, data_dir, country)
+    point = F.array("longitude", "latitude")
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct("nearness", "station_id", "label").alias("properties"),
+        F.struct(F.lit("Point").alias("type"), point.alias("coordinates")).alias("geometry"),
+    )
+    features = _labelled_nearest(located, stations).groupBy("place_id").agg(F.sort_array(F.collect_list(feature)).alias("features"))
+    document = F.struct(F.lit("FeatureCollection").alias("type"), point.alias("centre"), F.lit(MAP_ZOOM).alias("zoom"), "features")
+    return located.join(features, "place_id").select("request_id", "place_id", F.to_json(document).alias("geojson"))
+
+
+def _labelled_nearest(located: DataFrame, stations: DataFrame) -> DataFrame:
+    return _nearest(located, stations).join(stations.select("station_id", "label"), "station_id")
+
+
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode(load(spark, data_dir, "search_requests"), gazetteer(load(spark, data_dir, "places")))
 

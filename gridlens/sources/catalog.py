@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.operators.cleaning import blank_non_finite, keep_first, keep_last
 
 AREA = ("area_id",)
+AREA_AND_TIME = ("area_id", "ts")
 
 SCHEMAS = {
     "landing_files": """
@@ -39,9 +40,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def load_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,7 +57,7 @@ def load_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def first_readings(readings: DataFrame, count: str | None = None) -> DataFrame:
     """The first reading of each area and time. A later one never fills in for a missing first."""
-    return blank_non_finite(keep_first(readings, ["area_id", "ts"], ["reading_id"], count), "frequency_hz")
+    return blank_non_finite(keep_first(_keyed(readings), AREA_AND_TIME, ["reading_id"], count), "frequency_hz")
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -61,21 +67,31 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """The latest quote of each area and time. A null price withdraws the earlier ones."""
-    return blank_non_finite(keep_last(quotes, ["area_id", "ts"], ["quote_id"]), "price_eur_mwh")
+    return blank_non_finite(keep_last(_keyed(quotes), AREA_AND_TIME, ["quote_id"]), "price_eur_mwh")
 
 
 def usable_prices(quotes: DataFrame) -> DataFrame:
     """The latest quotes that have a price."""
-    return latest_quotes(quotes).where("price_eur_mwh IS NOT NULL").select("area_id", "ts", "price_eur_mwh")
+    return latest_quotes(quotes).where("price_eur_mwh IS NOT NULL").select(*AREA_AND_TIME, "price_eur_mwh")
 
 
 def usable_forecasts(forecasts: DataFrame) -> DataFrame:
     """Each model's latest forecast for an area and time, unless it has no value."""
-    key = ["model_name", "area_id", "ts"]
-    latest = blank_non_finite(keep_last(forecasts, key, ["forecast_id"]), "predicted_eur_mwh")
+    key = ["model_name", *AREA_AND_TIME]
+    latest = blank_non_finite(keep_last(_keyed(forecasts), key, ["forecast_id"]), "predicted_eur_mwh")
     return latest.where("predicted_eur_mwh IS NOT NULL").select(*key, "predicted_eur_mwh")
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
     """The latest market report of each area and hour."""
-    return blank_non_finite(keep_last(reports, ["area_id", "ts"], ["report_id"]), "price_eur_mwh", "load_mw", "temp_c")
+    latest = keep_last(_keyed(reports), AREA_AND_TIME, ["report_id"])
+    return blank_non_finite(latest, "price_eur_mwh", "load_mw", "temp_c")
+
+
+def _keyed(feed: DataFrame) -> DataFrame:
+    """State that a feed's rows have an area and a time.
+
+    Catalyst would otherwise infer this for some branches of a plan only, and those branches could
+    no longer share one scan and shuffle with the others.
+    """
+    return feed.where("area_id IS NOT NULL AND ts IS NOT NULL")

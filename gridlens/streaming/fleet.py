@@ -8,9 +8,8 @@ from gridlens.functions.clock import HOUR, floor_time
 from gridlens.functions.numbers import finite, is_finite, positive
 from gridlens.operators.cleaning import keep_first
 from gridlens.operators.ledger import check_events, closing_charge, event_order, post_events
-from gridlens.runtime import materialize
 from gridlens.sources.catalog import usable_readings
-from gridlens.streaming.job import StreamJob
+from gridlens.streaming.job import AggregatingJob
 from gridlens.streaming.settling import SettlingJob
 
 
@@ -67,11 +66,10 @@ class FleetMonitor(SettlingJob):
         return energy.join(grid, hour, "left").withColumns(imbalance_columns("stored_kwh", "deviation_hz"))
 
 
-class VehicleStates(StreamJob):
+class VehicleStates(AggregatingJob):
     """Keeps each vehicle's latest reported charge in ``vehicle_states``. Spark's state holds one row per vehicle."""
 
     feeds = ("battery_snapshots",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, vehicles: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -82,8 +80,7 @@ class VehicleStates(StreamJob):
         latest = F.max(F.struct("ts", "snapshot_id", "area_id", "gauge_kwh")).alias("latest")
         return snapshots.where(is_finite("gauge_kwh")).groupBy("vehicle_id").agg(latest).select("vehicle_id", "latest.*")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves its state only for a batch that is read to the end, even a replayed one.
-        changed = materialize(batch).join(self.capacities, "vehicle_id", "left")
+    def finish(self, changed: DataFrame) -> DataFrame:
         state_of_charge = (F.col("gauge_kwh") / F.col("capacity_kwh")).alias("state_of_charge")
-        self.output.upsert(changed.select("vehicle_id", "snapshot_id", "ts", "area_id", "gauge_kwh", state_of_charge), batch_id)
+        rated = changed.join(self.capacities, "vehicle_id", "left")
+        return rated.select("vehicle_id", "snapshot_id", "ts", "area_id", "gauge_kwh", state_of_charge)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import MINUTE, QUARTER_HOUR, floor_time, micros_between
+from gridlens.functions.clock import MINUTE, QUARTER_HOUR, floor_time, micros, micros_between
 from gridlens.functions.frequency import band_side, to_deviation_mhz
 from gridlens.functions.numbers import finite, round_to_tenth
 from gridlens.operators.profiling import find_gaps
 from gridlens.sources.catalog import AREA, first_readings
 from gridlens.sources.months import MONTH_FOLDERS, with_month
+from gridlens.streaming.job import AggregatingJob
 from gridlens.streaming.restating import RestatingJob
-from gridlens.streaming.settling import SettlingJob
+from gridlens.streaming.settling import ALLOWED_DELAY, SettlingJob
 
 
 class CleanReadings(SettlingJob):
@@ -78,3 +79,33 @@ class QuarterHourStatistics(RestatingJob):
             F.max("frequency_hz").alias("max_hz"),
             F.count(band_side()).alias("n_out_of_band"),
         )
+
+
+class FeedHealth(AggregatingJob):
+    """Keeps, in ``feed_health``, how many readings each area delivered per quarter hour, and how many were late or empty.
+
+    Windows are over the time of receipt, which never runs backwards and which copies of a reading
+    share. So a short watermark bounds the state without ever dropping a row that counts.
+    """
+
+    feeds = ("frequency_readings",)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.output = self.table("feed_health", key=["area_id", "window_start"])
+
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        delay = micros_between("ts", "received_at")
+        measures = {
+            "n_received": F.count("*"),
+            "n_late": F.count_if(delay > micros(ALLOWED_DELAY)),
+            "n_missing": F.count_if(finite("frequency_hz").isNull()),
+            "max_delay_s": F.max(delay) / 1e6,
+        }
+        return (
+            readings.withWatermark("received_at", "1 minute")
+            .dropDuplicates(["reading_id", "received_at"])
+            .groupBy("area_id", F.window("received_at", "15 minutes"))
+            .agg(*[measure.alias(name) for name, measure in measures.items()])
+            .select("area_id", F.col("window.start").alias("window_start"), *measures)
+        )

@@ -1,7 +1,7 @@
 """Jobs for which no row is ever too late: they recompute the groups that a batch touches.
 
-Keyed state would have to keep every row for ever. A log on storage, divided by day, keeps them
-cheaply instead, and a batch reads back only the days that it brings news for.
+Keyed state would have to keep every row for ever. A log on storage keeps them cheaply
+instead, and a batch reads back only the days that it brings news for.
 """
 
 from abc import abstractmethod
@@ -17,14 +17,19 @@ DAY = "day"
 
 
 def append_by_day(log: Table, rows: DataFrame, version: int) -> list[int]:
-    """Append rows that have a ``DAY`` to a table divided by it. Returns their days, counted from 1970."""
-    return log.append(rows, version, days=F.collect_set(F.unix_date(DAY))).commit(version).notes["days"]
+    """Append rows that have a ``DAY``, and note and return their days, counted from 1970.
+
+    Sorting lets Parquet skip the other days without the many small files of a folder per day.
+    """
+    log.append(rows.sortWithinPartitions(DAY), version, days=F.collect_set(F.unix_date(DAY)))
+    return log.commit(version).notes["days"]
 
 
 def read_days(log: Table, days: list[int], before: int) -> DataFrame:
-    """What :func:`append_by_day` had stored for certain days before a version."""
+    """The part of a log, as it stood before a version, that holds all its rows of certain days."""
     versions = [commit.version for commit in log.commits(before) if not set(days).isdisjoint(commit.notes["days"])]
-    return log.read_appended(versions).where(F.unix_date(DAY).isin(days))
+    first, last = (F.date_from_unix_date(F.lit(extreme(days, default=0))) for extreme in (min, max))
+    return log.read_appended(versions).where(F.col(DAY).between(first, last))
 
 
 class RestatingJob(StreamJob):
@@ -36,7 +41,7 @@ class RestatingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.history = self.table("history", partition_by=[DAY])
+        self.history = self.table("history")
 
     @abstractmethod
     def compute(self, rows: DataFrame) -> DataFrame:

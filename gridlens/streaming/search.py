@@ -23,7 +23,7 @@ class SearchAnswers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, places: DataFrame, markers: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.output = self.table("answers", partition_by=[DAY])
+        self.output = self.table("answers")
         names = gazetteer(places)
         nearest = StationIndex.build(markers, MAX_RESULTS).nearest(names)
         in_order = F.sort_array(F.collect_list(F.struct("nearness", "station_id")))["station_id"]

@@ -2,19 +2,27 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridlens.plans.definitions import sql_definitions
 from gridlens.sources.catalog import SCHEMAS
+from gridlens.sources.storage import Folder
+from gridlens.sources.table import Table
 
 START = datetime(2022, 9, 1, tzinfo=UTC)
 
@@ -89,3 +97,44 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     assert described(to_arrow_schema(result.schema)) == described(expected.schema)
     assert_rows(result, rows_of(expected))
     return expected.num_rows
+
+
+def stored(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    """A table that a job wrote to its output folder."""
+    return Table(spark, str(folder / name)).read()
+
+
+def defined(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of one of the library's SQL definitions."""
+    return run_sql(sql_definitions()[name], data_dir).to_pandas()
+
+
+def as_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
+    """A result with its instants in UTC, sorted by some columns."""
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def rms(errors: Any) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def altered_copy(source: str, folder: Path, table: str, replacements: str) -> str:
+    """A folder with one table of ``source``, some of its columns replaced by SQL expressions."""
+    folder.mkdir(parents=True)
+    changed = run_sql(f"SELECT * REPLACE ({replacements}) FROM {table}", source)
+    parquet.write_table(changed, folder / f"{table}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def crash_before_commit(table: str, version: int) -> Iterator[None]:
+    """Expect a run to stop at the worst moment: a table's files are written, but not its commit record."""
+    create_text = Folder.create_text
+
+    def failing(folder: Folder, name: str, text: str, draft_name: str) -> None:
+        if folder.uri.endswith(f"/{table}/_commits") and int(name.removesuffix(".json")) == version:
+            raise OSError("simulated crash")
+        create_text(folder, name, text, draft_name)
+
+    with mock.patch.object(Folder, "create_text", failing), pytest.raises(Exception, match="simulated crash"):
+        yield
