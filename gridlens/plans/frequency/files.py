@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.clock import known_zone, slots_in_month, wall_seconds, wall_to_instant
 from gridlens.functions.frequency import READING_STEP, to_deviation_mhz, to_hz
-from gridlens.functions.numbers import format_fixed, format_plain, round_to_tenth
+from gridlens.functions.numbers import format_plain, round_to_tenth
 from gridlens.operators.cleaning import impute_mean
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.profiling import describe
@@ -114,17 +114,16 @@ def clean_months(raw_files: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     files = standing_deliveries(raw_files).select(
         "file_id", "area_id", "file_name", formats.nominal_hz(), path.alias("path"), "file_bytes"
     )
-    lines = materialize(formats.read_raw_lines(files.select("file_id", "file_bytes")))
+    lines = materialize(formats.read_raw_lines(files))
     store(rejected(lines), f"{folder}/rejected_raw_lines")
 
-    described = files.drop("file_bytes")
-    rows = described.join(formats.kept_lines(lines), "file_id", "left").withColumns(
-        {"seq": F.col("line_no"), "deviation_mhz": round_to_tenth(to_deviation_mhz())}
-    )
-    text = rows.withColumn("line", formats.indexed_line("seq", "wall_time", format_fixed("deviation_mhz", 1)))
-    written = write_files(text, f"{folder}/archives", FILE, formats.INDEXED_HEADER)
-    archives = store(written.join(described.drop("path"), "file_id"), f"{folder}/archive_list")
-    return rows.where(F.col("seq").isNotNull()), archives
+    rows = formats.kept_lines(lines).withColumnRenamed("line_no", "seq")
+    rows = rows.withColumn("deviation_mhz", round_to_tenth(to_deviation_mhz()))
+    text = rows.withColumn("line", formats.indexed_line("seq", "wall_time", format_plain("deviation_mhz")))
+    every_file = text.unionByName(files.select("file_id", "path"), allowMissingColumns=True)
+    written = write_files(every_file, f"{folder}/archives", FILE, formats.INDEXED_HEADER)
+    described = raw_files.select("file_id", "area_id", "file_name", "nominal_hz")
+    return rows, store(written.join(described, "file_id", "left"), f"{folder}/archive_list")
 
 
 def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -43,9 +43,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it survives the loss of any executor.
+
+    It is written as Parquet so that the planner knows its real size. A checkpoint would keep the
+    estimate from before any ``explode``, and a large frame could then be taken for one to broadcast.
+    """
+    path = output_folder(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def task_rows(spark: SparkSession) -> int:
