@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
-        command.add_argument("--output", dest="output_dir", help="folder for the result and all else that the job writes")
+        command.add_argument(
+            "--output", dest="output_dir", help="folder for the result and all else that the job writes"
+        )
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=20, help="rows to print")
         _add_options(command, job)

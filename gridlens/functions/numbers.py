@@ -34,6 +34,11 @@ def bounded_mean(value: ColumnOrName) -> Column:
     return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
 
 
+def one_in(n: int, *columns: ColumnOrName) -> Column:
+    """True for about one row in ``n``, chosen by hash, so that retries and reruns choose the same rows."""
+    return F.pmod(F.xxhash64(*columns), max(n, 1)) == 0
+
+
 def one_hot(index: Column, size: int) -> Column:
     """An array of ``size`` zeros with 1.0 at ``index``, counted from 0."""
     zero = F.lit(0.0)

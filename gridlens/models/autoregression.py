@@ -54,7 +54,12 @@ class Autoregression:
     @property
     def terms(self) -> list[str]:
         """What each of a model's ``weights`` stands for."""
-        return ["intercept", *[f"lag_{k}" for k in range(self.lookback, 0, -1)], *self.covariates.names, *self.known_ahead]
+        return [
+            "intercept",
+            *[f"lag_{k}" for k in range(self.lookback, 0, -1)],
+            *self.covariates.names,
+            *self.known_ahead,
+        ]
 
     def fit(self, df: DataFrame, order: SeriesOrder, value: str, held_out: Column | None = None) -> DataFrame:
         """One model row per series with at least one full sample.
@@ -64,7 +69,9 @@ class Autoregression:
         one-step ``validation_rmse``.
         """
         is_held_out = F.lit(False) if held_out is None else held_out
-        rows = df.select(*order.keys, "ts", F.col(value).alias("value"), is_held_out.alias("held_out"), *self.known_ahead)
+        rows = df.select(
+            *order.keys, "ts", F.col(value).alias("value"), is_held_out.alias("held_out"), *self.known_ahead
+        )
         shares = map_groups(order.with_lookback(rows, self.lookback), order.parts, self._reduce_chunk, _SHARE)
         if order.is_cut:
             bundled = shares.withColumn(CHUNK, floor_div(CHUNK, _SHARES_AT_ONCE))
@@ -86,11 +93,11 @@ class Autoregression:
         inputs = spread(origins.select(*keep, "weights", "history", "future_ts", *self.known_ahead))
         paths = map_rows(inputs, [*keep, "future_ts"], self._forecast_batch, "path array<double>", _SERIES_AT_ONCE)
         steps = paths.select(*keep, F.posexplode(F.arrays_zip("future_ts", "path")))
-        return steps.select(
-            *keep, (F.col("pos") + 1).alias("step"), F.col("col.future_ts").alias("ts"), F.col("col.path").alias("predicted")
-        )
+        return steps.select(*keep, F.col("pos") + 1, "col.*").toDF(*keep, "step", "ts", "predicted")
 
-    def histories(self, df: DataFrame, order: SeriesOrder, value: str, is_origin: Column, keep: Sequence[str] = ()) -> DataFrame:
+    def histories(
+        self, df: DataFrame, order: SeriesOrder, value: str, is_origin: Column, keep: Sequence[str] = ()
+    ) -> DataFrame:
         """For each row where ``is_origin`` holds, the ``history`` of values that ends with it."""
         rows = df.select(*order.keys, "ts", *keep, F.col(value).alias("value"), is_origin.alias("is_origin"))
         returns = rows.select("ts", *keep, F.array("value").alias("history")).schema.toNullable().toDDL()
@@ -100,10 +107,10 @@ class Autoregression:
     def backtest(
         self, origins: DataFrame, actuals: DataFrame, keys: Sequence[str], value: str, horizon: int, step: timedelta
     ) -> DataFrame:
-        """Per series and ``step``, the ``rmse`` of ``n`` forecasts made from rows with ``ts``, ``history`` and ``weights``.
+        """Per series and ``step``, the ``rmse`` of the ``n`` forecasts that have an actual value.
 
-        Origins meet the actuals of their own stretch of time, and errors are summed right there.
-        The single forecasts, ``horizon`` per origin, never become rows.
+        Origins have ``ts``, ``history`` and ``weights``. They meet the actuals of their own stretch of
+        time and errors are summed right there, so the single forecasts never become rows.
         """
 
         def in_blocks(df: DataFrame) -> DataFrame:

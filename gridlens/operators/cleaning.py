@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import bounded_mean, finite
+from gridlens.operators.joins import join_salted
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], by: Sequence[str], count: str | None = None) -> DataFrame:
@@ -32,15 +33,15 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.dropna(how="any", subset=None if columns is None else list(columns))
 
 
-def impute_mean(df: DataFrame, keys: Sequence[str], column: str, flag: str = "was_missing") -> DataFrame:
-    """Fill the nulls of ``column`` with the mean of their series, and mark them in ``flag``.
+def impute_mean(df: DataFrame, keys: Sequence[str], column: str, row_id: str = "ts") -> DataFrame:
+    """Fill the nulls of ``column`` with the mean of their series, and mark them as ``was_missing``.
 
     A series without any value stays null. The means are joined back rather than computed in a
     window, which would need each series in one task.
     """
     means = df.groupBy(*keys).agg(bounded_mean(column).alias("_mean"))
-    filled = {flag: F.col(column).isNull(), column: F.coalesce(column, "_mean")}
-    return df.join(means, list(keys), "left").withColumns(filled).drop("_mean")
+    filled = {"was_missing": F.col(column).isNull(), column: F.coalesce(column, "_mean")}
+    return join_salted(df, means, keys, "left", salt=row_id).withColumns(filled).drop("_mean")
 
 
 def _keep_one(

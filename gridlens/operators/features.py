@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.clock import phase_of, shifted, slot_of, utc_date, utc_month, week_onehot
 from gridlens.operators.grid import BLOCK, SLOT, time_extents, time_spine, with_blocks
 from gridlens.operators.ordered import BORROWED, SeriesOrder, top_rows
+from gridlens.runtime import spread
 
 
 def lag_columns(columns: dict[str, str], lags: Sequence[int]) -> dict[str, tuple[str, int]]:
@@ -57,8 +58,8 @@ def latest_history(df: DataFrame, keys: Sequence[str], column: str, length: int)
     )
 
 
-def calendar_covariates(df: DataFrame, keys: Sequence[str], step: timedelta, horizon: int) -> DataFrame:
-    """``month_scaled`` and ``week_onehot`` for every slot of each series and ``horizon`` slots beyond.
+def attach_calendar(df: DataFrame, keys: Sequence[str], step: timedelta, horizon: int) -> DataFrame:
+    """Put series on a gap-free grid that runs ``horizon`` slots further, with ``month_scaled`` and ``week_onehot``.
 
     The month is min-max scaled over the months that the series and its horizon touch.
     """
@@ -71,9 +72,9 @@ def calendar_covariates(df: DataFrame, keys: Sequence[str], step: timedelta, hor
         }
     )
     month = (utc_month("ts") - F.col("_lowest")) / F.greatest(F.col("_highest") - F.col("_lowest"), F.lit(1))
-    return time_spine(spans, step).select(
-        *keys, "ts", month.alias("month_scaled"), week_onehot("ts").alias("week_onehot")
-    )
+    grid = time_spine(spans, step).join(df, [*keys, "ts"], "left")
+    values = [name for name in df.columns if name not in (*keys, "ts")]
+    return grid.select(*keys, "ts", month.alias("month_scaled"), week_onehot("ts").alias("week_onehot"), *values)
 
 
 def up_to(cutoff: datetime) -> Column:
@@ -99,4 +100,5 @@ def holdout_last(df: DataFrame, order: SeriesOrder, n: int) -> DataFrame:
 def _in_step(df: DataFrame, keys: Sequence[str], step: timedelta, lookback: int) -> tuple[DataFrame, WindowSpec]:
     """Blocks of rows that lie whole steps apart. Rows off the grid form series of their own phase."""
     slotted = df.withColumns({SLOT: slot_of("ts", step), "_phase": phase_of("ts", step)})
-    return with_blocks(slotted, lookback), Window.partitionBy(*keys, "_phase", BLOCK).orderBy(SLOT)
+    parts = [*keys, "_phase", BLOCK]
+    return spread(with_blocks(slotted, lookback), *parts), Window.partitionBy(*parts).orderBy(SLOT)

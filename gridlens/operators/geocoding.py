@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from gridlens.functions.geo import has_position
 from gridlens.operators.arrow import Columns, map_rows
 from gridlens.operators.cleaning import keep_first, keep_last
+from gridlens.operators.joins import join_aggregate
 from gridlens.runtime import materialize, spread
 
-# Shorter words are too easily one typing error away from something unrelated.
-MIN_LOOSE_LETTERS = 5
+# Phrases of this many letters may be misspelt or partial. Shorter ones resemble too much that is unrelated.
+LOOSE_LETTERS = (5, 64)
+# A name with more words than anyone types is recognised by its leading ones.
+NAME_WORDS = 8
 # How much a matched letter counts, by how the request's words relate to the place's name.
 MATCH_WEIGHTS = {"name": 1.0, "misspelt": 0.8, "partial": 0.7, "partial_misspelt": 0.5}
 
@@ -36,7 +39,7 @@ def gazetteer(places: DataFrame) -> DataFrame:
 def geocode(requests: DataFrame, by_name: DataFrame) -> DataFrame:
     """Join each distinct request to its row of a table keyed by ``name_key``, such as :func:`gazetteer`."""
     typed = requests.distinct().withColumn("name_key", name_key("place_text"))
-    return typed.join(by_name, "name_key", "left")
+    return join_aggregate(typed, by_name, "name_key", "left")
 
 
 def request_outcome(n_results: Column) -> Column:
@@ -61,7 +64,9 @@ def geocode_free_text(requests: DataFrame, places: DataFrame) -> DataFrame:
     names = materialize(_with_words(gazetteer(places)))
     most_words, most_letters = names.agg(F.max(F.size("words")), F.max(F.length(F.array_join("words", "")))).first()
 
-    candidates = _text_spellings(texts, most_words or 0, most_letters or 0).join(_name_spellings(names), "spelling")
+    typed = _text_spellings(texts, most_words or 0, most_letters or 0)
+    # Both sides are far larger than the planner, which doesn't count exploded rows, believes.
+    candidates = join_aggregate(typed.hint("merge"), _name_spellings(spread(names)), "spelling")
     is_misspelt = F.col("phrase") != F.col("name_phrase")
     match = (
         F.when(F.col("is_whole"), F.when(is_misspelt, "misspelt").otherwise("name"))
@@ -79,7 +84,7 @@ def geocode_free_text(requests: DataFrame, places: DataFrame) -> DataFrame:
 
     certain = F.struct("place_id", "latitude", "longitude", F.lit("exact").alias("match"))
     best = F.when(F.col("place_id").isNotNull(), certain).otherwise(F.col("guess"))
-    return exact.join(guesses, "name_key", "left").select("request_id", best.alias("best")).select("request_id", "best.*")
+    return join_aggregate(exact, guesses, "name_key", "left").withColumn("best", best).select("request_id", "best.*")
 
 
 def _decompose(batch: pa.RecordBatch) -> Columns:
@@ -97,20 +102,27 @@ def _near_spellings(phrase: str) -> Column:
     """A phrase and its variants with one letter left out. Phrases one typing error apart share one of these."""
     text, letters = F.col(phrase), F.length(phrase)
     shortened = F.transform(F.sequence(F.lit(1), letters), lambda at: F.overlay(text, F.lit(""), at, F.lit(1)))
-    return F.when(letters >= MIN_LOOSE_LETTERS, F.array_union(F.array(text), shortened)).otherwise(F.array(text))
+    return F.when(letters.between(*LOOSE_LETTERS), F.array_union(F.array(text), shortened)).otherwise(F.array(text))
 
 
 def _text_spellings(texts: DataFrame, most_words: int, most_letters: int) -> DataFrame:
     """Every run of words that is not longer than a name could be, written without spaces, and its near spellings."""
-    lengths = F.sequence(F.lit(1), F.lit(most_words + 1))
-    runs = F.transform("words", lambda _, at: F.transform(lengths, lambda n: F.array_join(F.slice("words", at + 1, n), "")))
-    phrases = texts.select("name_key", F.explode(F.array_distinct(F.flatten(runs))).alias("phrase"))
-    return phrases.where(F.length("phrase") <= most_letters + 1).withColumn("spelling", F.explode(_near_spellings("phrase")))
+    lengths = F.sequence(F.lit(1), F.lit(min(most_words, NAME_WORDS) + 1))
+
+    def runs_from(_word: Column, index: Column) -> Column:
+        return F.transform(lengths, lambda n: F.array_join(F.slice("words", index + 1, n), ""))
+
+    phrases = F.array_distinct(F.flatten(F.transform("words", runs_from)))
+    return (
+        texts.select("name_key", F.explode(phrases).alias("phrase"))
+        .where(F.length("phrase") <= most_letters + 1)
+        .withColumn("spelling", F.explode(_near_spellings("phrase")))
+    )
 
 
 def _name_spellings(names: DataFrame) -> DataFrame:
     """For each spelling, the lowest place per way of arriving at it: at most four rows."""
-    leading = names.select("*", F.posexplode("words").alias("last_word", "_word")).select(
+    leading = names.select("*", F.posexplode(F.slice("words", 1, NAME_WORDS)).alias("last_word", "_word")).select(
         "place_id",
         "latitude",
         "longitude",
@@ -118,7 +130,7 @@ def _name_spellings(names: DataFrame) -> DataFrame:
         (F.col("last_word") == F.size("words") - 1).alias("is_whole"),
     )
     spellings = (
-        leading.where(F.col("is_whole") | (F.length("name_phrase") >= MIN_LOOSE_LETTERS))
+        leading.where(F.col("is_whole") | F.length("name_phrase").between(*LOOSE_LETTERS))
         .withColumn("spelling", F.explode(_near_spellings("name_phrase")))
         .withColumn("is_verbatim", F.col("spelling") == F.col("name_phrase"))
     )

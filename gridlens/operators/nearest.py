@@ -11,7 +11,7 @@ Geometry is done on unit vectors, where the straight-line *chord* orders like th
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
+from gridlens.functions.numbers import one_in
 from gridlens.operators.arrow import Columns, Rows, map_cogroups, map_rows, vector
 from gridlens.operators.ordered import top_rows
 from gridlens.runtime import materialize, spread, task_rows
@@ -32,8 +33,8 @@ MAX_CELLS = 65_536
 _AXES = ("x", "y", "z")
 _SAMPLES_PER_CELL = 16
 _MATRIX_ENTRIES = 250_000
-# Slack on squared chords, far above their rounding error, so that no tie is lost before the final ranking.
-_SLACK = 1e-14
+# Slack on chords, below a micrometre but above their rounding error, so that no tie is lost before the ranking.
+_SLACK = 1e-13
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,9 @@ class StationIndex:
         ``latitude`` and ``longitude`` of the result are the station's. The lower id wins a tie.
         """
         reach = _squared_chord(within_km) if within_km is not None else math.inf
-        routed = self._route(places, partial(_cells_for_nearest, boxes=self.boxes, k=self.k, reach=reach), "reach double")
+        routed = self._route(
+            places, partial(_cells_for_nearest, boxes=self.boxes, k=self.k, reach=reach), "reach double"
+        )
         found = self._visit(
             routed,
             partial(_nearest_in_cell, k=self.k),
@@ -112,7 +115,7 @@ class StationIndex:
         visitors = visits.join(F.broadcast(copies), "cell").withColumn("copy", F.pmod(F.xxhash64("place_id"), "copies"))
         hosts = self.spots.join(F.broadcast(copies), "cell")
         hosts = hosts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        return map_cogroups(visitors.drop("copies"), hosts.drop("copies"), ["cell", "copy"], meet, returns).drop("cell", "copy")
+        return map_cogroups(visitors, hosts, ["cell", "copy"], meet, returns).drop("cell", "copy")
 
 
 @dataclass(frozen=True)
@@ -143,6 +146,10 @@ def _squared_chord(km: float) -> float:
     return (2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
 
 
+def _with_slack(squared_chords: np.ndarray) -> np.ndarray:
+    return (np.sqrt(squared_chords) + _SLACK) ** 2
+
+
 def _points(rows: Rows, prefix: str = "") -> np.ndarray:
     return np.column_stack([vector(rows, prefix + axis) for axis in _AXES])
 
@@ -154,8 +161,7 @@ def _fit_planes(positions: DataFrame, n_stations: int) -> tuple[np.ndarray, np.n
     station count balances the two.
     """
     n_cells = min(2 ** math.ceil(math.log2(max(n_stations, 1)) / 2), MAX_CELLS)
-    stride = max(n_stations // (n_cells * _SAMPLES_PER_CELL), 1)
-    sample = positions.where(F.pmod(F.xxhash64(*POSITION), stride) == 0).withColumns(unit_vector())
+    sample = positions.where(one_in(n_stations // (n_cells * _SAMPLES_PER_CELL), *POSITION)).withColumns(unit_vector())
 
     axes, cuts = np.zeros(n_cells, dtype=int), np.full(n_cells, np.inf)
     members = {1: _points(sample.select(*_AXES).toArrow())}
@@ -186,7 +192,7 @@ def _cells_for_nearest(places: pa.RecordBatch, boxes: _Boxes, k: int, reach: flo
         closest = np.take_along_axis(closest, np.take_along_axis(farthest, closest, 1).argsort(axis=1), 1)
         has_k = boxes.n_stations[closest].cumsum(axis=1) >= k
         enough = np.where(has_k, np.take_along_axis(farthest, closest, 1), np.inf).min(axis=1)
-    bound = np.minimum(enough, reach) + _SLACK
+    bound = _with_slack(np.minimum(enough, reach))
     return {"cells": boxes.listed(nearest <= bound[:, None]), "reach": bound}
 
 
@@ -196,20 +202,20 @@ def _cells_on_rim(places: pa.RecordBatch, boxes: _Boxes, reach: float) -> Column
     return {"cells": boxes.listed((nearest <= reach) & ~is_inside), "n_in_reach": is_inside @ boxes.n_stations}
 
 
-def _chords_in_cell(visitors: pa.Table, spots: pa.Table):
+def _chords_in_cell(visitors: pa.Table, spots: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the visitors' row numbers, a bounded number at a time, with their squared chords to all spots."""
     origins, targets = _points(visitors), _points(spots)
     at_once = max(_MATRIX_ENTRIES // len(targets), 1)
     for start in range(0, len(origins), at_once):
         rows = np.arange(start, min(start + at_once, len(origins)))
-        yield rows, 2 - 2 * (origins[rows] @ targets.T)
+        yield rows, sum((origins[rows, axis, None] - targets[:, axis]) ** 2 for axis in range(len(_AXES)))
 
 
 def _nearest_in_cell(visitors: pa.Table, spots: pa.Table, k: int) -> Columns:
     reach, last = vector(visitors, "reach"), min(k, spots.num_rows) - 1
     pairs = []
     for rows, chords in _chords_in_cell(visitors, spots):
-        limit = np.minimum(np.partition(chords, last, axis=1)[:, last] + _SLACK, reach[rows])
+        limit = np.minimum(_with_slack(np.partition(chords, last, axis=1)[:, last]), reach[rows])
         visitor, spot = np.nonzero(chords <= limit[:, None])
         pairs.append(np.stack([rows[visitor], spot]))
     visitor, spot = np.concatenate(pairs, axis=1)

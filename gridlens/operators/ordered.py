@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlens.runtime import materialize, task_rows
+from gridlens.functions.numbers import one_in
+from gridlens.runtime import materialize, spread, task_rows
 
 CHUNK = "_chunk"
 BORROWED = "_borrowed"
@@ -41,7 +42,9 @@ class SeriesOrder:
     may_be_long: Column | None = None
 
     @classmethod
-    def measure(cls, df: DataFrame, keys: Sequence[str], by: Sequence[str], identity: Sequence[str] = ()) -> SeriesOrder:
+    def measure(
+        cls, df: DataFrame, keys: Sequence[str], by: Sequence[str], identity: Sequence[str] = ()
+    ) -> SeriesOrder:
         """Find the long series of ``df`` and choose where to cut them. This starts a small job.
 
         Cuts are quantiles of a thin set of *marks*, so they follow the rows however these crowd in
@@ -50,7 +53,7 @@ class SeriesOrder:
         """
         stride = max(task_rows(df.sparkSession) // _MARKS_PER_CHUNK, 1)
         while True:
-            marks = df.where(F.pmod(F.xxhash64(*(identity or by)), stride) == 0).select(
+            marks = df.where(one_in(stride, *(identity or by))).select(
                 F.struct(*keys).alias(_SERIES), F.struct(*by).alias("mark")
             )
             needed = marks.groupBy(_SERIES).agg(F.floor(F.count("*") / _MARKS_PER_CHUNK).alias("cuts"))
@@ -108,7 +111,7 @@ class SeriesOrder:
         """
         carry = per_chunk.select(F.struct(*self.keys).alias(_SERIES), F.col(CHUNK).alias("_carry_to"), *carried)
         matches = self._same_series & (F.col(CHUNK) == F.col("_carry_to"))
-        return self.chunked(df).join(F.broadcast(carry), matches, "left").drop(_SERIES, "_carry_to")
+        return self._by_chunk(self.chunked(df).join(F.broadcast(carry), matches, "left").drop(_SERIES, "_carry_to"))
 
     def with_lookback(self, df: DataFrame, rows: int) -> DataFrame:
         """Label rows with their chunk, and copy the ``rows`` rows before each chunk into it as ``BORROWED``."""
@@ -180,7 +183,7 @@ class SeriesOrder:
         if self.is_cut:
             place = F.struct(*self.by)
             chunks = (
-                beside_previous(self.long_series(df), self.window)
+                beside_previous(self._by_chunk(self.long_series(df)), self.window)
                 .groupBy(*self.parts)
                 .agg(
                     F.sum(opens).alias("_runs"),
@@ -204,6 +207,10 @@ class SeriesOrder:
             df = df.withColumn(CHUNK, F.when(F.get("_cuts", further - 1) <= here, further).otherwise(F.col(CHUNK)))
         return df.drop(_SERIES, "_cuts")
 
+    def _by_chunk(self, labelled: DataFrame) -> DataFrame:
+        """Left to itself, Spark would keep an earlier partitioning by series, since that groups the chunks too."""
+        return spread(labelled, *self.parts)
+
     @property
     def _so_far(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

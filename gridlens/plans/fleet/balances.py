@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.clock import utc_date
 from gridlens.operators.ledger import closing_charge, counted_events, energy_flows, event_order, post_events
 from gridlens.plans.fleet.batteries import events_and_vehicles
-from gridlens.runtime import output_folder
+from gridlens.runtime import materialize, output_folder
 from gridlens.sources.table import Table
 from gridlens.streaming.replay import arrival_cuts
 
@@ -32,11 +32,10 @@ class BalanceStore:
             if received_through <= last_run.notes["received_through"]:
                 return
             fresh = fresh.where(received > F.timestamp_micros(F.lit(last_run.notes["received_through"])))
-        day = F.unix_date("event_date")
         self.journal.append(
             fresh.withColumn("event_date", utc_date("ts")),
             received_through=received_through,
-            first_day=F.min(day),
+            first_day=F.min(F.unix_date("event_date")),
         )
         self._restate(vehicles)
 
@@ -45,14 +44,16 @@ class BalanceStore:
         run = self.journal.latest()
         if run.version in self.balances:
             return
-        events, openings = self.journal.read_appended([run.version]), None
+        events = self.journal.read_appended([run.version])
+        counted = counted_events(events, vehicles)
         if self.balances.latest():
-            since = events.groupBy("vehicle_id").agg(F.min("event_date").alias("since"))
-            recent = self.journal.read().where(F.unix_date("event_date") >= F.lit(run.notes["first_day"]))
-            events = recent.join(since, "vehicle_id").where(F.col("event_date") >= F.col("since"))
-            settled = self.balances.read().join(since, "vehicle_id").where(F.col("event_date") < F.col("since"))
+            touched = vehicles.join(events.groupBy("vehicle_id").agg(F.min("event_date").alias("since")), "vehicle_id")
+            settled = self.balances.read().join(touched, "vehicle_id").where(F.col("event_date") < F.col("since"))
             openings = settled.groupBy("vehicle_id").agg(F.max_by("closing_kwh", "event_date").alias("opening_kwh"))
-        ledger = post_events(counted_events(events, vehicles), event_order(events), openings)
+            events = self.journal.read().where(F.unix_date("event_date") >= F.lit(run.notes["first_day"]))
+            counted = counted_events(events, materialize(touched.join(openings, "vehicle_id", "left")))
+            counted = counted.where(utc_date("ts") >= F.col("since"))
+        ledger = post_events(counted, event_order(events))
         self.balances.upsert(daily_balances(ledger), run.version)
 
 
@@ -60,17 +61,22 @@ def daily_balances(ledger: DataFrame) -> DataFrame:
     """Per vehicle and day with events: the charge before and after them, and how much went in and out."""
     opening = F.min_by(F.col("stored_kwh") - F.col("applied_kwh"), F.struct("ts", "event_id"))
     return ledger.groupBy("vehicle_id", utc_date("ts").alias("event_date")).agg(
-        F.count("*").alias("n_events"), opening.alias("opening_kwh"), closing_charge().alias("closing_kwh"), *energy_flows()
+        F.count("*").alias("n_events"),
+        opening.alias("opening_kwh"),
+        closing_charge().alias("closing_kwh"),
+        *energy_flows(),
     )
 
 
-def battery_daily_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def battery_daily_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Load the events not yet in ``output_dir``, and return the stored daily balances.
 
     The backlog is worked off in ``runs`` runs in order of arrival, each of which is kept once it is done.
     """
-    balances = BalanceStore(spark, output_folder(spark, output_dir))
+    days = BalanceStore(spark, output_folder(spark, output_dir))
     events, vehicles = events_and_vehicles(spark, data_dir)
     for received_through in arrival_cuts(events.select(F.unix_micros("received_at")), runs):
-        balances.load(events, vehicles, received_through)
-    return balances.balances.read()
+        days.load(events, vehicles, received_through)
+    return days.balances.read()

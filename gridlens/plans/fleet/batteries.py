@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.battery import CHARGE_KW, DISCHARGE_KW, transfer_hours
 from gridlens.functions.numbers import positive
+from gridlens.operators.cleaning import keep_first
 from gridlens.operators.ledger import build_ledger, check_events, closing_charge, counted_events, event_order
 from gridlens.runtime import output_folder
 from gridlens.sources.catalog import load
@@ -19,7 +20,9 @@ def battery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_time_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's charge after all its events, and the hours left to fill or empty it at the standard rates."""
     events, vehicles = events_and_vehicles(spark, data_dir)
-    final = build_ledger(events, vehicles).groupBy("vehicle_id").agg(F.max("ts").alias("last_ts"), closing_charge().alias("stored_kwh"))
+    final = build_ledger(events, vehicles).groupBy("vehicle_id").agg(
+        F.max("ts").alias("last_ts"), closing_charge().alias("stored_kwh")
+    )
     batteries = vehicles.where(positive("capacity_kwh").isNotNull()).join(final, "vehicle_id", "left")
     stored, capacity = F.col("stored_kwh"), F.col("capacity_kwh")
     return batteries.fillna({"stored_kwh": 0.0}).select(
@@ -68,14 +71,18 @@ def battery_event_validation(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     events, vehicles = events_and_vehicles(spark, data_dir)
-    store(check_events(events.distinct(), vehicles).where("reason IS NULL").select(*events.columns), f"{folder}/accepted_events")
+    store(
+        check_events(events.distinct(), vehicles).where("reason IS NULL").select(*events.columns),
+        f"{folder}/accepted_events",
+    )
     return quarantine_events(events, vehicles, folder).select("event_id", "vehicle_id", "reason", "n_copies")
 
 
 def quarantine_events(events: DataFrame, vehicles: DataFrame, folder: str) -> DataFrame:
     """Write the unusable events, once each with ``reason`` and ``n_copies``, to ``quarantined_events``."""
     failed = check_events(events, vehicles).where("reason IS NOT NULL")
-    return store(failed.groupBy(*events.columns, "reason").agg(F.count("*").alias("n_copies")), f"{folder}/quarantined_events")
+    once_each = keep_first(failed.select(*events.columns, "reason"), ["event_id"], ["event_id"], count="n_copies")
+    return store(once_each, f"{folder}/quarantined_events")
 
 
 def events_and_vehicles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

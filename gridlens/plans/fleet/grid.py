@@ -45,7 +45,9 @@ def battery_event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     events, vehicles = events_and_vehicles(spark, data_dir)
     located = events.select("event_id", "vehicle_id", "ts").distinct().join(vehicles, "vehicle_id", "left")
     readings = usable_readings(load(spark, data_dir, "frequency_readings")).select("area_id", "ts", "frequency_hz")
-    paired = asof_join(located.select("event_id", "area_id", "ts"), readings, AREA, "event_id", READING_TOLERANCE, "reading")
+    paired = asof_join(
+        located.select("event_id", "area_id", "ts"), readings, AREA, "event_id", READING_TOLERANCE, "reading"
+    )
     return paired.select("event_id", "area_id", F.col("reading.ts").alias("reading_ts"), "reading.frequency_hz")
 
 

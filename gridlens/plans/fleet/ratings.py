@@ -10,7 +10,9 @@ from gridlens.sources.catalog import load
 
 def vehicle_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each battery's kind of supply, maximum current and maximum power."""
-    return rate_vehicles(load(spark, data_dir, "vehicles")).select("vehicle_id", "supply", "max_current_a", "max_power_w")
+    return rate_vehicles(load(spark, data_dir, "vehicles")).select(
+        "vehicle_id", "supply", "max_current_a", "max_power_w"
+    )
 
 
 def vehicle_charge_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +43,6 @@ def fleet_rated_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_vehicles(vehicles: DataFrame) -> DataFrame:
     """Add ``supply``, ``max_current_a`` and ``max_power_w`` to the register."""
-    return vehicles.withColumns({"supply": supply_kind(), "max_current_a": max_current_a(), "max_power_w": max_power_w()})
+    return vehicles.withColumns(
+        {"supply": supply_kind(), "max_current_a": max_current_a(), "max_power_w": max_power_w()}
+    )

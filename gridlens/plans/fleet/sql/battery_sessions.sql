@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT *, sign(power_kw) IS DISTINCT FROM lag(sign(power_kw)) OVER (PARTITION BY vehicle_id ORDER BY ts, event_id) AS opens
+    SELECT *, sign(power_kw) IS DISTINCT FROM
+              lag(sign(power_kw)) OVER (PARTITION BY vehicle_id ORDER BY ts, event_id) AS opens
     FROM counted_events
     WHERE power_kw <> 0 AND duration_h > 0
 ), numbered AS (

@@ -15,7 +15,7 @@ from gridlens.operators.cleaning import impute_mean
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.profiling import approximate_quantiles, find_gaps, head
 from gridlens.operators.seasonality import autocorrelation
-from gridlens.runtime import output_folder, spread
+from gridlens.runtime import materialize, output_folder, spread
 from gridlens.sources import frequency_files
 from gridlens.sources.archives import fetch_files, unzip, write_files
 from gridlens.sources.catalog import AREA, first_readings, load, usable_readings
@@ -27,9 +27,8 @@ from gridlens.sources.table import store
 def frequency_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reading of each area and time as deviation from nominal, and how many repeats it had."""
     kept = first_readings(_feed(spark, data_dir), count="n_rows")
-    return kept.select(
-        "area_id", "ts", "reading_id", to_deviation_mhz().alias("deviation_mhz"), (F.col("n_rows") - 1).alias("n_dropped")
-    )
+    n_dropped = (F.col("n_rows") - 1).alias("n_dropped")
+    return kept.select("area_id", "ts", "reading_id", to_deviation_mhz().alias("deviation_mhz"), n_dropped)
 
 
 def frequency_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +83,19 @@ def frequency_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         first_readings(_feed(spark, data_dir))
         .groupBy("area_id", clock.utc_date("ts").alias("reading_date"))
-        .agg(F.count("*").alias("n_readings"), F.count("frequency_hz").alias("n"), F.sum(to_deviation_mhz()).alias("total"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count("frequency_hz").alias("n"),
+            F.sum(to_deviation_mhz()).alias("total"),
+        )
     )
     all_days = Window.partitionBy("area_id")
     area_mean = F.try_divide(F.sum("total").over(all_days), F.sum("n").over(all_days))
     n_missing = F.col("n_readings") - F.col("n")
     mean = (F.coalesce("total", F.lit(0.0)) + n_missing * area_mean) / F.col("n_readings")
-    return days.select("area_id", "reading_date", "n_readings", n_missing.alias("n_missing"), mean.alias("mean_deviation_mhz"))
+    return days.select(
+        "area_id", "reading_date", "n_readings", n_missing.alias("n_missing"), mean.alias("mean_deviation_mhz")
+    )
 
 
 def frequency_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +108,9 @@ def frequency_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     number = F.year("month") * 12 + F.month("month")
     empty_after = F.coalesce(F.lead(number).over(Window.partitionBy("area_id").orderBy("month")) - number - 1, F.lit(0))
-    months = months.withColumn("empty_after", empty_after).withColumn("later", F.explode(F.sequence(F.lit(0), "empty_after")))
+    months = months.withColumn("empty_after", empty_after).withColumn(
+        "later", F.explode(F.sequence(F.lit(0), "empty_after"))
+    )
 
     month = F.add_months("month", "later")
     start, end = clock.month_bounds(month)
@@ -121,7 +128,9 @@ def frequency_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_excursions(spark: SparkSession, data_dir: str, band_hz: float = BAND_HZ) -> DataFrame:
     """The episodes in which frequency stayed on one side outside its band without a gap, and their worst value."""
-    sided = usable_readings(_feed(spark, data_dir)).select("area_id", "ts", "frequency_hz", band_side(band=band_hz).alias("side"))
+    sided = usable_readings(_feed(spark, data_dir)).select(
+        "area_id", "ts", "frequency_hz", band_side(band=band_hz).alias("side")
+    )
     is_unbroken = clock.micros_between("previous_ts", "ts") <= clock.micros(READING_STEP)
     continues = (F.col("side") == F.col("previous_side")) & is_unbroken
     numbered = SeriesOrder.measure(sided, AREA, ["ts"]).with_run_number(sided, ["ts", "side"], continues, "episode")
@@ -157,7 +166,7 @@ def frequency_minute_autocorrelation(spark: SparkSession, data_dir: str, max_lag
         .groupBy("area_id", clock.slot_of("ts", clock.MINUTE).alias("minute"))
         .agg(F.avg(to_deviation_mhz()).alias("deviation_mhz"))
     )
-    lags = autocorrelation(minutes, AREA, F.col("minute"), F.col("deviation_mhz"), max_lag)
+    lags = autocorrelation(materialize(minutes), AREA, F.col("minute"), F.col("deviation_mhz"), max_lag)
     # The minute means of a frozen meter differ by rounding only, and that is no signal.
     varies = F.col("sum_of_squares") >= 1e-9
     return lags.where(F.col("n_pairs") > 0).select(

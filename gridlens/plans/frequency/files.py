@@ -20,6 +20,7 @@ from gridlens.sources.landing import landed, standing_deliveries
 from gridlens.sources.table import Table, store
 
 FILE = ["file_id"]
+DESCRIPTION = ("file_id", "area_id", "file_name")
 
 
 def frequency_clean_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,7 +43,8 @@ def frequency_restore_archives(spark: SparkSession, data_dir: str, output_dir: s
 
 def frequency_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and seasonal period of each indexed CSV file."""
-    return profile_files(landed(spark, data_dir, "frequency_csv").select("file_id", "area_id", "file_bytes"))
+    files = landed(spark, data_dir, "frequency_csv")
+    return files.select("file_id", "area_id").join(profile_files(files), FILE)
 
 
 def frequency_raw_to_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,21 +66,22 @@ def frequency_raw_to_profile(spark: SparkSession, data_dir: str, output_dir: str
     archives = stage("cleaned", lambda: clean_months(raw, folder)[1])
     exports = stage("restored", lambda: restore_archives(fetch_files(archives, f"{folder}/archives"), folder)[1])
     profiles = stage("profiled", lambda: profile_files(fetch_files(exports, f"{folder}/csv")))
-    return profiles.where(F.col("n") > 0).select(
+    return exports.join(profiles.where(F.col("n") > 0), FILE).select(
         "area_id", "file_name", "n", "n_filled", "mean_hz", "std_hz", "min_hz", "max_hz", "is_seasonal", "period_steps"
     )
 
 
 def frequency_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bad lines, repeats, stray times and empty slots of every raw file, replaced ones included."""
-    files = landed(spark, data_dir, "frequency_raw").select("file_id", formats.named_month().alias("month"), "file_bytes")
-    is_kept = F.col("wall_time").isNotNull() & ~F.col("is_repeat")
+    delivered = landed(spark, data_dir, "frequency_raw")
+    files = delivered.select("file_id", formats.named_month().alias("month"), "file_bytes")
+    is_kept = formats.is_kept()
     earlier_lines = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     kept_before = F.last(F.when(is_kept, F.col("wall_time")), ignorenulls=True).over(earlier_lines)
     in_month = F.trunc(F.col("wall_time").cast("date"), "month") == F.col("month")
     checks = {
-        "n_lines": F.lit(True),
-        "n_bad_time": F.col("wall_time").isNull(),
+        "n_lines": F.col("line_no").isNotNull(),
+        "n_bad_time": F.col("reason").isNotNull(),
         "n_kept": is_kept,
         "n_repeated": F.col("is_repeat"),
         "n_bad_value": is_kept & F.col("frequency_hz").isNull(),
@@ -87,8 +90,7 @@ def frequency_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_on_slot": is_kept & in_month & (wall_seconds("wall_time") % READING_STEP.seconds == 0),
     }
     lines = formats.read_raw_lines(files).withColumn("kept_before", kept_before)
-    counts = lines.groupBy("file_id").agg(*[F.count_if(check).alias(name) for name, check in checks.items()])
-    audit = files.select("file_id", "month").join(counts, "file_id", "left").fillna(0, list(checks))
+    audit = lines.groupBy("file_id", "month").agg(*[F.count_if(check).alias(name) for name, check in checks.items()])
     return audit.withColumns(
         {
             "n_outside": F.when(F.col("month").isNotNull(), F.col("n_outside")),
@@ -99,9 +101,10 @@ def frequency_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_times_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the archives' local clock times as instants, so that areas in different zones can be compared."""
-    archives = landed(spark, data_dir, "frequency_zip").select("file_id", known_zone("time_zone").alias("zone"), "file_bytes")
-    lines = accepted(parse_lines(unzip(spread(archives, "file_id")), formats.ARCHIVE_MEMBER))
-    return lines.select("file_id", "line_no", "wall_time", wall_to_instant("wall_time", "zone").alias("ts"), "deviation_mhz")
+    archives = landed(spark, data_dir, "frequency_zip")
+    lines = accepted(_member_lines(archives.select("file_id", known_zone("time_zone").alias("zone"), "file_bytes")))
+    instant = wall_to_instant("wall_time", "zone")
+    return lines.select("file_id", "line_no", "wall_time", instant.alias("ts"), "deviation_mhz")
 
 
 def clean_months(raw_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -111,30 +114,24 @@ def clean_months(raw_files: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     """
     month = formats.named_month()
     path = F.when(month.isNull(), formats.undated_path(".csv.zip")).otherwise(formats.month_path(month, ".csv.zip"))
-    files = standing_deliveries(raw_files).select(
-        "file_id", "area_id", "file_name", formats.nominal_hz(), path.alias("path"), "file_bytes"
-    )
+    files = standing_deliveries(raw_files).select(*DESCRIPTION, formats.nominal_hz(), path.alias("path"), "file_bytes")
     lines = materialize(formats.read_raw_lines(files))
     store(rejected(lines), f"{folder}/rejected_raw_lines")
 
-    rows = formats.kept_lines(lines).withColumnRenamed("line_no", "seq")
-    rows = rows.withColumn("deviation_mhz", round_to_tenth(to_deviation_mhz()))
-    text = rows.withColumn("line", formats.indexed_line("seq", "wall_time", format_plain("deviation_mhz")))
-    every_file = text.unionByName(files.select("file_id", "path"), allowMissingColumns=True)
-    written = write_files(every_file, f"{folder}/archives", FILE, formats.INDEXED_HEADER)
-    described = raw_files.select("file_id", "area_id", "file_name", "nominal_hz")
-    return rows, store(written.join(described, "file_id", "left"), f"{folder}/archive_list")
+    rows = lines.withColumns({"seq": F.col("line_no"), "deviation_mhz": round_to_tenth(to_deviation_mhz())})
+    line = F.when(formats.is_kept(), formats.indexed_line("seq", "wall_time", format_plain("deviation_mhz")))
+    written = write_files(rows.withColumn("line", line), f"{folder}/archives", FILE, formats.INDEXED_HEADER)
+    listed = written.join(raw_files.select(*DESCRIPTION, "nominal_hz"), FILE, "left")
+    return rows.where(formats.is_kept()), store(listed, f"{folder}/archive_list")
 
 
 def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write each archive as a filled CSV in Hz. Returns the filled rows and the list of CSV files."""
-    wanted = archives.select("file_id", "area_id", "file_name", formats.nominal_hz(), "file_bytes")
-    members = materialize(unzip(spread(wanted, "file_id")))
-    store(members.where("problem IS NOT NULL").select("file_id", "file_name", "problem"), f"{folder}/damaged_archives")
-    lines = materialize(parse_lines(members.drop("file_name", "problem"), formats.ARCHIVE_MEMBER))
+    lines = materialize(_member_lines(archives.select(*DESCRIPTION, formats.nominal_hz(), "file_bytes")))
+    store(lines.where(F.col("problem").isNotNull()).select(*DESCRIPTION, "problem"), f"{folder}/damaged_archives")
     store(rejected(lines), f"{folder}/rejected_archive_lines")
 
-    filled = impute_mean(accepted(lines).withColumn("frequency_hz", to_hz()), FILE, "frequency_hz")
+    filled = impute_mean(accepted(lines).withColumn("frequency_hz", to_hz()), FILE, "frequency_hz", row_id="line_no")
     text = filled.select(
         "file_id",
         F.concat(F.lit("file_id="), "file_id", F.lit("/frequency.csv")).alias("path"),
@@ -142,16 +139,21 @@ def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataF
         F.col("line_no").alias("seq"),
     )
     written = write_files(text, f"{folder}/csv", FILE, formats.INDEXED_HEADER)
-    holes = accepted(lines).groupBy("file_id").agg(F.count_if(F.col("deviation_mhz").isNull()).alias("n_filled"))
-    listed = written.join(holes, "file_id").join(members.select("file_id", "area_id", "file_name"), "file_id")
-    return filled, store(listed, f"{folder}/csv_list")
+    holes = accepted(lines).groupBy(*DESCRIPTION).agg(F.count_if(F.col("deviation_mhz").isNull()).alias("n_filled"))
+    return filled, store(written.join(holes, FILE, "left"), f"{folder}/csv_list")
 
 
 def profile_files(csv_files: DataFrame) -> DataFrame:
-    """Replace each file's bytes by the statistics and the period of its readable values, taken in line order."""
-    lines = accepted(read_delimited(csv_files.select("file_id", "file_bytes"), formats.INDEXED_CSV))
-    values = materialize(SeriesOrder(FILE, ["line_no"]).with_position(lines).select("file_id", "position", "frequency_hz"))
-    statistics = describe(values, FILE, "frequency_hz", row_id="position", suffix="hz")
-    seasons = detect_seasonality(values, FILE, F.col("position"), F.col("frequency_hz")).drop("n")
-    profiles = csv_files.drop("file_bytes").join(statistics, FILE, "left").join(seasons, FILE, "left")
-    return profiles.fillna({"n": 0, "is_seasonal": False, "period_steps": 0})
+    """The statistics and period of each ``file_id``'s readable values, taken in line order."""
+    lines = read_delimited(csv_files.select("file_id", "file_bytes"), formats.INDEXED_CSV)
+    has_value = F.col("frequency_hz").isNotNull()
+    numbered = SeriesOrder(FILE, ["line_no"]).with_sum_before(lines, has_value.cast("int"), "position")
+    values = materialize(numbered.select("file_id", "line_no", "position", "frequency_hz"))
+
+    statistics = describe(values, FILE, "frequency_hz", row_id="line_no", suffix="hz")
+    seasons = detect_seasonality(values.where(has_value), FILE, F.col("position"), F.col("frequency_hz"))
+    return statistics.join(seasons.drop("n"), FILE, "left").fillna({"is_seasonal": False, "period_steps": 0})
+
+
+def _member_lines(archives: DataFrame) -> DataFrame:
+    return parse_lines(unzip(spread(archives, "file_id")), formats.ARCHIVE_MEMBER)

@@ -40,7 +40,9 @@ def frequency_forecast(
     recent = series.where(position >= -FORECASTER.lookback)
     recent = recent.withColumn("block_no", (floor_div(position + 1, horizon) + 1).cast("int"))
     precedes_block = F.pmod(position + 1, horizon) == 0
-    origins = FORECASTER.histories(recent, SeriesOrder(AREA, ["ts"]), "deviation", precedes_block, ["block_no", "nominal_hz"])
+    origins = FORECASTER.histories(
+        recent, SeriesOrder(AREA, ["ts"]), "deviation", precedes_block, ["block_no", "nominal_hz"]
+    )
 
     starts = origins.join(futures, ["area_id", "block_no"]).join(models, "area_id")
     forecasts = FORECASTER.forecast(starts, ["area_id", "block_no", "nominal_hz"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.runtime import output_folder
-from gridlens.sources.frequency_files import kept_lines, read_raw_lines
+from gridlens.sources.frequency_files import is_kept, read_raw_lines
 from gridlens.sources.landing import landed, standing_deliveries
 from gridlens.sources.table import Table
 from gridlens.streaming.replay import arrival_cuts
@@ -34,15 +34,19 @@ class MonthStore:
 
         winners = standing_deliveries(known.unionByName(new)).join(known, "file_id", "left_anti")
         # The lower bound lets Parquet skip the bytes of files loaded long ago.
-        contents = files.where(F.col("file_id") >= F.lit(oldest_new)).select("file_id", "file_bytes")
-        lines = kept_lines(read_raw_lines(contents.join(winners, "file_id", "left_semi")))
-        self.readings.upsert(winners.join(lines, "file_id", "left"), remove=F.col("line_no").isNull())
+        contents = files.where(F.col("file_id") >= F.lit(oldest_new)).select(*MONTH, "file_id", "file_bytes")
+        lines = read_raw_lines(contents.join(winners, "file_id", "left_semi"))
+        seq = F.when(is_kept(), F.col("line_no")).alias("seq")
+        # Lines that are not kept still clear their month, which matters if a delivery has no others.
+        rows = lines.select(*MONTH, "file_id", seq, "wall_time", "frequency_hz")
+        self.readings.upsert(rows, remove=F.col("seq").isNull())
         self.loaded.append(new)
 
     def summary(self) -> DataFrame:
         """One row per area and month: its standing delivery and what is stored of it."""
-        deliveries = self.loaded.read().groupBy(*MONTH).agg(F.max("file_id").alias("file_id"), F.count("*").alias("n_deliveries"))
-        contents = self.readings.read().groupBy(*MONTH).agg(
+        files, readings = self.loaded.read(), self.readings.read()
+        deliveries = files.groupBy(*MONTH).agg(F.max("file_id").alias("file_id"), F.count("*").alias("n_deliveries"))
+        contents = readings.groupBy(*MONTH).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("frequency_hz").isNull()).alias("n_null"),
             F.min("wall_time").alias("first_time"),
@@ -52,7 +56,9 @@ class MonthStore:
         return deliveries.join(contents, MONTH, "left").fillna(0, ["n_rows", "n_null"])
 
 
-def frequency_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def frequency_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Load the raw months not yet in ``output_dir``, and summarise the stored table.
 
     The backlog is worked off in ``runs`` runs, oldest deliveries first, each of which is kept once it is done.

@@ -1,7 +1,8 @@
 -- The non-empty lines of the text files, numbered from 1. Casting bytes to text spells line ends as \x0A.
 WITH split AS (
     SELECT * EXCLUDE (file_bytes),
-           list_filter(string_split(replace(file_bytes::VARCHAR, '\x0D\x0A', '\x0A'), '\x0A'), lambda l: l <> '') AS lines
+           list_filter(string_split(replace(file_bytes::VARCHAR, '\x0D\x0A', '\x0A'), '\x0A'),
+                       lambda l: l <> '') AS lines
     FROM landing_files
     WHERE file_kind IN ('frequency_raw', 'frequency_csv', 'price_csv')
 )

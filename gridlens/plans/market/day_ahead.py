@@ -9,6 +9,7 @@ from gridlens.models.market_inputs import MEASUREMENTS, TARGET
 from gridlens.models.ridge import fit_ridge, linear_prediction
 from gridlens.operators.accuracy import ACTUAL, PREDICTED, align
 from gridlens.operators.features import add_clock_lags, lag_columns
+from gridlens.operators.joins import join_salted
 from gridlens.plans.market.features import standing_hours
 from gridlens.runtime import materialize, task_rows
 from gridlens.sources.catalog import AREA
@@ -27,20 +28,26 @@ def market_day_ahead_forecast(spark: SparkSession, data_dir: str, min_prices: in
     """
     hours = materialize(standing_hours(spark, data_dir))
     origins = hours.groupBy("area_id").agg(shifted(F.max("ts"), -HORIZON, HOUR).alias("origin"))
-    known = hours.join(origins, "area_id").where(F.col("ts") <= F.col("origin"))
+    known = join_salted(hours, origins, AREA).where(F.col("ts") <= F.col("origin"))
 
-    moments = [measure(name).alias(f"{name}_{measure.__name__}") for name in MEASUREMENTS.values() for measure in (F.avg, F.std)]
+    moments = [
+        measure(name).alias(f"{name}_{measure.__name__}")
+        for name in MEASUREMENTS.values()
+        for measure in (F.avg, F.std)
+    ]
     areas = known.groupBy("area_id", "origin").agg(F.count(TARGET).alias("n"), *moments).where(F.col("n") >= min_prices)
     steps = areas.select("area_id", "origin", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"))
     future = steps.withColumn("ts", shifted("origin", F.col("step"), HOUR))
 
-    lagged = add_clock_lags(known.unionByName(future, allowMissingColumns=True), AREA, MEASUREMENTS, DAY_AHEAD_LAGS, HOUR)
+    lagged = add_clock_lags(
+        known.unionByName(future, allowMissingColumns=True), AREA, MEASUREMENTS, DAY_AHEAD_LAGS, HOUR
+    )
     standardised = [
         F.coalesce(F.try_divide(F.col(lag) - F.col(f"{name}_avg"), f"{name}_std"), F.lit(0.0))
         for lag, (name, _) in lag_columns(MEASUREMENTS, DAY_AHEAD_LAGS).items()
     ]
     inputs = F.concat(F.array(*standardised), one_hot(utc_hour("ts"), 24))
-    rows = materialize(lagged.join(areas, "area_id").select("area_id", "step", "ts", TARGET, inputs.alias("inputs")))
+    rows = materialize(join_salted(lagged, areas, AREA).select("area_id", "step", "ts", TARGET, inputs.alias("inputs")))
 
     stretch = floor_div(slot_of("ts", HOUR), task_rows(spark))
     models = fit_ridge(rows.where(F.col(TARGET).isNotNull()), AREA, stretch, "inputs", TARGET, PENALTY)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import shifted, slot_of
+from gridlens.functions.clock import floor_div, micros, micros_between, shifted, slot_of
 from gridlens.models.autoregression import Autoregression, steps_after
 from gridlens.models.covariates import CALENDAR
 from gridlens.operators.accuracy import ACTUAL, PREDICTED, accuracy_report, align
@@ -43,13 +43,8 @@ def price_forecast_from_files(
     folder = output_folder(spark, output_dir)
     prices = price_ingest_files(spark, data_dir, folder).where(F.col(PRICE).isNotNull()).drop("file_id")
     profiles = store(_profiles(prices, cutoff), f"{folder}/profiles")
-
-    training_mean = F.avg(F.when(up_to(cutoff), F.col(PRICE))).alias("train_mean")
-    scalers = prices.groupBy("area_id").agg(*scaler_columns(PRICE, up_to(cutoff)), training_mean)
-    # Reaching back at least the horizon means that the seasonal input is always an observed price.
-    period = F.coalesce(F.nullif(F.col("period_steps"), F.lit(0)), F.lit(STEPS_PER_DAY))
-    reach = profiles.select("area_id", (F.ceil(horizon / period) * period).alias("season_steps"))
-    areas = materialize(scalers.where(F.col("n_train") >= min_training_prices).join(reach, "area_id"))
+    areas = materialize(_area_parameters(prices, profiles, horizon, cutoff))
+    areas = areas.where(F.col("n_train") >= min_training_prices)
 
     forecasters = store(_fit(prices, areas, horizon, cutoff), f"{folder}/forecasters")
     paths = SEASONAL_FORECASTER.forecast(forecasters, ["area_id", *BOUNDS]).withColumn(PREDICTED, unscale("predicted"))
@@ -67,38 +62,41 @@ def _profiles(prices: DataFrame, cutoff: datetime) -> DataFrame:
     return describe(prices, AREA, PRICE, row_id="ts", suffix="price").join(seasons, "area_id", "left")
 
 
+def _area_parameters(prices: DataFrame, profiles: DataFrame, horizon: int, cutoff: datetime) -> DataFrame:
+    """Each area's scaler, its scaled training mean, and how many steps its seasonal input looks back.
+
+    That is the first multiple of the period to span the horizon, so the input is always an observed price.
+    """
+    training_mean = F.avg(F.when(up_to(cutoff), F.col(PRICE))).alias("train_mean")
+    scalers = prices.groupBy("area_id").agg(*scaler_columns(PRICE, up_to(cutoff)), training_mean)
+    period = F.when(F.col("is_seasonal"), F.col("period_steps")).otherwise(STEPS_PER_DAY)
+    reach = profiles.select("area_id", (F.ceil(horizon / period) * period).alias("season_steps"))
+    return scalers.join(reach, "area_id").withColumn("scaled_mean", scale("train_mean"))
+
+
 def _fit(prices: DataFrame, areas: DataFrame, horizon: int, cutoff: datetime) -> DataFrame:
     """Each area's model together with the inputs for a forecast from the cutoff. The mean stands in for holes."""
     scaled = with_scaled(prices, areas)
-    earlier = scaled.select(
-        "area_id", shifted("ts", F.col("season_steps"), PRICE_STEP).alias("ts"), F.col("scaled").alias("earlier")
-    )
-    series = scaled.join(earlier, ["area_id", "ts"], "left").withColumn("seasons_ago", F.coalesce("earlier", scale("train_mean")))
-    models = SEASONAL_FORECASTER.fit(series, SeriesOrder.measure(prices, AREA, ["ts"]), "scaled", held_out=~up_to(cutoff))
-
+    seasons_later = shifted("ts", F.col("season_steps"), PRICE_STEP)
+    seasonal = scaled.select("area_id", seasons_later.alias("ts"), F.col("scaled").alias("seasons_ago"))
+    series = scaled.join(seasonal, ["area_id", "ts"], "left")
+    series = series.withColumn("seasons_ago", F.coalesce("seasons_ago", "scaled_mean"))
+    order = SeriesOrder.measure(prices, AREA, ["ts"])
+    models = SEASONAL_FORECASTER.fit(series, order, "scaled", held_out=~up_to(cutoff)).join(areas, "area_id")
+
+    # Steps are counted so that the first one after the cutoff is 0.
+    step = floor_div(micros_between(F.lit(cutoff), "ts") - 1, micros(PRICE_STEP))
     # Taking the latest price for each time of day keeps the cycle in phase even if prices end before the cutoff.
-    last_day = scaled.where(up_to(cutoff)).groupBy("area_id", _time_of_day(F.col("ts")).alias("at"))
-    last_day = _as_map(last_day.agg(F.max_by("scaled", "ts").alias("value")), "at", "value", "last_day")
-    in_horizon = ~up_to(cutoff) & up_to(cutoff + horizon * PRICE_STEP) & F.array_contains(_after(cutoff, horizon), F.col("ts"))
-    ahead = _as_map(earlier.where(in_horizon), "ts", "earlier", "ahead")
-
-    day_to_cutoff = _after(cutoff - STEPS_PER_DAY * PRICE_STEP, STEPS_PER_DAY)
-    inputs = {
-        "history": F.transform(day_to_cutoff, lambda ts: F.coalesce(F.col("last_day")[_time_of_day(ts)], scale("train_mean"))),
-        "future_ts": _after(cutoff, horizon),
-        "seasons_ago": F.transform(_after(cutoff, horizon), lambda ts: F.coalesce(F.col("ahead")[ts], scale("train_mean"))),
-    }
-    complete = models.join(areas, "area_id").join(last_day, "area_id").join(ahead, "area_id", "left")
-    return complete.withColumns(inputs).drop("last_day", "ahead")
-
-
-def _after(moment: datetime, steps: int) -> Column:
-    return steps_after(F.lit(moment), steps, PRICE_STEP)
-
-
-def _time_of_day(ts: Column) -> Column:
-    return F.pmod(slot_of(ts, PRICE_STEP), STEPS_PER_DAY)
-
-
-def _as_map(entries: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    return entries.groupBy("area_id").agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name))
+    last_day = scaled.where(up_to(cutoff)).withColumnRenamed("scaled", "history")
+    models = _with_array(models, last_day, "history", F.pmod(step, STEPS_PER_DAY), STEPS_PER_DAY)
+    models = _with_array(models, seasonal.where(step.between(0, horizon - 1)), "seasons_ago", step, horizon)
+    return models.withColumn("future_ts", steps_after(F.lit(cutoff), horizon, PRICE_STEP))
+
+
+def _with_array(models: DataFrame, rows: DataFrame, name: str, index: Column, length: int) -> DataFrame:
+    """Give each model the array ``name``: at each index, that column of its area's latest row there, else the mean."""
+    latest = rows.groupBy("area_id", index.cast("int").alias("index")).agg(F.max_by(name, "ts").alias("value"))
+    known = latest.groupBy("area_id").agg(F.map_from_entries(F.collect_list(F.struct("index", "value"))).alias("known"))
+    indexes = F.sequence(F.lit(0), F.lit(length - 1))
+    values = F.transform(indexes, lambda at: F.coalesce(F.col("known")[at], "scaled_mean"))
+    return models.join(known, "area_id", "left").withColumn(name, values).drop("known")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.clock import iso_week, utc_month
-from gridlens.operators.features import calendar_covariates, split_at, up_to
+from gridlens.operators.features import attach_calendar, split_at, up_to
+from gridlens.operators.joins import join_salted
 from gridlens.operators.scaling import BOUNDS, scale, scaler_columns, unscale
 from gridlens.plans.prices.series import (
     CUTOFF,
@@ -24,13 +25,15 @@ from gridlens.sources.catalog import AREA
 from gridlens.sources.table import store
 
 
-def price_scaler_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def price_scaler_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn each area's min-max bounds from its training prices, and count the later prices outside them.
 
     Writes the table ``scaler``.
     """
     prices = standing_prices(spark, data_dir)
-    bounded = prices.join(training_bounds(prices, cutoff).select("area_id", *BOUNDS), "area_id", "left")
+    bounded = join_salted(prices, training_bounds(prices, cutoff).select("area_id", *BOUNDS), AREA, "left")
     report = bounded.groupBy("area_id").agg(
         *scaler_columns(PRICE, up_to(cutoff)),
         F.count_if(~up_to(cutoff)).alias("n_validation"),
@@ -43,7 +46,7 @@ def price_scaler_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 def price_split_scale(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Label each price with its side of the cutoff, scale it by the training bounds, and turn it back."""
     prices = standing_prices(spark, data_dir)
-    return prices.join(training_bounds(prices, cutoff), "area_id", "left").select(
+    return join_salted(prices, training_bounds(prices, cutoff), AREA, "left").select(
         "area_id",
         "ts",
         split_at(cutoff).alias("split"),
@@ -57,8 +60,7 @@ def price_calendar_covariates(
 ) -> DataFrame:
     """Scaled month and one-hot week for every quarter hour of each series and its horizon, beside the prices."""
     prices = on_grid(standing_prices(spark, data_dir))
-    covariates = calendar_covariates(prices, AREA, PRICE_STEP, horizon)
-    return covariates.join(prices, ["area_id", "ts"], "left").withColumn("split", split_at(cutoff))
+    return attach_calendar(prices, AREA, PRICE_STEP, horizon).withColumn("split", split_at(cutoff))
 
 
 def price_training_windows(

@@ -25,7 +25,9 @@ def price_series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_regular_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's prices on a gap-free quarter-hour grid, with the area's mean in the empty slots."""
     grid = regular_grid(on_grid(standing_prices(spark, data_dir)), AREA, PRICE_STEP, bounded_mean(PRICE).alias("mean"))
-    return grid.select("area_id", "ts", F.coalesce(PRICE, "mean").alias(PRICE), F.col(PRICE).isNull().alias("was_filled"))
+    return grid.select(
+        "area_id", "ts", F.coalesce(PRICE, "mean").alias(PRICE), F.col(PRICE).isNull().alias("was_filled")
+    )
 
 
 def price_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 500) -> DataFrame:

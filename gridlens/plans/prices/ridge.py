@@ -9,6 +9,7 @@ from gridlens.models.autoregression import Autoregression, steps_after
 from gridlens.models.covariates import CALENDAR
 from gridlens.operators.accuracy import PREDICTED
 from gridlens.operators.features import up_to
+from gridlens.operators.joins import join_salted
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.scaling import BOUNDS, training_range, unscale
 from gridlens.plans.prices.series import (
@@ -36,7 +37,9 @@ def price_autoregression_fit(
 
     Writes the table ``forecasters``, whose rows are all that :func:`forecast_prices` needs.
     """
-    saved = store(fit_forecasters(standing_prices(spark, data_dir), cutoff), f"{output_folder(spark, output_dir)}/forecasters")
+    saved = store(
+        fit_forecasters(standing_prices(spark, data_dir), cutoff), f"{output_folder(spark, output_dir)}/forecasters"
+    )
     by_term = F.map_from_arrays(F.split(F.lit(",".join(FORECASTER.terms)), ","), "weights")
     return saved.select("area_id", F.explode(by_term).alias("term", "weight"), "n_samples")
 
@@ -63,11 +66,14 @@ def price_backtest(
     scaled = with_scaled(prices, bounds).select("area_id", "ts", "scaled")
     counted = order.with_sum_before(scaled, (~up_to(cutoff)).cast("int"), "validated")
     is_origin = ~up_to(cutoff) & (F.pmod(F.col("validated") + 1, stride) == 0)
-    later = FORECASTER.histories(counted, order, "scaled", is_origin).join(models.select("area_id", "weights"), "area_id")
+    later = FORECASTER.histories(counted, order, "scaled", is_origin)
+    later = join_salted(later, models.select("area_id", "weights"), AREA)
     origins = later.unionByName(models.select("area_id", F.col("last_ts").alias("ts"), "history", "weights"))
 
     errors = FORECASTER.backtest(origins, scaled.where(~up_to(cutoff)), AREA, "scaled", horizon, PRICE_STEP)
-    return errors.join(bounds, "area_id").select("area_id", "step", "n", (F.col("rmse") * training_range()).alias("rmse"))
+    return errors.join(bounds, "area_id").select(
+        "area_id", "step", "n", (F.col("rmse") * training_range()).alias("rmse")
+    )
 
 
 def fit_forecasters(prices: DataFrame, cutoff: datetime, order: SeriesOrder | None = None) -> DataFrame:

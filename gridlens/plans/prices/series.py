@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.clock import QUARTER_HOUR, phase_of
 from gridlens.operators.features import training_windows, up_to
+from gridlens.operators.joins import join_salted
 from gridlens.operators.scaling import fit_scaler, scale
 from gridlens.sources.catalog import AREA, load, usable_prices
 
@@ -38,7 +39,7 @@ def training_bounds(prices: DataFrame, cutoff: datetime) -> DataFrame:
 
 def with_scaled(prices: DataFrame, bounds: DataFrame) -> DataFrame:
     """The prices of the areas in ``bounds``, with those bounds and the ``scaled`` price."""
-    return prices.join(bounds, "area_id").withColumn("scaled", scale(PRICE))
+    return join_salted(prices, bounds, AREA).withColumn("scaled", scale(PRICE))
 
 
 def scaled_samples(prices: DataFrame, bounds: DataFrame, length: int = SAMPLE_LENGTH) -> DataFrame:

@@ -21,13 +21,17 @@ def station_tile_clusters(spark: SparkSession, data_dir: str, max_zoom: int = MA
     return tile_clusters(markers(load(spark, data_dir, "stations")), max_zoom)
 
 
-def place_nearest_stations(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS, within_km: float = 50.0) -> DataFrame:
+def place_nearest_stations(
+    spark: SparkSession, data_dir: str, k: int = MAX_RESULTS, within_km: float = 50.0
+) -> DataFrame:
     """Every place's nearest stations within reach, in any country."""
     index = StationIndex.build(markers(load(spark, data_dir, "stations")), k)
     return index.nearest(_places(spark, data_dir), within_km).select(*_NEIGHBOUR)
 
 
-def place_nearest_stations_approx(spark: SparkSession, data_dir: str, k: int = MAX_RESULTS, country: str = COUNTRY) -> DataFrame:
+def place_nearest_stations_approx(
+    spark: SparkSession, data_dir: str, k: int = MAX_RESULTS, country: str = COUNTRY
+) -> DataFrame:
     """Every place's nearest stations of one country, however far away.
 
     Users of this list accept distances up to 10 percent plus 100 m too long. The index answers

@@ -33,7 +33,9 @@ def station_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir)
     register = Table(spark, f"{folder}/station_register", key=["station_id"])
-    register.replace(flatten_register(load(spark, data_dir, "stations")).withColumn("outcome", F.lit("kept")), version=0)
+    register.replace(
+        flatten_register(load(spark, data_dir, "stations")).withColumn("outcome", F.lit("kept")), version=0
+    )
     listed = listed_stations(landed(spark, data_dir, "station_json"), folder)
     store(listed.where("station_id IS NULL").withColumn("reason", F.lit("no_id")), f"{folder}/quarantined_entries")
     return merge_stations(register, listed.where("station_id IS NOT NULL")).read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.geo import map_tile
 from gridlens.operators.geocoding import gazetteer, geocode, geocode_free_text, request_outcome
+from gridlens.operators.joins import join_aggregate
 from gridlens.operators.markers import COUNTRY, MAP_ZOOM, MAX_RESULTS, markers
 from gridlens.operators.nearest import POSITION, StationIndex
 from gridlens.runtime import materialize, output_folder
@@ -17,7 +18,8 @@ from gridlens.sources.table import store
 
 def request_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's place, matched by name apart from case and outer spaces, and its number of namesakes."""
-    return _located(spark, data_dir).select("request_id", "place_id", *POSITION, "n_candidates").fillna({"n_candidates": 0})
+    located = _located(spark, data_dir).fillna({"n_candidates": 0})
+    return located.select("request_id", "place_id", *POSITION, "n_candidates")
 
 
 def request_geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +32,26 @@ def request_status(spark: SparkSession, data_dir: str, within_km: float = 50.0,
     located = _located(spark, data_dir)
     found = _nearest(located, _markers(spark, data_dir, country), within_km).groupBy("place_id").count()
     n_results = F.coalesce("count", F.lit(0)).cast("int")
-    return located.join(found, "place_id", "left").select(
+    return join_aggregate(located, found, "place_id", "left").select(
         "request_id", "place_id", n_results.alias("n_results"), request_outcome(n_results).alias("status")
     )
 
 
-def station_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = COUNTRY) -> DataFrame:
+def station_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = COUNTRY
+) -> DataFrame:
     """The station finder: map markers for the ten stations nearest to each request's place.
 
     Writes the tables ``map_centres``, ``map_markers`` and, with a reason, ``unanswered_requests``.
     """
     folder = output_folder(spark, output_dir)
     located, stations = materialize(_located(spark, data_dir)), _markers(spark, data_dir, country)
-    unanswered = located.where("place_id IS NULL").select("request_id", "place_text", request_outcome(F.lit(0)).alias("reason"))
-    store(unanswered, f"{folder}/unanswered_requests")
-    centres = located.where("place_id IS NOT NULL").select("request_id", "place_id", *POSITION, F.lit(MAP_ZOOM).alias("zoom"))
-    centres = store(centres, f"{folder}/map_centres")
+    unanswered = located.where("place_id IS NULL").withColumn("reason", request_outcome(F.lit(0)))
+    store(unanswered.select("request_id", "place_text", "reason"), f"{folder}/unanswered_requests")
+    answered = located.where("place_id IS NOT NULL").withColumn("zoom", F.lit(MAP_ZOOM))
+    centres = store(answered.select("request_id", "place_id", *POSITION, "zoom"), f"{folder}/map_centres")
 
-    answers = centres.select("request_id", "place_id").join(_labelled_nearest(centres, stations), "place_id")
+    answers = join_aggregate(centres.select("request_id", "place_id"), _labelled_nearest(centres, stations), "place_id")
     columns = ["request_id", "nearness", "place_id", "station_id", "distance_km", *POSITION, "label"]
     return store(answers.select(*columns), f"{folder}/map_markers")
 
@@ -65,7 +69,7 @@ def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM
             *[F.avg(name).alias(name) for name in POSITION],
         )
     )
-    return located.select("request_id", "place_id").join(clusters, "place_id").drop("place_id")
+    return join_aggregate(located.select("request_id", "place_id"), clusters, "place_id").drop("place_id")
 
 
 def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
@@ -77,9 +81,13 @@ def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTR
         F.struct("nearness", "station_id", "label").alias("properties"),
         F.struct(F.lit("Point").alias("type"), point.alias("coordinates")).alias("geometry"),
     )
-    features = _labelled_nearest(located, stations).groupBy("place_id").agg(F.sort_array(F.collect_list(feature)).alias("features"))
-    document = F.struct(F.lit("FeatureCollection").alias("type"), point.alias("centre"), F.lit(MAP_ZOOM).alias("zoom"), "features")
-    return located.join(features, "place_id").select("request_id", "place_id", F.to_json(document).alias("geojson"))
+    nearest_first = F.sort_array(F.collect_list(feature)).alias("features")
+    features = _labelled_nearest(located, stations).groupBy("place_id").agg(nearest_first)
+    document = F.struct(
+        F.lit("FeatureCollection").alias("type"), point.alias("centre"), F.lit(MAP_ZOOM).alias("zoom"), "features"
+    )
+    maps = join_aggregate(located, features, "place_id")
+    return maps.select("request_id", "place_id", F.to_json(document).alias("geojson"))
 
 
 def _labelled_nearest(located: DataFrame, stations: DataFrame) -> DataFrame:

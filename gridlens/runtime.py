@@ -27,14 +27,18 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    if not (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()):
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="gridlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridlens-"))
+    return (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()).rstrip("/")
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's checkpoints at the shared folder, in case it was named after the session had started."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

@@ -4,6 +4,7 @@ Spark's CSV source gives no line numbers and skips no footers, so files are spli
 lines by column expressions. The unit of parallelism is the file, which is one row.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -45,25 +46,28 @@ def read_delimited(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per data line: the file's columns, ``line_no`` and the parsed fields.
-
-    :func:`accepted` and :func:`rejected` divide the result.
-    """
+    """The :func:`data_lines` with their parsed fields. :func:`accepted` and :func:`rejected` divide them."""
     parsed = (
         data_lines(files, layout)
-        .withColumn("_fields", F.split("line", _literally(layout.separator)))
+        .withColumn("_fields", F.split("line", re.escape(layout.separator)))
         .withColumns({item.name: item.parse(field("_fields", i)) for i, item in enumerate(layout.fields)})
     )
-    reasons = [F.when(F.col(item.name).isNull(), f"unreadable_{item.name}") for item in layout.fields if item.required]
+    reason = F.when(F.col("line").isNull(), F.lit(None).cast("string"))
+    for item in layout.fields:
+        if item.required:
+            reason = reason.when(F.col(item.name).isNull(), f"unreadable_{item.name}")
     return (
-        parsed.withColumn("reason", F.coalesce(*reasons, F.lit(None).cast("string")))
+        parsed.withColumn("reason", reason)
         .withColumn(_REJECTED, F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("line", "_fields")
     )
 
 
 def data_lines(files: DataFrame, layout: Layout) -> DataFrame:
-    """Replace ``file_bytes`` by each ``line`` that is not empty, header or footer, numbered from 0 as ``line_no``."""
+    """Replace ``file_bytes`` by each ``line`` that is not empty, header or footer, numbered from 0 as ``line_no``.
+
+    A file without such lines keeps one row, in which both are null.
+    """
     if layout.encoding == "UTF-8":
         text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     else:
@@ -71,15 +75,22 @@ def data_lines(files: DataFrame, layout: Layout) -> DataFrame:
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     n_data = F.greatest(F.array_size("_lines") - layout.header_lines - layout.footer_lines, F.lit(0))
     data = F.slice("_lines", layout.header_lines + 1, n_data)
-    kept = [name for name in files.columns if name != "file_bytes"]
-    return files.withColumn("_lines", lines).select(*kept, F.posexplode(data).alias("line_no", "line")).withColumn(
-        "line_no", F.col("line_no").cast("long")
+    return (
+        files.withColumn("_lines", lines)
+        .select("*", F.posexplode_outer(data).alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no").cast("long"))
+        .drop("file_bytes", "_lines")
     )
 
 
+def is_accepted() -> Column:
+    """Whether a row is a line whose required fields are all readable."""
+    return F.col("line_no").isNotNull() & F.col("reason").isNull()
+
+
 def accepted(lines: DataFrame) -> DataFrame:
-    """The parsed lines whose required fields are all readable."""
-    return lines.where(F.col("reason").isNull()).drop("reason", _REJECTED)
+    """The lines for which :func:`is_accepted` holds."""
+    return lines.where(is_accepted()).drop("reason", _REJECTED)
 
 
 def rejected(lines: DataFrame) -> DataFrame:
@@ -87,7 +98,3 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select(
         "file_id", "line_no", F.col(_REJECTED).alias("line"), "reason"
     )
-
-
-def _literally(separator: str) -> str:
-    return "".join(character if character.isalnum() else "\\" + character for character in separator)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.frequency import DEFAULT_NOMINAL_HZ
 from gridlens.functions.numbers import ColumnOrName, as_column, finite
 from gridlens.functions.parsing import parse_index, parse_number, parse_wall_time
-from gridlens.sources.delimited import Field, Layout, accepted, read_delimited
+from gridlens.sources.delimited import Field, Layout, is_accepted, read_delimited
 
 _RAW_TIME = partial(parse_wall_time, pattern="dd/MM/yyyy HH:mm:ss")
 _INDEXED_TIME = partial(parse_wall_time, pattern="yyyy-MM-dd HH:mm:ss")
@@ -64,21 +64,16 @@ def read_raw_lines(files: DataFrame) -> DataFrame:
     return read_delimited(files, RAW).withColumn("is_repeat", is_repeat)
 
 
-def kept_lines(raw_lines: DataFrame) -> DataFrame:
-    """A raw file's first line for each readable time, even if its value is unreadable."""
-    return accepted(raw_lines).where(~F.col("is_repeat")).drop("is_repeat")
-
-
-def month_file_name(month: Column, ending: str) -> Column:
-    """``YYYY_MM`` followed by an ending."""
-    return F.concat(F.replace(month.cast("string").substr(1, 7), F.lit("-"), F.lit("_")), F.lit(ending))
+def is_kept() -> Column:
+    """Whether a raw line is its file's first for a readable time. Its value may be unreadable."""
+    return is_accepted() & ~F.col("is_repeat")
 
 
 def month_path(month: Column, ending: str) -> Column:
     """Where an area's file for a month belongs: ``area_id=<id>/year=YYYY/month=MM/YYYY_MM<ending>``."""
-    text = month.cast("string")
-    folder = [F.lit("area_id="), F.col("area_id"), F.lit("/year="), text.substr(1, 4), F.lit("/month="), text.substr(6, 2)]
-    return F.concat(*folder, F.lit("/"), month_file_name(month, ending))
+    yyyy, mm = month.cast("string").substr(1, 4), month.cast("string").substr(6, 2)
+    parts = ["area_id=", F.col("area_id"), "/year=", yyyy, "/month=", mm, "/", yyyy, "_", mm, ending]
+    return F.concat(*map(F.lit, parts))
 
 
 def undated_path(ending: str) -> Column:

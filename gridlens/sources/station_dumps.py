@@ -56,7 +56,9 @@ def _with_entries(responses: DataFrame) -> DataFrame:
     elements, the second being its own checksum: anything trailing the array then breaks the pair.
     """
     seal = F.md5("_text")
-    pair = F.from_json(F.concat(F.lit("["), "_text", F.lit(',["'), seal, F.lit('"]]')), "array<array<string>>", _STRICT_JSON)
+    pair = F.from_json(
+        F.concat(F.lit("["), "_text", F.lit(',["'), seal, F.lit('"]]')), "array<array<string>>", _STRICT_JSON
+    )
     is_whole = (F.array_size("_pair") == 2) & (F.get("_pair", 1) == F.array(seal))
     # A string element arrives without its quotes, and must not be mistaken for the object it may spell.
     kinds = F.try_variant_get(F.try_parse_json("_text"), "$", "array<variant>")

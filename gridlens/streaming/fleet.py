@@ -7,6 +7,7 @@ from gridlens.functions.battery import imbalance_columns
 from gridlens.functions.clock import HOUR, floor_time
 from gridlens.functions.numbers import finite, is_finite, positive
 from gridlens.operators.cleaning import keep_first
+from gridlens.operators.joins import join_aggregate
 from gridlens.operators.ledger import check_events, closing_charge, event_order, post_events
 from gridlens.sources.catalog import usable_readings
 from gridlens.streaming.job import AggregatingJob
@@ -26,12 +27,13 @@ class LiveLedger(SettlingJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         checked = self.judged(check_events(events, self.vehicles), "battery_events", F.col("reason"))
-        return checked.drop("reason", "efficiency")
+        return checked.select(*events.columns, "area_id", "capacity_kwh", "feed", "verdict")
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
-        openings = self.charges.read(before=version) if self.charges.latest(before=version) else None
         events = settled.drop("feed", "received_at").distinct()
-        return post_events(events, event_order(settled), openings).drop("area_id")
+        if self.charges.latest(before=version):
+            events = join_aggregate(events, self.charges.read(before=version), "vehicle_id", "left")
+        return post_events(events, event_order(settled)).drop("area_id")
 
     def remember(self, settled: DataFrame, version: int) -> None:
         posted = self.output.read_appended([version])
@@ -78,7 +80,8 @@ class VehicleStates(AggregatingJob):
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         latest = F.max(F.struct("ts", "snapshot_id", "area_id", "gauge_kwh")).alias("latest")
-        return snapshots.where(is_finite("gauge_kwh")).groupBy("vehicle_id").agg(latest).select("vehicle_id", "latest.*")
+        gauged = snapshots.where(is_finite("gauge_kwh"))
+        return gauged.groupBy("vehicle_id").agg(latest).select("vehicle_id", "latest.*")
 
     def finish(self, changed: DataFrame) -> DataFrame:
         state_of_charge = (F.col("gauge_kwh") / F.col("capacity_kwh")).alias("state_of_charge")

@@ -82,7 +82,7 @@ class QuarterHourStatistics(RestatingJob):
 
 
 class FeedHealth(AggregatingJob):
-    """Keeps, in ``feed_health``, how many readings each area delivered per quarter hour, and how many were late or empty.
+    """Counts each area's delivered, late and empty readings per quarter hour in ``feed_health``.
 
     Windows are over the time of receipt, which never runs backwards and which copies of a reading
     share. So a short watermark bounds the state without ever dropping a row that counts.

@@ -37,10 +37,9 @@ class SearchAnswers(StreamJob):
         if self.output.latest(before=batch_id):
             days = batch.agg(F.collect_set(F.unix_date(DAY))).first()[0]
             batch = batch.join(read_days(self.output, days, before=batch_id), "request_id", "left_anti")
-        station_ids = F.coalesce("station_ids", F.array().cast("array<long>"))
-        answers = geocode(batch, self.by_name).select(
-            "request_id", "place_id", request_outcome(F.size(station_ids)).alias("status"), station_ids.alias("station_ids"), DAY
-        )
+        station_ids = F.coalesce("station_ids", F.array().cast("array<long>")).alias("station_ids")
+        status = request_outcome(F.array_size("station_ids")).alias("status")
+        answers = geocode(batch, self.by_name).select("request_id", "place_id", status, station_ids, DAY)
         append_by_day(self.output, answers, batch_id)
 
     def result(self) -> DataFrame:

@@ -64,9 +64,9 @@ class SettlingJob(StreamJob):
         return stream.withColumns({"feed": F.lit(feed), "verdict": verdict})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._progress_before(batch_id)
-        if before.is_closed or self._progress_before(None).is_closed and batch_id not in self.arrivals:
+        if self._progress_before(None).is_closed and batch_id not in self.arrivals:
             raise RuntimeError(f"The job in {self.folder} was closed and takes no more rows.")
+        before = self._progress_before(batch_id)
         is_accepted = F.col("verdict") == ACCEPTED
         # Only a feed that breaks the order of receipt can bring a timely row for a settled time.
         overtaken = is_accepted & (F.unix_micros("ts") < F.lit(before.horizon))

@@ -68,10 +68,17 @@ def _readings(chance: random.Random) -> list[tuple]:
             if chance.random() < 0.25:
                 deviation = chance.choice([0.0, 0.013, -0.00002, 0.00025, 0.2, -0.2, 0.25, 0.3, -0.21, -nominal])
             measured.append((area, ts, _spoilt(chance, nominal + deviation), nominal))
-    measured += [(1, at(hours=4), 49.8, 50.0), (1, at(hours=5, seconds=-60), 50.1, 50.0), (1, at(hours=6, seconds=-61), 50.1, 50.0)]
+    measured += [
+        (1, at(hours=4), 49.8, 50.0),
+        (1, at(hours=5, seconds=-60), 50.1, 50.0),
+        (1, at(hours=6, seconds=-61), 50.1, 50.0),
+    ]
     measured += [(3, at(seconds=10 * i), 50.007, 50.0) for i in range(40)]
     measured += [(4, at(seconds=10 * i), None, 50.0) for i in range(5)]
-    measured += [(5, datetime(*moment, tzinfo=UTC), 50.01, 50.0) for moment in [(2023, 2, 28, 23, 59, 59), (2023, 3, 1), (2024, 2, 29)]]
+    measured += [
+        (5, datetime(*moment, tzinfo=UTC), 50.01, 50.0)
+        for moment in [(2023, 2, 28, 23, 59, 59), (2023, 3, 1), (2024, 2, 29)]
+    ]
     measured += [(6, at(), 49.0, 50.0)]
     return [(*row, _received(chance, row[1])) for row in measured]
 
@@ -81,7 +88,9 @@ def _quotes(chance: random.Random) -> list[tuple]:
         return [(area, start + timedelta(minutes=15 * i), price) for i, price in enumerate(prices)]
 
     def cycle(n: int) -> list[float | None]:
-        return [_spoilt(chance, round(20 + 30 * math.sin(i * math.pi / 6) + chance.gauss(0, 4)), 0.02) for i in range(n)]
+        return [
+            _spoilt(chance, round(20 + 30 * math.sin(i * math.pi / 6) + chance.gauss(0, 4)), 0.02) for i in range(n)
+        ]
 
     return [
         *series(1, CUTOFF - timedelta(hours=40), cycle(320)),
@@ -107,9 +116,14 @@ def _forecasts(chance: random.Random) -> list[tuple]:
 
 
 def _reports(chance: random.Random) -> list[tuple]:
-    hours = [(1, hour) for hour in range(170) if chance.random() > 0.05] + [(1, chance.randrange(170)) for _ in range(20)]
+    hours = [(1, hour) for hour in range(170) if chance.random() > 0.05] + [
+        (1, chance.randrange(170)) for _ in range(20)
+    ]
     hours += [(1, 30.5), *[(2, hour) for hour in range(40)], (3, 0), (4, 0.25)]
-    return [(area, at(hours=hour), *[_spoilt(chance, chance.uniform(0, 99), 0.01) for _ in range(3)]) for area, hour in hours]
+    return [
+        (area, at(hours=hour), *[_spoilt(chance, chance.uniform(0, 99), 0.01) for _ in range(3)])
+        for area, hour in hours
+    ]
 
 
 def _vehicles() -> list[tuple]:
@@ -140,19 +154,35 @@ def _events(chance: random.Random) -> list[tuple]:
 def _snapshots(chance: random.Random) -> list[tuple]:
     times = [at(minutes=20 * chance.randint(-4, 30)) for _ in range(300)]
     return [
-        (chance.randint(1, 9), chance.randint(1, 4), ts, _spoilt(chance, float(chance.randint(0, 3))), _received(chance, ts))
+        (
+            chance.randint(1, 9),
+            chance.randint(1, 4),
+            ts,
+            _spoilt(chance, float(chance.randint(0, 3))),
+            _received(chance, ts),
+        )
         for ts in times
     ]
 
 
 def _stations(chance: random.Random) -> list[tuple]:
-    positions = [(40.0, -100.0)] * 25 + [(0.0, 1.0), (0.0, -1.0), (0.0, 0.0), (10.0, 180.0), (10.1, -179.9), (10.0, 179.8)]
+    positions = [(40.0, -100.0)] * 25 + [
+        (0.0, 1.0),
+        (0.0, -1.0),
+        (0.0, 0.0),
+        (10.0, 180.0),
+        (10.1, -179.9),
+        (10.0, 179.8),
+    ]
     positions += [(90.0, 0.0), (89.9, 120.0), (-90.0, 45.0), (91.0, 0.0), (10.0, 181.0), (None, 1.0), (math.nan, 1.0)]
     positions += [(40 + chance.gauss(0, 0.1), -100 + chance.gauss(0, 0.1)) for _ in range(150)]
     positions += [(chance.uniform(-80, 80), chance.uniform(-180, 180)) for _ in range(100)]
     chance.shuffle(positions)
     texts, codes = [None, "", " Dépôt ", "Two\nlines"], ["US"] * 6 + [" us ", "CA", "US\t", None]
-    rows = [(i, chance.choice(codes), (chance.choice(texts), chance.choice(texts), *position)) for i, position in enumerate(positions)]
+    rows = [
+        (i, chance.choice(codes), (chance.choice(texts), chance.choice(texts), *position))
+        for i, position in enumerate(positions)
+    ]
     return [*rows, (-1, "US", None)]
 
 
@@ -164,7 +194,21 @@ def _places() -> list[tuple]:
 
 
 def _requests(chance: random.Random) -> list[tuple]:
-    texts = ["Midtown", "midtown  ", "Midtown\t", "zero", "DATELINE", "pole", "éLOIGNÉ", "Éloigné", "Nowhere", "Suburb", "", "  ", None]
+    texts = [
+        "Midtown",
+        "midtown  ",
+        "Midtown\t",
+        "zero",
+        "DATELINE",
+        "pole",
+        "éLOIGNÉ",
+        "Éloigné",
+        "Nowhere",
+        "Suburb",
+        "",
+        "  ",
+        None,
+    ]
     return [(at(hours=chance.randint(0, 70)), text) for text in texts * 4]
 
 
@@ -214,7 +258,11 @@ def _landing_files() -> list[tuple]:
     ]
     prices = [
         (1, "time;€\n2022-08-31T02:00:00+02:00;0,00\n2022-08-31T02:15:00+02:00;-1,25\n2022-08-31T00:15:00+00:00;n/a\n"),
-        (2, "time;€\r\n2022-08-31T02:00:00+02:00; 0,1 \r\n\r\n#####;1\r\n2022-08-30T23:00:00+00:00;\r\n2022-08-31T00:30:00Z;1"),
+        (
+            2,
+            "time;€\r\n2022-08-31T02:00:00+02:00; 0,1 \r\n\r\n#####;1\r\n"
+            "2022-08-30T23:00:00+00:00;\r\n2022-08-31T00:30:00Z;1",
+        ),
         (8, "x\n2022-10-30T02:00:00+02:00;100,20\n2022-10-30T02:00:00+01:00;99,92\n2022-02-30T02:00:00+01:00;1\n"),
         (8, "x\n2022-10-29T20:30:00-03:30;5\n"),
         (None, "x\n2022-10-30T02:00:00+02:00;1\n"),
@@ -222,7 +270,11 @@ def _landing_files() -> list[tuple]:
     address = {"Title": 'Café "Volt"\n', "AddressLine1": " 1 Main ", "Latitude": 1.5, "Longitude": -2}
     entries = [
         {"ID": 7, "CountryCode": "us", "AddressInfo": address, "Extra": [1, {"ID": 9}]},
-        {"ID": 2**63 - 1, "CountryCode": 1, "AddressInfo": {"Title": 5, "AddressLine1": {}, "Latitude": "1.5", "Longitude": 1e-7}},
+        {
+            "ID": 2**63 - 1,
+            "CountryCode": 1,
+            "AddressInfo": {"Title": 5, "AddressLine1": {}, "Latitude": "1.5", "Longitude": 1e-7},
+        },
         {"AddressInfo": [{"Title": "x"}], "ID": 900, "CountryCode": "CA"},
         {"AddressInfo": "none", "ID": 901, "CountryCode": True},
         {"ID": 2**63, "AddressInfo": address | {"Latitude": 91}},
@@ -233,7 +285,15 @@ def _landing_files() -> list[tuple]:
         {"ID": 7, "AddressInfo": None},
     ]
     broken = [b'[{"ID": 1}', b'[{"ID": 1}] x', b"[1][2]", b"[1],[2]", b"[1]]", b"[{'ID': 1}]", b'["\xff"]']
-    responses = [json.dumps(entries).encode(), json.dumps(entries[2:4], indent=2).encode(), b" [\n] ", b'{"ID": 1}', b"null", b"", None]
+    responses = [
+        json.dumps(entries).encode(),
+        json.dumps(entries[2:4], indent=2).encode(),
+        b" [\n] ",
+        b'{"ID": 1}',
+        b"null",
+        b"",
+        None,
+    ]
     files = [("frequency_raw", name, area, nominal, None, None, content) for name, area, nominal, content in raw]
     files += [("frequency_csv", "2024_01.csv", 5, 50.0, None, None, text.encode()) for text in exports]
     files += [("frequency_csv", "2024_02.csv", None, None, None, None, None)]

@@ -23,11 +23,24 @@ def test_files_on_disk_are_landed_and_cleaned(spark, run, tmp_path):
         (folder / "notes.md").write_text("not a delivery")
     tables = ["--input", tmp_path / "tables"]
     for batch in ("first", "second"):
-        run("land_files", *tables, "--source", tmp_path / batch, "--kind", "frequency_raw", "--pattern", "*.txt", "--nominal-hz", 60)
+        run(
+            "land_files",
+            *tables,
+            "--source",
+            tmp_path / batch,
+            "--kind",
+            "frequency_raw",
+            "--pattern",
+            "*.txt",
+            "--nominal-hz",
+            60,
+        )
 
     run("frequency_clean_months", *tables, "--output", tmp_path / "out")
     cleaned = stored(spark, tmp_path / "out", "frequency_clean_months")
-    assert_rows(cleaned.select("area_id", "file_name", "deviation_mhz"), [(1, "2024_01.txt", 300.0), (2, "2024_01.txt", 200.0)])
+    assert_rows(
+        cleaned.select("area_id", "file_name", "deviation_mhz"), [(1, "2024_01.txt", 300.0), (2, "2024_01.txt", 200.0)]
+    )
 
 
 def test_model_settings_become_options(spark, run, odd_dir, tmp_path):

@@ -44,7 +44,11 @@ def price_dir(tmp_path_factory):
     noise = np.random.default_rng(2)
     spans = {1: (-700, 130, 0), 2: (-260, 40, 7), 3: (-900, -600, 0), 4: (-198, 50, 0), 5: (-250, 20, 0)}
     rows = [
-        (area, CUTOFF + timedelta(minutes=15 * k + offset), 9.0 if area == 5 else 50 + 20 * np.sin(k / 15.3) + noise.normal())
+        (
+            area,
+            CUTOFF + timedelta(minutes=15 * k + offset),
+            9.0 if area == 5 else 50 + 20 * np.sin(k / 15.3) + noise.normal(),
+        )
         for area, (first, last, offset) in spans.items()
         for k in range(first, last)
         if noise.random() > 0.03
@@ -60,7 +64,9 @@ def direct(price_dir):
 
 
 @pytest.mark.parametrize("task_rows", [32, 10_000], ids=["cut", "whole"])
-def test_saved_weights_are_the_ridge_minimum_and_forecast_alone(spark, price_dir, direct, tmp_path, limit_tasks, task_rows):
+def test_saved_weights_are_the_ridge_minimum_and_forecast_alone(
+    spark, price_dir, direct, tmp_path, limit_tasks, task_rows
+):
     limit_tasks(task_rows)
     fitted = as_pandas(prices.price_autoregression_fit(spark, price_dir, str(tmp_path)), "area_id")
     forecasts = as_pandas(forecast_prices(stored(spark, tmp_path, "forecasters"), 50), "step")
@@ -91,7 +97,8 @@ def test_backtest_matches_forecasting_from_every_origin(spark, price_dir, direct
         errors = np.array([path - actual.reindex(path.index) for path in paths]).T
         for step, found in enumerate((row[~np.isnan(row)] for row in errors), start=1):
             expected += [(area, step, len(found), rms(found))] if len(found) else []
-    assert as_pandas(prices.price_backtest(spark, price_dir), "area_id", "step").to_numpy() == pytest.approx(np.array(expected), abs=1e-6)
+    result = as_pandas(prices.price_backtest(spark, price_dir), "area_id", "step")
+    assert result.to_numpy() == pytest.approx(np.array(expected), abs=1e-6)
 
 
 @pytest.mark.parametrize("sample", SAMPLES)
@@ -100,7 +107,9 @@ def test_forecast_from_files_beats_last_price_and_mean(spark, tmp_path, sample):
     delivered = defined("price_ingest_files", sample_dir(sample)).dropna().sort_values("ts")
     training = delivered[delivered.ts <= CUTOFF].groupby("area_id").price_eur_mwh.agg(["count", "last", "mean"])
     areas = list(training.index[training["count"] >= 500])
-    assert list(zip(forecasts.area_id, forecasts.ts, strict=True)) == [(a, CUTOFF + k * STEP) for a in areas for k in range(1, 292)]
+    assert list(zip(forecasts.area_id, forecasts.ts, strict=True)) == [
+        (a, CUTOFF + k * STEP) for a in areas for k in range(1, 292)
+    ]
     assert np.isfinite(forecasts.predicted_eur_mwh).all()
 
     scored = forecasts.dropna().join(training, "area_id")
@@ -113,14 +122,23 @@ def test_forecast_from_files_beats_last_price_and_mean(spark, tmp_path, sample):
 
 def test_forecast_from_files_ignores_later_prices_and_copes_with_odd_series(spark, tmp_path):
     def files(later_shift):
-        shapes = {1: (range(-700, 200), 20), 2: (range(-1500, -830), 20), 3: (range(-600, 9), 0), 4: (range(-2400, 90, 4), 20)}
+        shapes = {
+            1: (range(-700, 200), 20),
+            2: (range(-1500, -830), 20),
+            3: (range(-600, 9), 0),
+            4: (range(-2400, 90, 4), 20),
+        }
         for area, (steps, swing) in shapes.items():
             values = {k: 50 + swing * np.sin(k * np.pi / 48) + later_shift * (k > 0) for k in steps}
             lines = [f"{(CUTOFF + k * STEP).isoformat()};{value:.2f}".replace(".", ",") for k, value in values.items()]
             yield (area, "price_csv", "spot.csv", area, None, None, None, "\n".join(["header", *lines]).encode())
 
     plain, shifted = (
-        as_pandas(prices.price_forecast_from_files(spark, write_tables(tmp_path / str(shift), landing_files=files(shift))), "area_id", "step")
+        as_pandas(
+            prices.price_forecast_from_files(spark, write_tables(tmp_path / str(shift), landing_files=files(shift))),
+            "area_id",
+            "step",
+        )
         for shift in (0, 300)
     )
     assert plain.predicted_eur_mwh.to_numpy() == pytest.approx(shifted.predicted_eur_mwh.to_numpy(), abs=1e-9)
@@ -139,7 +157,10 @@ def test_frequency_forecast_beats_nominal_and_last_value(spark, sample):
     assert list((forecasts.block_no - 1) * 36 + forecasts.step) == list(range(1, 361)) * len(tails)
 
     last_values = np.concatenate([np.repeat(tail.frequency_hz.to_numpy()[:-1:36], 36) for tail in tails])
-    model, nominal, last = (np.abs(guess - forecasts.actual_hz).mean() for guess in (forecasts.predicted_hz, held_out.nominal_hz, last_values))
+    model, nominal, last = (
+        np.abs(guess - forecasts.actual_hz).mean()
+        for guess in (forecasts.predicted_hz, held_out.nominal_hz, last_values)
+    )
     assert model < min(nominal, last)
 
 
@@ -147,8 +168,13 @@ def test_a_frequency_block_is_forecast_without_seeing_itself(spark, tmp_path):
     def forecasts(name, jump):
         values = 50 + 0.02 * np.sin(np.arange(1100) / 9) + jump * (np.arange(1100) >= 1100 - 72)
         rows = [(n, 1, CUTOFF + timedelta(seconds=10 * n), value, 50.0, CUTOFF) for n, value in enumerate(values)]
-        rows += [(2000 + n, 2, CUTOFF + timedelta(seconds=10 * n), 60.0 if n % 50 else None, 60.0, CUTOFF) for n in range(1100)]
-        return as_pandas(frequency.frequency_forecast(spark, write_tables(tmp_path / name, frequency_readings=rows)), "area_id", "ts")
+        rows += [
+            (2000 + n, 2, CUTOFF + timedelta(seconds=10 * n), 60.0 if n % 50 else None, 60.0, CUTOFF)
+            for n in range(1100)
+        ]
+        return as_pandas(
+            frequency.frequency_forecast(spark, write_tables(tmp_path / name, frequency_readings=rows)), "area_id", "ts"
+        )
 
     plain, jumped = forecasts("plain", 0), forecasts("jumped", 0.1)
     differs = ~np.isclose(plain.predicted_hz, jumped.predicted_hz, rtol=0, atol=1e-12)
@@ -174,7 +200,7 @@ def test_day_ahead_forecast_sees_nothing_of_its_day(spark, odd_dir, tmp_path):
     in_last_day = "ts > max(ts) OVER (PARTITION BY area_id) - INTERVAL 24 HOUR"
     changes = ", ".join(f"if({in_last_day}, 999, {name}) AS {name}" for name in ("price_eur_mwh", "load_mw", "temp_c"))
     plain, changed = (
-        as_pandas(market.market_day_ahead_forecast(spark, data_dir, min_prices=100), "area_id", "step").predicted_eur_mwh
+        as_pandas(market.market_day_ahead_forecast(spark, data_dir, min_prices=100), "step").predicted_eur_mwh
         for data_dir in (odd_dir, altered_copy(odd_dir, tmp_path / "changed", "market_hours", changes))
     )
     assert len(plain) == 24 and list(plain) == pytest.approx(list(changed), abs=1e-9)

@@ -48,9 +48,13 @@ def test_a_raw_month_becomes_an_archive_that_a_redelivery_replaces(spark, tmp_pa
             "4,2020-01-01 00:00:50,4.0",
         ]
     }
-    assert rows_of(stored(spark, out, "rejected_raw_lines")) == [(1, 5, "32/01/2020 00:00:00;50,000;", "unreadable_wall_time")]
+    assert rows_of(stored(spark, out, "rejected_raw_lines")) == [
+        (1, 5, "32/01/2020 00:00:00;50,000;", "unreadable_wall_time")
+    ]
 
-    frequency.frequency_clean_months(spark, write_tables(tmp_path / "b", landing_files=[raw(1, JANUARY), raw(2, None)]), str(out))
+    frequency.frequency_clean_months(
+        spark, write_tables(tmp_path / "b", landing_files=[raw(1, JANUARY), raw(2, None)]), str(out)
+    )
     assert members(out / ARCHIVE) == {"2020_01.csv": [",Time,Frequency"]}
     assert files_under(out / "archives") == [ARCHIVE]
 
@@ -64,12 +68,15 @@ def test_delivered_names_never_lead_out_of_the_archive_folder(spark, odd_dir, tm
 
 def test_archives_are_restored_and_damaged_ones_reported(spark, tmp_path):
     # The damage is made up: a cut archive, and one with a byte of its data flipped.
-    text = ",Time,Frequency\r\n7,2020-01-01 00:00:00,-13.0\n\n,Time,Frequency\n3,2020-01-01 00:00:00,x\n9,2020-01-01 00:00:20, 15\n"
+    text = ",Time,Frequency\r\n7,2020-01-01 00:00:00,-13.0\n\n,Time,Frequency\n"
+    text += "3,2020-01-01 00:00:00,x\n9,2020-01-01 00:00:20, 15\n"
     good = zipped(text)
     flipped = good[:50] + bytes([good[50] ^ 255]) + good[51:]
     files = [archive(1, good, 60.0), archive(2, zipped("h\n0,2020-01-01 00:00:00,"))]
     files += [archive(3, good[:-30]), archive(4, flipped), archive(5, zipped(text, text)), archive(6, None)]
-    restored = frequency.frequency_restore_archives(spark, write_tables(tmp_path / "in", landing_files=files), str(tmp_path))
+    restored = frequency.frequency_restore_archives(
+        spark, write_tables(tmp_path / "in", landing_files=files), str(tmp_path)
+    )
 
     midnight = datetime(2020, 1, 1)
     assert_rows(
@@ -90,7 +97,12 @@ def test_archives_are_restored_and_damaged_ones_reported(spark, tmp_path):
 
 
 def test_clock_times_become_instants_as_zoneinfo_has_them(spark, tmp_path):
-    times = [datetime(2024, 3, 31, 2, 30), datetime(2024, 10, 27, 2, 30), datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30)]
+    times = [
+        datetime(2024, 3, 31, 2, 30),
+        datetime(2024, 10, 27, 2, 30),
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 1, 30),
+    ]
     content = zipped("header\n" + "\n".join(f"{n},{time},1.5" for n, time in enumerate(times)))
     known = [None, "Europe/Paris", "America/Chicago", "EST", "Etc/GMT+3", "UTC"]
     zones = known + ["Mars/Base", "+01:00", "PST", "europe/paris", "Europe/Paris ", "", "UTC,Zulu"]
@@ -128,7 +140,9 @@ def test_the_three_stages_go_on_from_the_last_finished_one(spark, tmp_path):
 
 def test_a_month_scan_does_not_open_other_months(spark, tmp_path):
     readings = [(n, 1, at(days=days), 50.0, 50.0, at()) for n, days in enumerate([-1, 0, 200])]
-    scanned = frequency.frequency_month_scan(spark, write_tables(tmp_path / "in", frequency_readings=readings), str(tmp_path))
+    scanned = frequency.frequency_month_scan(
+        spark, write_tables(tmp_path / "in", frequency_readings=readings), str(tmp_path)
+    )
     others = [path for path in (tmp_path / "readings").rglob("*.parquet") if "ts_month=9" not in path.parts]
     assert len(others) == 2
     for path in others:

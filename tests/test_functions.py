@@ -1,6 +1,5 @@
 """Column expressions against worked examples."""
 
-import math
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
@@ -37,14 +36,18 @@ def test_transfer_hours_at_ten_watts_and_ten_kilowatts(spark):
 
 
 def test_advice_follows_the_sign_of_the_score(spark):
-    ticks = frame(spark, [(1, 0.0, 0.0), (2, 0.0, -0.2), (3, 1e-9, 0.0), (4, 5.0, None)], "id int, kwh double, hz double")
+    ticks = frame(
+        spark, [(1, 0.0, 0.0), (2, 0.0, -0.2), (3, 1e-9, 0.0), (4, 5.0, None)], "id int, kwh double, hz double"
+    )
     advice = ticks.withColumns(battery.imbalance_columns("kwh", "hz")).select("id", "advised_kw")
     assert_rows(advice, [(1, -15), (2, 10), (3, -15), (4, None)])
 
 
 def test_standard_and_legacy_scores(spark):
     pairs = frame(spark, [(10.0, 12.0), (20.0, 18.0), (30.0, 33.0), (40.0, 41.0)], "actual double, predicted double")
-    standard, legacy = (pairs.agg(*scores("actual", "predicted")) for scores in (metrics.standard_scores, metrics.legacy_scores))
+    standard, legacy = (
+        pairs.agg(*scores("actual", "predicted")) for scores in (metrics.standard_scores, metrics.legacy_scores)
+    )
     assert_rows(standard, [(2.121320, 10.625, 0.123111, 0.964, 2.091650)], tolerance=1e-6)
     assert_rows(legacy, [(2.121320, 9.826928, 0.123111, -0.966292, 1.657054)], tolerance=1e-6)
 
@@ -59,11 +62,23 @@ def test_only_plain_numbers_are_readable(spark):
     unreadable = ["", "INVA", "1.5", "1,", ",5", "+1", "1e3", "NaN", "1,5\r", "1\t", "١", "9" * 400, None]
     values = evaluate(spark, parse_number("x", ","), ["-0,25", "007", *unreadable], "string")
     assert values == [-0.25, 7.0] + [None] * len(unreadable)
-    assert evaluate(spark, parse_index("x"), ["0", "9" * 18, "1" * 19, "-1", ""], "string") == [0, 10**18 - 1, None, None, None]
+    assert evaluate(spark, parse_index("x"), ["0", "9" * 18, "1" * 19, "-1", ""], "string") == [
+        0,
+        10**18 - 1,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_times_must_fit_their_pattern_and_the_calendar(spark):
-    unreadable = ["29/02/2023 00:00:00", "01/13/2024 00:00:00", "01/02/0000 00:00:00", "01/02/2024 00:00:00.5", "01/02/24 00:00:00"]
+    unreadable = [
+        "29/02/2023 00:00:00",
+        "01/13/2024 00:00:00",
+        "01/02/0000 00:00:00",
+        "01/02/2024 00:00:00.5",
+        "01/02/24 00:00:00",
+    ]
     times = evaluate(spark, parse_wall_time("x", "dd/MM/yyyy HH:mm:ss"), ["01/02/2024 23:59:59", *unreadable], "string")
     assert times == [datetime(2024, 2, 1, 23, 59, 59)] + [None] * len(unreadable)
     instants = evaluate(spark, parse_instant("x"), ["2022-01-01T00:00:00+01:00", "2022-01-01T00:00:00"], "string")
@@ -87,11 +102,15 @@ def test_mean_of_equal_values_is_that_value(spark):
 def test_month_bounds_follow_the_real_calendar(spark):
     days = [date(2024, 2, 10), date(2100, 2, 1), date(2022, 12, 31)]
     last_seconds = evaluate(spark, clock.month_bounds("x")[1], days, "date")
-    assert last_seconds == [datetime(*day, 23, 59, 59, tzinfo=UTC) for day in [(2024, 2, 29), (2100, 2, 28), (2022, 12, 31)]]
+    assert last_seconds == [
+        datetime(*day, 23, 59, 59, tzinfo=UTC) for day in [(2024, 2, 29), (2100, 2, 28), (2022, 12, 31)]
+    ]
 
 
 def test_calendar_agrees_in_spark_numpy_and_python(spark):
-    times = [datetime(year, 12, 26, 23, 59, tzinfo=UTC) + timedelta(days) for year in range(1965, 2030) for days in range(12)]
+    times = [
+        datetime(year, 12, 26, 23, 59, tzinfo=UTC) + timedelta(days) for year in range(1965, 2030) for days in range(12)
+    ]
     weeks = [moment.isocalendar().week for moment in times]
     month, week = month_and_week(np.array([int(moment.timestamp()) * 10**6 for moment in times]))
     assert evaluate(spark, clock.iso_week("x"), times, "timestamp") == weeks == list(week + 1)

@@ -35,7 +35,9 @@ def test_daily_balances_survive_a_stop(spark, odd_dir, tmp_path, table):
     assert_matches_sql(balances, SQL["battery_daily_balance"], odd_dir)
 
 
-@pytest.mark.parametrize(("job", "table"), [(prices.price_upsert, "price_history"), (stations.station_upsert, "station_register")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(prices.price_upsert, "price_history"), (stations.station_upsert, "station_register")]
+)
 def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, job, table):
     with crash_before_commit(table, 1):
         job(spark, odd_dir, str(tmp_path))
@@ -50,8 +52,12 @@ def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, job, tabl
 def test_every_event_ends_accepted_or_quarantined_however_often_validation_runs(spark, odd_dir, tmp_path):
     for _ in range(2):
         fleet.battery_event_validation(spark, odd_dir, str(tmp_path))
-    accepted, failed = (stored(spark, tmp_path, name).select("event_id") for name in ("accepted_events", "quarantined_events"))
-    assert rows_of(accepted.union(failed)) == rows_of(load(spark, odd_dir, "battery_events").select("event_id").distinct())
+    accepted, failed = (
+        stored(spark, tmp_path, name).select("event_id") for name in ("accepted_events", "quarantined_events")
+    )
+    assert rows_of(accepted.union(failed)) == rows_of(
+        load(spark, odd_dir, "battery_events").select("event_id").distinct()
+    )
 
 
 def test_unreadable_price_lines_are_kept_with_their_place(spark, odd_dir, tmp_path):

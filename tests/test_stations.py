@@ -29,7 +29,9 @@ def test_every_request_gets_a_map_centre_or_a_reason(spark, odd_dir, tmp_path):
 
 def test_geojson_holds_each_search_in_order(spark, odd_dir):
     expected = defined("station_search", odd_dir).sort_values("nearness").groupby("request_id")
-    documents = {row.request_id: json.loads(row.geojson) for row in stations.search_map_geojson(spark, odd_dir).collect()}
+    documents = {
+        row.request_id: json.loads(row.geojson) for row in stations.search_map_geojson(spark, odd_dir).collect()
+    }
     assert documents.keys() == expected.groups.keys()
     for request_id, markers in expected:
         assert documents[request_id]["features"] == [
@@ -48,9 +50,14 @@ def test_places_are_served_by_few_or_no_stations(spark, tmp_path):
     assert rows_of(stations.place_station_coverage(spark, without)) == [(1, 0, None, None)]
     assert rows_of(stations.station_search_stream(spark, without)) == [(1, 1, "no_stations", [])]
 
-    register = [(7, "US", (None, None, 0.0, 180.0)), (5, "US", (None, None, 0.0, 1.0)), (4, "US", (None, None, 0.0, -1.0))]
+    register = [
+        (7, "US", (None, None, 0.0, 180.0)),
+        (5, "US", (None, None, 0.0, 1.0)),
+        (4, "US", (None, None, 0.0, -1.0)),
+    ]
     with_three = write_tables(tmp_path / "three", stations=register, **tables)
-    assert rows_of(stations.station_search(spark, with_three).select("nearness", "station_id")) == [(1, 4), (2, 5), (3, 7)]
+    found = stations.station_search(spark, with_three)
+    assert rows_of(found.select("nearness", "station_id")) == [(1, 4), (2, 5), (3, 7)]
 
 
 def test_free_text_forgives_each_kind_of_slip(spark, tmp_path):
