@@ -71,6 +71,11 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_of(ts, DAY).cast("int"))
 
 
+def first_of_month(ts: ColumnOrName) -> Column:
+    """The date on which an instant's UTC month begins."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def utc_hour(ts: ColumnOrName) -> Column:
     """The UTC hour of day, 0 to 23."""
     return (phase_of(ts, DAY) / micros(HOUR)).cast("int")

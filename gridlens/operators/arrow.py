@@ -15,18 +15,21 @@ Columns = dict[str, Any]
 Rows = pa.Table | pa.RecordBatch
 
 
-def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], returns: str) -> DataFrame:
+def map_groups(
+    df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], returns: str, finer: int = 1
+) -> DataFrame:
     """Apply ``function`` to each group, which the caller must have bounded in size.
 
     The result has the key columns followed by the columns declared in ``returns``. A group for
-    which the function returns no columns gives no rows.
+    which the function returns no columns gives no rows. With ``finer`` partitions, a few costly
+    groups are less likely to queue up in one task.
     """
     schema, arrow_schema = _output_schema(df, keys, returns)
 
     def run(group: pa.Table) -> pa.Table:
         return _under_key(group, keys, function(group), arrow_schema)
 
-    return spread(df, *keys).groupBy(*keys).applyInArrow(run, schema)
+    return spread(df, *keys, finer=finer).groupBy(*keys).applyInArrow(run, schema)
 
 
 def map_cogroups(
@@ -75,6 +78,18 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, rows)
 
 
+def bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join batches until they have ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def mark_group_starts(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

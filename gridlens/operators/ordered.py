@@ -53,28 +53,28 @@ class SeriesOrder:
         """
         stride = max(task_rows(df.sparkSession) // _MARKS_PER_CHUNK, 1)
         while True:
-            marks = df.where(one_in(stride, *(identity or by))).select(
-                F.struct(*keys).alias(_SERIES), F.struct(*by).alias("mark")
-            )
-            needed = marks.groupBy(_SERIES).agg(F.floor(F.count("*") / _MARKS_PER_CHUNK).alias("cuts"))
-            total, most = needed.where("cuts > 1").agg(F.sum("cuts"), F.max("cuts")).first()
-            if total is None:
-                return cls(keys, by)
-            if total <= MAX_CUTS:
+            marks = df.where(one_in(stride, *(identity or by)))
+            needed = marks.groupBy(*keys).agg(F.floor(F.count("*") / _MARKS_PER_CHUNK).alias("_cuts"))
+            long_series = needed.where(F.col("_cuts") > 1).take(MAX_CUTS)
+            counts = [series["_cuts"] for series in long_series]
+            if sum(counts) <= MAX_CUTS:
                 break
-            stride *= math.ceil(total / MAX_CUTS)
+            stride *= math.ceil(sum(counts) / MAX_CUTS)
+        if not long_series:
+            return cls(keys, by)
 
-        cuts = materialize(
-            marks.withColumn("rank", F.row_number().over(Window.partitionBy(_SERIES).orderBy("mark")))
+        # Unlike a join with the cuts, a list of keys is pushed down to the scan.
+        may_be_long = F.col(keys[0]).isin([series[0] for series in long_series]) | F.col(keys[0]).isNull()
+        cuts = (
+            marks.where(may_be_long)
+            .select(F.struct(*keys).alias(_SERIES), F.struct(*by).alias("mark"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy(_SERIES).orderBy("mark")))
             .where(F.col("rank") % _MARKS_PER_CHUNK == 0)
             .groupBy(_SERIES)
             .agg(F.sort_array(F.collect_list("mark")).alias("_cuts"))
             .where(F.size("_cuts") > 1)
         )
-        # Unlike a join with the cuts, a list of keys is pushed down to the scan.
-        leading = F.col(keys[0])
-        long_keys = [row[0] for row in cuts.select(F.col(_SERIES)[keys[0]]).collect()]
-        return cls(keys, by, cuts, most, leading.isin(long_keys) | leading.isNull())
+        return cls(keys, by, materialize(cuts), max(counts), may_be_long)
 
     @property
     def is_cut(self) -> bool:

@@ -45,8 +45,8 @@ def approximate_quantiles(
     df: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:
     """One row per series and ``percent``: a value whose rank is off by at most ``rank_error * n``."""
-    # Merging partial sketches loosens their bound, so they are kept several times tighter than asked.
-    sketch = F.percentile_approx(column, [percent / 100 for percent in percents], round(5 / rank_error))
+    # Twice the accuracy leaves room for ranks being whole numbers.
+    sketch = F.percentile_approx(column, [percent / 100 for percent in percents], round(2 / rank_error))
     per_series = df.groupBy(*keys).agg(F.count(column).alias("n"), sketch.alias("_values"))
     pairs = F.map_from_arrays(F.lit(list(percents)), "_values")
     return per_series.select(*keys, "n", F.explode(pairs).alias("percent", column)).select(

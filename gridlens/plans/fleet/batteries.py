@@ -20,9 +20,8 @@ def battery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_time_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's charge after all its events, and the hours left to fill or empty it at the standard rates."""
     events, vehicles = events_and_vehicles(spark, data_dir)
-    final = build_ledger(events, vehicles).groupBy("vehicle_id").agg(
-        F.max("ts").alias("last_ts"), closing_charge().alias("stored_kwh")
-    )
+    ledger = build_ledger(events, vehicles)
+    final = ledger.groupBy("vehicle_id").agg(F.max("ts").alias("last_ts"), closing_charge().alias("stored_kwh"))
     batteries = vehicles.where(positive("capacity_kwh").isNotNull()).join(final, "vehicle_id", "left")
     stored, capacity = F.col("stored_kwh"), F.col("capacity_kwh")
     return batteries.fillna({"stored_kwh": 0.0}).select(
@@ -71,10 +70,8 @@ def battery_event_validation(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     events, vehicles = events_and_vehicles(spark, data_dir)
-    store(
-        check_events(events.distinct(), vehicles).where("reason IS NULL").select(*events.columns),
-        f"{folder}/accepted_events",
-    )
+    passed = check_events(events.distinct(), vehicles).where("reason IS NULL")
+    store(passed.select(*events.columns), f"{folder}/accepted_events")
     return quarantine_events(events, vehicles, folder).select("event_id", "vehicle_id", "reason", "n_copies")
 
 

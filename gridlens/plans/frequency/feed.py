@@ -15,11 +15,10 @@ from gridlens.operators.cleaning import impute_mean
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.profiling import approximate_quantiles, find_gaps, head
 from gridlens.operators.seasonality import autocorrelation
-from gridlens.runtime import materialize, output_folder, spread
+from gridlens.runtime import materialize, output_folder
 from gridlens.sources import frequency_files
-from gridlens.sources.archives import fetch_files, unzip, write_files
+from gridlens.sources.archives import read_back_archives, write_files
 from gridlens.sources.catalog import AREA, first_readings, load, usable_readings
-from gridlens.sources.delimited import data_lines
 from gridlens.sources.months import MONTH_FOLDERS, scan_months, with_month
 from gridlens.sources.table import store
 
@@ -56,7 +55,7 @@ def frequency_plot_envelope(spark: SparkSession, data_dir: str, columns: int = 1
 
     Drawing these shows every spike and hole that plotting all readings would, at a fixed size per chart.
     """
-    month = F.trunc(clock.utc_date("ts"), "month")
+    month = clock.first_of_month("ts")
     elapsed = clock.micros_between(clock.utc_midnight(month), "ts")
     column = F.call_function("div", elapsed * columns, clock.slots_in_month(month, clock.SECOND) * 1_000_000)
     return (
@@ -103,14 +102,13 @@ def frequency_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     filled_slot = F.when(F.col("frequency_hz").isNotNull(), clock.slot_of("ts", READING_STEP))
     months = (
         first_readings(_feed(spark, data_dir))
-        .groupBy("area_id", F.trunc(clock.utc_date("ts"), "month").alias("month"))
+        .groupBy("area_id", clock.first_of_month("ts").alias("month"))
         .agg(F.count_distinct(filled_slot).alias("filled"))
     )
     number = F.year("month") * 12 + F.month("month")
     empty_after = F.coalesce(F.lead(number).over(Window.partitionBy("area_id").orderBy("month")) - number - 1, F.lit(0))
-    months = months.withColumn("empty_after", empty_after).withColumn(
-        "later", F.explode(F.sequence(F.lit(0), "empty_after"))
-    )
+    months = months.withColumn("empty_after", empty_after)
+    months = months.withColumn("later", F.explode(F.sequence(F.lit(0), "empty_after")))
 
     month = F.add_months("month", "later")
     start, end = clock.month_bounds(month)
@@ -203,22 +201,20 @@ def frequency_archive_export(spark: SparkSession, data_dir: str, output_dir: str
     archive = ["area_id", "month"]
     readings = first_readings(_feed(spark, data_dir)).select(
         "area_id",
-        F.trunc(clock.utc_date("ts"), "month").alias("month"),
+        clock.first_of_month("ts").alias("month"),
         "ts",
-        format_fixed(to_deviation_mhz(), 1).alias("deviation"),
+        to_deviation_mhz().alias("mhz"),
     )
-    # An archive is written by one task, so its lines can be numbered on the way there.
-    seq = F.row_number().over(Window.partitionBy(*archive).orderBy("ts")) - 1
-    lines = spread(readings, *archive).withColumn("seq", seq).withColumns(
+    numbered = SeriesOrder.measure(readings, archive, ["ts"]).with_position(readings, "seq")
+    lines = numbered.withColumns(
         {
             "path": frequency_files.month_path(F.col("month"), ".csv.zip"),
-            "line": frequency_files.indexed_line("seq", clock.utc_wall_time("ts"), F.col("deviation")),
+            "line": frequency_files.indexed_line("seq", clock.utc_wall_time("ts"), format_fixed("mhz", 1)),
         }
     )
     written = write_files(lines, f"{folder}/archives", archive, frequency_files.INDEXED_HEADER)
-    members = unzip(fetch_files(store(written, f"{folder}/archive_list"), f"{folder}/archives"))
-    named = members.select("area_id", F.substring_index("path", "/", -1).alias("archive_name"), "file_bytes")
-    return data_lines(named, frequency_files.ARCHIVE_MEMBER).withColumnRenamed("line_no", "seq")
+    published = read_back_archives(store(written, f"{folder}/archive_list"), f"{folder}/archives")
+    return published.select("area_id", F.substring_index("path", "/", -1).alias("archive_name"), "seq", "line")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A true day-ahead price forecast, which sees nothing from inside the day it predicts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.clock import HOUR, floor_div, shifted, slot_of, utc_hour
@@ -29,28 +29,32 @@ def market_day_ahead_forecast(spark: SparkSession, data_dir: str, min_prices: in
     hours = materialize(standing_hours(spark, data_dir))
     origins = hours.groupBy("area_id").agg(shifted(F.max("ts"), -HORIZON, HOUR).alias("origin"))
     known = join_salted(hours, origins, AREA).where(F.col("ts") <= F.col("origin"))
+    areas = materialize(_statistics(known).where(F.col("n_prices") >= min_prices))
 
-    moments = [
-        measure(name).alias(f"{name}_{measure.__name__}")
-        for name in MEASUREMENTS.values()
-        for measure in (F.avg, F.std)
-    ]
-    areas = known.groupBy("area_id", "origin").agg(F.count(TARGET).alias("n"), *moments).where(F.col("n") >= min_prices)
     steps = areas.select("area_id", "origin", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"))
     future = steps.withColumn("ts", shifted("origin", F.col("step"), HOUR))
-
-    lagged = add_clock_lags(
-        known.unionByName(future, allowMissingColumns=True), AREA, MEASUREMENTS, DAY_AHEAD_LAGS, HOUR
-    )
-    standardised = [
-        F.coalesce(F.try_divide(F.col(lag) - F.col(f"{name}_avg"), f"{name}_std"), F.lit(0.0))
-        for lag, (name, _) in lag_columns(MEASUREMENTS, DAY_AHEAD_LAGS).items()
-    ]
-    inputs = F.concat(F.array(*standardised), one_hot(utc_hour("ts"), 24))
-    rows = materialize(join_salted(lagged, areas, AREA).select("area_id", "step", "ts", TARGET, inputs.alias("inputs")))
+    timeline = known.unionByName(future, allowMissingColumns=True)
+    lagged = join_salted(add_clock_lags(timeline, AREA, MEASUREMENTS, DAY_AHEAD_LAGS, HOUR), areas, AREA)
+    rows = materialize(lagged.select("area_id", "step", "ts", TARGET, _inputs().alias("inputs")))
 
     stretch = floor_div(slot_of("ts", HOUR), task_rows(spark))
     models = fit_ridge(rows.where(F.col(TARGET).isNotNull()), AREA, stretch, "inputs", TARGET, PENALTY)
     ahead = rows.where(F.col("step").isNotNull()).join(models, "area_id")
     forecasts = ahead.select("area_id", "step", "ts", linear_prediction("inputs").alias(PREDICTED))
     return align(forecasts, hours, "left").select("area_id", "step", "ts", ACTUAL, PREDICTED)
+
+
+def _statistics(known: DataFrame) -> DataFrame:
+    return known.groupBy("area_id", "origin").agg(
+        F.count(TARGET).alias("n_prices"),
+        *[F.avg(name).alias(f"mean_{name}") for name in MEASUREMENTS.values()],
+        *[F.stddev(name).alias(f"std_{name}") for name in MEASUREMENTS.values()],
+    )
+
+
+def _inputs() -> Column:
+    standardised = [
+        F.coalesce(F.try_divide(F.col(lag) - F.col(f"mean_{name}"), f"std_{name}"), F.lit(0.0))
+        for lag, (name, _) in lag_columns(MEASUREMENTS, DAY_AHEAD_LAGS).items()
+    ]
+    return F.concat(F.array(*standardised), one_hot(utc_hour("ts"), 24))

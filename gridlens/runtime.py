@@ -62,14 +62,10 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread(df: DataFrame, *by: str | Column, finer: int = 1) -> DataFrame:
+    """Deal rows out over ``finer`` times the session's shuffle partitions, by hash of ``by`` or else in turn.
 
-
-def spread(df: DataFrame, *by: str | Column) -> DataFrame:
-    """Hash-partition rows that are small to move but costly to process.
-
-    Adaptive execution sizes partitions by bytes and would merge them; an explicit count is left alone.
+    Adaptive execution sizes partitions by bytes, and would merge those of rows that are small to
+    move but costly to process. An explicit count is left alone.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *by)
+    return df.repartition(finer * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -9,7 +9,7 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from typing import IO
 
 import numpy as np
@@ -19,11 +19,12 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.operators.arrow import Columns, map_rows, mark_group_starts, scalar
+from gridlens.operators.arrow import Columns, map_rows, mark_group_starts, scalar, slices
 from gridlens.runtime import spread
 from gridlens.sources.storage import Folder
 
 _FILES_AT_ONCE = 4
+_LINES_AT_ONCE = 10_000
 
 
 def unzip(files: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def unzip(files: DataFrame) -> DataFrame:
 def write_files(lines: DataFrame, root: str, file_keys: list[str], header: str) -> DataFrame:
     """Write each ``line`` in ``seq`` order to its ``path`` under ``root``; a null line only creates the file.
 
-    ``file_keys`` identify a file, and ``lines`` should be partitioned by them already. A path ending
-    in ``.zip`` becomes an archive whose one member has the name without that ending. Lines stream
-    into a draft that is then renamed, so memory stays flat and a retry just writes the file again.
+    ``file_keys`` identify a file. A path ending in ``.zip`` becomes an archive whose one member has
+    the name without that ending. Lines stream into a draft that is then renamed, so memory stays
+    flat and a retry just writes the file again.
 
     Files are written when the returned manifest (``file_keys``, ``path``, ``n_lines``) is computed.
     """
@@ -57,6 +58,16 @@ def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
     return map_rows(spread(manifest, "path"), manifest.columns, fetch, "file_bytes binary", _FILES_AT_ONCE)
 
 
+def read_back_archives(manifest: DataFrame, root: str) -> DataFrame:
+    """Add each ``line`` after the header of archives from :func:`write_files`, and its number ``seq`` from 0.
+
+    Unlike :func:`fetch_files`, this never holds a whole file.
+    """
+    schema = manifest.withColumns({"seq": F.lit(None).cast("long"), "line": F.lit(None).cast("string")}).schema
+    read = partial(_stream_lines, root=Folder(manifest.sparkSession, root).uri)
+    return spread(manifest, "path").mapInArrow(read, schema)
+
+
 def _only_member(content: bytes | None) -> tuple[bytes | None, str | None]:
     if content is None:
         return None, "no_content"
@@ -90,6 +101,19 @@ def _fetch_batch(batch: pa.RecordBatch, root: str) -> Columns:
     return {"file_bytes": contents}
 
 
+def _stream_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    storage, base = _open_root(root)
+    for entry in slices(batches, 1):
+        with storage.open_input_file(f"{base}/{scalar(entry, 'path')}") as file, zipfile.ZipFile(file) as archive:
+            lines = islice(io.TextIOWrapper(archive.open(archive.namelist()[0]), "utf-8"), 1, None)
+            n_read = 0
+            while block := list(islice(lines, _LINES_AT_ONCE)):
+                rows = entry.take(np.zeros(len(block), dtype=int))
+                rows = rows.append_column("seq", pa.array(n_read + np.arange(len(block))))
+                yield rows.append_column("line", pc.utf8_rtrim(pa.array(block), "\n"))
+                n_read += len(block)
+
+
 @contextmanager
 def _published(storage: arrow_fs.FileSystem, path: str) -> Iterator[IO[bytes]]:
     """A stream whose content appears at ``path`` only once it is complete."""

@@ -2,9 +2,14 @@
 
 import zipfile
 from datetime import UTC, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
+import pyarrow as pa
+import pytest
+
 from gridlens.plans import frequency
+from gridlens.sources import archives
 from tests.odd_tables import raw_file, zipped
 from tests.support import assert_rows, at, crash_before_commit, rows_of, stored, write_tables
 
@@ -119,12 +124,27 @@ def test_exporting_twice_leaves_one_archive_per_month(spark, tmp_path):
     readings = [(n, 1, at(seconds=10 * n - 10), 50.0, 50.0, at()) for n in range(25_001)]
     data_dir = write_tables(tmp_path / "in", frequency_readings=readings)
     for _ in range(2):
-        frequency.frequency_archive_export(spark, data_dir, str(tmp_path))
+        exported = frequency.frequency_archive_export(spark, data_dir, str(tmp_path))
     paths = [f"archives/area_id=1/year=2022/month={month}/2022_{month}.csv.zip" for month in ("08", "09")]
     assert files_under(tmp_path / "archives") == paths
     assert members(tmp_path / paths[0]) == {"2022_08.csv": [",Time,Frequency", "0,2022-08-31 23:59:50,0.0"]}
     september = members(tmp_path / paths[1])["2022_09.csv"]
     assert september[1:] == [f"{n},{at(seconds=10 * n):%Y-%m-%d %H:%M:%S},0.0" for n in range(25_000)]
+    assert rows_of(exported)[1:] == [(1, "2022_09.csv.zip", n, line) for n, line in enumerate(september[1:])]
+
+
+def test_a_write_that_fails_midway_leaves_the_earlier_archive_alone(tmp_path):
+    def lines(*texts, then_fail=False):
+        yield pa.record_batch({"file_id": [1] * len(texts), "path": ["a.csv.zip"] * len(texts), "line": texts})
+        if then_fail:
+            raise OSError("simulated loss of input")
+
+    write = partial(archives._write_partition, root=tmp_path.as_uri(), file_keys=["file_id"], header="header")
+    list(write(lines("first", "second")))
+    with pytest.raises(OSError, match="simulated"):
+        list(write(lines("third", then_fail=True)))
+    assert [path.name for path in tmp_path.iterdir()] == ["a.csv.zip"]
+    assert members(tmp_path / "a.csv.zip") == {"a.csv": ["header", "first", "second"]}
 
 
 def test_the_three_stages_go_on_from_the_last_finished_one(spark, tmp_path):
