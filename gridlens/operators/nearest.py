@@ -4,14 +4,12 @@ Stations are dealt into *cells* of about equal count, so a crowded town has many
 open country a few large ones. Only the cells' bounding boxes are known to every task. From them,
 each place works out the few cells that can hold its answer, and visits these in a shuffle that
 meets bounded groups of places with one cell's stations.
-
-Geometry is done on unit vectors, where the straight-line *chord* orders like the great circle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
 from gridlens.functions.numbers import one_in
 from gridlens.operators.arrow import Columns, Rows, map_cogroups, map_rows, vector
+from gridlens.operators.boxes import Boxes, Pairs
 from gridlens.operators.ordered import top_rows
 from gridlens.runtime import materialize, spread, task_rows
 
@@ -32,9 +31,7 @@ MAX_CELLS = 65_536
 
 _AXES = ("x", "y", "z")
 _SAMPLES_PER_CELL = 16
-_MATRIX_ENTRIES = 250_000
-# Slack on chords, below a micrometre but above their rounding error, so that no tie is lost before the ranking.
-_SLACK = 1e-13
+_ROWS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,10 +40,12 @@ class StationIndex:
 
     ``spots`` has one row per distinct position, with the number of stations there and the ``k``
     lowest of their ids. Ties go to the lower id, so the others can never be among the nearest.
+    ``directory`` has the box of each of the ``cells``.
     """
 
     spots: DataFrame
-    boxes: _Boxes
+    cells: np.ndarray
+    directory: Boxes
     k: int
 
     @classmethod
@@ -57,114 +56,113 @@ class StationIndex:
         ids = lowest.groupBy(*POSITION).agg(F.collect_list("station_id").alias("station_ids"))
         spots = ids.join(counts, list(POSITION)).withColumns(unit_vector())
 
-        planes = _fit_planes(stations.select(*POSITION).distinct(), stations.count())
-        spots = materialize(map_rows(spots, spots.columns, partial(_assign_cells, planes=planes), "cell int", 10_000))
-        corners = [extreme(axis).alias(f"{extreme.__name__}_{axis}") for extreme in (F.min, F.max) for axis in _AXES]
-        directory = spots.groupBy("cell").agg(F.sum("n_stations").alias("n_stations"), *corners).toArrow()
-        boxes = _Boxes(
-            vector(directory, "cell"),
-            vector(directory, "n_stations"),
-            _points(directory, "min_"),
-            _points(directory, "max_"),
+        assign = partial(_assign_cells, planes=_fit_planes(stations))
+        spots = materialize(map_rows(spots, spots.columns, assign, "cell int", _ROWS_AT_ONCE))
+        directory = (
+            spots.groupBy("cell")
+            .agg(
+                F.sum("n_stations").alias("n_stations"),
+                *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
+                *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
+            )
+            .toArrow()
         )
-        return cls(spots, boxes, k)
+        boxes = Boxes(_points(directory, "low_"), _points(directory, "high_"), vector(directory, "n_stations"))
+        return cls(spots, vector(directory, "cell"), boxes, k)
 
-    def nearest(self, places: DataFrame, within_km: float | None = None) -> DataFrame:
+    def nearest(self, places: DataFrame, within_km: float = math.inf) -> DataFrame:
         """Each ``place_id``'s ``k`` nearest stations: ``nearness`` from 1, ``station_id`` and ``distance_km``.
 
         ``latitude`` and ``longitude`` of the result are the station's. The lower id wins a tie.
         """
-        reach = _squared_chord(within_km) if within_km is not None else math.inf
-        routed = self._route(
-            places, partial(_cells_for_nearest, boxes=self.boxes, k=self.k, reach=reach), "reach double"
-        )
+        cells, directory, k = self.cells, self.directory, self.k
+
+        def choose(batch: pa.RecordBatch) -> Columns:
+            pairs, reach = directory.near(_points(batch), k, np.full(batch.num_rows, _chord(within_km)))
+            return {"cells": _cell_lists(pairs, cells, batch.num_rows), "reach": reach}
+
+        def meet(visitors: pa.Table, spots: pa.Table) -> Columns:
+            (visitor, spot), _ = _as_boxes(spots).near(_points(visitors), k, vector(visitors, "reach"))
+            return {
+                "place_id": visitors["place_id"].take(visitor),
+                **{f"from_{name}": visitors[name].take(visitor) for name in POSITION},
+                **{name: spots[name].take(spot) for name in (*POSITION, "station_ids")},
+            }
+
         found = self._visit(
-            routed,
-            partial(_nearest_in_cell, k=self.k),
+            _route(places, choose, "reach double"),
+            meet,
             "place_id long, from_latitude double, from_longitude double, "
             "latitude double, longitude double, station_ids array<long>",
         )
         distance = distance_km("from_latitude", "from_longitude", *POSITION).alias("distance_km")
         candidates = found.select("place_id", *POSITION, distance, F.explode("station_ids").alias("station_id"))
-        if within_km is not None:
-            candidates = candidates.where(F.col("distance_km") <= within_km)
-        ranked = top_rows(candidates, ["place_id"], ["distance_km", "station_id"], self.k, "nearness")
-        return ranked.select("place_id", "nearness", "station_id", "distance_km", *POSITION)
+        ranked = top_rows(candidates, ["place_id"], ["distance_km", "station_id"], k, "nearness")
+        in_reach = ranked.where(F.col("distance_km") <= within_km)
+        return in_reach.select("place_id", "nearness", "station_id", "distance_km", *POSITION)
 
     def count_within(self, places: DataFrame, radius_km: float) -> DataFrame:
         """Each ``place_id``'s number of stations at most ``radius_km`` away, as ``n_in_reach``.
 
         A cell that lies wholly in reach is counted from the directory; only those on the rim are visited.
         """
-        reach = _squared_chord(radius_km)
-        routed = self._route(places, partial(_cells_on_rim, boxes=self.boxes, reach=reach), "n_in_reach long")
-        on_rim = self._visit(routed, partial(_count_in_cell, reach=reach), "place_id long, n_in_reach long")
+        cells, directory, reach = self.cells, self.directory, _chord(radius_km)
+
+        def choose(batch: pa.RecordBatch) -> Columns:
+            pairs, counts = directory.around(_points(batch), reach)
+            return {"cells": _cell_lists(pairs, cells, batch.num_rows), "n_in_reach": counts}
+
+        def meet(visitors: pa.Table, spots: pa.Table) -> Columns:
+            _, counts = _as_boxes(spots).around(_points(visitors), reach)
+            return {"place_id": visitors["place_id"], "n_in_reach": counts}
+
+        routed = _route(places, choose, "n_in_reach long")
+        on_rim = self._visit(routed, meet, "place_id long, n_in_reach long")
         shares = routed.select("place_id", "n_in_reach").unionByName(on_rim)
         return shares.groupBy("place_id").agg(F.sum("n_in_reach").alias("n_in_reach"))
 
-    def _route(self, places: DataFrame, choose: Callable[[pa.RecordBatch], Columns], also: str) -> DataFrame:
-        points = spread(places.select("place_id", *POSITION), "place_id").withColumns(unit_vector())
-        at_once = max(_MATRIX_ENTRIES // max(len(self.boxes.cell), 1), 1)
-        return materialize(map_rows(points, points.columns, choose, f"cells array<int>, {also}", at_once))
-
     def _visit(self, routed: DataFrame, meet: Callable[[pa.Table, pa.Table], Columns], returns: str) -> DataFrame:
         """Meet each cell with its visitors. A popular cell is copied, each copy serving a share of them."""
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        per_copy = max(task_rows(routed.sparkSession) // 8, 1)
-        copies = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_copy).alias("copies"))
-        visitors = visits.join(F.broadcast(copies), "cell").withColumn("copy", F.pmod(F.xxhash64("place_id"), "copies"))
-        hosts = self.spots.join(F.broadcast(copies), "cell")
-        hosts = hosts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        per_copy = max(task_rows(routed.sparkSession) // 4, 1)
+        copies = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / per_copy).alias("copies")))
+        visitors = visits.join(copies, "cell").withColumn("copy", F.pmod(F.xxhash64("place_id"), "copies"))
+        hosts = self.spots.join(copies, "cell").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         return map_cogroups(visitors, hosts, ["cell", "copy"], meet, returns).drop("cell", "copy")
 
 
-@dataclass(frozen=True)
-class _Boxes:
-    """The directory: each cell's number, station count and bounding box."""
+def _route(places: DataFrame, choose: Callable[[pa.RecordBatch], Columns], also: str) -> DataFrame:
+    points = spread(places.select("place_id", *POSITION), "place_id").withColumns(unit_vector())
+    return materialize(map_rows(points, points.columns, choose, f"cells array<int>, {also}", _ROWS_AT_ONCE))
 
-    cell: np.ndarray
-    n_stations: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
 
-    def chords_from(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Squared chords from each point to the nearest and to the farthest point of each box."""
-        nearest, farthest = np.zeros((2, len(points), len(self.cell)))
-        for axis in range(len(_AXES)):
-            below, above = self.low[:, axis] - points[:, [axis]], points[:, [axis]] - self.high[:, axis]
-            nearest += np.maximum(np.maximum(below, above), 0) ** 2
-            farthest += np.minimum(below, above) ** 2
-        return nearest, farthest
+def _chord(km: float) -> float:
+    return 2 * math.sin(km / EARTH_RADIUS_KM / 2) if km < math.pi * EARTH_RADIUS_KM else math.inf
 
-    def listed(self, chosen: np.ndarray) -> pa.Array:
-        """For each row of a mask over the boxes, the numbers of the chosen cells."""
-        offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, self.cell[np.nonzero(chosen)[1]])
 
-
-def _squared_chord(km: float) -> float:
-    return (2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+def _points(rows: Rows, prefix: str = "") -> np.ndarray:
+    return np.column_stack([vector(rows, prefix + axis) for axis in _AXES])
 
 
-def _with_slack(squared_chords: np.ndarray) -> np.ndarray:
-    return (np.sqrt(squared_chords) + _SLACK) ** 2
+def _as_boxes(spots: pa.Table) -> Boxes:
+    positions = _points(spots)
+    return Boxes(positions, positions, vector(spots, "n_stations"))
 
 
-def _points(rows: Rows, prefix: str = "") -> np.ndarray:
-    return np.column_stack([vector(rows, prefix + axis) for axis in _AXES])
+def _cell_lists(pairs: Pairs, cells: np.ndarray, n_places: int) -> pa.Array:
+    place, box = pairs
+    return pa.ListArray.from_arrays(np.searchsorted(place, np.arange(n_places + 1)).astype(np.int32), cells[box])
 
 
-def _fit_planes(positions: DataFrame, n_stations: int) -> tuple[np.ndarray, np.ndarray]:
-    """Halve a sample again and again along its widest axis. Node ``i`` has children ``2i`` and ``2i + 1``.
-
-    A place looks at every box and at the stations of a few cells, so about the square root of the
-    station count balances the two.
-    """
-    n_cells = min(2 ** math.ceil(math.log2(max(n_stations, 1)) / 2), MAX_CELLS)
-    sample = positions.where(one_in(n_stations // (n_cells * _SAMPLES_PER_CELL), *POSITION)).withColumns(unit_vector())
+def _fit_planes(stations: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Halve a sample again and again along its widest axis. Node ``i`` has children ``2i`` and ``2i + 1``."""
+    n_stations, per_cell = stations.count(), max(task_rows(stations.sparkSession) // 256, 4)
+    n_cells = min(2 ** (n_stations // per_cell).bit_length(), MAX_CELLS)
+    is_sampled = one_in(math.ceil(n_stations / (n_cells * _SAMPLES_PER_CELL)), *POSITION)
+    sample = stations.where(is_sampled).select(*POSITION).distinct().withColumns(unit_vector())
 
     axes, cuts = np.zeros(n_cells, dtype=int), np.full(n_cells, np.inf)
-    members = {1: _points(sample.select(*_AXES).toArrow())}
+    members = {1: _points(sample.toArrow())}
     for node in range(1, n_cells):
         points = members.pop(node)
         if len(points):
@@ -181,53 +179,3 @@ def _assign_cells(spots: pa.RecordBatch, planes: tuple[np.ndarray, np.ndarray])
     while node[0] < len(axes):
         node = 2 * node + (points[np.arange(len(node)), axes[node]] > cuts[node])
     return {"cell": node}
-
-
-def _cells_for_nearest(places: pa.RecordBatch, boxes: _Boxes, k: int, reach: float) -> Columns:
-    """The cells that start within the distance at which ``k`` stations are certain to have been passed."""
-    nearest, farthest = boxes.chords_from(_points(places))
-    enough = np.full(places.num_rows, np.inf)
-    if len(boxes.cell):
-        closest = np.argpartition(farthest, min(k, len(boxes.cell)) - 1, axis=1)[:, :k]
-        closest = np.take_along_axis(closest, np.take_along_axis(farthest, closest, 1).argsort(axis=1), 1)
-        has_k = boxes.n_stations[closest].cumsum(axis=1) >= k
-        enough = np.where(has_k, np.take_along_axis(farthest, closest, 1), np.inf).min(axis=1)
-    bound = _with_slack(np.minimum(enough, reach))
-    return {"cells": boxes.listed(nearest <= bound[:, None]), "reach": bound}
-
-
-def _cells_on_rim(places: pa.RecordBatch, boxes: _Boxes, reach: float) -> Columns:
-    nearest, farthest = boxes.chords_from(_points(places))
-    is_inside = farthest <= reach
-    return {"cells": boxes.listed((nearest <= reach) & ~is_inside), "n_in_reach": is_inside @ boxes.n_stations}
-
-
-def _chords_in_cell(visitors: pa.Table, spots: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the visitors' row numbers, a bounded number at a time, with their squared chords to all spots."""
-    origins, targets = _points(visitors), _points(spots)
-    at_once = max(_MATRIX_ENTRIES // len(targets), 1)
-    for start in range(0, len(origins), at_once):
-        rows = np.arange(start, min(start + at_once, len(origins)))
-        yield rows, sum((origins[rows, axis, None] - targets[:, axis]) ** 2 for axis in range(len(_AXES)))
-
-
-def _nearest_in_cell(visitors: pa.Table, spots: pa.Table, k: int) -> Columns:
-    reach, last = vector(visitors, "reach"), min(k, spots.num_rows) - 1
-    pairs = []
-    for rows, chords in _chords_in_cell(visitors, spots):
-        limit = np.minimum(_with_slack(np.partition(chords, last, axis=1)[:, last]), reach[rows])
-        visitor, spot = np.nonzero(chords <= limit[:, None])
-        pairs.append(np.stack([rows[visitor], spot]))
-    visitor, spot = np.concatenate(pairs, axis=1)
-    return {
-        "place_id": visitors["place_id"].take(visitor),
-        "from_latitude": visitors["latitude"].take(visitor),
-        "from_longitude": visitors["longitude"].take(visitor),
-        **{name: spots[name].take(spot) for name in (*POSITION, "station_ids")},
-    }
-
-
-def _count_in_cell(visitors: pa.Table, spots: pa.Table, reach: float) -> Columns:
-    weights = vector(spots, "n_stations").astype(float)
-    counts = [(chords <= reach) @ weights for _, chords in _chords_in_cell(visitors, spots)]
-    return {"place_id": visitors["place_id"], "n_in_reach": np.concatenate(counts).astype(np.int64)}

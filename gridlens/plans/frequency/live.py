@@ -31,5 +31,5 @@ def frequency_window_stream(
 def frequency_feed_health_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Watch the feed itself: per area and quarter hour of receipt, how many readings came, late or empty."""
+    """Watch the feed itself: per area and quarter hour of receipt, its deliveries and the late and empty ones."""
     return replay(FeedHealth(spark, output_folder(spark, output_dir)), data_dir, batches)

@@ -3,6 +3,8 @@
 Stations are looked up once per place asked for, however many requests name it.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,6 @@ def _markers(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
     return markers(load(spark, data_dir, "stations"), country)
 
 
-def _nearest(located: DataFrame, stations: DataFrame, within_km: float | None = None) -> DataFrame:
+def _nearest(located: DataFrame, stations: DataFrame, within_km: float = math.inf) -> DataFrame:
     asked_for = located.where("place_id IS NOT NULL").select("place_id", *POSITION).distinct()
     return StationIndex.build(stations, MAX_RESULTS).nearest(asked_for, within_km)

@@ -6,9 +6,11 @@ leaves the table as it was, a job can read the table it is writing, and nothing
     <table>/commit=3-5f2c9e1a/ts_year=2022/ts_month=9/part-....parquet
     <table>/_commits/0000000003.json
 
-A table has one writer at a time.
+A table has one writer at a time. A :class:`Table` sees the commits made before it was opened, and its own.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
 from collections.abc import Sequence
@@ -62,15 +64,15 @@ class Table:
     def __contains__(self, version: int) -> bool:
         return version in self._versions
 
-    def replace(self, df: DataFrame, version: int | None = None, **notes: Any) -> "Table":
+    def replace(self, df: DataFrame, version: int | None = None, **notes: Any) -> Table:
         """Make ``df`` the table's whole content."""
         return self._write(df, "replace", version, notes)
 
-    def append(self, df: DataFrame, version: int | None = None, **notes: Any) -> "Table":
+    def append(self, df: DataFrame, version: int | None = None, **notes: Any) -> Table:
         """Add the rows of ``df``. A note given as an aggregate column is measured during the write."""
         return self._write(df, "append", version, notes)
 
-    def upsert(self, df: DataFrame, version: int | None = None, remove: Column | None = None) -> "Table":
+    def upsert(self, df: DataFrame, version: int | None = None, remove: Column | None = None) -> Table:
         """Let the rows of ``df`` take the place of all stored rows with their key.
 
         Rows for which ``remove`` holds only remove that key's stored rows. Just the changes are written.
@@ -130,7 +132,7 @@ class Table:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{_COMMIT}=") and name not in live]
 
-    def _write(self, df: DataFrame, mode: Mode, version: int | None, notes: dict[str, Any]) -> "Table":
+    def _write(self, df: DataFrame, mode: Mode, version: int | None, notes: dict[str, Any]) -> Table:
         following = self._versions[-1] + 1 if self._versions else 0
         version = following if version is None else version
         if version in self:

@@ -82,10 +82,10 @@ class QuarterHourStatistics(RestatingJob):
 
 
 class FeedHealth(AggregatingJob):
-    """Counts each area's delivered, late and empty readings per quarter hour in ``feed_health``.
+    """Counts each area's deliveries per quarter hour in ``feed_health``, and the late and empty ones.
 
-    Windows are over the time of receipt, which never runs backwards and which copies of a reading
-    share. So a short watermark bounds the state without ever dropping a row that counts.
+    This measures the feed's traffic, so a reading that is sent twice counts twice. Windows are over the
+    time of receipt, which never runs backwards, so a short watermark bounds the state and drops nothing.
     """
 
     feeds = ("frequency_readings",)
@@ -104,7 +104,6 @@ class FeedHealth(AggregatingJob):
         }
         return (
             readings.withWatermark("received_at", "1 minute")
-            .dropDuplicates(["reading_id", "received_at"])
             .groupBy("area_id", F.window("received_at", "15 minutes"))
             .agg(*[measure.alias(name) for name, measure in measures.items()])
             .select("area_id", F.col("window.start").alias("window_start"), *measures)

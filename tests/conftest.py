@@ -8,8 +8,9 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
+    """Started before all else, since even parsing a schema needs it."""
     session = build_session(
         "tests",
         {

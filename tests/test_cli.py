@@ -1,10 +1,13 @@
 """The command line, from files on disk to stored results."""
 
+import re
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from gridlens import cli
+from gridlens.plans.registry import JOBS
 from tests.odd_tables import raw_file
 from tests.support import assert_rows, rows_of, stored
 
@@ -53,3 +56,8 @@ def test_options_take_their_types_from_the_job():
     options = cli.build_parser().parse_args(arguments)
     assert (options.kinds, options.cutoff) == (["GRU", "RNN"], datetime(2022, 1, 2, tzinfo=UTC))
     assert (options.learning_rate, options.seed) == (0.001, 42)
+
+
+def test_the_job_list_names_every_job():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)

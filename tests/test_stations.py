@@ -3,8 +3,11 @@
 import json
 import random
 
+import pytest
+
 from gridlens.plans import stations
-from tests.support import at, defined, rows_of, sample_dir, stored, write_tables
+from gridlens.plans.definitions import sql_definitions
+from tests.support import assert_matches_sql, at, defined, rows_of, sample_dir, stored, write_tables
 
 
 def test_only_well_formed_json_is_usable(spark, tmp_path):
@@ -44,6 +47,12 @@ def test_geojson_holds_each_search_in_order(spark, odd_dir):
         ]
 
 
+@pytest.mark.parametrize("name", ["place_nearest_stations", "place_nearest_stations_approx", "place_station_coverage"])
+def test_the_index_agrees_with_brute_force_on_thousands_of_stations(spark, name):
+    data_dir = sample_dir("sf0.1")
+    assert_matches_sql(getattr(stations, name)(spark, data_dir), sql_definitions()[name], data_dir)
+
+
 def test_places_are_served_by_few_or_no_stations(spark, tmp_path):
     tables = {"places": [(1, "Here", 0.0, 0.0)], "search_requests": [(1, at(), "here")]}
     without = write_tables(tmp_path / "none", **tables)

@@ -46,6 +46,8 @@ def test_a_finished_replay_can_be_run_again(spark, odd_dir, tmp_path):
     for _ in range(2):
         result = JOBS["frequency_clean_stream"](spark, odd_dir, str(tmp_path))
     assert_matches_sql(result, sql_definitions()["frequency_clean_stream"], odd_dir)
+    with pytest.raises(ValueError, match="other batches"):
+        JOBS["frequency_clean_stream"](spark, odd_dir, str(tmp_path), batches=2)
 
 
 def test_a_reading_appears_once_no_timely_one_can_displace_it(spark, tmp_path):
