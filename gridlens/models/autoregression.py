@@ -27,8 +27,9 @@ from gridlens.operators.arrow import (
     scalar,
     vector,
 )
+from gridlens.operators.cuts import CHUNK
 from gridlens.operators.grid import BLOCK, SLOT, with_blocks
-from gridlens.operators.ordered import BORROWED, CHUNK, SeriesOrder
+from gridlens.operators.ordered import BORROWED, SeriesOrder
 from gridlens.runtime import spread
 
 _SAMPLES_AT_ONCE = 4096

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from gridlens.operators.arrow import Columns, map_groups, mark_group_starts, scalar, vector
-from gridlens.operators.ordered import CHUNK, SeriesOrder
+from gridlens.operators.cuts import CHUNK
+from gridlens.operators.ordered import SeriesOrder
 from gridlens.runtime import spread
 
 

@@ -8,26 +8,19 @@ and don't depend on where the cuts fall. If no series is long, the plan is the p
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlens.functions.numbers import one_in
-from gridlens.runtime import materialize, spread, task_rows
+from gridlens.operators.cuts import CHUNK, SERIES, Cuts, same_series
+from gridlens.runtime import spread
 
-CHUNK = "_chunk"
 BORROWED = "_borrowed"
-# Bounds the cut table and every per-chunk table that is broadcast. Beyond it, chunks grow instead.
-MAX_CUTS = 50_000
 
-_SERIES = "_series"
-_MARKS_PER_CHUNK = 16
 
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class SeriesOrder:
     """Rows grouped into series by ``keys`` and ordered by ``by``, which must be unique in a series.
 
@@ -37,9 +30,7 @@ class SeriesOrder:
 
     keys: Sequence[str]
     by: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
-    may_be_long: Column | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def measure(
@@ -47,34 +38,9 @@ class SeriesOrder:
     ) -> SeriesOrder:
         """Find the long series of ``df`` and choose where to cut them. This starts a small job.
 
-        Cuts are quantiles of a thin set of *marks*, so they follow the rows however these crowd in
-        time. Marks are picked by a hash of ``by``, or of the part of it that is a row's ``identity``.
-        Catalyst evaluates that at the scan, below any deduplication.
+        If part of ``by`` is enough to tell a series' rows apart, naming it as ``identity`` makes that job cheaper.
         """
-        stride = max(task_rows(df.sparkSession) // _MARKS_PER_CHUNK, 1)
-        while True:
-            marks = df.where(one_in(stride, *(identity or by)))
-            needed = marks.groupBy(*keys).agg(F.floor(F.count("*") / _MARKS_PER_CHUNK).alias("_cuts"))
-            long_series = needed.where(F.col("_cuts") > 1).take(MAX_CUTS)
-            counts = [series["_cuts"] for series in long_series]
-            if sum(counts) <= MAX_CUTS:
-                break
-            stride *= math.ceil(sum(counts) / MAX_CUTS)
-        if not long_series:
-            return cls(keys, by)
-
-        # Unlike a join with the cuts, a list of keys is pushed down to the scan.
-        may_be_long = F.col(keys[0]).isin([series[0] for series in long_series]) | F.col(keys[0]).isNull()
-        cuts = (
-            marks.where(may_be_long)
-            .select(F.struct(*keys).alias(_SERIES), F.struct(*by).alias("mark"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy(_SERIES).orderBy("mark")))
-            .where(F.col("rank") % _MARKS_PER_CHUNK == 0)
-            .groupBy(_SERIES)
-            .agg(F.sort_array(F.collect_list("mark")).alias("_cuts"))
-            .where(F.size("_cuts") > 1)
-        )
-        return cls(keys, by, materialize(cuts), max(counts), may_be_long)
+        return cls(keys, by, Cuts.find(df, keys, by, identity or by))
 
     @property
     def is_cut(self) -> bool:
@@ -98,20 +64,20 @@ class SeriesOrder:
 
     def chunked(self, df: DataFrame) -> DataFrame:
         """Label each row with its chunk."""
-        return self._labelled(df, "left") if self.is_cut else df
+        return self.cuts.label(df) if self.is_cut else df
 
     def long_series(self, df: DataFrame) -> DataFrame:
         """The rows of the series that were cut, labelled with their chunk."""
-        return self._labelled(df.where(self.may_be_long), "inner")
+        return self.cuts.long_series(df)
 
     def with_carry(self, df: DataFrame, per_chunk: DataFrame, *carried: Column) -> DataFrame:
         """Label rows with their chunk and attach ``carried``, computed on a table with one row per chunk.
 
         Rows of series that were not cut get nulls.
         """
-        carry = per_chunk.select(F.struct(*self.keys).alias(_SERIES), F.col(CHUNK).alias("_carry_to"), *carried)
-        matches = self._same_series & (F.col(CHUNK) == F.col("_carry_to"))
-        return self._by_chunk(self.chunked(df).join(F.broadcast(carry), matches, "left").drop(_SERIES, "_carry_to"))
+        carry = per_chunk.select(F.struct(*self.keys).alias(SERIES), F.col(CHUNK).alias("_carry_to"), *carried)
+        matches = same_series(self.keys) & (F.col(CHUNK) == F.col("_carry_to"))
+        return self._by_chunk(self.chunked(df).join(F.broadcast(carry), matches, "left").drop(SERIES, "_carry_to"))
 
     def with_lookback(self, df: DataFrame, rows: int) -> DataFrame:
         """Label rows with their chunk, and copy the ``rows`` rows before each chunk into it as ``BORROWED``."""
@@ -198,15 +164,6 @@ class SeriesOrder:
         number = F.sum(opens).over(self._so_far) + runs_before
         return beside_previous(rows, self.window).select(*df.columns, number.alias(name))
 
-    def _labelled(self, df: DataFrame, how: str) -> DataFrame:
-        """Find each row's chunk by binary search in its series' cuts."""
-        here = F.struct(*self.by)
-        df = df.join(F.broadcast(self.cuts), self._same_series, how).withColumn(CHUNK, F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(CHUNK) + 2**bit
-            df = df.withColumn(CHUNK, F.when(F.get("_cuts", further - 1) <= here, further).otherwise(F.col(CHUNK)))
-        return df.drop(_SERIES, "_cuts")
-
     def _by_chunk(self, labelled: DataFrame) -> DataFrame:
         """Left to itself, Spark would keep an earlier partitioning by series, since that groups the chunks too."""
         return spread(labelled, *self.parts)
@@ -215,11 +172,6 @@ class SeriesOrder:
     def _so_far(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
-    def _same_series(self) -> Column:
-        # Structs compare nulls as equal, so a crowded null key is cut like any other.
-        return F.struct(*self.keys) == F.col(_SERIES)
-
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows per key, numbered from 1 as ``rank``.
