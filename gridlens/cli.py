@@ -6,7 +6,6 @@ A job's options are the parameters of its function.
 import argparse
 import dataclasses
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from types import UnionType
@@ -22,8 +21,6 @@ _COMMON = ("spark", "data_dir", "output_dir")
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result. With ``--output``, also store it there under the job's name."""
     options = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(name)s: %(message)s")
-    logging.getLogger("gridlens").setLevel(logging.INFO)
     name = options["job"]
     options["spark"] = build_session(name, dict(setting.split("=", 1) for setting in options["conf"]))
     result = _call(JOBS[name], options)

@@ -40,7 +40,8 @@ def market_day_ahead_forecast(spark: SparkSession, data_dir: str, min_prices: in
     stretch = floor_div(slot_of("ts", HOUR), task_rows(spark))
     models = fit_ridge(rows.where(F.col(TARGET).isNotNull()), AREA, stretch, "inputs", TARGET, PENALTY)
     ahead = rows.where(F.col("step").isNotNull()).join(models, "area_id")
-    forecasts = ahead.select("area_id", "step", "ts", linear_prediction("inputs").alias(PREDICTED))
+    # Further decimals depend on the order in which rows were summed, and would differ between runs.
+    forecasts = ahead.select("area_id", "step", "ts", F.round(linear_prediction("inputs"), 6).alias(PREDICTED))
     return align(forecasts, hours, "left").select("area_id", "step", "ts", ACTUAL, PREDICTED)
 
 

@@ -38,10 +38,7 @@ class Layout:
 
 
 def read_delimited(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per data line of each file, with the files dealt out over the cluster first.
-
-    See :func:`parse_lines` for the columns.
-    """
+    """Deal the files out over the cluster, then :func:`parse_lines`."""
     return parse_lines(spread(files, "file_id"), layout)
 
 

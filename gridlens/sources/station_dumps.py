@@ -32,8 +32,8 @@ def read_responses(files: DataFrame) -> DataFrame:
         .when(F.array_size("entries") == 0, "empty")
         .otherwise("ok")
     )
-    judged = _with_entries(responses).withColumn("verdict", verdict)
-    entries = judged.select("file_id", "verdict", F.posexplode_outer("entries").alias("position", "entry"))
+    opened = _with_entries(responses).withColumn("verdict", verdict)
+    entries = opened.select("file_id", "verdict", F.posexplode_outer("entries").alias("position", "entry"))
     entry = F.col("entry")
     address = entry["AddressInfo"]
     return entries.withColumn("entry", F.from_json("entry", ENTRY_SCHEMA)).select(

@@ -26,7 +26,7 @@ class LiveLedger(SettlingJob):
         self.charges = self.table("charges", key=["vehicle_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        checked = self.judged(check_events(events, self.vehicles), "battery_events", F.col("reason"))
+        checked = self.with_verdict(check_events(events, self.vehicles), "battery_events", F.col("reason"))
         return checked.select(*events.columns, "area_id", "capacity_kwh", "feed", "verdict")
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
@@ -51,8 +51,8 @@ class FleetMonitor(SettlingJob):
         self.output = self.table("fleet_hours")
 
     def prepare(self, snapshots: DataFrame, readings: DataFrame) -> DataFrame:
-        gauges = self.judged(snapshots, "battery_snapshots", F.when(finite("gauge_kwh").isNull(), "no_value"))
-        return gauges.unionByName(self.judged(readings, "frequency_readings"), allowMissingColumns=True)
+        gauges = self.with_verdict(snapshots, "battery_snapshots", F.when(finite("gauge_kwh").isNull(), "no_value"))
+        return gauges.unionByName(self.with_verdict(readings, "frequency_readings"), allowMissingColumns=True)
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
         hour = ["area_id", "tick_ts"]

@@ -24,7 +24,7 @@ class CleanReadings(SettlingJob):
         self.output = self.table("clean_readings", partition_by=MONTH_FOLDERS)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return self.judged(readings, "frequency_readings")
+        return self.with_verdict(readings, "frequency_readings")
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
         deviation = round_to_tenth(to_deviation_mhz()).alias("deviation_mhz")
@@ -45,7 +45,7 @@ class OutageAlerts(SettlingJob):
         self.last_alive = self.table("last_alive", key=AREA)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return self.judged(readings, "frequency_readings", F.when(finite("frequency_hz").isNull(), "no_value"))
+        return self.with_verdict(readings, "frequency_readings", F.when(finite("frequency_hz").isNull(), "no_value"))
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
         alive = settled.select("area_id", "ts")

@@ -40,7 +40,7 @@ class Progress:
 class SettlingJob(StreamJob):
     """Logs each batch in the table ``arrivals``, in a folder per verdict, and appends what settles to ``output``.
 
-    ``prepare`` passes every feed through :meth:`judged`. Times settle in whole multiples of ``step``.
+    ``prepare`` passes every feed through :meth:`with_verdict`. Times settle in whole multiples of ``step``.
     """
 
     step: ClassVar[timedelta] = timedelta(microseconds=1)
@@ -57,7 +57,7 @@ class SettlingJob(StreamJob):
         """Store, under ``version``, whatever later stretches need to know about this one."""
 
     @staticmethod
-    def judged(stream: DataFrame, feed: str, objection: Column | None = None) -> DataFrame:
+    def with_verdict(stream: DataFrame, feed: str, objection: Column | None = None) -> DataFrame:
         """Add the ``feed``'s name and each row's ``verdict``: ``late``, the job's own objection, or ``accepted``."""
         late = F.when(micros_between("ts", "received_at") > micros(ALLOWED_DELAY), "late")
         verdict = F.coalesce(late, F.lit(objection).cast("string"), F.lit(ACCEPTED))

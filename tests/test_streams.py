@@ -8,7 +8,7 @@ from gridlens.sources.catalog import SCHEMAS
 from gridlens.streaming.fleet import FleetMonitor
 from gridlens.streaming.frequency import CleanReadings, OutageAlerts
 from gridlens.streaming.market import DailyForecastErrors
-from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, rows_of, run_sql, stored
 
 
 def deliver(job, batch_id, *feeds):
@@ -86,6 +86,12 @@ def test_an_hour_is_finished_only_when_both_feeds_have_passed_it(spark, tmp_path
     assert_rows(job.result(), [(1, at(), 1, 20.0, 0.2, 19.8, 10)])
 
 
+def test_the_monitor_reports_the_late_rows_of_both_feeds(spark, odd_dir, tmp_path):
+    JOBS["fleet_monitor_stream"](spark, odd_dir, str(tmp_path), batches=2)
+    late = [run_sql(f"FROM {feed} WHERE received_at > ts + INTERVAL 2 HOUR", odd_dir) for feed in FleetMonitor.feeds]
+    assert rows_of(stored(spark, tmp_path, "late_rows")) == [(sum(map(len, late)),)]
+
+
 def test_a_withdrawn_price_removes_its_day(spark, tmp_path):
     job = DailyForecastErrors(spark, str(tmp_path))
     deliver(job, 0, [(1, "desk", 1, at(), 12.0)], [(2, 1, at(), 10.0)])
