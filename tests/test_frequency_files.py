@@ -1,8 +1,10 @@
 """What the frequency jobs read from and write to files."""
 
+import io
 import zipfile
 from datetime import UTC, datetime
 from functools import partial
+from statistics import fmean
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from gridlens.plans import frequency
 from gridlens.sources import archives
 from tests.odd_tables import raw_file, zipped
-from tests.support import assert_rows, at, crash_before_commit, rows_of, stored, write_tables
+from tests.support import assert_rows, at, crash_before_commit, rows_of, run_sql, sample_dir, stored, write_tables
 
 JANUARY = raw_file(
     "01/01/2020 00:00:00;49,987;",
@@ -169,3 +171,22 @@ def test_a_month_scan_does_not_open_other_months(spark, tmp_path):
         # Made-up damage, which would fail the scan if it read these files.
         path.write_bytes(b"not parquet")
     assert rows_of(scanned) == [(1, at(), 2022, 9, 1, 50.0)]
+
+
+def test_sample_archives_agree_with_reading_them_line_by_line(spark):
+    data_dir = sample_dir("sf0.01")
+    restored, instants = [], []
+    for file in run_sql("FROM landing_files WHERE file_kind = 'frequency_zip' ORDER BY file_id", data_dir).to_pylist():
+        if not zipfile.is_zipfile(io.BytesIO(file["file_bytes"])):
+            continue
+        ((_, *lines),) = members(io.BytesIO(file["file_bytes"])).values()
+        fields = [(n, *line.split(",")) for n, line in enumerate(filter(None, lines)) if line[0].isdigit()]
+        known = [float(mhz) for *_, mhz in fields if mhz]
+        for n, index, time, mhz in fields:
+            wall_time, deviation = datetime.fromisoformat(time), float(mhz) if mhz else None
+            hz = (file["nominal_hz"] or 50) + (deviation if mhz else fmean(known)) / 1000 if known else None
+            restored.append((file["file_id"], n, file["area_id"], int(index), wall_time, hz, not mhz))
+            instant = wall_time.replace(tzinfo=ZoneInfo(file["time_zone"] or "UTC")).astimezone(UTC)
+            instants.append((file["file_id"], n, wall_time, instant, deviation))
+    assert_rows(frequency.frequency_restore_archives(spark, data_dir), restored)
+    assert_rows(frequency.archive_times_to_utc(spark, data_dir), instants)
