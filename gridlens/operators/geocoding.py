@@ -93,7 +93,7 @@ def _decompose(batch: pa.RecordBatch) -> Columns:
 
 def _with_words(df: DataFrame) -> DataFrame:
     """Add the ``words`` of ``name_key``, without accents, apostrophes and punctuation."""
-    decomposed = map_rows(spread(df, "name_key"), df.columns, _decompose, "_decomposed string", 10_000)
+    decomposed = map_rows(spread(df), df.columns, _decompose, "_decomposed string", 10_000)
     plain = F.regexp_replace(F.lower("_decomposed"), r"[\p{M}'’]", "")
     return decomposed.withColumn("words", F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")).drop("_decomposed")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.runtime import spread
 
-SALTS = 16
+SALTS = 2**4
 
 
 def join_salted(
@@ -25,7 +25,8 @@ def join_salted(
     conditions for adaptive execution to split them further.
     """
     copies = per_series.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), SALTS).cast("int"))
+    # A mask, unlike a modulo, can't be null. So no null check is pushed into one branch of a shared scan.
+    salted = rows.withColumn("_salt", F.hash(salt).bitwiseAND(SALTS - 1))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -76,6 +76,14 @@ def test_scans_read_only_what_a_job_needs(plan_of):
     assert "LessThanOrEqual(ts," in plan_of("price_recursive_forecast")
 
 
+@pytest.mark.parametrize("name", ["frequency_impute_mean", "price_training_windows", "price_autocorrelation"])
+def test_a_series_and_its_statistics_share_one_scan(spark, one_key_dir, capsys, name):
+    result = JOBS[name](spark, one_key_dir)
+    result.collect()
+    result.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_all_lags_share_one_window(plan_of):
     assert plan_of("market_lag_features").count(") Window") == 1
 
