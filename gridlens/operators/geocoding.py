@@ -42,6 +42,12 @@ def geocode(requests: DataFrame, by_name: DataFrame) -> DataFrame:
     return join_aggregate(typed, by_name, "name_key", "left")
 
 
+def places_asked_for(requests: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of the :func:`gazetteer` that some request names."""
+    names = requests.select(name_key("place_text").alias("name_key")).distinct()
+    return gazetteer(places).join(names, "name_key", "left_semi")
+
+
 def request_outcome(n_results: Column) -> Column:
     """``empty``, ``not_found``, ``no_stations`` or ``ok`` for a geocoded request."""
     return (

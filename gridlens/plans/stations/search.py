@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.geo import map_tile
-from gridlens.operators.geocoding import gazetteer, geocode, geocode_free_text, request_outcome
+from gridlens.operators.geocoding import gazetteer, geocode, geocode_free_text, places_asked_for, request_outcome
 from gridlens.operators.joins import join_aggregate
 from gridlens.operators.markers import COUNTRY, MAP_ZOOM, MAX_RESULTS, markers
 from gridlens.operators.nearest import POSITION, StationIndex
@@ -26,13 +26,13 @@ def request_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's most likely place, even if its text is misspelt, partial or wordy, and how it was matched."""
-    return geocode_free_text(load(spark, data_dir, "search_requests"), load(spark, data_dir, "places"))
+    return geocode_free_text(*_requests_and_places(spark, data_dir))
 
 
 def request_status(spark: SparkSession, data_dir: str, within_km: float = 50.0, country: str = COUNTRY) -> DataFrame:
     """Whether each search was empty, named an unknown place, found no station nearby, or succeeded."""
     located = _located(spark, data_dir)
-    found = _nearest(located, _markers(spark, data_dir, country), within_km).groupBy("place_id").count()
+    found = _nearest(spark, data_dir, country, within_km).groupBy("place_id").count()
     n_results = F.coalesce("count", F.lit(0)).cast("int")
     return join_aggregate(located, found, "place_id", "left").select(
         "request_id", "place_id", n_results.alias("n_results"), request_outcome(n_results).alias("status")
@@ -47,13 +47,14 @@ def station_search(
     Writes the tables ``map_centres``, ``map_markers`` and, with a reason, ``unanswered_requests``.
     """
     folder = output_folder(spark, output_dir)
-    located, stations = materialize(_located(spark, data_dir)), _markers(spark, data_dir, country)
+    located = materialize(_located(spark, data_dir))
     unanswered = located.where("place_id IS NULL").withColumn("reason", request_outcome(F.lit(0)))
     store(unanswered.select("request_id", "place_text", "reason"), f"{folder}/unanswered_requests")
     answered = located.where("place_id IS NOT NULL").withColumn("zoom", F.lit(MAP_ZOOM))
     centres = store(answered.select("request_id", "place_id", *POSITION, "zoom"), f"{folder}/map_centres")
 
-    answers = join_aggregate(centres.select("request_id", "place_id"), _labelled_nearest(centres, stations), "place_id")
+    nearest = _labelled_nearest(spark, data_dir, country)
+    answers = join_aggregate(centres.select("request_id", "place_id"), nearest, "place_id")
     columns = ["request_id", "nearness", "place_id", "station_id", "distance_km", *POSITION, "label"]
     return store(answers.select(*columns), f"{folder}/map_markers")
 
@@ -62,7 +63,7 @@ def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM
     """The marker clusters that each search's map opens with: its stations grouped by map tile."""
     located = _located(spark, data_dir)
     clusters = (
-        _nearest(located, _markers(spark, data_dir, country))
+        _nearest(spark, data_dir, country)
         .withColumns(map_tile(zoom))
         .groupBy("place_id", "tile_x", "tile_y")
         .agg(
@@ -76,7 +77,7 @@ def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM
 
 def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """Each answered request's map as one GeoJSON document, with its centre, zoom and markers, nearest first."""
-    located, stations = _located(spark, data_dir), _markers(spark, data_dir, country)
+    located = _located(spark, data_dir)
     point = F.array("longitude", "latitude")
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -84,7 +85,7 @@ def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTR
         F.struct(F.lit("Point").alias("type"), point.alias("coordinates")).alias("geometry"),
     )
     nearest_first = F.sort_array(F.collect_list(feature)).alias("features")
-    features = _labelled_nearest(located, stations).groupBy("place_id").agg(nearest_first)
+    features = _labelled_nearest(spark, data_dir, country).groupBy("place_id").agg(nearest_first)
     document = F.struct(
         F.lit("FeatureCollection").alias("type"), point.alias("centre"), F.lit(MAP_ZOOM).alias("zoom"), "features"
     )
@@ -92,18 +93,20 @@ def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTR
     return maps.select("request_id", "place_id", F.to_json(document).alias("geojson"))
 
 
-def _labelled_nearest(located: DataFrame, stations: DataFrame) -> DataFrame:
-    return _nearest(located, stations).join(stations.select("station_id", "label"), "station_id")
+def _requests_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "search_requests"), load(spark, data_dir, "places")
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geocode(load(spark, data_dir, "search_requests"), gazetteer(load(spark, data_dir, "places")))
+    requests, places = _requests_and_places(spark, data_dir)
+    return geocode(requests, gazetteer(places))
 
 
-def _markers(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
-    return markers(load(spark, data_dir, "stations"), country)
+def _nearest(spark: SparkSession, data_dir: str, country: str, within_km: float = math.inf) -> DataFrame:
+    index = StationIndex.build(markers(load(spark, data_dir, "stations"), country), MAX_RESULTS)
+    return index.nearest(places_asked_for(*_requests_and_places(spark, data_dir)), within_km)
 
 
-def _nearest(located: DataFrame, stations: DataFrame, within_km: float = math.inf) -> DataFrame:
-    asked_for = located.where("place_id IS NOT NULL").select("place_id", *POSITION).distinct()
-    return StationIndex.build(stations, MAX_RESULTS).nearest(asked_for, within_km)
+def _labelled_nearest(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
+    labels = markers(load(spark, data_dir, "stations"), country).select("station_id", "label")
+    return _nearest(spark, data_dir, country).join(labels, "station_id")
