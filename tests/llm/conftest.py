@@ -1,0 +1,19 @@
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+@pytest.fixture
+def small_pieces(spark: SparkSession) -> Iterator[None]:
+    """Batches of a few rows in partitions that are never merged, so that groups straddle both, and no broadcasts."""
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
