@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TASK_ROWS_SETTING = "spark.gridlens.taskRows"
 DEFAULT_TASK_ROWS = 65_536
+JOBS_AT_ONCE = 4
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,17 +47,22 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The caller's output folder, or else a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/gridlens-{uuid.uuid4().hex}"
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/gridlens-results/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of any executor.
+def scratch_folder(spark: SparkSession) -> str:
+    """Where this application's intermediate results lie. Nothing needs them once it has ended."""
+    return f"{shared_folder(spark)}/gridlens-scratch/{spark.sparkContext.applicationId}"
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``df`` once into the scratch folder, where it survives the loss of any executor.
 
     It is written as Parquet so that the planner knows its real size. A checkpoint would keep the
     estimate from before any ``explode``, and a large frame could then be taken for one to broadcast.
     """
-    path = output_folder(df.sparkSession, None)
-    df.write.parquet(path)
+    path = f"{scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -69,3 +78,9 @@ def spread(df: DataFrame, *by: str | Column, finer: int = 1) -> DataFrame:
     move but costly to process. An explicit count is left alone.
     """
     return df.repartition(finer * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def side_by_side(function: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:
+    """Map a function that starts Spark jobs, a few calls at a time, so that one call's pauses are used by the others."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return list(pool.map(function, arguments))
