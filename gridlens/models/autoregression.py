@@ -43,14 +43,12 @@ class Autoregression:
     """The form of the model: a linear function of the ``lookback`` rows before, gaps ignored.
 
     ``known_ahead`` names further input columns whose future values are known when forecasting.
-    ``limits`` holds forecasts, and what is fed back, within a range.
     """
 
     lookback: int
     penalty: float
     covariates: Covariates
     known_ahead: Sequence[str] = ()
-    limits: tuple[float, float] = (-np.inf, np.inf)
 
     @property
     def terms(self) -> list[str]:
@@ -167,8 +165,7 @@ class Autoregression:
         """Step all rows forward together. ``outside`` is what the inputs other than lags add at each step."""
         path, lag_weights = np.hstack([history, outside]), weights[:, 1 : self.lookback + 1]
         for now in range(self.lookback, path.shape[1]):
-            predicted = path[:, now] + np.einsum("ij,ij->i", path[:, now - self.lookback : now], lag_weights)
-            path[:, now] = predicted.clip(*self.limits)
+            path[:, now] += np.einsum("ij,ij->i", path[:, now - self.lookback : now], lag_weights)
         return path[:, self.lookback :]
 
     def _outside(self, weights: np.ndarray, times: np.ndarray, *known: np.ndarray) -> np.ndarray:

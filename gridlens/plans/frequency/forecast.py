@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.clock import floor_div
-from gridlens.functions.frequency import BAND_HZ, clip_to_band
+from gridlens.functions.frequency import BAND_HZ
 from gridlens.models.autoregression import Autoregression
 from gridlens.models.covariates import TRADING_CYCLES
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.runtime import materialize
 from gridlens.sources.catalog import AREA, load, usable_readings
 
-# Works on deviation as a share of the band. Clipping to the band keeps dropouts from dominating the fit.
-FORECASTER = Autoregression(lookback=64, penalty=0.1, covariates=TRADING_CYCLES, limits=(-1, 1))
+# Works on deviation in units of the band. Neither its inputs nor its forecasts are held within any range.
+FORECASTER = Autoregression(lookback=64, penalty=0.1, covariates=TRADING_CYCLES)
 
 
 def frequency_forecast(
@@ -21,14 +21,17 @@ def frequency_forecast(
     """Forecast each area's last readings, ``horizon`` at a time, beside what was measured.
 
     The model learns from the readings before all the held-out blocks, and each block is forecast
-    from the readings before that block.
+    from the readings before that block. A dropout, such as 0 Hz, is no measurement of the grid, and
+    the model sees the reading before it in its place.
     """
-    deviation = (clip_to_band() - F.col("nominal_hz")) / BAND_HZ
+    offset = F.col("frequency_hz") - F.col("nominal_hz")
+    deviation = F.when(F.abs(offset) < F.col("nominal_hz"), offset / BAND_HZ)
     readings = usable_readings(load(spark, data_dir, "frequency_readings")).select(
         "area_id", "ts", "frequency_hz", "nominal_hz", deviation.alias("deviation")
     )
     order = SeriesOrder.measure(readings, AREA, ["ts"])
-    numbered = order.with_position(readings, total="n").where(F.col("n") >= min_readings)
+    mended = order.fill_forward(readings, "deviation").fillna({"deviation": 0.0})
+    numbered = order.with_position(mended, total="n").where(F.col("n") >= min_readings)
     series = materialize(numbered.withColumn("position", F.col("position") - F.col("n") + blocks * horizon).drop("n"))
 
     # Positions now count from the first held-out reading.

@@ -21,9 +21,7 @@ from gridlens.sources.catalog import AREA
 from gridlens.sources.table import store
 
 # Besides the last day, the model sees the price a whole number of seasonal periods earlier.
-SEASONAL_FORECASTER = Autoregression(
-    lookback=STEPS_PER_DAY, penalty=0.1, covariates=CALENDAR, known_ahead=["seasons_ago"], limits=(-1, 2)
-)
+SEASONAL_FORECASTER = Autoregression(STEPS_PER_DAY, penalty=0.1, covariates=CALENDAR, known_ahead=["seasons_ago"])
 
 
 def price_forecast_from_files(
@@ -76,7 +74,7 @@ def _area_parameters(prices: DataFrame, profiles: DataFrame, horizon: int, cutof
 
 def _fit(prices: DataFrame, areas: DataFrame, horizon: int, cutoff: datetime) -> DataFrame:
     """Each area's model together with the inputs for a forecast from the cutoff. The mean stands in for holes."""
-    scaled = with_scaled(prices, areas)
+    scaled = materialize(with_scaled(prices, areas).select("area_id", "ts", "scaled", "season_steps", "scaled_mean"))
     seasons_later = shifted("ts", F.col("season_steps"), PRICE_STEP)
     seasonal = scaled.select("area_id", seasons_later.alias("ts"), F.col("scaled").alias("seasons_ago"))
     series = scaled.join(seasonal, ["area_id", "ts"], "left")

@@ -164,6 +164,39 @@ def test_frequency_forecast_beats_nominal_and_last_value(spark, sample):
     assert model < min(nominal, last)
 
 
+@pytest.mark.parametrize(
+    ("centre", "swing", "dropouts"),
+    [(50, 0.6, 0), (50.3, 0.05, 0), (50, 0.05, 0.01)],
+    ids=["wide", "offset", "dropouts"],
+)
+def test_frequency_forecast_follows_a_cycle_wherever_it_goes(spark, tmp_path, centre, swing, dropouts):
+    noise, steps = np.random.default_rng(3), np.arange(3000)
+    values = (centre + swing * np.sin(steps / 40) + noise.normal(0, 0.002, 3000)) * (noise.random(3000) >= dropouts)
+    rows = [(n, 1, CUTOFF + timedelta(seconds=10 * n), value, 50.0, CUTOFF) for n, value in enumerate(values)]
+    forecasts = as_pandas(frequency.frequency_forecast(spark, write_tables(tmp_path, frequency_readings=rows)), "ts")
+    model, nominal, last = (
+        np.abs(guess - forecasts.actual_hz) for guess in (forecasts.predicted_hz, 50, np.repeat(values[-361:-1:36], 36))
+    )
+    assert model.mean() < min(nominal.mean(), last.mean())
+    assert model[forecasts.actual_hz > 0].max() < 0.02
+
+
+def test_a_rising_price_keeps_rising_and_its_validation_error_is_reported(spark, tmp_path):
+    steps = np.arange(-700, 292)
+    values = np.round(100 * 1.004**steps, 2)
+    lines = [f"{(CUTOFF + k * STEP).isoformat()};{value:.2f}".replace(".", ",") for k, value in enumerate(values, -700)]
+    files = [(1, "price_csv", "spot.csv", 1, None, None, None, "\n".join(["header", *lines]).encode())]
+    result = prices.price_forecast_from_files(spark, write_tables(tmp_path / "in", landing_files=files), str(tmp_path))
+    path = as_pandas(result, "step").predicted_eur_mwh
+    assert (np.diff(path[::24]) > 0).all() and path.iloc[-1] > 250
+
+    model = stored(spark, tmp_path, "forecasters").first()
+    scaled = (values - model.train_min) / (model.train_max - model.train_min)
+    calendar = {t: DirectRidge.inputs(scaled, CUTOFF + steps[t] * STEP)[97:] for t in np.flatnonzero(steps > 0)}
+    inputs = [np.r_[1, scaled[t - 96 : t], calendar[t], scaled[t - model.season_steps]] for t in calendar]
+    assert model.validation_rmse == pytest.approx(rms(np.dot(inputs, model.weights) - scaled[steps > 0]), rel=1e-4)
+
+
 def test_a_frequency_block_is_forecast_without_seeing_itself(spark, tmp_path):
     def forecasts(name, jump):
         values = 50 + 0.02 * np.sin(np.arange(1100) / 9) + jump * (np.arange(1100) >= 1100 - 72)
