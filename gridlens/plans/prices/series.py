@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import QUARTER_HOUR, phase_of
+from gridlens.functions.clock import QUARTER_HOUR, phase_of, shifted
 from gridlens.operators.features import training_windows, up_to
 from gridlens.operators.joins import join_salted
 from gridlens.operators.scaling import fit_scaler, scale
@@ -46,3 +46,16 @@ def scaled_samples(prices: DataFrame, bounds: DataFrame, length: int = SAMPLE_LE
     """Each price as a scaled ``target``, with the gap-free scaled ``history`` before it."""
     samples = training_windows(with_scaled(prices, bounds), AREA, "scaled", length, PRICE_STEP)
     return samples.withColumn("target", F.col("scaled")).drop("scaled")
+
+
+def seasonal_samples(prices: DataFrame, bounds: DataFrame, length: int = SAMPLE_LENGTH) -> DataFrame:
+    """Those :func:`scaled_samples` that have, as ``seasonal``, the price one ``season`` before each foretold one."""
+    scaled = with_scaled(prices, bounds)
+    moved = scaled.select("area_id", shifted("ts", F.col("season"), PRICE_STEP), "scaled").toDF("area_id", "ts", "ago")
+    paired = scaled.join(moved, ["area_id", "ts"]).withColumn("pair", F.struct("scaled", "ago"))
+    columns = {
+        "history": F.col("history.scaled"),
+        "seasonal": F.array_append(F.slice("history.ago", 2, length), F.col("ago")),
+        "target": F.col("scaled"),
+    }
+    return training_windows(paired, AREA, "pair", length, PRICE_STEP).withColumns(columns).drop("scaled", "ago", "pair")
