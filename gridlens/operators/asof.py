@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import micros, micros_between
+from gridlens.functions.clock import SECOND, micros, slot_of
 from gridlens.operators.cleaning import keep_last
-from gridlens.operators.ordered import SeriesOrder
+from gridlens.operators.joins import join_skewed
 
 
 def asof_join(
@@ -16,16 +16,19 @@ def asof_join(
 ) -> DataFrame:
     """Add to each event, as struct ``name``, its series' latest measurement at most ``tolerance`` before it.
 
-    Measurements are unique per key and ``ts``. Both sides are merged into one time order and each
-    measurement is carried forward, so no event ever meets more than one candidate.
+    Measurements are unique per key and ``ts``. Time is cut into buckets as long as the tolerance, so a
+    measurement can count in its own and the next, until another takes over. An event joins just its
+    own bucket, and the events are never put in time order.
     """
     payload = F.struct(*[column for column in measurements.columns if column not in keys])
-    merged = events.unionByName(measurements.select(*keys, "ts", payload.alias(name)), allowMissingColumns=True)
-    # A measurement has no event id, so it sorts before the events of its own instant.
-    order = SeriesOrder.measure(merged, keys, ["ts", event_id])
-    paired = order.fill_forward(merged, name).where(F.col(event_id).isNotNull())
-    is_fresh = micros_between(F.col(name)["ts"], "ts") <= micros(tolerance)
-    return paired.withColumn(name, F.when(is_fresh, F.col(name)))
+    bucket = slot_of("ts", max(tolerance, SECOND))
+    both_buckets = F.explode(F.array(bucket, bucket + 1)).alias("_bucket")
+    buckets = measurements.select(*keys, payload.alias(name), F.unix_micros("ts").alias("_from"), both_buckets)
+    replaced_at = F.lead("_from").over(Window.partitionBy(*keys, "_bucket").orderBy("_from"))
+    spans = buckets.withColumn("_through", F.least(replaced_at - 1, F.col("_from") + micros(tolerance)))
+    is_current = F.unix_micros("ts").between(F.col("_from"), F.col("_through"))
+    paired = join_skewed(events.withColumn("_bucket", bucket), spans, [*keys, "_bucket"], event_id, "left", is_current)
+    return paired.select(*events.columns, name)
 
 
 def latest_per_tick(measurements: DataFrame, keys: Sequence[str], step: timedelta, tolerance: timedelta) -> DataFrame:

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from gridlens.functions.geo import has_position
 from gridlens.operators.arrow import Columns, map_rows
 from gridlens.operators.cleaning import keep_first, keep_last
-from gridlens.operators.joins import join_aggregate
+from gridlens.operators.joins import join_skewed
 from gridlens.runtime import materialize, spread
 
-# Phrases of this many letters may be misspelt or partial. Shorter ones resemble too much that is unrelated.
-LOOSE_LETTERS = (5, 64)
-# A name with more words than anyone types is recognised by its leading ones.
-NAME_WORDS = 8
+# Shorter phrases are never taken as misspelt or partial, since they resemble too much that is unrelated.
+MIN_LOOSE_LETTERS = 5
 # How much a matched letter counts, by how the request's words relate to the place's name.
 MATCH_WEIGHTS = {"name": 1.0, "misspelt": 0.8, "partial": 0.7, "partial_misspelt": 0.5}
 
+# Words never contain this sign. In a spelling it stands for any one letter.
+_ANY = "?"
+_PREFERENCE = ["score", "seniority", "guess"]
+
 
 def name_key(text: str) -> Column:
     """Text without outer spaces and case; null if nothing is left."""
@@ -39,13 +41,7 @@ def gazetteer(places: DataFrame) -> DataFrame:
 def geocode(requests: DataFrame, by_name: DataFrame) -> DataFrame:
     """Join each distinct request to its row of a table keyed by ``name_key``, such as :func:`gazetteer`."""
     typed = requests.distinct().withColumn("name_key", name_key("place_text"))
-    return join_aggregate(typed, by_name, "name_key", "left")
-
-
-def places_asked_for(requests: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows of the :func:`gazetteer` that some request names."""
-    names = requests.select(name_key("place_text").alias("name_key")).distinct()
-    return gazetteer(places).join(names, "name_key", "left_semi")
+    return join_skewed(typed, by_name, ["name_key"], "request_id", "left")
 
 
 def request_outcome(n_results: Column) -> Column:
@@ -61,36 +57,30 @@ def request_outcome(n_results: Column) -> Column:
 def geocode_free_text(requests: DataFrame, places: DataFrame) -> DataFrame:
     """Resolve each request to its most likely place, forgiving accents, extra words and one typing error.
 
-    An exact match stands. Otherwise every run of words in the whole text is looked up among the
-    names and their leading words, and the match that accounts for the most letters wins. ``match``
-    tells how a place was found, and is null without one.
+    An exact match stands. Otherwise every run of words in the whole text is looked up among all runs
+    of words in the names. The match that accounts for the most letters wins, and a part of a name
+    counts for less the more names have it. A typing error is one letter added, dropped, changed or
+    swapped with its neighbour. ``match`` tells how a place was found, and is null without one.
     """
-    exact = materialize(geocode(requests, gazetteer(places)))
-    texts = _with_words(exact.where("place_id IS NULL AND name_key IS NOT NULL").select("name_key").distinct())
     names = materialize(_with_words(gazetteer(places)))
-    most_words, most_letters = names.agg(F.max(F.size("words")), F.max(F.length(F.array_join("words", "")))).first()
+    exact = materialize(geocode(requests, names.drop("words")))
+    unknown = exact.where("place_id IS NULL AND name_key IS NOT NULL")
+    texts = materialize(_with_words(unknown.groupBy("name_key").agg(F.min("request_id").alias("text_id"))))
 
-    typed = _text_spellings(texts, most_words or 0, most_letters or 0)
+    # A stray space makes one word more than the longest name has, and a stray letter one letter more.
+    most_words, most_letters = names.agg(F.max(F.size("words")), F.max(F.length(F.array_join("words", "")))).first()
+    phrases = spread(texts).select("text_id", _phrases(F.lit((most_words or 0) + 1)))
+    phrases = materialize(phrases.where(F.length("phrase") <= (most_letters or 0) + 1))
+    spelt = spread(phrases.select("phrase").distinct(), "phrase").select("phrase", _spellings(_blanked()))
     # Both sides are far larger than the planner, which doesn't count exploded rows, believes.
-    candidates = join_aggregate(typed.hint("merge"), _name_spellings(spread(names)), "spelling")
-    is_misspelt = F.col("phrase") != F.col("name_phrase")
-    match = (
-        F.when(F.col("is_whole"), F.when(is_misspelt, "misspelt").otherwise("name"))
-        .otherwise(F.when(is_misspelt, "partial_misspelt").otherwise("partial"))
-    )
-    weight = F.create_map(*[F.lit(item) for pair in MATCH_WEIGHTS.items() for item in pair])[match]
-    shared_letters = F.greatest(F.length("phrase"), F.length("name_phrase")) - F.levenshtein("phrase", "name_phrase")
-    scored = candidates.select(
-        "name_key",
-        (weight * shared_letters).alias("score"),
-        F.bitwise_not("place_id").alias("seniority"),
-        F.struct("place_id", "latitude", "longitude", match.alias("match")).alias("guess"),
-    )
-    guesses = keep_last(scored, ["name_key"], ["score", "seniority"])
+    found = keep_last(spelt.hint("merge").join(_best_by_spelling(names), "spelling"), ["phrase"], _PREFERENCE)
+    guesses = keep_last(join_skewed(phrases, materialize(found), ["phrase"], "text_id"), ["text_id"], _PREFERENCE)
 
+    by_text = texts.join(guesses, "text_id").select("name_key", "guess")
     certain = F.struct("place_id", "latitude", "longitude", F.lit("exact").alias("match"))
     best = F.when(F.col("place_id").isNotNull(), certain).otherwise(F.col("guess"))
-    return join_aggregate(exact, guesses, "name_key", "left").withColumn("best", best).select("request_id", "best.*")
+    resolved = join_skewed(exact, by_text, ["name_key"], "request_id", "left")
+    return resolved.withColumn("best", best).select("request_id", "best.*")
 
 
 def _decompose(batch: pa.RecordBatch) -> Columns:
@@ -104,40 +94,57 @@ def _with_words(df: DataFrame) -> DataFrame:
     return decomposed.withColumn("words", F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")).drop("_decomposed")
 
 
-def _near_spellings(phrase: str) -> Column:
-    """A phrase and its variants with one letter left out. Phrases one typing error apart share one of these."""
-    text, letters = F.col(phrase), F.length(phrase)
-    shortened = F.transform(F.sequence(F.lit(1), letters), lambda at: F.overlay(text, F.lit(""), at, F.lit(1)))
-    return F.when(letters.between(*LOOSE_LETTERS), F.array_union(F.array(text), shortened)).otherwise(F.array(text))
-
-
-def _text_spellings(texts: DataFrame, most_words: int, most_letters: int) -> DataFrame:
-    """Every run of words that is not longer than a name could be, written without spaces, and its near spellings."""
-    lengths = F.sequence(F.lit(1), F.lit(min(most_words, NAME_WORDS) + 1))
+def _phrases(most_words: Column) -> Column:
+    """One row for each distinct run of ``words``, written without spaces."""
 
     def runs_from(_word: Column, index: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(most_words, F.size("words") - index))
         return F.transform(lengths, lambda n: F.array_join(F.slice("words", index + 1, n), ""))
 
-    phrases = F.array_distinct(F.flatten(F.transform("words", runs_from)))
-    return (
-        texts.select("name_key", F.explode(phrases).alias("phrase"))
-        .where(F.length("phrase") <= most_letters + 1)
-        .withColumn("spelling", F.explode(_near_spellings("phrase")))
-    )
+    return F.explode(F.array_distinct(F.flatten(F.transform("words", runs_from)))).alias("phrase")
+
+
+def _edited(replacement: str, replaced: int) -> Column:
+    """``phrase`` with a number of letters replaced, at each place ``at`` in turn, by a SQL expression."""
+    places = f"sequence(1, length(phrase) - {replaced} + 1)"
+    return F.expr(f"transform({places}, at -> overlay(phrase, {replacement}, at, {replaced}))")
+
+
+def _blanked() -> Column:
+    return _edited(f"'{_ANY}'", 1)
+
+
+def _spellings(*variants: Column) -> Column:
+    """One row with the hash of ``phrase`` itself, as ``variant`` 0, and one for each of its variants."""
+    hashes = F.transform(F.concat(F.array("phrase"), *variants), lambda spelling: F.xxhash64(spelling))
+    return F.posexplode(hashes).alias("variant", "spelling")
+
 
+def _best_by_spelling(names: DataFrame) -> DataFrame:
+    """The one best ``guess`` for each spelling of a run of a name's words.
 
-def _name_spellings(names: DataFrame) -> DataFrame:
-    """For each spelling, the lowest place per way of arriving at it: at most four rows."""
-    leading = names.select("*", F.posexplode(F.slice("words", 1, NAME_WORDS)).alias("last_word", "_word")).select(
-        "place_id",
-        "latitude",
-        "longitude",
-        F.array_join(F.slice("words", 1, F.col("last_word") + 1), "").alias("name_phrase"),
-        (F.col("last_word") == F.size("words") - 1).alias("is_whole"),
+    A typed phrase is within one typing error of such a run exactly if it is one of these spellings,
+    as it stands or with one letter blanked out.
+    """
+    runs = spread(names).select("place_id", "latitude", "longitude", "words", _phrases(F.size("words")))
+    runs = runs.withColumn("is_whole", F.col("phrase") == F.array_join("words", "")).drop("words")
+    is_loose = F.length("phrase") >= MIN_LOOSE_LETTERS
+    runs = keep_first(runs.where(F.col("is_whole") | is_loose), ["phrase", "is_whole"], ["place_id"], count="n_names")
+
+    added, dropped, swapped = _edited(f"'{_ANY}'", 0), _edited("''", 1), _edited("reverse(substr(phrase, at, 2))", 2)
+    slips = F.concat(_blanked(), added, dropped, swapped)
+    spelt = spread(runs, "phrase").select("*", _spellings(F.when(is_loose, slips).otherwise(F.array())))
+    is_misspelt = F.col("variant") > 0
+    match = (
+        F.when(F.col("is_whole"), F.when(is_misspelt, "misspelt").otherwise("name"))
+        .otherwise(F.when(is_misspelt, "partial_misspelt").otherwise("partial"))
     )
-    spellings = (
-        leading.where(F.col("is_whole") | F.length("name_phrase").between(*LOOSE_LETTERS))
-        .withColumn("spelling", F.explode(_near_spellings("name_phrase")))
-        .withColumn("is_verbatim", F.col("spelling") == F.col("name_phrase"))
+    weight = F.create_map(*[F.lit(item) for pair in MATCH_WEIGHTS.items() for item in pair])[match]
+    ambiguity = F.when(F.col("is_whole"), 1.0).otherwise(F.sqrt("n_names"))
+    scored = spelt.select(
+        "spelling",
+        (weight * (F.length("phrase") - is_misspelt.cast("int")) / ambiguity).alias("score"),
+        F.bitwise_not("place_id").alias("seniority"),
+        F.struct("place_id", "latitude", "longitude", match.alias("match")).alias("guess"),
     )
-    return keep_first(spellings, ["spelling", "is_whole", "is_verbatim"], ["place_id"])
+    return keep_last(scored, ["spelling"], _PREFERENCE)

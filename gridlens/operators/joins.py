@@ -6,14 +6,18 @@ the next step doesn't rely on the join's partitioning. Joining an aggregate back
 meets neither condition by itself.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.runtime import spread
+from gridlens.runtime import task_rows
 
 SALTS = 2**4
+# Bounds the list of crowded keys that is broadcast. No other key holds more than one row in this many.
+MAX_CROWDED_KEYS = 10_000
 
 
 def join_salted(
@@ -30,6 +34,23 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join an aggregate that is too large to copy, by way of a shuffle of its own. Don't group by ``key`` next."""
-    return rows.join(spread(aggregate), key, how)
+def join_skewed(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", also: Column | None = None
+) -> DataFrame:
+    """Join a table that is too large to copy whole, on ``keys`` and on the condition ``also``.
+
+    Only the keys with more rows than one task should get are salted, each as finely as it needs, and
+    only their facts are copied. Counting them reads ``rows`` a second time, which costs no scan if
+    they come from a shuffle. Rows with a null key match nothing, and are spread as well.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("_salts"))
+    crowded = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_CROWDED_KEYS))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    has_key = reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
+    share = F.when(has_key, F.pmod(F.xxhash64(salt), n_salts)).otherwise(F.xxhash64(salt))
+    salted = rows.join(crowded, list(keys), "left").select(*rows.columns, F.coalesce(share, F.lit(0)).alias("_salt"))
+    copies = facts.join(crowded, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    renamed = {key: f"_fact_{key}" for key in (*keys, "_salt")}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()] + ([] if also is None else [also])
+    return salted.join(copies.withColumnsRenamed(renamed), matches, how).drop("_salt", "_salts", *renamed.values())

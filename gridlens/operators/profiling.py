@@ -6,9 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import floor_div, micros, micros_between
+from gridlens.functions.clock import DAY, floor_div, micros, micros_between, slot_of
 from gridlens.functions.numbers import bounded_mean
+from gridlens.operators.joins import join_salted
 from gridlens.operators.ordered import SeriesOrder
+from gridlens.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -85,9 +87,17 @@ def find_gaps(df: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
     )
 
 
-def head(df: DataFrame, order: SeriesOrder, n: int) -> DataFrame:
-    """The first ``n`` rows of each series, with their ``position`` from 0."""
-    first = order.with_position(df).where(F.col("position") < n)
+def head(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` earliest rows of each series, with their ``position`` from 0. Times are unique within a series.
+
+    Counting per day shows on which day the last of them falls, so the days after it are never sorted.
+    """
+    day = slot_of("ts", DAY)
+    days = df.groupBy(*keys, day.alias("_day")).count()
+    needed = SeriesOrder(keys, ["_day"]).with_sum_before(days, F.col("count"), "_earlier").where(F.col("_earlier") < n)
+    last_days = needed.groupBy(*keys).agg(F.max("_day").alias("_day"))
+    early = materialize(join_salted(df, last_days, keys).where(day <= F.col("_day")).drop("_day"))
+    first = SeriesOrder.measure(early, keys, ["ts"]).with_position(early).where(F.col("position") < n)
     return first.withColumn("position", F.col("position").cast("int"))
 
 

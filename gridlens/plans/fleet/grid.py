@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.battery import imbalance_columns
 from gridlens.functions.clock import HOUR, QUARTER_HOUR, floor_time, utc_date
 from gridlens.operators.asof import asof_join, latest_per_tick
-from gridlens.operators.ledger import build_ledger, energy_flows, fleet_ticks, with_quiet_ticks
+from gridlens.operators.ledger import build_ledger, energy_flows, fleet_ticks, with_quiet_ticks, with_vehicle
 from gridlens.plans.fleet.batteries import events_and_vehicles, quarantine_events
 from gridlens.runtime import output_folder
 from gridlens.sources.catalog import AREA, load, usable_prices, usable_readings
@@ -43,7 +43,7 @@ def fleet_imbalance(spark: SparkSession, data_dir: str, output_dir: str | None =
 def battery_event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every battery event with the frequency last measured in its vehicle's area, if that was within a minute."""
     events, vehicles = events_and_vehicles(spark, data_dir)
-    located = events.select("event_id", "vehicle_id", "ts").distinct().join(vehicles, "vehicle_id", "left")
+    located = with_vehicle(events.select("event_id", "vehicle_id", "ts").distinct(), vehicles)
     readings = usable_readings(load(spark, data_dir, "frequency_readings")).select("area_id", "ts", "frequency_hz")
     paired = asof_join(
         located.select("event_id", "area_id", "ts"), readings, AREA, "event_id", READING_TOLERANCE, "reading"

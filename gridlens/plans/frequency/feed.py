@@ -46,8 +46,7 @@ def frequency_clip_band(spark: SparkSession, data_dir: str, band_hz: float = BAN
 
 def frequency_head(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The earliest readings of each area, for a preview plot."""
-    kept = first_readings(_feed(spark, data_dir))
-    return head(kept, SeriesOrder.measure(kept, AREA, ["ts"]), n).select("area_id", "position", "ts", "frequency_hz")
+    return head(first_readings(_feed(spark, data_dir)), AREA, n).select("area_id", "position", "ts", "frequency_hz")
 
 
 def frequency_plot_envelope(spark: SparkSession, data_dir: str, columns: int = 1200) -> DataFrame:

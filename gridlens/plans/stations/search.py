@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.geo import map_tile
-from gridlens.operators.geocoding import gazetteer, geocode, geocode_free_text, places_asked_for, request_outcome
-from gridlens.operators.joins import join_aggregate
+from gridlens.operators.geocoding import gazetteer, geocode, geocode_free_text, request_outcome
+from gridlens.operators.joins import join_skewed
 from gridlens.operators.markers import COUNTRY, MAP_ZOOM, MAX_RESULTS, markers
 from gridlens.operators.nearest import POSITION, StationIndex
-from gridlens.runtime import materialize, output_folder
+from gridlens.runtime import materialize, output_folder, side_by_side
 from gridlens.sources.catalog import load
 from gridlens.sources.table import store
 
@@ -31,10 +31,10 @@ def request_geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_status(spark: SparkSession, data_dir: str, within_km: float = 50.0, country: str = COUNTRY) -> DataFrame:
     """Whether each search was empty, named an unknown place, found no station nearby, or succeeded."""
-    located = _located(spark, data_dir)
-    found = _nearest(spark, data_dir, country, within_km).groupBy("place_id").count()
+    located = materialize(_located(spark, data_dir))
+    found = _nearest(located, _markers(spark, data_dir, country), within_km).groupBy("place_id").count()
     n_results = F.coalesce("count", F.lit(0)).cast("int")
-    return join_aggregate(located, found, "place_id", "left").select(
+    return _per_request(located, found, "left").select(
         "request_id", "place_id", n_results.alias("n_results"), request_outcome(n_results).alias("status")
     )
 
@@ -48,22 +48,24 @@ def station_search(
     """
     folder = output_folder(spark, output_dir)
     located = materialize(_located(spark, data_dir))
-    unanswered = located.where("place_id IS NULL").withColumn("reason", request_outcome(F.lit(0)))
-    store(unanswered.select("request_id", "place_text", "reason"), f"{folder}/unanswered_requests")
+    nearest = _labelled_nearest(located, _markers(spark, data_dir, country))
+    answers = _per_request(located.select("request_id", "place_id"), nearest)
     answered = located.where("place_id IS NOT NULL").withColumn("zoom", F.lit(MAP_ZOOM))
-    centres = store(answered.select("request_id", "place_id", *POSITION, "zoom"), f"{folder}/map_centres")
-
-    nearest = _labelled_nearest(spark, data_dir, country)
-    answers = join_aggregate(centres.select("request_id", "place_id"), nearest, "place_id")
-    columns = ["request_id", "nearness", "place_id", "station_id", "distance_km", *POSITION, "label"]
-    return store(answers.select(*columns), f"{folder}/map_markers")
+    unanswered = located.where("place_id IS NULL").withColumn("reason", request_outcome(F.lit(0)))
+    marker = ["station_id", "distance_km", *POSITION, "label"]
+    tables = {
+        "map_markers": answers.select("request_id", "nearness", "place_id", *marker),
+        "map_centres": answered.select("request_id", "place_id", *POSITION, "zoom"),
+        "unanswered_requests": unanswered.select("request_id", "place_text", "reason"),
+    }
+    return side_by_side(lambda name: store(tables[name], f"{folder}/{name}"), tables)[0]
 
 
 def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM, country: str = COUNTRY) -> DataFrame:
     """The marker clusters that each search's map opens with: its stations grouped by map tile."""
-    located = _located(spark, data_dir)
+    located = materialize(_located(spark, data_dir))
     clusters = (
-        _nearest(spark, data_dir, country)
+        _nearest(located, _markers(spark, data_dir, country))
         .withColumns(map_tile(zoom))
         .groupBy("place_id", "tile_x", "tile_y")
         .agg(
@@ -72,12 +74,12 @@ def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM
             *[F.avg(name).alias(name) for name in POSITION],
         )
     )
-    return join_aggregate(located.select("request_id", "place_id"), clusters, "place_id").drop("place_id")
+    return _per_request(located.select("request_id", "place_id"), clusters).drop("place_id")
 
 
 def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """Each answered request's map as one GeoJSON document, with its centre, zoom and markers, nearest first."""
-    located = _located(spark, data_dir)
+    located = materialize(_located(spark, data_dir))
     point = F.array("longitude", "latitude")
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -85,11 +87,11 @@ def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTR
         F.struct(F.lit("Point").alias("type"), point.alias("coordinates")).alias("geometry"),
     )
     nearest_first = F.sort_array(F.collect_list(feature)).alias("features")
-    features = _labelled_nearest(spark, data_dir, country).groupBy("place_id").agg(nearest_first)
+    features = _labelled_nearest(located, _markers(spark, data_dir, country)).groupBy("place_id").agg(nearest_first)
     document = F.struct(
         F.lit("FeatureCollection").alias("type"), point.alias("centre"), F.lit(MAP_ZOOM).alias("zoom"), "features"
     )
-    maps = join_aggregate(located, features, "place_id")
+    maps = _per_request(located, features)
     return maps.select("request_id", "place_id", F.to_json(document).alias("geojson"))
 
 
@@ -102,11 +104,19 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode(requests, gazetteer(places))
 
 
-def _nearest(spark: SparkSession, data_dir: str, country: str, within_km: float = math.inf) -> DataFrame:
-    index = StationIndex.build(markers(load(spark, data_dir, "stations"), country), MAX_RESULTS)
-    return index.nearest(places_asked_for(*_requests_and_places(spark, data_dir)), within_km)
+def _markers(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
+    """The stations that a search can find, read from the register once."""
+    return materialize(markers(load(spark, data_dir, "stations"), country))
+
+
+def _nearest(located: DataFrame, stations: DataFrame, within_km: float = math.inf) -> DataFrame:
+    asked_for = located.where("place_id IS NOT NULL").select("place_id", *POSITION).distinct()
+    return StationIndex.build(stations, MAX_RESULTS).nearest(asked_for, within_km)
+
+
+def _labelled_nearest(located: DataFrame, stations: DataFrame) -> DataFrame:
+    return _nearest(located, stations).join(stations.select("station_id", "label"), "station_id")
 
 
-def _labelled_nearest(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
-    labels = markers(load(spark, data_dir, "stations"), country).select("station_id", "label")
-    return _nearest(spark, data_dir, country).join(labels, "station_id")
+def _per_request(located: DataFrame, per_place: DataFrame, how: str = "inner") -> DataFrame:
+    return join_skewed(located, per_place, ["place_id"], "request_id", how)

@@ -7,8 +7,7 @@ from gridlens.functions.battery import imbalance_columns
 from gridlens.functions.clock import HOUR, floor_time
 from gridlens.functions.numbers import finite, is_finite, positive
 from gridlens.operators.cleaning import keep_first
-from gridlens.operators.joins import join_aggregate
-from gridlens.operators.ledger import check_events, closing_charge, event_order, post_events
+from gridlens.operators.ledger import check_events, closing_charge, event_order, post_events, with_vehicle
 from gridlens.sources.catalog import usable_readings
 from gridlens.streaming.job import AggregatingJob
 from gridlens.streaming.settling import SettlingJob
@@ -32,7 +31,7 @@ class LiveLedger(SettlingJob):
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
         events = settled.drop("feed", "received_at").distinct()
         if self.charges.latest(before=version):
-            events = join_aggregate(events, self.charges.read(before=version), "vehicle_id", "left")
+            events = with_vehicle(events, self.charges.read(before=version))
         return post_events(events, event_order(settled)).drop("area_id")
 
     def remember(self, settled: DataFrame, version: int) -> None:

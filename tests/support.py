@@ -1,5 +1,6 @@
 """Helpers shared by the tests: building small tables, and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -126,6 +127,36 @@ def altered_copy(source: str, folder: Path, table: str, replacements: str) -> st
     return str(folder)
 
 
+def filtered_copy(source: str, folder: Path, **conditions: str) -> str:
+    """A folder with all tables of ``source``, the named ones with only the rows that meet a SQL condition."""
+    folder.mkdir(parents=True)
+    for table in SCHEMAS:
+        rows = run_sql(f"FROM {table} WHERE {conditions.get(table, 'true')}", source)
+        parquet.write_table(rows, folder / f"{table}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def shuffle_reads(spark: SparkSession, folder: Path, measure: str) -> Iterator[dict[int, list[int]]]:
+    """Once the block has ended: for every stage in its event log, what each task read from shuffles."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings, context.hadoopConfiguration())
+    log.start()
+    context.addSparkListener(log)
+    stages: dict[int, list[int]] = {}
+    try:
+        yield stages
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            stages.setdefault(event["Stage ID"], []).append(metrics["Shuffle Read Metrics"][measure])
+
+
 @contextmanager
 def crash_before_commit(table: str, version: int) -> Iterator[None]:
     """Expect a run to stop at the worst moment: a table's files are written, but not its commit record."""
