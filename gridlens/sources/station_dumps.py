@@ -61,11 +61,12 @@ def _with_entries(responses: DataFrame) -> DataFrame:
     )
     is_whole = (F.array_size("_pair") == 2) & (F.get("_pair", 1) == F.array(seal))
     # A string element arrives without its quotes, and must not be mistaken for the object it may spell.
-    kinds = F.try_variant_get(F.try_parse_json("_text"), "$", "array<variant>")
+    # With a space before every opening brace, plain or escaped, only real objects come back starting with one.
+    spaced = F.replace(F.regexp_replace("_text", "u007[bB]", "u0020"), F.lit("{"), F.lit(" {"))
     entries = F.zip_with(
         F.get("_pair", 0),
-        F.coalesce(kinds, F.array().cast("array<variant>")),
-        lambda text, kind: F.when(~F.schema_of_variant(kind).eqNullSafe("STRING"), text),
+        F.from_json(spaced, "array<string>", _STRICT_JSON),
+        lambda text, probe: F.when(probe.startswith("{"), text),
     )
     return responses.withColumn("_pair", pair).withColumn("entries", F.when(is_whole, entries))
 

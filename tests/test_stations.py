@@ -7,7 +7,7 @@ import pytest
 
 from gridlens.plans import stations
 from gridlens.plans.definitions import sql_definitions
-from tests.support import assert_matches_sql, at, defined, rows_of, sample_dir, stored, write_tables
+from tests.support import assert_matches_sql, at, defined, rows_of, sample_dir, shuffle_reads, stored, write_tables
 
 
 def test_only_well_formed_json_is_usable(spark, tmp_path):
@@ -20,6 +20,15 @@ def test_only_well_formed_json_is_usable(spark, tmp_path):
     assert rows_of(stored(spark, tmp_path, "quarantined_responses")) == [(n, "corrupt") for n in range(len(malformed))]
 
 
+def test_a_string_is_no_station_even_beside_a_duplicate_key(spark, tmp_path):
+    # A made-up response whose last two elements are strings that spell objects.
+    text = rb'[{"ID":1,"ID":2},"{\"ID\":9}","\u007B\"ID\":8}"]'
+    data_dir = write_tables(tmp_path, landing_files=[(1, "station_json", "dump.json", None, None, None, 200, text)])
+    nulls = (None,) * 5
+    listed = stations.station_dump_read(spark, data_dir)
+    assert rows_of(listed) == [(1, 0, 2, *nulls), (1, 1, None, *nulls), (1, 2, None, *nulls)]
+
+
 def test_every_request_gets_a_map_centre_or_a_reason(spark, odd_dir, tmp_path):
     stations.station_search(spark, odd_dir, str(tmp_path))
     status = defined("request_status", odd_dir).sort_values("request_id")
@@ -70,7 +79,9 @@ def test_places_are_served_by_few_or_no_stations(spark, tmp_path):
 
 
 def test_free_text_forgives_each_kind_of_slip(spark, tmp_path):
-    names = ["Vélmont", "Vélmont Falls", "Marrow's Ferry", "Oakhollow Heights", "Ash"]
+    names = ["Vélmont", "Vélmont Falls", "Marrow's Ferry", "Oakhollow Heights", "Ash", "Salem"]
+    eight_words = "The Ancient And Honourable Borough Beside Westernmost Thistledownshire"
+    names += [f"{eight_words} Bridge", f"{eight_words} Crossing"]
     cases = {
         " vélmont": (0, "exact"),
         "Velmont\t": (0, "name"),
@@ -80,6 +91,12 @@ def test_free_text_forgives_each_kind_of_slip(spark, tmp_path):
         "Marorw's Ferry": (2, "misspelt"),
         "oak hollow": (3, "partial"),
         "Oakholow": (3, "partial_misspelt"),
+        "Heights": (3, "partial"),
+        "salme": (5, "misspelt"),
+        "alemo": (None, None),
+        f"near {eight_words} Crossing": (7, "name"),
+        f"{eight_words} Crosing": (7, "misspelt"),
+        "thistledownshire crossing": (7, "partial"),
         "Ask": (None, None),
         "?!": (None, None),
         None: (None, None),
@@ -107,3 +124,15 @@ def test_free_text_recovers_most_misspelt_gazetteer_names(spark, tmp_path):
     data_dir = write_tables(tmp_path, places=places.itertuples(index=False), search_requests=requests)
     resolved = stations.request_geocode_free_text(spark, data_dir).collect()
     assert sum(names.get(row.place_id) == names[row.request_id] for row in resolved) >= 0.95 * len(names)
+
+
+def test_free_text_work_grows_in_proportion_to_the_text(spark, tmp_path):
+    shuffled = []
+    for n_words in (300, 3000):
+        text = " ".join(f"word{n:04d}" for n in range(n_words)) + " oakhollow"
+        tables = {"places": [(1, "Oakhollow Heights", 1.0, 2.0)], "search_requests": [(1, at(), text)]}
+        data_dir = write_tables(tmp_path / str(n_words), **tables)
+        with shuffle_reads(spark, tmp_path / str(n_words), "Local Bytes Read") as stages:
+            assert stations.request_geocode_free_text(spark, data_dir).first().place_id == 1
+        shuffled.append(sum(map(sum, stages.values())))
+    assert shuffled[1] < min(11 * shuffled[0], 100 * len(text))
