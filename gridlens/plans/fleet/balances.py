@@ -21,22 +21,19 @@ class BalanceStore:
         self.balances = Table(spark, f"{folder}/daily_balances", key=VEHICLE_DAY)
 
     def load(self, events: DataFrame, vehicles: DataFrame, received_through: int) -> None:
-        """Load the events received since the last run, through an instant in microseconds since 1970.
+        """Load the events that the journal lacks, of those received through an instant in microseconds since 1970.
 
+        Events are told by their ids, so one that turns up after later ones were loaded still counts.
         Both tables get the run's version, so a run that stopped between the two is finished first.
         """
-        received = F.col("received_at")
-        fresh = events.where(F.col("ts").isNotNull() & (received <= F.timestamp_micros(F.lit(received_through))))
-        if last_run := self.journal.latest():
+        is_due = F.col("received_at") <= F.timestamp_micros(F.lit(received_through))
+        fresh = events.where(F.col("ts").isNotNull() & is_due)
+        if self.journal.latest():
             self._restate(vehicles)
-            if received_through <= last_run.notes["received_through"]:
+            fresh = materialize(fresh.join(self.journal.read(), "event_id", "left_anti"))
+            if fresh.isEmpty():
                 return
-            fresh = fresh.where(received > F.timestamp_micros(F.lit(last_run.notes["received_through"])))
-        self.journal.append(
-            fresh.withColumn("event_date", utc_date("ts")),
-            received_through=received_through,
-            first_day=F.min(F.unix_date("event_date")),
-        )
+        self.journal.append(fresh.withColumn("event_date", utc_date("ts")), first_day=F.min(F.unix_date("event_date")))
         self._restate(vehicles)
 
     def _restate(self, vehicles: DataFrame) -> None:

@@ -8,6 +8,7 @@ from gridlens.runtime import materialize, output_folder
 from gridlens.sources.catalog import latest_quotes, load
 from gridlens.sources.delimited import rejected
 from gridlens.sources.landing import landed
+from gridlens.sources.overlay import Overlay
 from gridlens.sources.price_files import delivered_prices, read_price_lines
 from gridlens.sources.table import Table, store
 
@@ -24,15 +25,20 @@ def price_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def price_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the price files into the table ``price_history``, which starts as the standing quotes.
+    """Merge the standing quotes and then the price files, null prices too, into the table ``price_history``.
 
-    Also writes ``rejected_price_lines``.
+    A row's ``outcome`` is what the files did to the quotes. Also writes ``rejected_price_lines``.
     """
     folder = output_folder(spark, output_dir)
-    history = Table(spark, f"{folder}/price_history", key=PRICE_KEY)
-    quotes = latest_quotes(load(spark, data_dir, "spot_prices"))
-    history.replace(quotes.select(*PRICE_KEY, PRICE, F.lit("unchanged").alias("outcome")), version=0)
-    return merge_prices(history, read_prices(landed(spark, data_dir, "price_csv"), folder)).read()
+    outcome = (
+        F.when(F.col("base").isNull(), "inserted")
+        .when(F.col("base")[PRICE].eqNullSafe(F.col(PRICE)), "unchanged")
+        .otherwise("updated")
+    )
+    history = Overlay(Table(spark, f"{folder}/price_history", key=PRICE_KEY), outcome)
+    history.merge_base(latest_quotes(load(spark, data_dir, "spot_prices")).select(*PRICE_KEY, PRICE))
+    history.merge_delivered(read_prices(landed(spark, data_dir, "price_csv"), folder).select(*PRICE_KEY, PRICE))
+    return history.read()
 
 
 def read_prices(price_files: DataFrame, folder: str) -> DataFrame:
@@ -40,14 +46,3 @@ def read_prices(price_files: DataFrame, folder: str) -> DataFrame:
     lines = materialize(read_price_lines(price_files))
     store(rejected(lines), f"{folder}/rejected_price_lines")
     return delivered_prices(lines)
-
-
-def merge_prices(history: Table, changes: DataFrame) -> Table:
-    """Apply the changes, null prices too. A row's ``outcome`` is what the last merge to touch it did."""
-    stored = history.read().select(*PRICE_KEY, F.struct(PRICE).alias("stored"))
-    outcome = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored")[PRICE].eqNullSafe(F.col(PRICE)), "unchanged")
-        .otherwise("updated")
-    )
-    return history.upsert(changes.join(stored, PRICE_KEY, "left").select(*PRICE_KEY, PRICE, outcome.alias("outcome")))

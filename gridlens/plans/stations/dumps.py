@@ -9,6 +9,7 @@ from gridlens.operators.markers import flatten_register
 from gridlens.runtime import materialize, output_folder
 from gridlens.sources.catalog import load
 from gridlens.sources.landing import landed
+from gridlens.sources.overlay import Overlay
 from gridlens.sources.station_dumps import STATION_COLUMNS, read_responses
 from gridlens.sources.table import Table, store
 
@@ -27,18 +28,20 @@ def station_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the listed stations into the table ``station_register``, which starts as the input register.
+    """Merge the input register and then each station's newest listing into the table ``station_register``.
 
-    Also writes ``quarantined_responses``, and ``quarantined_entries`` for entries without an id.
+    A row's ``outcome`` is what the listings did to the register. Also writes ``quarantined_responses``,
+    and ``quarantined_entries`` for entries without an id.
     """
     folder = output_folder(spark, output_dir)
-    register = Table(spark, f"{folder}/station_register", key=["station_id"])
-    register.replace(
-        flatten_register(load(spark, data_dir, "stations")).withColumn("outcome", F.lit("kept")), version=0
-    )
+    outcome = F.when(F.col("base").isNull(), "inserted").when(F.col("is_delivered"), "replaced").otherwise("kept")
+    register = Overlay(Table(spark, f"{folder}/station_register", key=["station_id"]), outcome)
+    register.merge_base(flatten_register(load(spark, data_dir, "stations")))
     listed = listed_stations(landed(spark, data_dir, "station_json"), folder)
     store(listed.where("station_id IS NULL").withColumn("reason", F.lit("no_id")), f"{folder}/quarantined_entries")
-    return merge_stations(register, listed.where("station_id IS NOT NULL")).read()
+    newest = keep_last(listed.where("station_id IS NOT NULL"), ["station_id"], ["file_id", "position"])
+    register.merge_delivered(newest.select(*STATION_COLUMNS))
+    return register.read()
 
 
 def listed_stations(response_files: DataFrame, folder: str) -> DataFrame:
@@ -47,11 +50,3 @@ def listed_stations(response_files: DataFrame, folder: str) -> DataFrame:
     unusable = entries.where(F.col("verdict").isin("failed", "corrupt"))
     store(unusable.select("file_id", F.col("verdict").alias("reason")), f"{folder}/quarantined_responses")
     return entries.where(F.col("verdict") == "ok").drop("verdict")
-
-
-def merge_stations(register: Table, listed: DataFrame) -> Table:
-    """Let each station's newest listing replace it whole. ``outcome`` is what the last merge to touch it did."""
-    newest = keep_last(listed, ["station_id"], ["file_id", "position"])
-    known = register.read().select("station_id", F.lit("replaced").alias("outcome"))
-    changes = newest.join(known, "station_id", "left").fillna({"outcome": "inserted"})
-    return register.upsert(changes.select(*STATION_COLUMNS, "outcome"))

@@ -1,14 +1,14 @@
 """Incremental loads and merges: any split into runs, a repeated run and a stopped run give the same tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridlens.plans import fleet, prices, stations
 from gridlens.plans.definitions import sql_definitions
 from gridlens.plans.frequency.incremental import MonthStore
 from gridlens.sources.catalog import load
 from gridlens.sources.landing import landed
-from tests.support import assert_matches_sql, crash_before_commit, rows_of, stored
+from gridlens.sources.table import Table
+from tests.support import assert_matches_sql, at, crash_before_commit, filtered_copy, rows_of, stored, write_tables
 
 SQL = sql_definitions()
 
@@ -44,9 +44,36 @@ def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, job, tabl
     merged = job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(merged, SQL[job.__name__], odd_dir)
 
-    again = job(spark, odd_dir, str(tmp_path))
-    assert repr(rows_of(again.drop("outcome"))) == repr(rows_of(merged.drop("outcome")))
-    assert again.where(F.col("outcome").isin("inserted", "updated")).isEmpty()
+    assert_matches_sql(job(spark, odd_dir, str(tmp_path)), SQL[job.__name__], odd_dir)
+    history = Table(spark, str(tmp_path / table))
+    assert history.read_appended([commit.version for commit in history.commits()[-2:]]).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "earlier"),
+    [
+        (fleet.battery_daily_balance, {"battery_events": "event_id % 3 > 0"}),
+        (prices.price_upsert, {"spot_prices": "quote_id % 2 = 0", "landing_files": "file_id % 2 = 0"}),
+        (stations.station_upsert, {"stations": "station_id % 2 = 0", "landing_files": "file_id % 2 = 0"}),
+    ],
+)
+def test_a_second_run_on_grown_tables_equals_a_fresh_one(spark, odd_dir, tmp_path, job, earlier):
+    job(spark, filtered_copy(odd_dir, tmp_path / "earlier", **earlier), str(tmp_path))
+    assert_matches_sql(job(spark, odd_dir, str(tmp_path)), SQL[job.__name__], odd_dir)
+
+
+def test_an_event_received_in_the_same_instant_as_the_last_loaded_one_counts(spark, tmp_path):
+    events = [(n, 1, at(minutes=n), 10.0, 1.0, at(hours=1)) for n in range(3)]
+    for n in (2, 3):
+        tables = {"battery_events": events[:n], "vehicles": [(1, 1, 60.0, 400.0, 0.5, False, False, None)]}
+        balances = fleet.battery_daily_balance(spark, write_tables(tmp_path / str(n), **tables), str(tmp_path))
+    assert rows_of(balances.select("n_events", "closing_kwh")) == [(3, 30.0)]
+
+
+def test_listings_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
+    stations.station_upsert(spark, odd_dir, str(tmp_path))
+    without_id = f"SELECT *, 'no_id' AS reason FROM ({SQL['station_dump_read']}) WHERE station_id IS NULL"
+    assert assert_matches_sql(stored(spark, tmp_path, "quarantined_entries"), without_id, odd_dir) > 0
 
 
 def test_every_event_ends_accepted_or_quarantined_however_often_validation_runs(spark, odd_dir, tmp_path):
