@@ -55,6 +55,8 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for parameter in _parameters(target):
         if dataclasses.is_dataclass(parameter.annotation):
             _add_options(command, parameter.annotation)
+        elif parameter.annotation is bool:
+            command.add_argument("--" + parameter.name.replace("_", "-"), action="store_true")
         elif parameter.name not in _COMMON:
             origin, is_required = get_origin(parameter.annotation), parameter.default is parameter.empty
             kind = get_args(parameter.annotation)[0] if origin in (Sequence, UnionType) else parameter.annotation

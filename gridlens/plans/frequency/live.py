@@ -1,4 +1,7 @@
-"""The meter feed's stream jobs, replayed from the recorded feed."""
+"""The meter feed's stream jobs, replayed from the recorded feed.
+
+The clean table and the alerts hold the last hours back as provisional, until more rows come or ``close`` is set.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +11,17 @@ from gridlens.streaming.replay import BATCHES, replay
 
 
 def frequency_clean_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES, close: bool = False
 ) -> DataFrame:
     """Clean the feed as it arrives: the first reading of each area and time in mHz, late ones set aside."""
-    return replay(CleanReadings(spark, output_folder(spark, output_dir)), data_dir, batches)
+    return replay(CleanReadings(spark, output_folder(spark, output_dir)), data_dir, batches, close)
 
 
 def frequency_gap_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES, close: bool = False
 ) -> DataFrame:
     """Raise one alert for each meter outage of more than a minute, once no timely reading can refute it."""
-    return replay(OutageAlerts(spark, output_folder(spark, output_dir)), data_dir, batches)
+    return replay(OutageAlerts(spark, output_folder(spark, output_dir)), data_dir, batches, close)
 
 
 def frequency_window_stream(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +25,8 @@ from gridlens.sources.storage import Folder
 
 # Readers resolve the upserts since the last full write; after this many, the table is rewritten.
 MAX_UPSERTS = 32
+# This many appends are copied into one folder, this many such folders into another, and so on.
+COMPACTION_FAN_IN = 16
 
 _COMMIT = "commit"
 _REMOVED = "_removed"
@@ -34,13 +36,18 @@ Mode = Literal["replace", "append", "upsert"]
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. ``notes`` are small facts about it, such as a row count."""
+    """One finished write. ``notes`` are small facts about it, such as a row count.
+
+    ``compacted`` names a folder with the rows of all appends from version ``compacted_from`` through this one.
+    """
 
     version: int
     mode: Mode
     folder: str
     schema: dict[str, Any]
     notes: dict[str, Any]
+    compacted: str | None = None
+    compacted_from: int | None = None
 
 
 class Table:
@@ -108,7 +115,7 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they stood before a version."""
-        live = self.commits(before)
+        live = self._parts(self._versions_before(before))
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         rows = self._scan(live)
@@ -128,7 +135,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer uses, for whoever enforces retention."""
-        live = {commit.folder for commit in self.commits()}
+        live = {commit.folder for commit in (*self.commits(), *self._parts(self._versions))}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(f"{_COMMIT}=") and name not in live]
 
@@ -147,11 +154,36 @@ class Table:
         observed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
 
         commit = Commit(version, mode, folder, df.schema.jsonValue(), notes | (observation.get if measures else {}))
+        commit = self._compact(commit)
         self._log.create_text(f"{version:010d}.json", json.dumps(asdict(commit)), draft_name=f".{folder}.draft")
         self._versions.append(version)
         self._commits[version] = commit
         return self
 
+    def _compact(self, newest: Commit) -> Commit:
+        """Merge the appends up to a new one, if their number is round. The originals stay for those who name them."""
+        span = 1
+        while (len(self._versions) + 1) % (span * COMPACTION_FAN_IN) == 0:
+            span *= COMPACTION_FAN_IN
+        if span == 1:
+            return newest
+        parts = [*self._parts(self._versions[1 - span :]), newest]
+        if any(part.mode != "append" for part in parts):
+            return newest
+        folder = f"{newest.folder}-compacted"
+        rows = self._scan(parts).select(*self._schema().names).hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        return replace(newest, compacted=folder, compacted_from=self._versions[1 - span])
+
+    def _parts(self, versions: Sequence[int]) -> list[Commit]:
+        """Like :meth:`commits` for a stretch of versions, but with compacted folders in place of their appends."""
+        parts, end = [], len(versions)
+        while end and not (parts and parts[-1].mode == "replace"):
+            commit = self.commit(versions[end - 1])
+            parts.append(replace(commit, folder=commit.compacted or commit.folder))
+            end = versions.index(commit.compacted_from) if commit.compacted else end - 1
+        return parts[::-1]
+
     def _schema(self) -> StructType:
         written = StructType.fromJson(self.commit(self._versions[-1]).schema)
         return StructType([field for field in written.fields if field.name != _REMOVED])

@@ -34,6 +34,7 @@ class Progress:
     clocks: dict[str, int] = field(default_factory=dict)
     horizon: int | None = None
     waiting: list[int] = field(default_factory=list)
+    n_late: int = 0
     is_closed: bool = False
 
 
@@ -86,7 +87,8 @@ class SettlingJob(StreamJob):
         if len(clocks) == len(self.feeds):
             horizon = (min(clocks.values()) - micros(ALLOWED_DELAY)) // micros(self.step) * micros(self.step)
         held = [*before.waiting, batch_id]
-        self._settle(batch_id, held, Progress(clocks, horizon, [v for v in held if self._reaches(v, horizon)]))
+        waiting = [version for version in held if self._reaches(version, horizon)]
+        self._settle(batch_id, held, Progress(clocks, horizon, waiting, before.n_late + notes["n_late"]))
 
     def close(self) -> None:
         last = self.arrivals.latest()
@@ -94,7 +96,15 @@ class SettlingJob(StreamJob):
             return
         if last.version not in self.output:
             raise RuntimeError(f"The job in {self.folder} has an unfinished batch. Resume it before closing.")
-        self._settle(last.version + 1, self._progress_before(last.version + 1).waiting, Progress(is_closed=True))
+        before = self._progress_before(last.version + 1)
+        self._settle(last.version + 1, before.waiting, Progress(n_late=before.n_late, is_closed=True))
+
+    def outlook(self) -> DataFrame:
+        """The final output, and that of the waiting rows, which replaces the table ``provisional`` each time."""
+        progress, final = self._progress_before(None), self.result()
+        waiting = self._accepted(progress.waiting, since=progress.horizon)
+        provisional = self.compute(waiting, self.output.latest().version + 1).select(*final.columns)
+        return final.union(self.table("provisional").replace(provisional).read())
 
     def set_aside(self) -> DataFrame:
         """The rows that were not used, each with its ``verdict``."""
@@ -102,15 +112,16 @@ class SettlingJob(StreamJob):
 
     def n_late(self) -> int:
         """How many rows have been late so far."""
-        return sum(commit.notes["n_late"] for commit in self.arrivals.commits())
+        return self._progress_before(None).n_late
+
+    def _accepted(self, batches: list[int], since: int | None) -> DataFrame:
+        rows = self.arrivals.read_appended(batches).where(F.col("verdict") == ACCEPTED).drop("verdict")
+        return rows if since is None else rows.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
 
     def _settle(self, version: int, held: list[int], progress: Progress) -> None:
-        settled = self.arrivals.read_appended(held).where(F.col("verdict") == ACCEPTED).drop("verdict")
-        start, end = self._progress_before(version).horizon, progress.horizon
-        if start is not None:
-            settled = settled.where(F.col("ts") >= F.timestamp_micros(F.lit(start)))
+        settled = self._accepted(held, since=self._progress_before(version).horizon)
         if not progress.is_closed:
-            settled = settled.where(F.col("ts") < F.timestamp_micros(F.lit(end).cast("long")))
+            settled = settled.where(F.col("ts") < F.timestamp_micros(F.lit(progress.horizon).cast("long")))
         if version not in self.output:
             self.output.append(self.compute(settled, version), version, **asdict(progress))
         if not progress.is_closed:

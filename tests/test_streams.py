@@ -8,7 +8,18 @@ from gridlens.sources.catalog import SCHEMAS
 from gridlens.streaming.fleet import FleetMonitor
 from gridlens.streaming.frequency import CleanReadings, OutageAlerts
 from gridlens.streaming.market import DailyForecastErrors
-from tests.support import assert_matches_sql, assert_rows, at, crash_before_commit, frame, rows_of, run_sql, stored
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crash_before_commit,
+    filtered_copy,
+    frame,
+    rows_of,
+    run_sql,
+    stored,
+    write_tables,
+)
 
 
 def deliver(job, batch_id, *feeds):
@@ -42,12 +53,34 @@ def test_a_stream_resumes_after_a_crash_in_mid_batch(spark, odd_dir, tmp_path, n
     assert_matches_sql(JOBS[name](spark, odd_dir, str(tmp_path), batches=4), sql_definitions()[name], odd_dir)
 
 
-def test_a_finished_replay_can_be_run_again(spark, odd_dir, tmp_path):
-    for _ in range(2):
-        result = JOBS["frequency_clean_stream"](spark, odd_dir, str(tmp_path))
-    assert_matches_sql(result, sql_definitions()["frequency_clean_stream"], odd_dir)
-    with pytest.raises(ValueError, match="other batches"):
-        JOBS["frequency_clean_stream"](spark, odd_dir, str(tmp_path), batches=2)
+def test_a_finished_replay_can_be_run_again_in_other_batches_and_closed(spark, odd_dir, tmp_path):
+    expected = sql_definitions()["frequency_clean_stream"]
+    for options in ({}, {"batches": 2}, {"close": True}, {"close": True}):
+        assert_matches_sql(JOBS["frequency_clean_stream"](spark, odd_dir, str(tmp_path), **options), expected, odd_dir)
+        assert stored(spark, tmp_path, "provisional").isEmpty() == ("close" in options)
+
+
+@pytest.mark.parametrize(
+    ("name", "feeds"),
+    [
+        ("battery_ledger_stream", {"battery_events": "event_id"}),
+        ("fleet_monitor_stream", {"battery_snapshots": "snapshot_id", "frequency_readings": "reading_id"}),
+        ("frequency_feed_health_stream", {"frequency_readings": "reading_id"}),
+        ("frequency_window_stream", {"frequency_readings": "reading_id"}),
+    ],
+)
+def test_a_stream_takes_the_rows_recorded_since_its_last_run(spark, odd_dir, tmp_path, name, feeds):
+    middle = "(SELECT quantile_disc((received_at, {number}), 0.5) FROM {feed})"
+    earlier = {feed: f"(received_at, {n}) <= " + middle.format(number=n, feed=feed) for feed, n in feeds.items()}
+    JOBS[name](spark, filtered_copy(odd_dir, tmp_path / "earlier", **earlier), str(tmp_path), batches=1)
+    assert_matches_sql(JOBS[name](spark, odd_dir, str(tmp_path), batches=1), sql_definitions()[name], odd_dir)
+
+
+def test_a_reading_received_in_the_same_instant_as_the_last_delivered_one_counts(spark, tmp_path):
+    readings = [reading(n, at(seconds=n), at(minutes=1)) for n in range(3)]
+    for n in (0, 2, 3):
+        data_dir = write_tables(tmp_path / str(n), frequency_readings=readings[:n])
+        assert JOBS["frequency_clean_stream"](spark, data_dir, str(tmp_path)).count() == n
 
 
 def test_a_reading_appears_once_no_timely_one_can_displace_it(spark, tmp_path):

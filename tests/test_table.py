@@ -32,6 +32,17 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, rows, monkeypatc
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "f"), (2, "h"), (3, "d")]
 
 
+def test_appends_are_compacted_and_can_still_be_told_apart(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACTION_FAN_IN", 2)
+    for key in range(7):
+        Table(spark, str(tmp_path), partition_by=["value"]).append(rows((key, "a")), version=3 * key)
+    table = Table(spark, str(tmp_path))
+    assert rows_of(table.read()) == [(key, "a") for key in range(7)]
+    assert len(table.read().inputFiles()) == 3 and table.superseded_folders() != []
+    assert rows_of(table.read(before=7)) == [(key, "a") for key in range(3)]
+    assert rows_of(table.read_appended([6, 12])) == [(2, "a"), (4, "a")]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     path = str(tmp_path / "with space" / "things")
     Table(spark, path).replace(rows((1, "old")))
