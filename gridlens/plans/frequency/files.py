@@ -10,7 +10,7 @@ from gridlens.functions.frequency import READING_STEP, to_deviation_mhz, to_hz
 from gridlens.functions.numbers import format_plain, round_to_tenth
 from gridlens.operators.cleaning import impute_mean
 from gridlens.operators.ordered import SeriesOrder
-from gridlens.operators.profiling import describe
+from gridlens.operators.profiling import describe, moments
 from gridlens.operators.seasonality import detect_seasonality
 from gridlens.runtime import materialize, output_folder, spread
 from gridlens.sources import frequency_files as formats
@@ -65,7 +65,7 @@ def frequency_raw_to_profile(spark: SparkSession, data_dir: str, output_dir: str
 
     archives = stage("cleaned", lambda: clean_months(raw, folder)[1])
     exports = stage("restored", lambda: restore_archives(fetch_files(archives, f"{folder}/archives"), folder)[1])
-    profiles = stage("profiled", lambda: profile_files(fetch_files(exports, f"{folder}/csv")))
+    profiles = stage("profiled", lambda: profile_files(fetch_files(exports, f"{folder}/csv"), quartiles=False))
     return exports.join(profiles.where(F.col("n") > 0), FILE).select(
         "area_id", "file_name", "n", "n_filled", "mean_hz", "std_hz", "min_hz", "max_hz", "is_seasonal", "period_steps"
     )
@@ -143,14 +143,17 @@ def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataF
     return filled, store(written.join(holes, FILE, "left"), f"{folder}/csv_list")
 
 
-def profile_files(csv_files: DataFrame) -> DataFrame:
-    """The statistics and period of each ``file_id``'s readable values, taken in line order."""
+def profile_files(csv_files: DataFrame, quartiles: bool = True) -> DataFrame:
+    """The statistics and period of each ``file_id``'s readable values, in line order. Quartiles cost a sort."""
     lines = read_delimited(csv_files.select("file_id", "file_bytes"), formats.INDEXED_CSV)
     has_value = F.col("frequency_hz").isNotNull()
     numbered = SeriesOrder(FILE, ["line_no"]).with_sum_before(lines, has_value.cast("int"), "position")
     values = materialize(numbered.select("file_id", "line_no", "position", "frequency_hz"))
 
-    statistics = describe(values, FILE, "frequency_hz", row_id="line_no", suffix="hz")
+    if quartiles:
+        statistics = describe(values, FILE, "frequency_hz", row_id="line_no", suffix="hz")
+    else:
+        statistics = values.groupBy(*FILE).agg(*moments("frequency_hz", "hz"))
     seasons = detect_seasonality(values.where(has_value), FILE, F.col("position"), F.col("frequency_hz"))
     return statistics.join(seasons.drop("n"), FILE, "left").fillna({"is_seasonal": False, "period_steps": 0})
 

@@ -11,18 +11,29 @@ from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import groupby, islice
 from typing import IO
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.arrow import Columns, map_rows, mark_group_starts, scalar, slices
 from gridlens.runtime import spread
 from gridlens.sources.storage import Folder
 
+Root = tuple[arrow_fs.FileSystem, str]
+
+# PyArrow's options for S3, and the Hadoop settings that mean the same.
+_S3_OPTIONS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
 _FILES_AT_ONCE = 4
 _LINES_AT_ONCE = 10_000
 
@@ -48,13 +59,13 @@ def write_files(lines: DataFrame, root: str, file_keys: list[str], header: str)
     rows = lines.select(*file_keys, "path", "seq", "line")
     schema = rows.select(*file_keys, "path", F.lit(None).cast("long").alias("n_lines")).schema
     in_order = spread(rows, *file_keys).sortWithinPartitions(*file_keys, "seq")
-    uri = Folder(lines.sparkSession, root).uri
-    return in_order.mapInArrow(partial(_write_partition, root=uri, file_keys=file_keys, header=header), schema)
+    write = partial(_write_partition, root=_reach(lines.sparkSession, root), file_keys=file_keys, header=header)
+    return in_order.mapInArrow(write, schema)
 
 
 def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
     """Add the ``file_bytes`` found at each row's ``path`` under ``root``. No folder has to be listed."""
-    fetch = partial(_fetch_batch, root=Folder(manifest.sparkSession, root).uri)
+    fetch = partial(_fetch_batch, root=_reach(manifest.sparkSession, root))
     return map_rows(spread(manifest, "path"), manifest.columns, fetch, "file_bytes binary", _FILES_AT_ONCE)
 
 
@@ -64,7 +75,7 @@ def read_back_archives(manifest: DataFrame, root: str) -> DataFrame:
     Unlike :func:`fetch_files`, this never holds a whole file.
     """
     schema = manifest.withColumns({"seq": F.lit(None).cast("long"), "line": F.lit(None).cast("string")}).schema
-    read = partial(_stream_lines, root=Folder(manifest.sparkSession, root).uri)
+    read = partial(_stream_lines, root=_reach(manifest.sparkSession, root))
     return spread(manifest, "path").mapInArrow(read, schema)
 
 
@@ -87,13 +98,21 @@ def _unzip_batch(batch: pa.RecordBatch) -> Columns:
     return {"file_bytes": contents, "problem": problems}
 
 
-def _open_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+def _reach(spark: SparkSession, path: str) -> Root:
+    """PyArrow's way to a folder, which is sent to the tasks. Storage that it can't open is refused before any work."""
+    folder = Folder(spark, path)
+    scheme, _, rest = folder.uri.partition(":")
+    if scheme == "s3a":
+        options = {option: folder.setting(name) for option, name in _S3_OPTIONS.items() if folder.setting(name)}
+        return arrow_fs.S3FileSystem(**options), unquote(rest.removeprefix("//"))
+    try:
+        return arrow_fs.FileSystem.from_uri(folder.uri)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"Archives are written through PyArrow, which can't open {folder.uri}.") from error
 
 
-def _fetch_batch(batch: pa.RecordBatch, root: str) -> Columns:
-    storage, base = _open_root(root)
+def _fetch_batch(batch: pa.RecordBatch, root: Root) -> Columns:
+    storage, base = root
     contents = []
     for path in batch["path"].to_pylist():
         with storage.open_input_stream(f"{base}/{path}", compression=None) as stream:
@@ -101,8 +120,8 @@ def _fetch_batch(batch: pa.RecordBatch, root: str) -> Columns:
     return {"file_bytes": contents}
 
 
-def _stream_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    storage, base = _open_root(root)
+def _stream_lines(batches: Iterable[pa.RecordBatch], root: Root) -> Iterator[pa.RecordBatch]:
+    storage, base = root
     for entry in slices(batches, 1):
         with storage.open_input_file(f"{base}/{scalar(entry, 'path')}") as file, zipfile.ZipFile(file) as archive:
             lines = islice(io.TextIOWrapper(archive.open(archive.namelist()[0]), "utf-8"), 1, None)
@@ -142,9 +161,9 @@ def _pieces_by_file(batches: Iterable[pa.RecordBatch], file_keys: list[str]) ->
 
 
 def _write_partition(
-    batches: Iterable[pa.RecordBatch], root: str, file_keys: list[str], header: str
+    batches: Iterable[pa.RecordBatch], root: Root, file_keys: list[str], header: str
 ) -> Iterator[pa.RecordBatch]:
-    storage, base = _open_root(root)
+    storage, base = root
     for path, pieces in groupby(_pieces_by_file(batches, file_keys), key=partial(scalar, name="path")):
         n_lines = 0
         with _published(storage, f"{base}/{path}") as stream:

@@ -16,6 +16,10 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def setting(self, name: str) -> str | None:
+        """A Hadoop setting as it applies to this folder's storage."""
+        return self._fs.getConf().get(name)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._fs.exists(self._path):
