@@ -9,6 +9,7 @@ from gridlens.plans.fleet.batteries import (
 )
 from gridlens.plans.fleet.grid import battery_event_frequency, fleet_energy_cost, fleet_energy_hourly, fleet_imbalance
 from gridlens.plans.fleet.live import battery_ledger_stream, fleet_monitor_stream, vehicle_state_stream
+from gridlens.plans.fleet.offers import fleet_reserve_hourly, vehicle_charge_plan
 from gridlens.plans.fleet.ratings import fleet_rated_capacity, vehicle_charge_times, vehicle_ratings
 
 __all__ = [
@@ -24,6 +25,8 @@ __all__ = [
     "fleet_imbalance",
     "fleet_monitor_stream",
     "fleet_rated_capacity",
+    "fleet_reserve_hourly",
+    "vehicle_charge_plan",
     "vehicle_charge_times",
     "vehicle_ratings",
     "vehicle_state_stream",

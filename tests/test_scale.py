@@ -7,16 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens import runtime
+from gridlens.models import descent
+from gridlens.models.boosting import BoostSettings
+from gridlens.operators.profiling import head
 from gridlens.plans.prices.series import CUTOFF
 from gridlens.plans.registry import JOBS
-from tests.support import at, write_tables
+from tests.support import at, shuffle_reads, write_tables
 
 ROWS = 8000
 
 
 @pytest.fixture(scope="module")
 def one_key_dir(tmp_path_factory):
-    """Tables in which a single area or vehicle holds every row. The vehicle's events share one instant."""
+    """Tables in which a single area, vehicle or place holds every row. The vehicle's events share one instant."""
     return write_tables(
         tmp_path_factory.mktemp("one_key"),
         frequency_readings=[(n, 1, at(seconds=10 * n), 50.0, 50.0, at()) for n in range(ROWS)],
@@ -24,6 +27,9 @@ def one_key_dir(tmp_path_factory):
         market_hours=[(n, 1, at(hours=n), 1.0, 2.0, 3.0) for n in range(ROWS)],
         vehicles=[(1, 1, 60.0, 400.0, 0.5, False, False, None)],
         battery_events=[(n, 1, at(), (-1.0) ** n, 1.0, at()) for n in range(ROWS)],
+        places=[(1, "Here", 1.0, 2.0)],
+        search_requests=[(n, at(), "here" if n % 2 else "nowhere") for n in range(ROWS)],
+        stations=[(n, "US", ("Depot", None, 1.0, 2.0)) for n in range(ROWS)],
     )
 
 
@@ -70,6 +76,44 @@ def test_one_key_is_shared_among_tasks(spark, one_key_dir, name):
     assert max(partitions.value_counts().field("counts").to_pylist()) < 0.4 * len(partitions)
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("battery_ledger", {}),
+        ("battery_event_frequency", {}),
+        ("fleet_reserve_hourly", {}),
+        ("station_search", {}),
+        ("request_status", {}),
+        ("market_boosted_forecast", {"settings": BoostSettings(n_trees=2)}),
+        ("market_random_search", {"candidates": 1, "n_trees": 1}),
+        ("price_autoregression_fit", {}),
+        ("recurrent_networks_train", {"kinds": ["RNN"], "batch_size": 512}),
+    ],
+)
+def test_no_stage_leaves_one_key_to_one_task(spark, one_key_dir, tmp_path, monkeypatch, name, options):
+    monkeypatch.setattr(descent, "SHARD_SAMPLES", 512)
+    with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
+        JOBS[name](spark, one_key_dir, **options).write.format("noop").mode("append").save()
+    large = {stage: rows for stage, rows in stages.items() if sum(rows) >= 0.4 * ROWS}
+    assert large and {stage: rows for stage, rows in large.items() if max(rows) >= 0.4 * sum(rows)} == {}
+
+
+@pytest.mark.usefixtures("as_on_large_data")
+def test_events_are_scanned_once_to_meet_the_readings_of_a_long_area(spark, one_key_dir, capsys):
+    result = JOBS["battery_event_frequency"](spark, one_key_dir)
+    result.collect()
+    result.explain()
+    scans = [line for line in capsys.readouterr().out.partition("Initial Plan")[0].splitlines() if "FileScan" in line]
+    assert sum("event_id" in scan for scan in scans) == sum("reading_id" in scan for scan in scans) == 1
+
+
+def test_the_head_of_a_series_is_cut_out_before_it_is_sorted(spark):
+    hours = spark.range(24 * 100).select(F.lit(1).alias("area_id"), F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+    first = head(hours, ["area_id"], 30)
+    assert first.count() == 30 and spark.read.parquet(*first.inputFiles()).count() == 48
+
+
 def test_scans_read_only_what_a_job_needs(plan_of):
     assert "ReadSchema: struct<area_id:bigint,ts:timestamp>" in plan_of("frequency_gap_report")
     assert "EqualTo(file_kind,frequency_raw)" in plan_of("frequency_file_audit")
@@ -97,7 +141,9 @@ def test_lookups_use_neither_cross_joins_nor_python_per_row(spark, odd_dir, caps
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = runtime.materialize(spark.range(3)).inputFiles()
-    assert files and all(runtime.shared_folder(spark).removeprefix("file:") in path for path in files)
+    assert files and all(runtime.scratch_folder(spark).removeprefix("file:") in path for path in files)
+    assert runtime.scratch_folder(spark).startswith(runtime.shared_folder(spark))
+    assert not runtime.output_folder(spark, None).startswith(runtime.scratch_folder(spark))
 
 
 def test_a_cluster_must_name_its_shared_folder():
