@@ -81,6 +81,6 @@ def spread(df: DataFrame, *by: str | Column, finer: int = 1) -> DataFrame:
 
 
 def side_by_side(function: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:
-    """Map a function that starts Spark jobs, a few calls at a time, so that one call's pauses are used by the others."""
+    """Map a function that starts Spark jobs, a few calls at a time, so that each fills the others' pauses."""
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         return list(pool.map(function, arguments))
