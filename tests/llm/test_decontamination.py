@@ -37,7 +37,8 @@ def test_items_of_every_size_are_found_down_to_the_threshold(spark, threshold):
         words = items[n % 8][1].upper().split()
         if n % 3:
             words[chance.randrange(len(words))] = "changed"
-        docs.append((100 + n, " ".join([prose(20, seed=n + 50), *words[: chance.randint(len(words) // 2, len(words))]])))
+        quoted = words[: chance.randint(len(words) // 2, len(words))]
+        docs.append((100 + n, " ".join([prose(20, seed=n + 50), *quoted])))
     docs += docs[-5:]
     expected = brute_force(docs, items, threshold)
     assert (2**62, 23, 1.0) in expected

@@ -35,6 +35,7 @@ LAYOUTS = {
     "brackets in attributes": ("<a title='x > y' href=\"/a>b\">link</a>", "link"),
     "cut off": ("<p>text<a href='x", "text"),
 }
+VISIBLE_TAGS = "p div b a li ul ol dd pre br h1 table tbody tr td caption form option".split()
 HIDDEN = [
     "<head><title>no</title><meta charset=utf-8></head>",
     '<script>var no = "</p><p>no";</script>',
@@ -78,14 +79,15 @@ def test_an_absurd_character_reference_is_replaced():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("p div b a li ul ol dd pre br h1 table tbody tr td caption form option".split())), st.data())
+@given(st.lists(st.sampled_from(VISIBLE_TAGS)), st.data())
 def test_no_arrangement_of_visible_tags_loses_a_word(tags, data):
     html = "".join(f"<{data.draw(st.sampled_from(['', '/']))}{tag}> w{n} " for n, tag in enumerate(tags))
     assert sorted(word for word in render(html).split() if word[0] == "w") == sorted(f"w{n}" for n in range(len(tags)))
 
 
 def test_odd_rows_come_along(spark):
-    pages = frame(spark, [(1, None, "old"), (None, "", "old"), *[(2, "<p>é", "old")] * 2], "id int, html string, text string")
+    rows = [(1, None, "old"), (None, "", "old"), *[(2, "<p>é", "old")] * 2]
+    pages = frame(spark, rows, "id int, html string, text string")
     assert rows_of(extract_text(pages)) == [(None, ""), (1, ""), (2, "é"), (2, "é")]
     assert rows_of(extract_text(pages.limit(0))) == []
     # Deliberately corrupted UTF-8.

@@ -31,7 +31,8 @@ def weighted(events, level, depth):
         seen[bit] += 1
     if level == depth:
         return estimate
-    children = [[event for event in events if event[0][level] == byte] for byte in {event[0][level] for event in events}]
+    earlier_bytes = {context[level] for context, _ in events}
+    children = [[(context, bit) for context, bit in events if context[level] == byte] for byte in earlier_bytes]
     return (estimate + math.prod(weighted(child, level + 1, depth) for child in children)) / 2
 
 

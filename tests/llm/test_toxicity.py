@@ -52,7 +52,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path):
     docs, marks = (table_rows(sample_dir("sf0.001"), name) for name in ("documents", "labels"))
     flipped = [(doc, 0, 1 - toxic if zlib.crc32(str(doc).encode()) % 4 == 2 else toxic) for doc, _, toxic in marks]
     plain = write_corpus(tmp_path / "plain", documents=docs, labels=marks)
-    changed = write_corpus(tmp_path / "changed", documents=[(*doc[:2], None, None, None) for doc in docs], labels=flipped)
+    bare = [(*doc[:2], None, None, None) for doc in docs]
+    changed = write_corpus(tmp_path / "changed", documents=bare, labels=flipped)
     assert rows_of(jobs.toxicity_scores(spark, plain)) == rows_of(jobs.toxicity_scores(spark, changed))
 
 
