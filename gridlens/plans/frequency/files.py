@@ -17,7 +17,7 @@ from gridlens.sources import frequency_files as formats
 from gridlens.sources.archives import fetch_files, unzip, write_files
 from gridlens.sources.delimited import accepted, parse_lines, read_delimited, rejected
 from gridlens.sources.landing import landed, standing_deliveries
-from gridlens.sources.table import Table, store
+from gridlens.sources.table import Table, store_all
 
 FILE = ["file_id"]
 DESCRIPTION = ("file_id", "area_id", "file_name")
@@ -116,21 +116,17 @@ def clean_months(raw_files: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     path = F.when(month.isNull(), formats.undated_path(".csv.zip")).otherwise(formats.month_path(month, ".csv.zip"))
     files = standing_deliveries(raw_files).select(*DESCRIPTION, formats.nominal_hz(), path.alias("path"), "file_bytes")
     lines = materialize(formats.read_raw_lines(files))
-    store(rejected(lines), f"{folder}/rejected_raw_lines")
-
     rows = lines.withColumns({"seq": F.col("line_no"), "deviation_mhz": round_to_tenth(to_deviation_mhz())})
     line = F.when(formats.is_kept(), formats.indexed_line("seq", "wall_time", format_plain("deviation_mhz")))
     written = write_files(rows.withColumn("line", line), f"{folder}/archives", FILE, formats.INDEXED_HEADER)
     listed = written.join(raw_files.select(*DESCRIPTION, "nominal_hz"), FILE, "left")
-    return rows.where(formats.is_kept()), store(listed, f"{folder}/archive_list")
+    stored = store_all(folder, archive_list=listed, rejected_raw_lines=rejected(lines))
+    return rows.where(formats.is_kept()), stored["archive_list"]
 
 
 def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write each archive as a filled CSV in Hz. Returns the filled rows and the list of CSV files."""
     lines = materialize(_member_lines(archives.select(*DESCRIPTION, formats.nominal_hz(), "file_bytes")))
-    store(lines.where(F.col("problem").isNotNull()).select(*DESCRIPTION, "problem"), f"{folder}/damaged_archives")
-    store(rejected(lines), f"{folder}/rejected_archive_lines")
-
     filled = impute_mean(accepted(lines).withColumn("frequency_hz", to_hz()), FILE, "frequency_hz", row_id="line_no")
     text = filled.select(
         "file_id",
@@ -140,7 +136,13 @@ def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataF
     )
     written = write_files(text, f"{folder}/csv", FILE, formats.INDEXED_HEADER)
     holes = accepted(lines).groupBy(*DESCRIPTION).agg(F.count_if(F.col("deviation_mhz").isNull()).alias("n_filled"))
-    return filled, store(written.join(holes, FILE, "left"), f"{folder}/csv_list")
+    stored = store_all(
+        folder,
+        csv_list=written.join(holes, FILE, "left"),
+        damaged_archives=lines.where(F.col("problem").isNotNull()).select(*DESCRIPTION, "problem"),
+        rejected_archive_lines=rejected(lines),
+    )
+    return filled, stored["csv_list"]
 
 
 def profile_files(csv_files: DataFrame, quartiles: bool = True) -> DataFrame:

@@ -15,7 +15,7 @@ from gridlens.operators.markers import COUNTRY, MAP_ZOOM, MAX_RESULTS, markers
 from gridlens.operators.nearest import POSITION, StationIndex
 from gridlens.runtime import materialize, output_folder, side_by_side
 from gridlens.sources.catalog import load
-from gridlens.sources.table import store
+from gridlens.sources.table import store_all
 
 
 def request_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,8 @@ def request_geocode_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_status(spark: SparkSession, data_dir: str, within_km: float = 50.0, country: str = COUNTRY) -> DataFrame:
     """Whether each search was empty, named an unknown place, found no station nearby, or succeeded."""
-    located = materialize(_located(spark, data_dir))
-    found = _nearest(located, _markers(spark, data_dir, country), within_km).groupBy("place_id").count()
+    located, nearest = _search(spark, data_dir, country, within_km)
+    found = nearest.groupBy("place_id").count()
     n_results = F.coalesce("count", F.lit(0)).cast("int")
     return _per_request(located, found, "left").select(
         "request_id", "place_id", n_results.alias("n_results"), request_outcome(n_results).alias("status")
@@ -46,27 +46,25 @@ def station_search(
 
     Writes the tables ``map_centres``, ``map_markers`` and, with a reason, ``unanswered_requests``.
     """
-    folder = output_folder(spark, output_dir)
-    located = materialize(_located(spark, data_dir))
-    nearest = _labelled_nearest(located, _markers(spark, data_dir, country))
+    located, nearest = _search(spark, data_dir, country, with_labels=True)
     answers = _per_request(located.select("request_id", "place_id"), nearest)
     answered = located.where("place_id IS NOT NULL").withColumn("zoom", F.lit(MAP_ZOOM))
     unanswered = located.where("place_id IS NULL").withColumn("reason", request_outcome(F.lit(0)))
     marker = ["station_id", "distance_km", *POSITION, "label"]
-    tables = {
-        "map_markers": answers.select("request_id", "nearness", "place_id", *marker),
-        "map_centres": answered.select("request_id", "place_id", *POSITION, "zoom"),
-        "unanswered_requests": unanswered.select("request_id", "place_text", "reason"),
-    }
-    return side_by_side(lambda name: store(tables[name], f"{folder}/{name}"), tables)[0]
+    stored = store_all(
+        output_folder(spark, output_dir),
+        map_markers=answers.select("request_id", "nearness", "place_id", *marker),
+        map_centres=answered.select("request_id", "place_id", *POSITION, "zoom"),
+        unanswered_requests=unanswered.select("request_id", "place_text", "reason"),
+    )
+    return stored["map_markers"]
 
 
 def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM, country: str = COUNTRY) -> DataFrame:
     """The marker clusters that each search's map opens with: its stations grouped by map tile."""
-    located = materialize(_located(spark, data_dir))
+    located, nearest = _search(spark, data_dir, country)
     clusters = (
-        _nearest(located, _markers(spark, data_dir, country))
-        .withColumns(map_tile(zoom))
+        nearest.withColumns(map_tile(zoom))
         .groupBy("place_id", "tile_x", "tile_y")
         .agg(
             F.count("*").cast("int").alias("n_markers"),
@@ -79,7 +77,7 @@ def search_map_clusters(spark: SparkSession, data_dir: str, zoom: int = MAP_ZOOM
 
 def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """Each answered request's map as one GeoJSON document, with its centre, zoom and markers, nearest first."""
-    located = materialize(_located(spark, data_dir))
+    located, nearest = _search(spark, data_dir, country, with_labels=True)
     point = F.array("longitude", "latitude")
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -87,7 +85,7 @@ def search_map_geojson(spark: SparkSession, data_dir: str, country: str = COUNTR
         F.struct(F.lit("Point").alias("type"), point.alias("coordinates")).alias("geometry"),
     )
     nearest_first = F.sort_array(F.collect_list(feature)).alias("features")
-    features = _labelled_nearest(located, _markers(spark, data_dir, country)).groupBy("place_id").agg(nearest_first)
+    features = nearest.groupBy("place_id").agg(nearest_first)
     document = F.struct(
         F.lit("FeatureCollection").alias("type"), point.alias("centre"), F.lit(MAP_ZOOM).alias("zoom"), "features"
     )
@@ -104,18 +102,16 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode(requests, gazetteer(places))
 
 
-def _markers(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
-    """The stations that a search can find, read from the register once."""
-    return materialize(markers(load(spark, data_dir, "stations"), country))
-
-
-def _nearest(located: DataFrame, stations: DataFrame, within_km: float = math.inf) -> DataFrame:
+def _search(
+    spark: SparkSession, data_dir: str, country: str, within_km: float = math.inf, with_labels: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The located requests, and the stations nearest to each place among them. The register is read once."""
+    located, stations = side_by_side(
+        materialize, [_located(spark, data_dir), markers(load(spark, data_dir, "stations"), country)]
+    )
     asked_for = located.where("place_id IS NOT NULL").select("place_id", *POSITION).distinct()
-    return StationIndex.build(stations, MAX_RESULTS).nearest(asked_for, within_km)
-
-
-def _labelled_nearest(located: DataFrame, stations: DataFrame) -> DataFrame:
-    return _nearest(located, stations).join(stations.select("station_id", "label"), "station_id")
+    nearest = StationIndex.build(stations, MAX_RESULTS).nearest(asked_for, within_km)
+    return located, nearest.join(stations.select("station_id", "label"), "station_id") if with_labels else nearest
 
 
 def _per_request(located: DataFrame, per_place: DataFrame, how: str = "inner") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridlens.runtime import side_by_side
 from gridlens.sources.storage import Folder
 
 # Readers resolve the upserts since the last full write; after this many, the table is rewritten.
@@ -200,3 +201,8 @@ class Table:
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the content of the table at ``path``, and return it as read back from there."""
     return Table(df.sparkSession, path, partition_by=partition_by).replace(df).read()
+
+
+def store_all(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """:func:`store` tables that don't depend on each other under their names, side by side."""
+    return dict(zip(tables, side_by_side(lambda name: store(tables[name], f"{folder}/{name}"), tables), strict=True))
