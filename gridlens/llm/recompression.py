@@ -6,12 +6,13 @@ tasks name alike without a shared dictionary, and equal passages get equal symbo
 ends. Two kinds of symbol are then compared across the corpus:
 
 - A long symbol that also occurs earlier shows all its windows to be repeats.
-- Every window has an anchor: the longest symbol that the window's own words force to be formed.
-  Equal windows have equal anchors, so a window whose anchor occurs only once is no repeat.
+- A window's anchor is one of the symbols that its own words force to be formed. Equal windows have
+  equal anchors, so a window whose anchor occurs only once is no repeat.
 
 The windows that neither rule decides are verified one by one, by 128-bit fingerprints.
 """
 
+import math
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -35,6 +36,8 @@ from gridlens.operators.arrow import Columns
 
 # A symbol is long from this many window widths on.
 LONG_WIDTHS = 3
+# An anchor depends on at least this share of a window's words, so that it is seldom shared by chance.
+ANCHOR_SHARE = 0.35
 NO_ANCHOR = np.uint64(2**63)
 
 
@@ -50,8 +53,8 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     are ignored. No rows give no rows.
     """
     docs = texts_by_id(docs)
-    symbols = compare_names(docs, partial(_telling_symbols, width=width), ["name"], "is_long boolean")
-    suspects = symbols.where("if(is_long, earlier, shares)").select("doc_id", "start", "size", "is_long")
+    symbols = compare_names(docs, partial(_telling_symbols, width=width), ["name"], "is_long boolean, is_bare boolean")
+    suspects = symbols.where("is_bare OR if(is_long, earlier, shares)").select("doc_id", "start", "size", "is_long")
     windows = compare_names(
         with_ranges(docs, suspects), partial(_suspect_windows, width=width), ["high", "low"], "proven boolean"
     )
@@ -99,15 +102,14 @@ class Symbols:
         return merged, merged[new]
 
 
-def recompress(words: Words) -> Symbols:
-    """All the runs and pairs that the rounds form, in that order."""
-    tokens = words.hashes()
-    same_text = np.ones(len(words) + 1, dtype=bool)
-    same_text[words.bounds] = False
-    place = np.arange(len(words), dtype=np.int32)
+def recompress(tokens: np.ndarray, bounds: np.ndarray) -> Symbols:
+    """All the runs and pairs that the rounds form, in that order, from the hashed words of texts with these bounds."""
+    same_text = np.ones(len(tokens) + 1, dtype=bool)
+    same_text[bounds] = False
+    place = np.arange(len(tokens), dtype=np.int32)
     symbols = Symbols(tokens, place, place + 1, place - 1, place + 2)
     formed = [symbols[place[:0]]]
-    while len(symbols.name) > np.count_nonzero(words.counts):
+    while len(symbols.name) > np.count_nonzero(np.diff(bounds)):
         # One word across the gap is enough to rule out a run, unless the neighbour begins or ends alike.
         first, last = tokens[symbols.start], tokens[symbols.end - 1]
         in_run = (symbols.name[:-1] == symbols.name[1:]) & same_text[symbols.start[1:]]
@@ -121,28 +123,39 @@ def recompress(words: Words) -> Symbols:
 
 
 def _telling_symbols(batch: pa.RecordBatch, width: int) -> Columns:
-    """The anchors and the long symbols of a slice, each with the range of windows that it speaks for."""
+    """The anchors and the long symbols of a slice, each with the range of windows that it speaks for.
+
+    The few windows that force no suitable symbol, such as those within long runs, form ranges that are *bare*.
+    """
     words = Words.of(batch["text"])
-    symbols = recompress(words)
+    tokens, least = words.hashes(), math.ceil(ANCHOR_SHARE * width)
+    symbols = recompress(tokens, words.bounds)
     long = symbols[np.flatnonzero(symbols.end - symbols.start >= LONG_WIDTHS * width)]
-    short = symbols[np.flatnonzero((symbols.until - symbols.since <= width) & (symbols.since >= 0))]
-    _, windows = words.windows(width)
+    reach, is_inside = symbols.until - symbols.since, (symbols.since >= 0) & (symbols.until <= len(words))
+    short = symbols[np.flatnonzero(is_inside & (reach >= least) & (reach <= width))]
+    # The first of the words that force a symbol are part of its name as an anchor.
+    names = np.append(combine(short.name, slide(tokens, least)[short.since]), NO_ANCHOR)
+
+    text, windows = words.windows(width)
     anchor = _choose_anchors(short, len(words), width)[windows]
-    # The rare windows that force no symbol at all go singly, under one common name.
-    first, sizes = equal_runs(np.where(anchor < 0, -1 - windows, anchor))
+    first, sizes = equal_runs(np.where(anchor < 0, -1 - text, anchor))
     starts = np.concatenate([windows[first], long.start])
     return locate(batch, words, starts) | {
-        "name": np.concatenate([np.append(short.name, NO_ANCHOR)[anchor[first]], long.name]),
+        "name": np.concatenate([names[anchor[first]], long.name]),
         "size": np.concatenate([sizes, long.end - long.start - width + 1]),
         "is_long": np.arange(len(starts)) >= len(first),
+        "is_bare": np.pad(anchor[first] < 0, (0, len(long.name))),
     }
 
 
 def _choose_anchors(symbols: Symbols, n_words: int, width: int) -> np.ndarray:
-    """For the window at each word, the index of the longest symbol that depends on no word outside it, or -1."""
-    # Ranks compare by length, then by part of the name, and then by the index, which can be read off their low half.
-    length = (symbols.end - symbols.start).astype(np.uint64)
-    ranks = length << 48 | symbols.name >> 48 << 32 | np.arange(1, len(length) + 1, dtype=np.uint64)
+    """For the window at each word, the index of a symbol that depends on no word outside it, or -1.
+
+    The one that depends on the fewest words is chosen, since it serves the most windows.
+    """
+    # Ties go by part of the name, and then by the index, which can be read off a rank's low half.
+    slack = (width - symbols.until + symbols.since).astype(np.uint64)
+    ranks = slack << 48 | symbols.name >> 48 << 32 | np.arange(1, len(slack) + 1, dtype=np.uint64)
     # Row k holds the best offer to 2 ** k windows in a row, so two entries cover any stretch of windows.
     offers = np.zeros((width.bit_length(), n_words), dtype=np.uint64)
     first, end = np.maximum(symbols.until - width, 0), symbols.since + 1
