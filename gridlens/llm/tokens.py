@@ -1,14 +1,14 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from gridlens.llm.batches import (
     Batches,
@@ -24,8 +24,9 @@ from gridlens.llm.words import Words
 from gridlens.operators.arrow import Columns, vector
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words that it has tokenised when they get more than this.
-REMEMBERED_WORDS = 2**19
+# A worker forgets the words that it has tokenised when they get more than this.
+REMEMBERED_WORDS = 2**20
+WORDS_PER_CALL = 512
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False) -> DataFrame:
@@ -36,18 +37,20 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     to the executors. The spelling of a special token within a text is ordinary text.
 
     ``by_word`` tokenises each distinct word only once, which is several times faster. It gives the
-    same ids if the tokenizer drops white space and no token spans it.
+    same ids if the tokenizer lowers case, drops white space, and lets no token span white space or
+    run from a letter into punctuation.
 
     A null or empty text is one piece with just ``end_id``. Invalid UTF-8 becomes U+FFFD. A repeated
     row gives its pieces each time. Rows without an id are left out, and other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # Each worker keeps its own copy of a broadcast between tasks, and so the words that it has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
 
     def run(batches: Batches) -> Iterator[Columns]:
         encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ids, bounds = encoder.by_word(batch["text"]) if by_word else encoder.whole(batch["text"].to_pylist())
+            encoder = encoder or _Encoder(*shared.value)
+            ids, bounds = encoder.by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
             totals = np.diff(bounds) + 1
             text, piece = enumerate_each(-(-totals // max_tokens))
             lengths = np.minimum(totals[text] - piece * max_tokens, max_tokens)
@@ -66,26 +69,49 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
 class _Encoder:
     """Both methods give the ids of all texts in one array, and the bounds of each text in it."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[bytes, bytes]):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.known = known
 
-    def whole(self, values: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(values, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64))
+    def whole(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(self._encode(text.as_py()).ids, ID_TYPE) for text in values]
+        return np.concatenate(ids), bounds_of([len(of_text) for of_text in ids])
 
     def by_word(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(values)
+        words = Words.of(_simplified(values))
         vocabulary, index = words.vocabulary()
         distinct = vocabulary.to_numpy(zero_copy_only=False)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        ids, bounds = self.whole([word.decode() for word in new])
-        encoded = binary_column(ids, ID_TYPE.itemsize * bounds).to_numpy(zero_copy_only=False)
-        self.known.update(zip(new, encoded, strict=True))
-        data, edges = bytes_of(pa.array([self.known[word] for word in distinct], pa.large_binary()).take(index))
+        new = list(filterfalse(self.known.__contains__, distinct))
+        for start in range(0, len(new), WORDS_PER_CALL):
+            self._learn(new[start : start + WORDS_PER_CALL])
+        data, edges = bytes_of(pa.array(list(map(self.known.get, distinct)), pa.large_binary()).take(index))
         return data.view(ID_TYPE), edges[words.bounds] // ID_TYPE.itemsize
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenise words as one text, which costs less than half as much as a call for each."""
+        text = b" ".join(words).decode()
+        encoding = self._encode(text)
+        word_starts = bounds_of(np.fromiter(map(len, text.split(" ")), np.int64) + 1)
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        encoded = binary_column(np.array(encoding.ids, ID_TYPE), ID_TYPE.itemsize * bounds)
+        self.known.update(zip(words, encoded.to_numpy(zero_copy_only=False), strict=True))
+
+    def _encode(self, text: str) -> Encoding:
+        return self.tokenizer.encode(text, add_special_tokens=False)
+
+
+def _simplified(values: pa.Array) -> pa.Array:
+    """Texts with the same tokens but fewer distinct words: in lower case, and with commas and full stops set apart."""
+    data, bounds = bytes_of(values)
+    lowered = data | ord(" ")
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    following = np.roll(data, -1)
+    # A letter may combine with a following accent in one case and not in the other, so it is left alone there.
+    plain = np.where(is_letter & (following < 128), lowered, data)
+    marks = np.flatnonzero(is_letter & ((following == ord(",")) | (following == ord(".")))) + 1
+    return binary_column(np.insert(plain, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
