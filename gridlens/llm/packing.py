@@ -26,9 +26,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, leaf_pieces: int = 4096) -> Da
 
     ``pieces`` has ``doc_id``, ``piece`` and a positive ``length``, as from
     :func:`gridlens.llm.tokens.cut_pieces`. Other columns come along, except those named like the
-    two results. A node passes up at most ``leaf_pieces`` pieces, those of its emptiest bins, so no
-    parent gets over ``FAN_IN`` times that many. Every piece is placed, repeated ones each time, and
-    equal lengths in order of id. No rows give no rows.
+    two results. A node passes up its emptiest bins, with no more pieces than a leaf or a sequence can
+    hold, so every task's share is bounded. Every piece is placed, repeated ones each time, and equal
+    lengths in order of id. No rows give no rows.
     """
     stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
     widths = [max(1, -(-stored.count() // leaf_pieces))]
@@ -40,7 +40,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, leaf_pieces: int = 4096) -> Da
     returns = f"{stored.schema.toDDL()}, sequence_id long, offset long, is_final boolean"
     levels = []
     for height, width in enumerate(widths):
-        pass_up = leaf_pieces if width > 1 else 0
+        pass_up = max(leaf_pieces, capacity) if width > 1 else 0
         pack = partial(_pack_node, capacity=capacity, nodes_below=sum(widths[:height]), pass_up=pass_up)
         levels.append(materialize(map_groups(waiting, ["node"], pack, returns)))
         waiting = levels[-1].where("NOT is_final").selectExpr("row", f"node DIV {FAN_IN} AS node", "sequence_id")
