@@ -9,6 +9,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import FileSystem
 
 from gridlens.plans import frequency
 from gridlens.sources import archives
@@ -141,7 +142,8 @@ def test_a_write_that_fails_midway_leaves_the_earlier_archive_alone(tmp_path):
         if then_fail:
             raise OSError("simulated loss of input")
 
-    write = partial(archives._write_partition, root=tmp_path.as_uri(), file_keys=["file_id"], header="header")
+    root = FileSystem.from_uri(tmp_path.as_uri())
+    write = partial(archives._write_partition, root=root, file_keys=["file_id"], header="header")
     list(write(lines("first", "second")))
     with pytest.raises(OSError, match="simulated"):
         list(write(lines("third", then_fail=True)))
