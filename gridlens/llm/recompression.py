@@ -9,7 +9,10 @@ ends. Two kinds of symbol are then compared across the corpus:
 - A window's anchor is one of the symbols that its own words force to be formed. Equal windows have
   equal anchors, so a window whose anchor occurs only once is no repeat.
 
-The windows that neither rule decides are verified one by one, by 128-bit fingerprints.
+A symbol travels with its *context*: a second, independent hash of all the windows that it speaks for.
+An earlier symbol of equal name and context proves them all to be repeats at once. Only where one
+anchor has several contexts, as at the edge of a shared passage, are windows compared one by one, by
+128-bit fingerprints.
 """
 
 import math
@@ -18,13 +21,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gridlens.llm.batches import equal_runs
 from gridlens.llm.repeats import (
     compare_names,
     cover,
+    equals_previous,
     locate,
+    map_bundles,
     read_ranges,
     stretches,
     strike_windows,
@@ -53,8 +60,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     are ignored. No rows give no rows.
     """
     docs = texts_by_id(docs)
-    symbols = compare_names(docs, partial(_telling_symbols, width=width), ["name"], "is_long boolean, is_bare boolean")
-    suspects = symbols.where("is_bare OR if(is_long, earlier, shares)").select("doc_id", "start", "size", "is_long")
+    suspects = _compare_symbols(docs, width).where("proven OR doubtful").select("doc_id", "start", "size", "proven")
     windows = compare_names(
         with_ranges(docs, suspects), partial(_suspect_windows, width=width), ["high", "low"], "proven boolean"
     )
@@ -122,10 +128,41 @@ def recompress(tokens: np.ndarray, bounds: np.ndarray) -> Symbols:
     return Symbols(*[np.concatenate([getattr(part, field.name) for part in formed]) for field in fields(Symbols)])
 
 
+def _compare_symbols(docs: DataFrame, width: int) -> DataFrame:
+    """Each symbol's range of windows: ``proven`` by an earlier equal, or ``doubtful`` if its contexts vary."""
+    symbols = map_bundles(
+        docs,
+        partial(_telling_symbols, width=width),
+        ["name", "context"],
+        _compare_in_bundle,
+        "proven boolean, doubtful boolean",
+    )
+    order = Window.partitionBy("name").orderBy("context", "doc_id", "start")
+    namesakes = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_equal = F.coalesce(F.lag("context").over(order) == F.col("context"), F.lit(False))
+    varies = F.min("context").over(namesakes) != F.max("context").over(namesakes)
+    return symbols.withColumns(
+        {"proven": F.col("proven") | has_equal, "doubtful": F.max("doubtful").over(namesakes) | varies}
+    )
+
+
+def _compare_in_bundle(symbols: Columns) -> Columns:
+    """Decide all symbols of a name but the first, which alone goes to the name's partition. So no name is a hot key."""
+    decided, proven = equals_previous(symbols["name"]), equals_previous(symbols["name"], symbols["context"])
+    first, counts = equal_runs(symbols["name"])
+    varies = symbols["context"][first] != symbols["context"][first + counts - 1]
+    return symbols | {
+        "name": np.where(decided, symbols["doc_id"], symbols["name"].view(np.int64)),
+        "context": pa.array(symbols["context"].view(np.int64), mask=decided),
+        "proven": proven,
+        "doubtful": symbols["doubtful"] | np.repeat(varies, counts),
+    }
+
+
 def _telling_symbols(batch: pa.RecordBatch, width: int) -> Columns:
     """The anchors and the long symbols of a slice, each with the range of windows that it speaks for.
 
-    The few windows that force no suitable symbol, such as those within long runs, form ranges that are *bare*.
+    The few windows that force no suitable symbol, such as those within long runs, are ``doubtful`` at once.
     """
     words = Words.of(batch["text"])
     tokens, least = words.hashes(), math.ceil(ANCHOR_SHARE * width)
@@ -140,11 +177,13 @@ def _telling_symbols(batch: pa.RecordBatch, width: int) -> Columns:
     anchor = _choose_anchors(short, len(words), width)[windows]
     first, sizes = equal_runs(np.where(anchor < 0, -1 - text, anchor))
     starts = np.concatenate([windows[first], long.start])
+    sizes = np.concatenate([sizes, long.end - long.start - width + 1])
+    hash_sums = np.pad(np.cumsum(slide(tokens, width)), (1, 0))
     return locate(batch, words, starts) | {
         "name": np.concatenate([names[anchor[first]], long.name]),
-        "size": np.concatenate([sizes, long.end - long.start - width + 1]),
-        "is_long": np.arange(len(starts)) >= len(first),
-        "is_bare": np.pad(anchor[first] < 0, (0, len(long.name))),
+        "context": hash_sums[starts + sizes] - hash_sums[starts],
+        "size": sizes,
+        "doubtful": np.pad(anchor[first] < 0, (0, len(long.name))),
     }
 
 
@@ -170,13 +209,14 @@ def _choose_anchors(symbols: Symbols, n_words: int, width: int) -> np.ndarray:
 
 
 def _suspect_windows(batch: pa.RecordBatch, width: int) -> Columns:
-    """The ranges that long symbols have ``proven`` to be repeats, and the other suspect windows singly."""
+    """The ranges that symbols have ``proven`` to be repeats, and the other suspect windows singly."""
     words = Words.of(batch["text"])
     ranges = read_ranges(batch, words)
-    proven = cover(len(words), ranges["start"][ranges["is_long"]], ranges["size"][ranges["is_long"]])
+    proven = cover(len(words), ranges["start"][ranges["proven"]], ranges["size"][ranges["proven"]])
     doubtful = np.flatnonzero(cover(len(words), ranges["start"], ranges["size"]) & ~proven)
     proven_starts, proven_sizes = stretches(proven, np.repeat(np.arange(len(batch)), words.counts))
     starts = np.concatenate([doubtful, proven_starts])
-    high, low = (slide(words.hashes(seed), width)[starts] for seed in (1, 2))
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(starts, starts + width)))
+    high, low = np.frombuffer(digests, "<u8").reshape(-1, 2).T
     sizes = np.concatenate([np.ones_like(doubtful), proven_sizes])
     return locate(batch, words, starts) | {"high": high, "low": low, "size": sizes, "proven": proven[starts]}

@@ -28,23 +28,45 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts(docs).repartition("doc_id"))
 
 
-def compare_names(
-    docs: DataFrame, name_ranges: Callable[[pa.RecordBatch], Columns], names: Sequence[str], extra: str
+def map_bundles(
+    docs: DataFrame,
+    name_ranges: Callable[[pa.RecordBatch], Columns],
+    names: Sequence[str],
+    compare: Callable[[Columns], Columns],
+    extra: str,
 ) -> DataFrame:
-    """Tell for each range whether one of equal ``names`` lies ``earlier``, and whether any other ``shares`` them.
+    """Let each task ``compare`` bundles of its own ranges, which come sorted by ``names`` and then by place.
 
-    ``name_ranges`` gives the ranges of a slice of ``docs``, with the columns ``names`` and ``extra``.
-    Of equal names in a bundle only the earliest goes to its name's partition, so no name is a hot key.
+    ``name_ranges`` gives the ranges of a slice of ``docs``. ``compare`` returns them with the columns ``extra``.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
         named = (pa.record_batch(name_ranges(piece)) for piece in text_slices(batches))
-        return (_compare_locally(bundle, names) for bundle in bundles(named, BUNDLE_ROWS))
+        for bundle in bundles(named, BUNDLE_ROWS):
+            ordered = bundle.combine_chunks().sort_by([(key, "ascending") for key in (*names, "doc_id", "start")])
+            yield compare({name: vector(ordered, name) for name in ordered.column_names})
 
     keys = ", ".join(f"{name} long" for name in names)
-    ranges = map_partitions(
-        docs, run, f"{keys}, doc_id long, start int, size int, {extra}, earlier boolean, shares boolean"
-    )
+    return map_partitions(docs, run, f"{keys}, doc_id long, start int, size int, {extra}")
+
+
+def equals_previous(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row has the values of the row before it."""
+    equal = np.zeros(len(columns[0]), dtype=bool)
+    equal[1:] = np.logical_and.reduce([column[1:] == column[:-1] for column in columns])
+    return equal
+
+
+def compare_names(
+    docs: DataFrame, name_ranges: Callable[[pa.RecordBatch], Columns], names: Sequence[str], extra: str
+) -> DataFrame:
+    """Tell for each range whether one of equal ``names`` lies ``earlier``, and whether any other ``shares`` them.
+
+    ``name_ranges`` gives the ranges of a slice of ``docs``, with the columns ``names`` and ``extra``.
+    Of equal names in a bundle only the earliest goes to its name's partition, so no name is a hot key.
+    """
+    compare = partial(_compare_locally, names=names)
+    ranges = map_bundles(docs, name_ranges, names, compare, f"{extra}, earlier boolean, shares boolean")
     order = Window.partitionBy(*names).orderBy("doc_id", "start")
     earlier = F.col("earlier") | (F.row_number().over(order) > 1)
     shares = F.col("shares") | earlier | F.lead("doc_id").over(order).isNotNull()
@@ -97,11 +119,8 @@ def strike_windows(docs: DataFrame, repeated: DataFrame, width: int) -> DataFram
     ).withColumn("text", F.col("text").cast("string"))
 
 
-def _compare_locally(bundle: pa.Table, names: Sequence[str]) -> Columns:
-    ordered = bundle.combine_chunks().sort_by([(key, "ascending") for key in (*names, "doc_id", "start")])
-    columns = {name: vector(ordered, name) for name in ordered.column_names}
-    earlier = np.zeros(len(ordered), dtype=bool)
-    earlier[1:] = np.logical_and.reduce([columns[name][1:] == columns[name][:-1] for name in names])
+def _compare_locally(columns: Columns, names: Sequence[str]) -> Columns:
+    earlier = equals_previous(*[columns[name] for name in names])
     # Ranges that are already decided travel under their document's id, which spreads them evenly.
     routes = {name: np.where(earlier, columns["doc_id"], columns[name].view(np.int64)) for name in names}
     return columns | routes | {"earlier": earlier, "shares": earlier | np.roll(earlier, -1)}
