@@ -71,7 +71,7 @@ class Autoregression:
         rows = df.select(
             *order.keys, "ts", F.col(value).alias("value"), is_held_out.alias("held_out"), *self.known_ahead
         )
-        shares = map_groups(order.with_lookback(rows, self.lookback), order.parts, self._reduce_chunk, _SHARE)
+        shares = map_groups(order.with_margins(rows, self.lookback), order.parts, self._reduce_chunk, _SHARE)
         if order.is_cut:
             bundled = shares.withColumn(CHUNK, floor_div(CHUNK, _SHARES_AT_ONCE))
             shares = map_groups(bundled, order.parts, _add_shares, _SHARE)
@@ -100,7 +100,7 @@ class Autoregression:
         """For each row where ``is_origin`` holds, the ``history`` of values that ends with it."""
         rows = df.select(*order.keys, "ts", *keep, F.col(value).alias("value"), is_origin.alias("is_origin"))
         returns = rows.select("ts", *keep, F.array("value").alias("history")).schema.toNullable().toDDL()
-        chunks = order.with_lookback(rows, self.lookback)
+        chunks = order.with_margins(rows, self.lookback)
         return map_groups(chunks, order.parts, partial(self._cut_histories, keep=["ts", *keep]), returns).drop(CHUNK)
 
     def backtest(

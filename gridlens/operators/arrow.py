@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from gridlens.runtime import spread
 
+Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, Any]
 Rows = pa.Table | pa.RecordBatch
 
@@ -57,7 +58,7 @@ def map_rows(
     """Compute the columns ``returns`` beside the columns ``keep``, for up to ``at_once`` rows per call."""
     schema, arrow_schema = _output_schema(df, keep, returns)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, at_once):
             columns = {name: piece[name] for name in keep} | function(piece)
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
@@ -65,20 +66,33 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def map_partitions(
+    df: DataFrame, function: Callable[[Batches], Iterable[Columns]], returns: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``function`` to the batches of each partition. It yields the columns ``keep`` and those of ``returns``."""
+    schema, arrow_schema = _output_schema(df, keep, returns)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for columns in function(batch for batch in batches if batch.num_rows):
+            yield from pa.Table.from_pydict(columns, schema=arrow_schema).to_batches()
+
+    return df.mapInArrow(run, schema)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:
     """A frame from a handful of rows, such as settings or weights. By way of Arrow, it needs no Python task."""
     declared = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of at most ``rows`` rows."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 
 
-def bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def bundles(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """Join batches until they have ``rows`` rows."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -90,9 +104,21 @@ def bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def mark_group_starts(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
+    """Cut a partition that is sorted by ``key`` anew, so that no key's rows are parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = vector(batch, key)
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and vector(held[0], key)[0] != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def mark_group_starts(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Pair each batch of a partition sorted by non-null ``keys`` with a mask of the rows that open a group."""
     previous = None
     for batch in batches:

@@ -8,7 +8,7 @@ and don't depend on where the cuts fall. If no series is long, the plan is the p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -79,29 +79,18 @@ class SeriesOrder:
         matches = same_series(self.keys) & (F.col(CHUNK) == F.col("_carry_to"))
         return self._by_chunk(self.chunked(df).join(F.broadcast(carry), matches, "left").drop(SERIES, "_carry_to"))
 
-    def with_lookback(self, df: DataFrame, rows: int) -> DataFrame:
-        """Label rows with their chunk, and copy the ``rows`` rows before each chunk into it as ``BORROWED``."""
-        own = self.chunked(df).withColumn(BORROWED, F.lit(False))
-        if not self.is_cut:
-            return own
-        newest_first = Window.partitionBy(*self.parts).orderBy(*[F.desc(name) for name in self.by])
-        row = F.struct(*self.by, *[name for name in df.columns if name not in self.by])
-        tails = (
-            self.long_series(df)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") <= rows)
-            .groupBy(*self.parts)
-            .agg(F.sort_array(F.collect_list(row)).alias("_tail"))
-        )
-        # A filtered frame can leave chunks nearly empty, so the lookback may span several of them.
-        before = F.flatten(F.collect_list("_tail").over(self.earlier_chunks.rowsBetween(-rows, -1)))
-        borrowed = tails.select(CHUNK, F.slice(F.reverse(before), 1, rows).alias("_rows"))
-        return own.unionByName(borrowed.select(F.inline("_rows"), CHUNK, F.lit(True).alias(BORROWED)))
+    def with_margins(self, df: DataFrame, before: int, after: int = 0) -> DataFrame:
+        """Label rows with their chunk, and copy so many rows before and after each chunk into it as ``BORROWED``."""
+        rows = self.chunked(df).withColumn(BORROWED, F.lit(False))
+        for n_rows, direction in ((before, F.desc), (after, F.asc)):
+            if self.is_cut and n_rows:
+                rows = rows.unionByName(self._margin(df, n_rows, direction))
+        return rows
 
     def with_lags(self, df: DataFrame, lags: dict[str, tuple[str, int]]) -> DataFrame:
         """Add a column for each ``name: (column, k)``, holding that column ``k`` rows earlier."""
         lagged = {name: F.lag(column, k).over(self.window) for name, (column, k) in lags.items()}
-        context = self.with_lookback(df, max(k for _, k in lags.values()))
+        context = self.with_margins(df, before=max(k for _, k in lags.values()))
         return context.withColumns(lagged).where(~F.col(BORROWED)).drop(CHUNK, BORROWED)
 
     def with_sum_before(self, df: DataFrame, amount: Column, name: str, total: str | None = None) -> DataFrame:
@@ -164,6 +153,23 @@ class SeriesOrder:
         number = F.sum(opens).over(self._so_far) + runs_before
         return beside_previous(rows, self.window).select(*df.columns, number.alias(name))
 
+    def _margin(self, df: DataFrame, n_rows: int, direction: Callable[[str], Column]) -> DataFrame:
+        """For each chunk, the first rows that are met on leaving it in a direction."""
+        inwards = Window.partitionBy(*self.parts).orderBy(*map(direction, self.by))
+        row = F.struct("_depth", *df.columns)
+        edges = (
+            self.long_series(df)
+            .withColumn("_depth", F.row_number().over(inwards))
+            .where(F.col("_depth") <= n_rows)
+            .groupBy(*self.parts)
+            .agg(F.sort_array(F.collect_list(row)).alias("_edge"))
+        )
+        # A filtered frame can leave chunks nearly empty, so a margin may span several of them.
+        beyond = Window.partitionBy(*self.keys).orderBy(direction(CHUNK)).rowsBetween(1, n_rows)
+        met = F.slice(F.flatten(F.collect_list("_edge").over(beyond)), 1, n_rows)
+        borrowed = edges.select(CHUNK, met.alias("_rows")).select(F.inline("_rows"), CHUNK)
+        return borrowed.drop("_depth").withColumn(BORROWED, F.lit(True))
+
     def _by_chunk(self, labelled: DataFrame) -> DataFrame:
         """Left to itself, Spark would keep an earlier partitioning by series, since that groups the chunks too."""
         return spread(labelled, *self.parts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridlens.functions import clock
 from gridlens.functions.frequency import BAND_HZ, READING_STEP, band_side, clip_to_band, to_deviation_mhz
 from gridlens.functions.numbers import format_fixed
+from gridlens.operators.anomalies import Sensitivity, find_odd_values
 from gridlens.operators.cleaning import impute_mean
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.profiling import approximate_quantiles, find_gaps, head
@@ -22,6 +23,9 @@ from gridlens.sources.catalog import AREA, first_readings, load, usable_readings
 from gridlens.sources.months import MONTH_FOLDERS, scan_months, with_month
 from gridlens.sources.table import store
 
+# Five minutes to each side, and a least spread of 1 mHz, which is the meters' last digit.
+METER_SENSITIVITY = Sensitivity()
+
 
 def frequency_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reading of each area and time as deviation from nominal, and how many repeats it had."""
@@ -149,6 +153,16 @@ def frequency_stuck_runs(spark: SparkSession, data_dir: str, min_readings: int =
     return runs.where(F.col("n_readings") >= min_readings).drop("run")
 
 
+def frequency_odd_values(spark: SparkSession, data_dir: str, sensitivity: Sensitivity = METER_SENSITIVITY) -> DataFrame:
+    """The spikes and sudden shifts of level in each area's frequency, also those that stay inside the band.
+
+    Readings are neighbours in time order, across gaps, days and months. Sizes and spreads are in mHz.
+    """
+    deviations = usable_readings(_feed(spark, data_dir)).withColumn("mhz", to_deviation_mhz())
+    episodes = find_odd_values(deviations, AREA, "mhz", sensitivity)
+    return episodes.withColumnsRenamed({"n_rows": "n_readings", "size": "size_mhz"})
+
+
 def frequency_quantiles_approx(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:

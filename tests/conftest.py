@@ -9,7 +9,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Started before all else, since even parsing a schema needs it."""
     session = build_session(
         "tests",
@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a half-hour offset and clock changes exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -34,6 +35,21 @@ def limit_tasks(spark: SparkSession) -> Iterator[Callable[[int], None]]:
     spark.conf.unset(TASK_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_pieces(spark: SparkSession) -> Iterator[None]:
+    """Batches of a few rows in partitions that are never merged, so that groups straddle both, and no broadcasts."""
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
