@@ -12,6 +12,7 @@ from gridlens.plans.frequency.feed import (
     frequency_minute_autocorrelation,
     frequency_month_coverage,
     frequency_month_scan,
+    frequency_odd_values,
     frequency_plot_envelope,
     frequency_quantiles_approx,
     frequency_stuck_runs,
@@ -32,6 +33,7 @@ from gridlens.plans.frequency.live import (
     frequency_gap_stream,
     frequency_window_stream,
 )
+from gridlens.plans.frequency.summaries import frequency_range_lookup, frequency_range_summaries
 
 __all__ = [
     "archive_times_to_utc",
@@ -53,9 +55,12 @@ __all__ = [
     "frequency_minute_autocorrelation",
     "frequency_month_coverage",
     "frequency_month_scan",
+    "frequency_odd_values",
     "frequency_plot_envelope",
     "frequency_profile_files",
     "frequency_quantiles_approx",
+    "frequency_range_lookup",
+    "frequency_range_summaries",
     "frequency_raw_to_profile",
     "frequency_restore_archives",
     "frequency_stuck_runs",

@@ -1,15 +1,41 @@
-"""Tables kept in year and month folders."""
+"""Tables kept in folders by month, and ranges of months."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import utc_date
+from gridlens.functions.clock import utc_date, utc_midnight
 
 MONTH_FOLDERS = ("ts_year", "ts_month")
 
 
+@dataclass(frozen=True)
+class MonthRange:
+    """The UTC months from one through another, written YYYY-MM. Its conditions are pushed down to a scan."""
+
+    first_month: str = "0001-01"
+    last_month: str = "9999-12"
+
+    def holds_date(self, column: str) -> Column:
+        """Whether a date lies in these months."""
+        start, end = self._bounds()
+        return (F.col(column) >= start) & (F.col(column) < end)
+
+    def holds_instant(self, column: str) -> Column:
+        """Whether an instant lies in these months."""
+        start, end = map(utc_midnight, self._bounds())
+        return (F.col(column) >= start) & (F.col(column) < end)
+
+    def _bounds(self) -> tuple[Column, Column]:
+        first, last = (F.lit(f"{month}-01").cast("date") for month in (self.first_month, self.last_month))
+        return first, F.add_months(last, 1)
+
+
+ALL_MONTHS = MonthRange()
+
+
 def with_month(df: DataFrame) -> DataFrame:
     """Add the UTC year and month of ``ts``, which name a row's folder."""
     return df.withColumns({"ts_year": F.year(utc_date("ts")), "ts_month": F.month(utc_date("ts"))})
