@@ -18,6 +18,7 @@ from gridlens.plans.prices.networks import (
 )
 from gridlens.plans.prices.profiles import (
     price_autocorrelation,
+    price_decomposition,
     price_describe,
     price_regular_grid,
     price_seasonality,
@@ -43,6 +44,7 @@ __all__ = [
     "price_autoregression_fit",
     "price_backtest",
     "price_calendar_covariates",
+    "price_decomposition",
     "price_describe",
     "price_forecast_from_files",
     "price_ingest_files",

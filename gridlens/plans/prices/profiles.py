@@ -1,15 +1,20 @@
-"""What each area's price series looks like: statistics, regularity, autocorrelation and season."""
+"""What each area's price series looks like: statistics, regularity, autocorrelation, season and cycles."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import slot_of
+from gridlens.functions.clock import DAY, slot_of
 from gridlens.functions.numbers import bounded_mean
+from gridlens.operators.decomposition import decompose
 from gridlens.operators.grid import regular_grid
 from gridlens.operators.profiling import describe, series_extent
 from gridlens.operators.seasonality import autocorrelation, detect_seasonality
 from gridlens.plans.prices.series import PRICE, PRICE_STEP, on_grid, standing_prices
+from gridlens.runtime import output_folder
 from gridlens.sources.catalog import AREA, latest_quotes, load
+from gridlens.sources.table import store
+
+PRICE_CYCLES = {"daily": DAY, "weekly": 7 * DAY}
 
 
 def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +47,13 @@ def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = on_grid(standing_prices(spark, data_dir))
     seasons = detect_seasonality(prices, AREA, slot_of("ts", PRICE_STEP), F.col(PRICE))
     return seasons.withColumn("period_seconds", F.col("period_steps") * PRICE_STEP.seconds)
+
+
+def price_decomposition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split each price into the trend of the week around it, a daily and a weekly cycle, and a remainder.
+
+    Writes to the table ``cycle_strengths`` how much of each area's variation around its trend each cycle explains.
+    """
+    parts, strengths = decompose(standing_prices(spark, data_dir), AREA, PRICE, PRICE_STEP, PRICE_CYCLES)
+    store(strengths, f"{output_folder(spark, output_dir)}/cycle_strengths")
+    return parts
