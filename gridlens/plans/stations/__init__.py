@@ -4,6 +4,7 @@ from gridlens.plans.stations.coverage import (
     place_nearest_stations,
     place_nearest_stations_approx,
     place_station_coverage,
+    station_distance_clusters,
     station_markers,
     station_tile_clusters,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "request_status",
     "search_map_clusters",
     "search_map_geojson",
+    "station_distance_clusters",
     "station_dump_audit",
     "station_dump_read",
     "station_markers",

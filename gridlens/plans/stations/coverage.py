@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.geo import has_position
+from gridlens.operators.clusters import distance_clusters
 from gridlens.operators.markers import COUNTRY, MAP_ZOOM, MAX_RESULTS, markers, tile_clusters
 from gridlens.operators.nearest import StationIndex
 from gridlens.sources.catalog import load
@@ -21,6 +22,12 @@ def station_tile_clusters(spark: SparkSession, data_dir: str, max_zoom: int = MA
     return tile_clusters(markers(load(spark, data_dir, "stations")), max_zoom)
 
 
+def station_distance_clusters(spark: SparkSession, data_dir: str, within_km: float = 3.0) -> DataFrame:
+    """Each station's cluster of those that chains of neighbours link, across tile borders and longitude 180."""
+    clusters = distance_clusters(markers(load(spark, data_dir, "stations")), "station_id", within_km)
+    return clusters.withColumnRenamed("size", "n_stations")
+
+
 def place_nearest_stations(
     spark: SparkSession, data_dir: str, k: int = MAX_RESULTS, within_km: float = 50.0
 ) -> DataFrame:
