@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import ColumnOrName, as_column, one_hot
 
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)

@@ -8,7 +8,13 @@ from gridlens.plans.fleet.batteries import (
     battery_time_to_full,
 )
 from gridlens.plans.fleet.grid import battery_event_frequency, fleet_energy_cost, fleet_energy_hourly, fleet_imbalance
-from gridlens.plans.fleet.live import battery_ledger_stream, fleet_monitor_stream, vehicle_state_stream
+from gridlens.plans.fleet.live import (
+    battery_ledger_stream,
+    fleet_monitor_stream,
+    fleet_response_stream,
+    vehicle_silence_stream,
+    vehicle_state_stream,
+)
 from gridlens.plans.fleet.offers import fleet_reserve_hourly, vehicle_charge_plan
 from gridlens.plans.fleet.ratings import fleet_rated_capacity, vehicle_charge_times, vehicle_ratings
 
@@ -26,8 +32,10 @@ __all__ = [
     "fleet_monitor_stream",
     "fleet_rated_capacity",
     "fleet_reserve_hourly",
+    "fleet_response_stream",
     "vehicle_charge_plan",
     "vehicle_charge_times",
     "vehicle_ratings",
+    "vehicle_silence_stream",
     "vehicle_state_stream",
 ]

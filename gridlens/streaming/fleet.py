@@ -82,7 +82,7 @@ class VehicleStates(AggregatingJob):
         gauged = snapshots.where(is_finite("gauge_kwh"))
         return gauged.groupBy("vehicle_id").agg(latest).select("vehicle_id", "latest.*")
 
-    def finish(self, changed: DataFrame) -> DataFrame:
+    def finish(self, released: DataFrame) -> DataFrame:
         state_of_charge = (F.col("gauge_kwh") / F.col("capacity_kwh")).alias("state_of_charge")
-        rated = changed.join(self.capacities, "vehicle_id", "left")
+        rated = released.join(self.capacities, "vehicle_id", "left")
         return rated.select("vehicle_id", "snapshot_id", "ts", "area_id", "gauge_kwh", state_of_charge)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import MINUTE, QUARTER_HOUR, floor_time, micros, micros_between
+from gridlens.functions.clock import MINUTE, QUARTER_HOUR, floor_time, micros_between
 from gridlens.functions.frequency import band_side, to_deviation_mhz
 from gridlens.functions.numbers import finite, round_to_tenth
 from gridlens.operators.profiling import find_gaps
@@ -11,7 +11,8 @@ from gridlens.sources.catalog import AREA, first_readings
 from gridlens.sources.months import MONTH_FOLDERS, with_month
 from gridlens.streaming.job import AggregatingJob
 from gridlens.streaming.restating import RestatingJob
-from gridlens.streaming.settling import ALLOWED_DELAY, SettlingJob
+from gridlens.streaming.settling import SettlingJob
+from gridlens.streaming.timeliness import is_late
 
 
 class CleanReadings(SettlingJob):
@@ -95,12 +96,11 @@ class FeedHealth(AggregatingJob):
         self.output = self.table("feed_health", key=["area_id", "window_start"])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        delay = micros_between("ts", "received_at")
         measures = {
             "n_received": F.count("*"),
-            "n_late": F.count_if(delay > micros(ALLOWED_DELAY)),
+            "n_late": F.count_if(is_late()),
             "n_missing": F.count_if(finite("frequency_hz").isNull()),
-            "max_delay_s": F.max(delay) / 1e6,
+            "max_delay_s": F.max(micros_between("ts", "received_at")) / 1e6,
         }
         return (
             readings.withWatermark("received_at", "1 minute")

@@ -1,12 +1,9 @@
 """Jobs whose output is final: they hold a row back until nothing can change it any more.
 
-A row is *late* if it was received more than ``ALLOWED_DELAY`` after its own time. Feeds come in
-order of receipt, so once their clock has passed a time by that delay, the time is *settled*.
-
-A watermark is not used for this. It follows the senders' clocks, so one meter that runs ahead would
-make it drop everyone else's rows; it discards late rows without a trace; and it can't be told that
-a feed has ended. Holding rows in a table also lets the batch operators do the work, which share
-out a single busy vehicle or area where keyed state would leave it to one task.
+Rows wait in a table until their time has settled, as :mod:`gridlens.streaming.timeliness` defines it.
+Unlike Spark's state, a table keeps the late rows for inspection and can be told that a feed has ended.
+It also lets the batch operators do the work, which share out a single busy vehicle or area where
+keyed state would leave it to one task.
 """
 
 from abc import abstractmethod
@@ -17,10 +14,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.clock import micros, micros_between
+from gridlens.functions.clock import micros
 from gridlens.streaming.job import StreamJob
+from gridlens.streaming.timeliness import ALLOWED_DELAY, IDLE_TIMEOUT, is_late
 
-ALLOWED_DELAY = timedelta(hours=2)
 ACCEPTED = "accepted"
 
 
@@ -60,8 +57,7 @@ class SettlingJob(StreamJob):
     @staticmethod
     def with_verdict(stream: DataFrame, feed: str, objection: Column | None = None) -> DataFrame:
         """Add the ``feed``'s name and each row's ``verdict``: ``late``, the job's own objection, or ``accepted``."""
-        late = F.when(micros_between("ts", "received_at") > micros(ALLOWED_DELAY), "late")
-        verdict = F.coalesce(late, F.lit(objection).cast("string"), F.lit(ACCEPTED))
+        verdict = F.coalesce(F.when(is_late(), "late"), F.lit(objection).cast("string"), F.lit(ACCEPTED))
         return stream.withColumns({"feed": F.lit(feed), "verdict": verdict})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +65,7 @@ class SettlingJob(StreamJob):
             raise RuntimeError(f"The job in {self.folder} was closed and takes no more rows.")
         before = self._progress_before(batch_id)
         is_accepted = F.col("verdict") == ACCEPTED
-        # Only a feed that breaks the order of receipt can bring a timely row for a settled time.
+        # Only a feed that breaks the order of receipt, or was given up as idle, can bring a timely row for a settled time.
         overtaken = is_accepted & (F.unix_micros("ts") < F.lit(before.horizon))
         self.arrivals.append(
             batch.withColumn("verdict", F.when(overtaken, "out_of_order").otherwise(F.col("verdict"))),
@@ -83,9 +79,7 @@ class SettlingJob(StreamJob):
         for feed in self.feeds:
             if notes[feed] is not None:
                 clocks[feed] = max(notes[feed], clocks.get(feed, notes[feed]))
-        horizon = None
-        if len(clocks) == len(self.feeds):
-            horizon = (min(clocks.values()) - micros(ALLOWED_DELAY)) // micros(self.step) * micros(self.step)
+        horizon = self._horizon(clocks) if clocks else None
         held = [*before.waiting, batch_id]
         waiting = [version for version in held if self._reaches(version, horizon)]
         self._settle(batch_id, held, Progress(clocks, horizon, waiting, before.n_late + notes["n_late"]))
@@ -114,6 +108,11 @@ class SettlingJob(StreamJob):
         """How many rows have been late so far."""
         return self._progress_before(None).n_late
 
+    def _horizon(self, clocks: dict[str, int]) -> int:
+        idle = max(clocks.values()) - micros(IDLE_TIMEOUT)
+        slowest = max(min(clocks.get(feed, idle) for feed in self.feeds), idle)
+        return (slowest - micros(ALLOWED_DELAY)) // micros(self.step) * micros(self.step)
+
     def _accepted(self, batches: list[int], since: int | None) -> DataFrame:
         rows = self.arrivals.read_appended(batches).where(F.col("verdict") == ACCEPTED).drop("verdict")
         return rows if since is None else rows.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))

@@ -25,7 +25,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "market_hours": _feed(chance, _reports(chance)),
         "vehicles": _vehicles(),
         "battery_events": _feed(chance, _events(chance)),
-        "battery_snapshots": _feed(chance, _snapshots(chance)),
+        "battery_snapshots": _feed(chance, _snapshots(chance)) + _rare_snapshots(),
         "stations": _stations(chance),
         "places": _places(),
         "search_requests": _feed(chance, _requests(chance)),
@@ -165,6 +165,16 @@ def _snapshots(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _rare_snapshots() -> list[tuple]:
+    """Vehicles that report every few hours. Each delay falls on each report in one of them."""
+    times = [at(hours=-12), at(hours=-9), at(hours=-9), at(hours=-6, microseconds=1), at(hours=-4), at(), at(hours=9)]
+    return [
+        (1000 + 10 * shift + n, 30 + shift, n, ts, (1.0, *UNUSABLE)[n % 5], ts + timedelta(seconds=DELAYS[n - shift]))
+        for shift in range(len(DELAYS))
+        for n, ts in enumerate(times)
+    ]
+
+
 def _stations(chance: random.Random) -> list[tuple]:
     positions = [(40.0, -100.0)] * 25 + [
         (0.0, 1.0),

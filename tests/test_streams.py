@@ -41,6 +41,8 @@ def reading(number, ts, received_at, area=1, hz=50.0):
         ("frequency_feed_health_stream", "feed_health"),
         ("battery_ledger_stream", "charges"),
         ("fleet_monitor_stream", "arrivals"),
+        ("fleet_response_stream", "responses"),
+        ("vehicle_silence_stream", "silences"),
         ("vehicle_state_stream", "vehicle_states"),
         ("forecast_accuracy_stream", "history"),
         ("market_features_stream", "next_hour_features"),
@@ -119,6 +121,17 @@ def test_an_hour_is_finished_only_when_both_feeds_have_passed_it(spark, tmp_path
     assert_rows(job.result(), [(1, at(), 1, 20.0, 0.2, 19.8, 10)])
 
 
+def test_a_silent_feed_holds_the_hours_back_only_until_it_counts_as_idle(spark, tmp_path):
+    job = FleetMonitor(spark, str(tmp_path))
+    deliver(job, 0, [(hour, 1, 1, at(hours=hour), 20.0, at(hours=hour)) for hour in range(72)], [])
+    assert [row[1] for row in rows_of(job.result())] == [at(hours=hour) for hour in range(71 - 12 - 2)]
+
+    deliver(job, 1, [], [reading(1, at(), at()), reading(2, at(hours=68), at(hours=68), hz=50.5)])
+    deliver(job, 2, [], [reading(3, at(hours=71), at(hours=71))])
+    assert rows_of(job.result())[-1] == (1, at(hours=68), 1, 20.0, 0.5, 19.5, 10) and job.result().count() == 69
+    assert rows_of(job.set_aside().select("reading_id", "verdict")) == [(1, "out_of_order")]
+
+
 def test_the_monitor_reports_the_late_rows_of_both_feeds(spark, odd_dir, tmp_path):
     JOBS["fleet_monitor_stream"](spark, odd_dir, str(tmp_path), batches=2)
     late = [run_sql(f"FROM {feed} WHERE received_at > ts + INTERVAL 2 HOUR", odd_dir) for feed in FleetMonitor.feeds]
