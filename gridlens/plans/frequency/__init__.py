@@ -1,5 +1,6 @@
 """Jobs on grid frequency: the meter feed, the monthly files, and forecasts."""
 
+from gridlens.plans.frequency.bulk import frequency_bulk_load
 from gridlens.plans.frequency.feed import (
     frequency_archive_export,
     frequency_clip_band,
@@ -38,6 +39,7 @@ from gridlens.plans.frequency.summaries import frequency_range_lookup, frequency
 __all__ = [
     "archive_times_to_utc",
     "frequency_archive_export",
+    "frequency_bulk_load",
     "frequency_clean_months",
     "frequency_clean_stream",
     "frequency_clip_band",

@@ -1,7 +1,8 @@
 """Delimited text files whose line order matters.
 
 Spark's CSV source gives no line numbers and skips no footers, so files are split into numbered
-lines by column expressions. The unit of parallelism is the file, which is one row.
+lines by column expressions. The unit of parallelism is the file, which is one row. For files too
+large for that, see :mod:`gridlens.sources.splits`.
 """
 
 import re
@@ -36,6 +37,12 @@ class Layout:
     footer_lines: int = 0
     encoding: str = "UTF-8"
 
+    def decode(self, content: Column) -> Column:
+        """Bytes as text. Those that are no valid UTF-8 become replacement characters."""
+        if self.encoding == "UTF-8":
+            return F.make_valid_utf8(content.cast("string"))
+        return F.decode(content, self.encoding)
+
 
 def read_delimited(files: DataFrame, layout: Layout) -> DataFrame:
     """Deal the files out over the cluster, then :func:`parse_lines`."""
@@ -44,11 +51,13 @@ def read_delimited(files: DataFrame, layout: Layout) -> DataFrame:
 
 def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     """The :func:`data_lines` with their parsed fields. :func:`accepted` and :func:`rejected` divide them."""
-    parsed = (
-        data_lines(files, layout)
-        .withColumn("_fields", F.split("line", re.escape(layout.separator)))
-        .withColumns({item.name: item.parse(field("_fields", i)) for i, item in enumerate(layout.fields)})
-    )
+    return parse_fields(data_lines(files, layout), layout)
+
+
+def parse_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Replace each ``line`` by its fields and, if it is rejected, the ``reason``."""
+    fields = {item.name: item.parse(field("_fields", i)) for i, item in enumerate(layout.fields)}
+    parsed = lines.withColumn("_fields", F.split("line", re.escape(layout.separator))).withColumns(fields)
     reason = F.when(F.col("line").isNull(), F.lit(None).cast("string"))
     for item in layout.fields:
         if item.required:
@@ -65,10 +74,7 @@ def data_lines(files: DataFrame, layout: Layout) -> DataFrame:
 
     A file without such lines keeps one row, in which both are null.
     """
-    if layout.encoding == "UTF-8":
-        text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    else:
-        text = F.decode("file_bytes", layout.encoding)
+    text = layout.decode(F.col("file_bytes"))
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     n_data = F.greatest(F.array_size("_lines") - layout.header_lines - layout.footer_lines, F.lit(0))
     data = F.slice("_lines", layout.header_lines + 1, n_data)
@@ -90,8 +96,6 @@ def accepted(lines: DataFrame) -> DataFrame:
     return lines.where(is_accepted()).drop("reason", _REJECTED)
 
 
-def rejected(lines: DataFrame) -> DataFrame:
-    """The other lines, with their file, position, text and reason."""
-    return lines.where(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", F.col(_REJECTED).alias("line"), "reason"
-    )
+def rejected(lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """The other lines, with the column that names their ``file``, and their position, text and reason."""
+    return lines.where(F.col("reason").isNotNull()).select(file, "line_no", F.col(_REJECTED).alias("line"), "reason")

@@ -36,7 +36,7 @@ def land_folder(
         "file_id": F.col("position") + first_id,
         "file_kind": kind,
         "file_name": F.substring_index("path", "/", -1),
-        "area_id": F.regexp_extract("path", r"/area_id=(-?\d+)/", 1).try_cast("long"),
+        "area_id": folder_value("area_id").try_cast("long"),
         "http_status": 200 if kind == "station_json" else None,
         "file_bytes": F.col("content"),
     } | details
@@ -45,6 +45,11 @@ def land_folder(
     return files.join(numbered, "path").select(*columns)
 
 
+def folder_value(name: str) -> Column:
+    """The value that a file's ``path`` states in a folder ``<name>=<value>``; empty if it has none."""
+    return F.regexp_extract("path", f"/{name}=([^/]*)/", 1)
+
+
 def standing_deliveries(files: DataFrame) -> DataFrame:
     """Of the files that share an area and a name, the newest one. Files without an area are left out."""
     newest = files.where("area_id IS NOT NULL").groupBy("area_id", "file_name").agg(F.max("file_id").alias("file_id"))
