@@ -1,6 +1,7 @@
 """Jobs on spot prices: ingest, profiles, model inputs, forecasts and their scores."""
 
 from gridlens.plans.prices.from_files import price_forecast_from_files
+from gridlens.plans.prices.history import forecast_monthly_accuracy, forecast_rescore
 from gridlens.plans.prices.ingest import price_ingest_files, price_upsert
 from gridlens.plans.prices.inputs import (
     price_calendar_covariates,
@@ -38,6 +39,8 @@ __all__ = [
     "forecast_accuracy_legacy",
     "forecast_accuracy_stream",
     "forecast_model_ranking",
+    "forecast_monthly_accuracy",
+    "forecast_rescore",
     "forecast_residuals",
     "forecast_skill",
     "price_autocorrelation",

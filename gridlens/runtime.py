@@ -71,13 +71,18 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session shares a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *by: str | Column, finer: int = 1) -> DataFrame:
     """Deal rows out over ``finer`` times the session's shuffle partitions, by hash of ``by`` or else in turn.
 
     Adaptive execution sizes partitions by bytes, and would merge those of rows that are small to
     move but costly to process. An explicit count is left alone.
     """
-    return df.repartition(finer * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return df.repartition(finer * shuffle_partitions(df.sparkSession), *by)
 
 
 def side_by_side(function: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:

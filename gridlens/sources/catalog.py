@@ -75,11 +75,16 @@ def usable_prices(quotes: DataFrame) -> DataFrame:
     return latest_quotes(quotes).where("price_eur_mwh IS NOT NULL").select(*AREA_AND_TIME, "price_eur_mwh")
 
 
+def latest_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Each model's latest forecast for an area and time. A null value withdraws the earlier ones."""
+    latest = keep_last(_keyed(forecasts), ["model_name", *AREA_AND_TIME], ["forecast_id"])
+    return blank_non_finite(latest, "predicted_eur_mwh")
+
+
 def usable_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Each model's latest forecast for an area and time, unless it has no value."""
-    key = ["model_name", *AREA_AND_TIME]
-    latest = blank_non_finite(keep_last(_keyed(forecasts), key, ["forecast_id"]), "predicted_eur_mwh")
-    return latest.where("predicted_eur_mwh IS NOT NULL").select(*key, "predicted_eur_mwh")
+    """The latest forecasts that have a value."""
+    usable = latest_forecasts(forecasts).where("predicted_eur_mwh IS NOT NULL")
+    return usable.select("model_name", *AREA_AND_TIME, "predicted_eur_mwh")
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
