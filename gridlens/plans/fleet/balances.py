@@ -1,10 +1,20 @@
-"""A table of each vehicle's daily charge, loaded run by run and restated when events come late."""
+"""A table of each vehicle's daily charge, loaded run by run and restated when events or the register change."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.clock import utc_date
-from gridlens.operators.ledger import closing_charge, counted_events, energy_flows, event_order, post_events
+from gridlens.functions.numbers import positive
+from gridlens.operators.ledger import (
+    build_ledger,
+    closing_charge,
+    counted_events,
+    energy_flows,
+    event_order,
+    post_events,
+)
 from gridlens.plans.fleet.batteries import events_and_vehicles
 from gridlens.runtime import materialize, output_folder
 from gridlens.sources.table import Table
@@ -14,44 +24,66 @@ VEHICLE_DAY = ["vehicle_id", "event_date"]
 
 
 class BalanceStore:
-    """The tables ``daily_balances`` and ``journal``, which keeps the loaded events by day for restatements."""
+    """The table ``daily_balances``, and what it was worked out from: a ``journal`` of events, and ``capacities``.
+
+    All three get each run's version, so a run that stopped between them is finished first.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.journal = Table(spark, f"{folder}/journal", partition_by=["event_date"])
+        self.capacities = Table(spark, f"{folder}/capacities")
         self.balances = Table(spark, f"{folder}/daily_balances", key=VEHICLE_DAY)
 
     def load(self, events: DataFrame, vehicles: DataFrame, received_through: int) -> None:
         """Load the events that the journal lacks, of those received through an instant in microseconds since 1970.
 
         Events are told by their ids, so one that turns up after later ones were loaded still counts.
-        Both tables get the run's version, so a run that stopped between the two is finished first.
+        A vehicle whose capacity is new, changed or gone has all its days restated or removed.
         """
+        rated = vehicles.where(positive("capacity_kwh").isNotNull()).select("vehicle_id", "area_id", "capacity_kwh")
         is_due = F.col("received_at") <= F.timestamp_micros(F.lit(received_through))
         fresh = events.where(F.col("ts").isNotNull() & is_due)
         if self.journal.latest():
-            self._restate(vehicles)
+            self._finish_run(rated)
             fresh = materialize(fresh.join(self.journal.read(), "event_id", "left_anti"))
-            if fresh.isEmpty():
+            if fresh.isEmpty() and self._rerated(rated).isEmpty():
                 return
-        self.journal.append(fresh.withColumn("event_date", utc_date("ts")), first_day=F.min(F.unix_date("event_date")))
-        self._restate(vehicles)
+        self.journal.append(fresh.withColumn("event_date", utc_date("ts")))
+        self._finish_run(rated)
 
-    def _restate(self, vehicles: DataFrame) -> None:
-        """Recompute each vehicle of the latest run from the earliest day that the run touched."""
-        run = self.journal.latest()
-        if run.version in self.balances:
+    def _finish_run(self, rated: DataFrame) -> None:
+        version = self.journal.latest().version
+        if version in self.balances:
             return
-        events = self.journal.read_appended([run.version])
-        counted = counted_events(events, vehicles)
+        rated, events = self.capacities.replace(rated, version).read(), self.journal.read_appended([version])
         if self.balances.latest():
-            touched = vehicles.join(events.groupBy("vehicle_id").agg(F.min("event_date").alias("since")), "vehicle_id")
-            settled = self.balances.read().join(touched, "vehicle_id").where(F.col("event_date") < F.col("since"))
-            openings = settled.groupBy("vehicle_id").agg(F.max_by("closing_kwh", "event_date").alias("opening_kwh"))
-            events = self.journal.read().where(F.unix_date("event_date") >= F.lit(run.notes["first_day"]))
-            counted = counted_events(events, materialize(touched.join(openings, "vehicle_id", "left")))
-            counted = counted.where(utc_date("ts") >= F.col("since"))
-        ledger = post_events(counted, event_order(events))
-        self.balances.upsert(daily_balances(ledger), run.version)
+            self._restate(events, rated, version)
+        else:
+            self.balances.upsert(daily_balances(build_ledger(events, rated)), version)
+
+    def _restate(self, fresh: DataFrame, rated: DataFrame, version: int) -> None:
+        """Recompute each vehicle from the day of its earliest fresh event, or from the start if it was rerated."""
+        rerated = self._rerated(rated, version).withColumn("event_date", F.lit(date.min.isoformat()).cast("date"))
+        starts = fresh.select(*VEHICLE_DAY).union(rerated).groupBy("vehicle_id").agg(F.min("event_date").alias("since"))
+        touched = materialize(starts.join(rated, "vehicle_id", "left"))
+        stored = self.balances.read().join(touched, "vehicle_id")
+        settled = stored.where(F.col("event_date") < F.col("since"))
+        openings = settled.groupBy("vehicle_id").agg(F.max_by("closing_kwh", "event_date").alias("opening_kwh"))
+
+        first_day = touched.agg(F.min(F.unix_date("since"))).first()[0]
+        events = self.journal.read().where(F.unix_date("event_date") >= F.lit(first_day))
+        counted = counted_events(events, materialize(touched.join(openings, "vehicle_id", "left")))
+        restated = daily_balances(post_events(counted.where(utc_date("ts") >= F.col("since")), event_order(events)))
+        struck_off = stored.where("capacity_kwh IS NULL").select(*VEHICLE_DAY)
+        changes = restated.unionByName(struck_off, allowMissingColumns=True)
+        self.balances.upsert(changes, version, remove=F.col("n_events").isNull())
+
+    def _rerated(self, rated: DataFrame, before: int | None = None) -> DataFrame:
+        """The vehicles whose capacity isn't the one that their stored balances used. Without a record, that is all."""
+        if not self.capacities.latest(before):
+            return rated.select("vehicle_id").union(self.balances.read().select("vehicle_id"))
+        used = self.capacities.read(before).select("vehicle_id", F.col("capacity_kwh").alias("used_kwh"))
+        return rated.join(used, "vehicle_id", "full").where("NOT capacity_kwh <=> used_kwh").select("vehicle_id")
 
 
 def daily_balances(ledger: DataFrame) -> DataFrame:

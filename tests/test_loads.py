@@ -70,6 +70,22 @@ def test_an_event_received_in_the_same_instant_as_the_last_loaded_one_counts(spa
     assert rows_of(balances.select("n_events", "closing_kwh")) == [(3, 30.0)]
 
 
+def test_balances_follow_the_register_as_vehicles_come_change_and_go(spark, tmp_path):
+    def closings(name, days, capacities):
+        events = [(10 * day + n, n, at(days=day), 10.0, 1.0, at(days=day)) for day in range(days) for n in range(5)]
+        register = [(n, 1, capacity, 400.0, 0.5, False, False, None) for n, capacity in capacities.items()]
+        data_dir = write_tables(tmp_path / name, battery_events=events, vehicles=register)
+        balances = fleet.battery_daily_balance(spark, data_dir, str(tmp_path), runs=1)
+        assert_matches_sql(balances, SQL["battery_daily_balance"], data_dir)
+        return rows_of(balances.select("vehicle_id", "closing_kwh"))
+
+    assert closings("first", 1, {1: 60.0, 2: 60.0, 3: 60.0}) == [(1, 10.0), (2, 10.0), (3, 10.0)]
+    assert closings("second", 2, {0: 60.0, 1: 8.0, 3: None}) == [(0, 10.0), (0, 20.0), (1, 8.0), (1, 8.0)]
+    assert closings("no new events", 2, {0: 60.0, 3: 15.0}) == [(0, 10.0), (0, 20.0), (3, 10.0), (3, 15.0)]
+    table = Table(spark, str(tmp_path / "daily_balances"))
+    assert {row.vehicle_id for row in table.read_appended([table.latest().version]).collect()} == {1, 3}
+
+
 def test_listings_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
     stations.station_upsert(spark, odd_dir, str(tmp_path))
     without_id = f"SELECT *, 'no_id' AS reason FROM ({SQL['station_dump_read']}) WHERE station_id IS NULL"
