@@ -15,8 +15,8 @@ from gridlens.operators.cleaning import keep_first, keep_last
 from gridlens.operators.joins import join_skewed
 from gridlens.runtime import materialize, spread
 
-# Shorter phrases are never taken as misspelt or partial, since they resemble too much that is unrelated.
-MIN_LOOSE_LETTERS = 5
+# A shorter phrase resembles much that is unrelated, so as a misspelt or partial name it counts for less.
+TELLING_LETTERS = 5
 # How much a matched letter counts, by how the request's words relate to the place's name.
 MATCH_WEIGHTS = {"name": 1.0, "misspelt": 0.8, "partial": 0.7, "partial_misspelt": 0.5}
 
@@ -60,7 +60,8 @@ def geocode_free_text(requests: DataFrame, places: DataFrame) -> DataFrame:
     An exact match stands. Otherwise every run of words in the whole text is looked up among all runs
     of words in the names. The match that accounts for the most letters wins, and a part of a name
     counts for less the more names have it. A typing error is one letter added, dropped, changed or
-    swapped with its neighbour. ``match`` tells how a place was found, and is null without one.
+    swapped with its neighbour. ``match`` tells how a place was found, and is null without one. Its
+    ``score`` is the letters accounted for, less those discounts; below 2 or so it is little more than a guess.
     """
     names = materialize(_with_words(gazetteer(places)))
     exact = materialize(geocode(requests, names.drop("words")))
@@ -77,12 +78,16 @@ def geocode_free_text(requests: DataFrame, places: DataFrame) -> DataFrame:
     guesses = keep_last(join_skewed(phrases, materialize(found), ["phrase"], "text_id"), ["text_id"], _PREFERENCE)
 
     by_text = texts.join(guesses, "text_id").select("name_key", "guess")
-    certain = F.struct("place_id", "latitude", "longitude", F.lit("exact").alias("match"))
+    certain = _guess(F.lit("exact"), F.length("name_key").cast("double"))
     best = F.when(F.col("place_id").isNotNull(), certain).otherwise(F.col("guess"))
     resolved = join_skewed(exact, by_text, ["name_key"], "request_id", "left")
     return resolved.withColumn("best", best).select("request_id", "best.*")
 
 
+def _guess(match: Column, score: Column) -> Column:
+    return F.struct("place_id", "latitude", "longitude", match.alias("match"), score.alias("score"))
+
+
 def _decompose(batch: pa.RecordBatch) -> Columns:
     return {"_decomposed": pc.utf8_normalize(batch["name_key"], "NFKD")}
 
@@ -106,7 +111,7 @@ def _phrases(most_words: Column) -> Column:
 
 def _edited(replacement: str, replaced: int) -> Column:
     """``phrase`` with a number of letters replaced, at each place ``at`` in turn, by a SQL expression."""
-    places = f"sequence(1, length(phrase) - {replaced} + 1)"
+    places = f"sequence(1, greatest(length(phrase) - {replaced} + 1, 1))"
     return F.expr(f"transform({places}, at -> overlay(phrase, {replacement}, at, {replaced}))")
 
 
@@ -128,12 +133,10 @@ def _best_by_spelling(names: DataFrame) -> DataFrame:
     """
     runs = spread(names).select("place_id", "latitude", "longitude", "words", _phrases(F.size("words")))
     runs = runs.withColumn("is_whole", F.col("phrase") == F.array_join("words", "")).drop("words")
-    is_loose = F.length("phrase") >= MIN_LOOSE_LETTERS
-    runs = keep_first(runs.where(F.col("is_whole") | is_loose), ["phrase", "is_whole"], ["place_id"], count="n_names")
+    runs = keep_first(runs, ["phrase", "is_whole"], ["place_id"], count="n_names")
 
     added, dropped, swapped = _edited(f"'{_ANY}'", 0), _edited("''", 1), _edited("reverse(substr(phrase, at, 2))", 2)
-    slips = F.concat(_blanked(), added, dropped, swapped)
-    spelt = spread(runs, "phrase").select("*", _spellings(F.when(is_loose, slips).otherwise(F.array())))
+    spelt = spread(runs, "phrase").select("*", _spellings(_blanked(), added, dropped, swapped))
     is_misspelt = F.col("variant") > 0
     match = (
         F.when(F.col("is_whole"), F.when(is_misspelt, "misspelt").otherwise("name"))
@@ -141,10 +144,9 @@ def _best_by_spelling(names: DataFrame) -> DataFrame:
     )
     weight = F.create_map(*[F.lit(item) for pair in MATCH_WEIGHTS.items() for item in pair])[match]
     ambiguity = F.when(F.col("is_whole"), 1.0).otherwise(F.sqrt("n_names"))
-    scored = spelt.select(
-        "spelling",
-        (weight * (F.length("phrase") - is_misspelt.cast("int")) / ambiguity).alias("score"),
-        F.bitwise_not("place_id").alias("seniority"),
-        F.struct("place_id", "latitude", "longitude", match.alias("match")).alias("guess"),
+    letters = F.length("phrase")
+    brevity = F.when(match == "name", 1.0).otherwise(F.least(letters / TELLING_LETTERS, F.lit(1.0)))
+    scored = spelt.withColumn("score", weight * brevity * (letters - is_misspelt.cast("int")) / ambiguity).select(
+        "spelling", "score", F.bitwise_not("place_id").alias("seniority"), _guess(match, F.col("score")).alias("guess")
     )
-    return keep_last(scored, ["spelling"], _PREFERENCE)
+    return keep_last(scored.where("score > 0"), ["spelling"], _PREFERENCE)

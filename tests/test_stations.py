@@ -81,7 +81,7 @@ def test_places_are_served_by_few_or_no_stations(spark, tmp_path):
 def test_free_text_forgives_each_kind_of_slip(spark, tmp_path):
     names = ["Vélmont", "Vélmont Falls", "Marrow's Ferry", "Oakhollow Heights", "Ash", "Salem"]
     eight_words = "The Ancient And Honourable Borough Beside Westernmost Thistledownshire"
-    names += [f"{eight_words} Bridge", f"{eight_words} Crossing"]
+    names += [f"{eight_words} Bridge", f"{eight_words} Crossing", "Reno", "Palo Alto", "Bear", "Å"]
     cases = {
         " vélmont": (0, "exact"),
         "Velmont\t": (0, "name"),
@@ -97,7 +97,15 @@ def test_free_text_forgives_each_kind_of_slip(spark, tmp_path):
         f"near {eight_words} Crossing": (7, "name"),
         f"{eight_words} Crosing": (7, "misspelt"),
         "thistledownshire crossing": (7, "partial"),
-        "Ask": (None, None),
+        "Ask": (4, "misspelt"),
+        "Renoo": (8, "misspelt"),
+        "Rneo": (8, "misspelt"),
+        "Palo": (9, "partial"),
+        "Pallo": (9, "partial_misspelt"),
+        "near Ash": (4, "name"),
+        "near Salemm": (5, "misspelt"),
+        "a!": (11, "name"),
+        "q": (None, None),
         "?!": (None, None),
         None: (None, None),
     }
