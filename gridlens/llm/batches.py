@@ -1,34 +1,18 @@
 """Running NumPy over the Arrow batches of a partition, in pieces of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from gridlens.operators.arrow import Columns, vector
-
-Batches = Iterable[pa.RecordBatch]
+from gridlens.operators.arrow import Batches, Columns, map_partitions
 
 # Working arrays take a few dozen times the bytes of the text that they describe.
 SLICE_BYTES = 2**21
 
 
-def map_partitions(df: DataFrame, function: Callable[[Batches], Iterable[Columns]], returns: str) -> DataFrame:
-    """Apply ``function`` to the batches of each partition. It yields the columns declared in ``returns``."""
-    schema = StructType.fromDDL(returns)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
-            yield from pa.Table.from_pydict(columns, schema=arrow_schema).to_batches()
-
-    return df.mapInArrow(run, schema)
-
-
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], Columns], returns: str) -> DataFrame:
     """Apply ``function`` to each of the :func:`text_slices` of ``df``."""
     return map_partitions(df, lambda batches: map(function, text_slices(batches)), returns)
@@ -42,20 +26,6 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.Record
             yield batch.slice(first, rows)
 
 
-def whole_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
-    """Cut a partition that is sorted by ``key`` anew, so that no key's rows are parted."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = vector(batch, key)
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group or (held and vector(held[0], key)[0] != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, last_group)])
-            held = []
-        held.append(batch.slice(last_group))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal neighbours starts, and its length."""
     opens = np.ones(len(values), dtype=bool)

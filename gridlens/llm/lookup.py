@@ -14,9 +14,9 @@ from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import Batches, map_partitions, text_slices
+from gridlens.llm.batches import text_slices
 from gridlens.llm.corpus import one_row_per_id, texts
-from gridlens.operators.arrow import Columns, vector
+from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
 from gridlens.runtime import materialize
 
 # Gives the 64-bit keys of some texts, at least one each, and the bounds of each text among them.

@@ -14,10 +14,10 @@ from pyarrow import compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import Batches, binary_column, bounds_of, equal_runs, map_partitions, map_texts, text_slices
+from gridlens.llm.batches import binary_column, bounds_of, equal_runs, map_texts, text_slices
 from gridlens.llm.corpus import one_row_per_id, texts
 from gridlens.llm.words import Words
-from gridlens.operators.arrow import Columns, bundles, vector
+from gridlens.operators.arrow import Batches, Columns, bundles, map_partitions, vector
 
 # A task compares this many ranges among themselves before it sends them on.
 BUNDLE_ROWS = 2**19

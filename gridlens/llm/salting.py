@@ -7,6 +7,8 @@ read ``rows`` twice, so it should be stored or cheap to compute.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.runtime import shuffle_partitions
+
 
 def join_crowded(rows: DataFrame, facts: DataFrame, key: str, deal_by: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` about each key. A fact is copied only to the salts that its key's rows really have."""
@@ -25,5 +27,4 @@ def number_rows(rows: DataFrame, key: str, deal_by: str, name: str) -> DataFrame
 
 
 def _with_salt(rows: DataFrame, deal_by: str) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(salts)))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(deal_by), F.lit(shuffle_partitions(rows.sparkSession))))

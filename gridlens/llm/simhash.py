@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import Batches, enumerate_each, map_partitions, map_texts, whole_groups
-from gridlens.llm.components import EDGE_SCHEMA, connected_components, unite
+from gridlens.llm.batches import enumerate_each, map_texts
 from gridlens.llm.corpus import texts
 from gridlens.llm.salting import join_crowded
 from gridlens.llm.words import Words, hash_all
-from gridlens.operators.arrow import Columns, vector
+from gridlens.operators.arrow import Batches, Columns, map_partitions, vector, whole_groups
+from gridlens.operators.components import EDGE_SCHEMA, connected_components, unite
 from gridlens.operators.joins import join_salted
 from gridlens.runtime import materialize
 

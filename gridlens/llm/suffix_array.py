@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import Batches, equal_runs, map_partitions, map_texts, text_slices
+from gridlens.llm.batches import equal_runs, map_texts, text_slices
 from gridlens.llm.repeats import compare_names, locate, read_ranges, stretches, strike_windows, texts_by_id, with_ranges
 from gridlens.llm.words import Words, slide
-from gridlens.operators.arrow import Columns, vector
+from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 20) -> DataFrame:

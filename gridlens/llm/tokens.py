@@ -10,18 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from gridlens.llm.batches import (
-    Batches,
-    binary_column,
-    bounds_of,
-    bytes_of,
-    enumerate_each,
-    map_partitions,
-    text_slices,
-)
+from gridlens.llm.batches import binary_column, bounds_of, bytes_of, enumerate_each, text_slices
 from gridlens.llm.corpus import texts
 from gridlens.llm.words import Words
-from gridlens.operators.arrow import Columns, vector
+from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
 
 ID_TYPE = np.dtype("<u4")
 # A worker forgets the words that it has tokenised when they get more than this.

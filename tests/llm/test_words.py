@@ -5,8 +5,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridlens.llm.batches import text_slices, whole_groups
+from gridlens.llm.batches import text_slices
 from gridlens.llm.words import Words, slide
+from gridlens.operators.arrow import whole_groups
 from tests.llm.support import lowered, words_of
 
 TEXTS = st.lists(st.text("aB \t\n\x0b\x00\x1cé\xa0", max_size=12), min_size=1, max_size=6)
