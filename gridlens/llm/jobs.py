@@ -12,16 +12,21 @@ from gridlens.llm.context_tree import context_tree_scores
 from gridlens.llm.corpus import load, texts
 from gridlens.llm.decontamination import find_leaks
 from gridlens.llm.exact_dedup import exact_duplicates
+from gridlens.llm.hard_negatives import mine_hard_negatives
 from gridlens.llm.html_text import extract_text
 from gridlens.llm.lookup import Corpus
 from gridlens.llm.packing import pack_pieces
 from gridlens.llm.recompression import remove_repeated_windows
+from gridlens.llm.secret_ledger import SecretLedger
+from gridlens.llm.secret_rules import BASE_RULES
 from gridlens.llm.sharding import assign_shards
 from gridlens.llm.simhash import near_duplicate_classes
+from gridlens.llm.spelling import count_words, group_variants, letter_runs
 from gridlens.llm.suffix_array import remove_repeated_passages
 from gridlens.llm.tokens import cut_pieces
 from gridlens.llm.toxicity import fit_toxicity
 from gridlens.llm.unigram import unigram_scores
+from gridlens.runtime import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -33,6 +38,10 @@ HELD_OUT_FOLD = 2
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_DISTANCE = 4
 N_SHARDS = 24
+ANCHOR_EVERY = 50
+# Shorter words are too often one edit away from an unrelated one, and a single occurrence shows no habit.
+VARIANT_MIN_LETTERS = 7
+VARIANT_MIN_COUNT = 2
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +111,38 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every fiftieth embedding, mined from all of them."""
+    return training_triples(load(spark, data_dir, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of the documents, with the common word that it is probably a misspelling of."""
+    return variant_groups(letter_runs(load(spark, data_dir, "documents"), VARIANT_MIN_LETTERS))
+
+
+def secret_spans(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Where each document has secrets, as ``kind:start:end``, with counts and a digest of the basic kinds.
+
+    Given the ``ledger_dir`` of an earlier run, only new texts and new rules are scanned.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    basic = [rule.kind for rule in BASE_RULES]
+    found = SecretLedger(spark, output_folder(spark, ledger_dir)).scan(load(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+        F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def held_out(folds: int) -> Column:
     """Whether a row's ``doc_id`` falls in the one of so many folds that models don't learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == HELD_OUT_FOLD
@@ -119,5 +160,15 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every anchor among ``vectors``."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0, n_positives=5, n_negatives=3)
+
+
+def variant_groups(occurrences: DataFrame) -> DataFrame:
+    """Group the long words that recur in a table with one ``word`` per occurrence."""
+    return group_variants(count_words(occurrences, VARIANT_MIN_LETTERS, VARIANT_MIN_COUNT), dominance=10)
+
+
 def _removal_report(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -11,6 +11,7 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.llm.batches import SLICE_BYTES
 from gridlens.llm.corpus import SCHEMAS
 from tests.support import arrow_table, frame
 
@@ -18,8 +19,8 @@ Doc = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns and results.
 CLASHING_NAMES = """
-    block bytes content count digest features fingerprint fold hash head item key label learn node probability ranges
-    rank root row score seam sequence_id shard size slot start value _salt
+    blob block bytes content count digest features findings fingerprint fold hash head holder item key label learn n
+    node path probability ranges rank root row run score seam sequence_id shard size slot start value word _salt
 """.split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -59,6 +60,13 @@ def odd_docs() -> list[Doc]:
     ]
 
 
+def very_long(seed: int) -> str:
+    """A text that is longer than the slices in which tasks work."""
+    text = prose(SLICE_BYTES // 5, seed)
+    assert len(text) > SLICE_BYTES
+    return text
+
+
 def documents(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     """The documents over several partitions, with a row without an id, and with columns that should be ignored."""
     rows = frame(spark, [*docs, (None, "a text without an id")], "doc_id long, text string").repartition(3)
