@@ -1,31 +1,39 @@
 """The visible text of web pages, laid out as a text-mode browser without line wrapping would show it."""
 
 import re
+import string
+import sys
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Container, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.html_style import visible_tree
 from gridlens.llm.html_tree import CELLS, LISTS, ROW_GROUPS, SPACED, Element, parse
 
 INDENTS = {"blockquote": "  ", "dd": "  "}
 BULLET = "* "
 CELL_GAP = 2
-# Cells are aligned up to this column and this character, so that padding can't outgrow a page without bound.
-ALIGNED_COLUMNS = 64
-ALIGNED_WIDTH = 256
+# The decimal digits in Roman numerals, as written with the letters for one, five and ten.
+ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
+# Laying out an element. It yields the work for each inner element, which is done before it goes on.
+Work = Iterator["Work"]
 
-def extract_text(pages: DataFrame) -> DataFrame:
+
+def extract_text(pages: DataFrame, max_indent: int = sys.maxsize) -> DataFrame:
     """Replace the column ``html`` by ``text``, the page's visible text. Nothing is shuffled.
 
     Blocks start new lines, and paragraphs, headings, lists and tables stand between blank lines. List
     items get bullets or numbers, table cells are aligned, and preformatted text keeps its spacing.
+    Alignment is exact at any depth and width, so a page that was built for it can swell with the square of
+    its length. ``max_indent`` prevents that by padding nothing beyond that column, and loses no text.
 
     A null or empty page gives the empty text. Broken markup is mended, invalid UTF-8 becomes U+FFFD,
     and pages of any length are read whole. Every row and other column comes along, except an earlier
@@ -34,63 +42,118 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def rendered(html: pa.Array) -> pa.Array:
-        return pa.array((render(page.as_py() or "") for page in html), pa.string(), size=len(html))
+        return pa.array((render(page.as_py() or "", max_indent) for page in html), pa.string(), size=len(html))
 
     return pages.drop("text").withColumn("text", rendered(F.make_valid_utf8("html"))).drop("html")
 
 
-def render(html: str) -> str:
+def render(html: str, max_indent: int = sys.maxsize) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines_of(parse(html))).strip("\n")
-
-
-def _lines_of(element: Element) -> list[str]:
-    flow = _Flow(in_item=element.tag == "li")
-    flow.add_children(element)
-    flow.end_line()
-    return flow.lines
+    flow = _Flow(max_indent)
+    unfinished = [flow.box(visible_tree(parse(html)))]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(flow.lines).strip("\n")
 
 
 class _Flow:
-    """The lines of one box. Margins that meet collapse into one blank line."""
+    """The lines of a page or of a table cell. Margins that meet collapse into one blank line.
+
+    ``markers`` are those of the open boxes that have no line yet.
+    """
 
-    def __init__(self, in_item: bool):
-        self.in_item = in_item
+    def __init__(self, max_indent: int):
+        self.max_indent, self.indent = max_indent, 0
         self.lines: list[str] = []
         self.line: list[str] = []
-        self.owes_margin = False
-        self.number: int | None = None
-
-    def add_children(self, element: Element) -> None:
-        for child in element.children:
-            self.add(child, element.keeps_space)
-
-    def add(self, node: Element | str, keeps_space: bool = False) -> None:
-        if isinstance(node, str):
-            self._add_text(node, keeps_space)
-        elif node.tag == "br":
-            self.end_line(even_if_empty=True)
-        elif node.display == "inline" and node.tag != "table":
-            self.add_children(node)
+        self.markers: list[str] = []
+        self.in_item = self.owes_margin = False
+        self.numbering: _Numbering | None = None
+
+    def box(self, element: Element, marker: str = "") -> Work:
+        """Lay out content with its first line after ``marker``, the others indented as far, and no outer margins."""
+        outer = self.indent, self.in_item, self.numbering
+        self.indent, self.in_item, self.numbering = self.indent + len(marker), element.tag == "li", None
+        self.markers.append(marker)
+        yield self._nodes(element.children, element.keeps_space)
+        self._end_line()
+        if self.markers:
+            self.markers.pop()
         else:
-            has_margin = node.tag in SPACED and not (self.in_item and node.tag in LISTS)
-            self.end_line()
-            self.owes_margin |= has_margin
-            self._add_block(node)
-            self.end_line()
-            self.owes_margin |= has_margin
-
-    def end_line(self, even_if_empty: bool = False) -> None:
+            self.owes_margin = False
+        self.indent, self.in_item, self.numbering = outer
+
+    def _nodes(self, nodes: list[Element | str], keeps_space: bool = False) -> Work:
+        for node in nodes:
+            if isinstance(node, str):
+                self._add_text(node, keeps_space)
+            elif node.tag == "br":
+                self._end_line(even_if_empty=True)
+            elif node.is_block or node.tag == "table":
+                self._pass_edge(node)
+                yield self._block(node)
+                self._pass_edge(node)
+            else:
+                yield self._nodes(node.children, node.keeps_space)
+
+    def _block(self, block: Element) -> Work:
+        if block.tag == "li":
+            return self.box(block, self.numbering.marker(block) if self.numbering else BULLET)
+        if block.tag in INDENTS:
+            return self.box(block, INDENTS[block.tag])
+        if block.tag in LISTS:
+            return self._list(block)
+        return self._table(block) if block.tag == "table" else self._nodes(block.children, block.keeps_space)
+
+    def _list(self, items: Element) -> Work:
+        outer, self.numbering = self.numbering, _Numbering(items) if items.tag == "ol" else None
+        yield self._nodes(items.children, items.keeps_space)
+        self.numbering = outer
+
+    def _table(self, table: Element) -> Work:
+        """A caption and any stray content go above the table."""
+        strays: list[Element | str] = []
+        rows = _place([list(_parts(row, CELLS, strays)) for row in _parts(table, ("tr",), strays)])
+        yield self._nodes(strays)
+        self._end_line()
+        cells = [cell for row in rows for cell in row]
+        # A single column needs no aligning, so tables that only frame each other don't copy their lines.
+        if all(cell.first_column == 0 for cell in cells):
+            yield from (self.box(cell.element) for cell in cells)
+            return
+        for cell in cells:
+            flow = _Flow(self.max_indent)
+            yield flow.box(cell.element)
+            cell.lines = flow.lines
+        for line in _align(rows, self.max_indent):
+            self._add_line(line)
+
+    def _pass_edge(self, block: Element) -> None:
+        self._end_line()
+        if block.tag in SPACED and not self.markers and not (self.in_item and block.tag in LISTS):
+            self.owes_margin = True
+
+    def _end_line(self, even_if_empty: bool = False) -> None:
         if self.line or even_if_empty:
-            self._add_lines(["".join(self.line).replace("\N{NO-BREAK SPACE}", " ").rstrip(" ")])
+            self._add_line("".join(self.line).replace("\N{NO-BREAK SPACE}", " "))
             self.line = []
 
+    def _add_line(self, text: str) -> None:
+        line = ("".join(self.markers).rjust(min(self.indent, self.max_indent)) + text).rstrip(" ")
+        if self.owes_margin and line and self.lines and self.lines[-1]:
+            self.lines.append("")
+        self.lines.append(line)
+        self.markers, self.owes_margin = [], False
+
     def _add_text(self, text: str, keeps_space: bool) -> None:
         if keeps_space:
             *ended, text = text.split("\n")
             for part in ended:
                 self.line.append(part)
-                self.end_line()
+                self._end_line()
         else:
             text = _WHITE_SPACE.sub(" ", text)
             if not self.line or self.line[-1].endswith(" "):
@@ -98,86 +161,89 @@ class _Flow:
         if text:
             self.line.append(text)
 
-    def _add_lines(self, lines: list[str], marker: str = "") -> None:
-        """Add finished lines, the first after ``marker`` and the others indented as far."""
-        for line in lines:
-            if self.owes_margin and line and self.lines and self.lines[-1]:
-                self.lines.append("")
-            self.owes_margin = False
-            self.lines.append(marker + line if line else marker.rstrip())
-            marker = " " * len(marker)
 
-    def _add_block(self, block: Element) -> None:
-        if block.tag in LISTS:
-            outer, self.number = self.number, _integer(block, "start", 1) if block.tag == "ol" else None
-            self.add_children(block)
-            self.number = outer
-        elif block.tag == "li" and self.number is not None:
-            number = _integer(block, "value", self.number)
-            self._add_lines(_lines_of(block), f"{number}. ")
-            self.number = number + 1
-        elif block.tag == "li" or block.tag in INDENTS:
-            self._add_lines(_lines_of(block), INDENTS.get(block.tag, BULLET))
-        elif block.tag == "table":
-            rows = [list(self._parts(row, CELLS)) for row in self._parts(block, ("tr",))]
-            self.end_line()
-            self._add_lines(list(_align(_place(rows))))
-        else:
-            self.add_children(block)
-
-    def _parts(self, parent: Element, tags: Container[str]) -> Iterator[Element]:
-        """The rows of a table or the cells of a row. A caption and any stray content go above the table."""
-        for child in parent.children:
-            tag = getattr(child, "tag", None)
-            if tag in tags:
-                yield child
-            elif tag in ROW_GROUPS or tag == "form":
-                yield from self._parts(child, tags)
-            else:
-                self.add(child)
+class _Numbering:
+    """The counter of an ordered list."""
+
+    def __init__(self, items: Element):
+        self.style, self.step = items.attributes.get("type", "1"), -1 if "reversed" in items.attributes else 1
+        n_items = sum(getattr(child, "tag", None) == "li" for child in items.children)
+        self.following = _integer(items, "start", n_items if self.step < 0 else 1)
 
+    def marker(self, item: Element) -> str:
+        """Count an item. A number that letters or Roman numerals can't express is given in digits."""
+        number, style = _integer(item, "value", self.following), item.attributes.get("type", self.style)
+        self.following, label = number + self.step, ""
+        if style in ("i", "I") and 0 < number < 4000:
+            for digit, letters in zip(f"{number:04d}", ("m??", "cdm", "xlc", "ivx"), strict=True):
+                label += ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", letters))
+        while style in ("a", "A") and number > 0:
+            number, letter = divmod(number - 1, 26)
+            label = string.ascii_lowercase[letter] + label
+        return f"{(label.upper() if style.isupper() else label) or number}. "
 
-class _Cell(NamedTuple):
+
+@dataclass
+class _Cell:
+    element: Element
     first_column: int
     end_column: int
-    lines: list[str]
+    end_row: int
+    lines: list[str] = field(default_factory=list)
+
+
+def _parts(parent: Element, tags: Container[str], strays: list[Element | str]) -> Iterator[Element]:
+    """The rows of a table or the cells of a row. Other content is added to ``strays``."""
+    waiting = parent.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        tag = getattr(child, "tag", None)
+        if tag in tags:
+            yield child
+        elif tag in ROW_GROUPS or tag == "form":
+            waiting += child.children[::-1]
+        else:
+            strays.append(child)
 
 
 def _place(rows: list[list[Element]]) -> list[list[_Cell]]:
     """Give each cell its columns, skipping those that cells from above still occupy."""
     placed: list[list[_Cell]] = []
-    free_from: dict[int, int] = {}
+    above: list[_Cell] = []
     for number, row in enumerate(rows):
-        placed.append([])
-        column = 0
-        for cell in row:
-            while free_from.get(column, 0) > number:
-                column += 1
-            end = column + max(_integer(cell, "colspan", 1), 1)
-            height = _integer(cell, "rowspan", 1) or len(rows)
-            free_from.update(dict.fromkeys(range(column, min(end, ALIGNED_COLUMNS)), number + height))
-            placed[-1].append(_Cell(min(column, ALIGNED_COLUMNS), min(end, ALIGNED_COLUMNS + 1), _lines_of(cell)))
-            column = end
+        above = sorted((cell for cell in above if cell.end_row > number), key=lambda cell: cell.first_column)
+        cells, column, passed = [], 0, 0
+        for element in row:
+            while passed < len(above) and above[passed].first_column <= column:
+                column, passed = max(column, above[passed].end_column), passed + 1
+            width, height = max(_integer(element, "colspan", 1), 1), _integer(element, "rowspan", 1) or len(rows)
+            cells.append(_Cell(element, column, column + width, number + height))
+            column += width
+        placed.append(cells)
+        above += cells
     return placed
 
 
-def _align(rows: list[list[_Cell]]) -> Iterator[str]:
+def _align(rows: list[list[_Cell]], max_indent: int) -> Iterator[str]:
     """The lines of a table, in which each column starts after the widest cell before it."""
-    starts = [0] * (ALIGNED_COLUMNS + 2)
+    columns, starts = [0], [0]
+
+    def start_of(cell: _Cell) -> int:
+        return starts[bisect_right(columns, cell.first_column) - 1]
+
     for cell in sorted((cell for row in rows for cell in row if cell.lines), key=lambda cell: cell.end_column):
-        end = min(starts[cell.first_column] + max(map(_width, cell.lines)) + CELL_GAP, ALIGNED_WIDTH)
-        if end > starts[cell.end_column]:
-            starts[cell.end_column :] = [max(start, end) for start in starts[cell.end_column :]]
+        starts.append(max(starts[-1], min(start_of(cell) + max(map(_width, cell.lines)) + CELL_GAP, max_indent)))
+        columns.append(cell.end_column)
 
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)
         parts, widths = [[] for _ in range(height)], [0] * height
         for cell in row:
             for index, text in enumerate(cell.lines):
-                padding = max(starts[cell.first_column] - widths[index], CELL_GAP if widths[index] else 0)
+                padding = max(start_of(cell) - widths[index], CELL_GAP if widths[index] else 0)
                 parts[index].append(" " * padding + text)
                 widths[index] += padding + _width(text)
-        yield from ("".join(line).rstrip(" ") for line in parts)
+        yield from map("".join, parts)
 
 
 def _width(text: str) -> int:

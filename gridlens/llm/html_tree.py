@@ -1,12 +1,14 @@
-"""Building the tree of a page's visible content, with the tags that HTML lets authors leave out.
+"""Building the tree of a page, with the tags that HTML lets authors leave out.
 
 The element tables follow the parsing and rendering chapters of the HTML standard.
 """
 
 import re
-from collections.abc import Container
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -17,6 +19,7 @@ VOID = _tags("area base br col embed hr img input link meta param source track w
 RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
 NOT_RENDERED = _tags("""
     audio canvas datalist defs desc iframe noembed noframes noscript rp script style template title video""")
+FOREIGN = _tags("math svg")
 HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 LISTS = _tags("dir menu ol ul")
 PREFORMATTED = _tags("listing pre textarea xmp")
@@ -44,8 +47,6 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("rp", "rt"), (_tags("rp rt"), SCOPES | _tags("ruby"))),
     **dict.fromkeys(HEADINGS, (HEADINGS, SCOPES | BLOCKS)),
 }
-# As in browsers, elements nested deeper than some limit become siblings. Their text is kept.
-MAX_DEPTH = 100
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -55,24 +56,28 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
-@dataclass
+@dataclass(eq=False, repr=False)
 class Element:
-    """``display`` is none, inline or block. ``children`` are the displayed elements and the visible texts."""
+    """``is_block`` and ``keeps_space`` are set once the page's styles have been applied."""
 
     tag: str
     attributes: dict[str, str]
-    display: str = "block"
-    is_visible: bool = True
-    keeps_space: bool = False
     children: list["Element | str"] = field(default_factory=list)
+    is_block: bool = True
+    keeps_space: bool = False
+
 
+class Page(NamedTuple):
+    """The ``html`` element, with all content in its body, and the ``style`` elements in it."""
 
-def parse(html: str) -> Element:
-    """The body of a page. Any text is accepted, and takes time in proportion to its length."""
+    html: Element
+    styles: list[Element]
+
+
+def parse(html: str) -> Page:
+    """Any text is accepted, and takes time in proportion to its length however deeply it nests."""
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
@@ -83,112 +88,106 @@ def parse(html: str) -> Element:
             builder.end(tag)
         elif tag:
             builder.start(tag, markup["attributes"])
-            if tag in RAW_TEXT and builder.open[-1].tag == tag:
+            if tag in RAW_TEXT and builder.open.current.tag == tag:
                 content_end = _RAW_TEXT_ENDS[tag].search(html, position).start()
                 builder.add_text(html[position:content_end])
                 position = content_end
     builder.add_text(html[position:])
-    return builder.open[0]
+    return Page(builder.implied["html"], builder.styles)
 
 
 class _TreeBuilder:
     """The html, head and body tags are always implied: what belongs in a head is invisible wherever it stands."""
 
     def __init__(self) -> None:
-        self.open = [Element("body", {})]
-        self.style_rules: dict[str, dict[str, str]] = {}
+        head, body = Element("head", {}), Element("body", {})
+        self.implied = {"html": Element("html", {}, [head, body]), "head": head, "body": body}
+        self.open = _OpenElements(body)
+        self.styles: list[Element] = []
 
     def add_text(self, text: str) -> None:
-        parent = self.open[-1]
-        if text and parent.tag == "style" and parent.attributes.get("media") != "print":
-            self._add_style_sheet(text)
-        elif text and parent.is_visible and _shows_child(parent, ""):
+        if text:
+            parent = self.open.current
             is_first_line_end = parent.tag in PREFORMATTED and not parent.children and text[0] == "\n"
             parent.children.append(_decode(text[is_first_line_end:]))
 
     def start(self, tag: str, attribute_text: str) -> None:
-        if tag in ("html", "head", "body") or (tag in TABLE_PARTS and not self._is_inside("table")):
+        if tag in self.implied:
+            for name, value in _attributes(attribute_text).items():
+                self.implied[tag].attributes.setdefault(name, value)
+            return
+        if tag in TABLE_PARTS and not self.open.find(("table",)):
             return
         if tag in BLOCKS:
-            self._close(("p",), SCOPES)
-        while tag in IMPLIED_ENDS and self._close(*IMPLIED_ENDS[tag]):
+            self.open.close(("p",), SCOPES)
+        while tag in IMPLIED_ENDS and self.open.close(*IMPLIED_ENDS[tag]):
             pass
-        if tag in CELLS and self._find(("tr",), TABLE_SCOPES) is None:
+        if tag in CELLS and not self.open.find(("tr",), TABLE_SCOPES):
             self.start("tr", "")
 
-        element = self._styled(tag, _attributes(attribute_text))
-        del self.open[MAX_DEPTH:]
-        if element.display != "none":
-            self.open[-1].children.append(element)
-        self.open.append(element)
-        if tag in VOID or (attribute_text.endswith("/") and self._is_inside("svg", "math")):
-            self.open.pop()
+        element = Element(tag, _attributes(attribute_text))
+        self.open.current.children.append(element)
+        if tag == "style" and not self.open.find(("template",)):
+            self.styles.append(element)
+        closes_itself = attribute_text.endswith("/") and (tag in FOREIGN or self.open.find(FOREIGN))
+        if tag not in VOID and not closes_itself:
+            self.open.push(element)
 
     def end(self, tag: str) -> None:
-        if tag == "br" or (tag == "p" and self._find(("p",), SCOPES) is None):
+        if tag == "br" or (tag == "p" and not self.open.find(("p",), SCOPES)):
             self.start(tag, "")
         if tag in TABLE_PARTS or tag in TABLE_SCOPES:
-            self._close((tag,), TABLE_SCOPES if tag != "template" else ())
+            self.open.close((tag,), TABLE_SCOPES if tag != "template" else ())
         elif tag in BLOCKS or tag in SCOPES or tag in NOT_RENDERED:
-            self._close(HEADINGS if tag in HEADINGS else (tag,), SCOPES | LISTS if tag == "li" else SCOPES)
-        elif depth := self._find((tag,), SCOPES):
-            # An inline element ends without ending the blocks that began inside it.
-            self.open[depth:] = [element for element in self.open[depth:] if element.tag in BLOCKS]
-
-    def _is_inside(self, *tags: str) -> bool:
-        return any(element.tag in tags for element in self.open)
-
-    def _find(self, tags: Container[str], scopes: Container[str]) -> int | None:
-        """The depth of the innermost open element among ``tags``, looking no further out than one of ``scopes``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in scopes:
-                break
-        return None
-
-    def _close(self, tags: Container[str], scopes: Container[str]) -> bool:
-        if depth := self._find(tags, scopes):
-            del self.open[depth:]
-        return depth is not None
-
-    def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
-        """A new element, with the defaults of its tag overruled by style rules and those by its own style."""
-        parent = self.open[-1]
-        style: dict[str, str] = {}
-        if self.style_rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self.style_rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-
-        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-        is_block = tag in BLOCKS or tag in TABLE_PARTS or tag == "option"
-        display = style.get("display", "none" if is_hidden else "block" if is_block else "inline")
-        if tag in NOT_RENDERED or not _shows_child(parent, tag):
-            display = "none"
-        elif display != "none":
-            display = "inline" if display.startswith(("inline", "contents")) else "block"
-        visibility = style.get("visibility")
-        is_visible = visibility == "visible" or (parent.is_visible and visibility not in ("hidden", "collapse"))
-        spacing = style.get("white-space", "pre" if tag in PREFORMATTED or parent.keeps_space else "normal")
-        return Element(tag, attributes, display, is_visible, spacing.startswith(("pre", "break")))
-
-    def _add_style_sheet(self, sheet: str) -> None:
-        """Note the top-level rules. Those for a bare tag, class or id will match the elements that follow."""
-        depth, selectors = 0, ""
-        for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", _STYLE_COMMENT.sub("", sheet)):
-            if brace == "}" and depth == 1 and (declared := dict(_DECLARATION.findall(text.lower()))):
-                for selector in selectors.split(","):
-                    self.style_rules.setdefault(selector.strip(), {}).update(declared)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-            selectors = text.rpartition(";")[2] if brace == "{" else ""
-
-
-def _shows_child(parent: Element, tag: str) -> bool:
-    is_folded = parent.tag == "details" and "open" not in parent.attributes and tag != "summary"
-    return parent.display != "none" and not is_folded
+            self.open.close(HEADINGS if tag in HEADINGS else (tag,), SCOPES | LISTS if tag == "li" else SCOPES)
+        else:
+            self.open.close_inline(tag, SCOPES)
+
+
+class _OpenElements:
+    """The stack of open elements. It knows at which depths each tag is open, so it never has to be searched."""
+
+    def __init__(self, body: Element) -> None:
+        self.current = body
+        self._stack: list[Element | None] = [body]
+        self._depths: dict[str, list[int]] = {}
+        self._inline_depths: list[int] = []
+
+    def push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._stack))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self._stack))
+        self._stack.append(element)
+        self.current = element
+
+    def find(self, tags: Iterable[str], scopes: Iterable[str] = ()) -> int:
+        """The depth of the innermost open element among ``tags``, or 0 if one of ``scopes`` lies further in."""
+        depth = max([self._depths[tag][-1] for tag in self._depths.keys() & tags], default=0)
+        return 0 if depth and scopes and self.find(scopes) > depth else depth
+
+    def close(self, tags: Iterable[str], scopes: Iterable[str]) -> bool:
+        """End the element that :meth:`find` finds, if any, and all within it."""
+        if depth := self.find(tags, scopes):
+            self._end(range(len(self._stack) - 1, depth - 1, -1))
+        return depth > 0
+
+    def close_inline(self, tag: str, scopes: Iterable[str]) -> None:
+        """End an inline element without ending the blocks that began inside it."""
+        if depth := self.find((tag,), scopes):
+            self._end(self._inline_depths[bisect_left(self._inline_depths, depth) :][::-1])
+
+    def _end(self, falling_depths: Iterable[int]) -> None:
+        for depth in falling_depths:
+            if element := self._stack[depth]:
+                self._stack[depth] = None
+                self._depths[element.tag].pop()
+                if not self._depths[element.tag]:
+                    del self._depths[element.tag]
+                if element.tag not in BLOCKS:
+                    self._inline_depths.pop()
+        while self._stack[-1] is None:
+            self._stack.pop()
+        self.current = self._stack[-1]
 
 
 def _attributes(text: str) -> dict[str, str]:

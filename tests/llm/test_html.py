@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import jobs
 from gridlens.llm.html_text import extract_text, render
-from tests.llm.support import table_rows
+from tests.llm.support import table_rows, very_long
 from tests.support import frame, rows_of, sample_dir
 
 LAYOUTS = {
@@ -17,6 +17,13 @@ LAYOUTS = {
         "<ul><li>a<ol start=9><li>b<br>c<li>d<li value=2>e</ol><li>f</ul>g",
         "* a\n  9. b\n     c\n  10. d\n  2. e\n* f\n\ng",
     ),
+    "counting down": ("<ol reversed><li>a<li hidden>no<li>b</ol><ol reversed start=0><li>c", "2. a\n1. b\n\n0. c"),
+    "letters": ("<ol type=a start=0><li>w<li>x<li value=26>y<li type=A>z</ol>", "0. w\na. x\nz. y\nAA. z"),
+    "Roman numerals": ("<ol type=I start=1994><li>x<li type=i value=4>y<li value=4000>z", "MCMXCIV. x\niv. y\n4000. z"),
+    "cells after many open tags": ("<font>" * 120 + "<table><tr><td>a<td>b<tr><td>ccc<td>d", "a    b\nccc  d"),
+    "numbers after many open tags": ("<font>" * 120 + "<ol><li>a<li>b", "1. a\n2. b"),
+    "a very wide cell": (f"<table><tr><td>{'x' * 300}<td>a<tr><td>y<td>b", f"{'x' * 300}  a\n{'y':300}  b"),
+    "very many columns": (f"<table><tr>{'<td>abc' * 70}<tr>{'<td>d' * 70}", f"{'abc  ' * 69}abc\n{'d    ' * 69}d"),
     "definitions": ("<dl><dt>term<dd>meaning<dt>other</dl><blockquote>q</blockquote>", "term\n  meaning\nother\n\n  q"),
     "preformatted": ("a<pre>\n  x  <i>y</i>\n\n z</pre>b", "a\n\n  x  y\n\n z\n\nb"),
     "implied rows and cells": (
@@ -48,6 +55,26 @@ HIDDEN = [
     "<dialog>no</dialog><details>no<p>no</details>",
     "<style>/* } */ .ad, #x { display: none }</style><i class='a ad'>no</i><i id=x>no</i>",
     "<svg><title/><desc>no</desc></svg>",
+    "<div>" * 120 + "<div hidden><b>no</b>no</div>",
+    "<style>div.ad { display: none }</style><div class=ad>no</div><p class=ad>",
+    "<style>nav a, body.home > i { display: none }</style><body class=home><nav><b><a>no</a></b></nav><i>no</i><a><i>",
+    "<p class=late>no</p><style>.late { display: none }</style>",
+    "<style>b { display: none ! important }</style><b style='display: inline'>no</b>",
+    "<style>[role='ad'], [id^=top] { display: none }</style><i role=ad>no</i><i id=top1>no</i><i id=stop>",
+    "<style>i:nth-child(-n + 2), b:not(.on) { display: none }</style><p><i>no</i><i>no</i><b>no</b><i><b class=on>",
+    "<style>@media screen and (min-width: 48em) { .md\\:hide { display: none } }</style><i class=md:hide>no</i>",
+]
+SHOWN = [
+    ".tab { display: none } .tab.active { display: block }",
+    ".tab.active { display: block } .tab { display: none }",
+    ".tab { display: none } .active { display: block }",
+    ".tab { display: block !important } #only { display: none }",
+    ".tab:hover, .tab::before, .tab:nth-child(even), div > div, .tab, { display: none }",
+    ".tab:hover, .tab::before, .tab:nth-child(even), div > div, div:unheard-of { display: none }",
+    ".tab { display: none } .tab:first-of-type { display: block }",
+    ".tab { display: none } @media (min-width: 768px) { .tab { display: block } }",
+    "@media (max-width: 600px), print, not screen, (hover: none) { .tab { display: none } }",
+    "html, body { display: none; visibility: hidden }",
 ]
 
 
@@ -62,6 +89,11 @@ def test_what_a_browser_hides_is_left_out(html):
     assert render(f"{html}yes") == "yes"
 
 
+@pytest.mark.parametrize("sheet", SHOWN)
+def test_a_rule_that_loses_or_does_not_apply_hides_nothing(sheet):
+    assert render(f"<div class='tab active' id=only>yes</div><style>{sheet}</style>") == "yes"
+
+
 def test_what_is_made_visible_again_stays():
     html = """<style>@media print { nav { display: none } } b { display: none }</style>
         <nav>a</nav><p style="visibility: hidden">no<i style="visibility: visible">b</i></p>
@@ -74,6 +106,17 @@ def test_deep_and_long_pages_keep_all_their_text(opening):
     assert render("<table>" + f"{opening}word " * 3000).count("word") == 3000
 
 
+@pytest.mark.parametrize(("opening", "closing"), [("<div>", ""), ("<b><div>", "</b>"), ("<p><table><td>", "")])
+def test_nesting_takes_neither_stack_nor_quadratic_time(opening, closing):
+    style = "<style>div div i { display: none }</style>"
+    assert render(style + f"{opening}word " * 50_000 + closing * 50_000).split() == ["word"] * 50_000
+
+
+def test_padding_can_be_bounded_without_losing_text():
+    html = "<blockquote>a" * 4 + "</blockquote>" * 4 + "<table><tr><td>a wide cell<td>b<tr><td>c<td>d"
+    assert render(html, max_indent=5) == "  a\n\n    a\n\n     a\n\n     a\n\na wide cell  b\nc    d"
+
+
 def test_an_absurd_character_reference_is_replaced():
     assert render(f"a&#{'9' * 5000};b") == "a\N{REPLACEMENT CHARACTER}b"
 
@@ -90,6 +133,8 @@ def test_odd_rows_come_along(spark):
     pages = frame(spark, rows, "id int, html string, text string")
     assert rows_of(extract_text(pages)) == [(None, ""), (1, ""), (2, "é"), (2, "é")]
     assert rows_of(extract_text(pages.limit(0))) == []
+    text = very_long(seed=1)
+    assert rows_of(extract_text(frame(spark, [(text.replace("w11", "<b>w11"),)], "html string"))) == [(text,)]
     # Deliberately corrupted UTF-8.
     assert rows_of(extract_text(spark.range(1).select(F.lit(b"a\xff").cast("string").alias("html")))) == [("a�",)]
 
