@@ -3,76 +3,105 @@
 An item's sketch is the ``k`` least hashes of its shingles, and the share of them that a document has
 estimates how much of the item it contains, however long the document is. Items are partitioned by
 size. Each partition's ``k`` exceeds the number of shingles that its largest item may lack, so the
-search misses nothing. Candidates are then verified on all their shingles.
+search misses nothing. An item too short for one shingle is its own, and documents are also cut into
+shingles of every such length. Candidates are then verified on all their shingles.
 """
 
+import unicodedata
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import map_texts
+from gridlens.llm.batches import bounds_of, enumerate_each, map_texts
 from gridlens.llm.corpus import texts
 from gridlens.llm.salting import join_crowded
-from gridlens.llm.words import Words, slide
+from gridlens.llm.words import Words, combine, hash_all, slide
 from gridlens.operators.arrow import Columns, vector
 from gridlens.runtime import materialize
 
 # The bitmap that screens shingles has about this many bits per sketch value, but never over 32 MiB.
 SCREEN_BITS_PER_VALUE = 4096
 MAX_SCREEN_BITS = 2**28
+# Unicode's punctuation, and the backtick that quotes code.
+PUNCTUATION = "`" + "".join(sign for sign in map(chr, range(2**16)) if unicodedata.category(sign)[0] == "P")
+
+# Gives the row, the hash and the number of words of every shingle of a slice.
+Shingler = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``containment`` reaches ``threshold``.
 
     Containment is the share of the item's distinct shingles that occur in the document. Shingles are
-    runs of ``shingle_words`` words with A to Z lowered, told apart by 64-bit hashes. ``benchmark`` has
-    ``item_id`` and ``text``; items with one text count once, under the smallest id.
+    runs of ``shingle_words`` words, or all the words of a shorter item, told apart by 64-bit hashes. A to Z
+    are lowered, and punctuation at the ends of words doesn't count. ``benchmark`` has ``item_id`` and ``text``.
+    Items with one text are searched for once and each reported, those without an id under a null one.
 
-    Null, empty and other texts too short for a shingle match nothing, on either side. Documents of any
-    length are searched whole. Those without an id are left out, and of those that share one the best
+    Null, empty and other texts without a word match nothing, on either side. Documents of any length are
+    searched whole, and those without an id are left out. Of documents or items that share an id, the best
     match counts. Other columns are ignored. An empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    docs = texts(docs)
-    distinct = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
-    items = materialize(_shingle_sets(distinct.withColumn("item", F.xxhash64("text")), shingle_words))
+    docs = texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    members = benchmark.where("text IS NOT NULL").select(
+        F.col("item_id").cast("long"), F.xxhash64("text").alias("item"), F.make_valid_utf8("text").alias("text")
+    )
+    of_items = partial(_shingles, widths=[shingle_words], whole_if_shorter=range(1, shingle_words))
+    items = materialize(_shingle_sets(members.select("item", "text").distinct(), of_items))
     sketches = materialize(_sketches(items, threshold))
+    widths = [row.width for row in items.select("width").where("width > 0").distinct().collect()]
+    of_docs = partial(_shingles, widths=widths)
 
     screen = docs.sparkSession.sparkContext.broadcast(_bitmap(sketches))
-    screened = map_texts(docs, partial(_screen, width=shingle_words, bitmap=screen), "doc_id long, hash long")
+    screened = map_texts(docs, partial(_screen, shingler=of_docs, bitmap=screen), "doc_id long, hash long")
     hits = join_crowded(materialize(screened), sketches, "hash", deal_by="doc_id")
     candidates = materialize(hits.groupBy("doc_id", "item", "needed").count().where("count >= needed"))
 
-    suspects = _shingle_sets(docs.join(candidates, "doc_id", "semi"), shingle_words).toDF("doc_id", "found")
+    suspects = _shingle_sets(docs.join(candidates, "doc_id", "semi"), of_docs).selectExpr("doc_id", "shingles AS found")
     pairs = join_crowded(candidates, items, "item", deal_by="doc_id").join(suspects, "doc_id")
-    containment = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
-    measured = pairs.groupBy("doc_id", "item_id").agg(F.max(containment).alias("containment"))
-    return measured.where(F.col("containment") >= threshold)
+    containment = (F.size(F.array_intersect("found", "shingles")) / F.size("shingles")).alias("containment")
+    verified = materialize(pairs.select("doc_id", "item", containment)).where(F.col("containment") >= threshold)
+    named = join_crowded(verified, members.drop("text").distinct(), "item", deal_by="doc_id")
+    return named.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
-def _shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every shingle."""
+def _shingles(batch: pa.RecordBatch, widths: Iterable[int], whole_if_shorter: Iterable[int] = ()) -> np.ndarray:
+    """All runs of the given ``widths``, and the texts whose number of words is among ``whole_if_shorter``."""
     words = Words.of(batch["text"], fold_case=True)
-    rows, starts = words.windows(width)
-    return rows, slide(words.hashes(), width)[starts].view(np.int64)
-
-
-def _shingle_sets(df: DataFrame, width: int) -> DataFrame:
-    """Replace the column ``text`` by its distinct ``shingles``."""
+    distinct, index = words.vocabulary()
+    bare = pc.utf8_trim(distinct.cast(pa.large_string()), PUNCTUATION).cast(pa.large_binary())
+    is_word = pc.binary_length(bare).to_numpy()[index] > 0
+    tokens, bounds = hash_all(bare.to_numpy(zero_copy_only=False), 0)[index[is_word]], bounds_of(is_word)[words.bounds]
+
+    n_runs = {width: (np.diff(bounds) == width).astype(int) for width in whole_if_shorter}
+    n_runs |= {width: np.maximum(np.diff(bounds) - width + 1, 0) for width in widths}
+    found = [np.empty((3, 0), dtype=np.int64)]
+    for width, per_text in n_runs.items():
+        rows, place = enumerate_each(per_text)
+        hashes = combine(slide(tokens, width)[bounds[rows] + place], width).view(np.int64)
+        found.append([rows, hashes, np.full_like(rows, width)])
+    return np.hstack(found)
+
+
+def _shingle_sets(df: DataFrame, shingler: Shingler) -> DataFrame:
+    """Replace the column ``text`` by its distinct ``shingles``, and the ``width`` of the longest."""
     kept = df.drop("text").schema
 
     def listed(batch: pa.RecordBatch) -> Columns:
-        rows, hashes = _shingles(batch, width)
-        shingles = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), hashes)
-        return {name: batch[name] for name in kept.names} | {"shingles": shingles}
+        rows, hashes, widths = shingler(batch)
+        bounds, longest = bounds_of(np.bincount(rows, minlength=len(batch))), np.zeros(len(batch), dtype=np.int64)
+        np.maximum.at(longest, rows, widths)
+        shingles = pa.ListArray.from_arrays(bounds, hashes[np.argsort(rows, kind="stable")])
+        return {name: batch[name] for name in kept.names} | {"shingles": shingles, "width": longest}
 
-    shingled = map_texts(df, listed, f"{kept.toDDL()}, shingles array<long>")
+    shingled = map_texts(df, listed, f"{kept.toDDL()}, shingles array<long>, width int")
     return shingled.withColumn("shingles", F.array_distinct("shingles"))
 
 
@@ -102,9 +131,9 @@ def _bitmap(sketches: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _screen(batch: pa.RecordBatch, width: int, bitmap: Broadcast) -> Columns:
+def _screen(batch: pa.RecordBatch, shingler: Shingler, bitmap: Broadcast) -> Columns:
     """Each document's distinct shingles that may be in a sketch."""
-    rows, hashes = _shingles(batch, width)
+    rows, hashes, _ = shingler(batch)
     words = bitmap.value[(hashes >> 6) & (len(bitmap.value) - 1)]
     passed = np.flatnonzero((words >> (hashes & 63)) & 1)
     doc_id, found = np.unique([vector(batch, "doc_id")[rows[passed]], hashes[passed]], axis=1)

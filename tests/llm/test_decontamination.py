@@ -3,22 +3,29 @@
 import random
 
 import pytest
+import regex
 
 from gridlens.llm import jobs
 from gridlens.llm.decontamination import find_leaks
-from tests.llm.support import documents, lowered, odd_docs, prose, table_rows, words_of
+from tests.llm.support import documents, lowered, odd_docs, prose, table_rows, very_long, words_of
 from tests.support import assert_rows, frame, rows_of, sample_dir
 
 
-def shingles(text):
-    words = words_of(lowered(text))
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def bare_words(text):
+    return words_of(regex.sub(r"(?<![^ \t-\r])[\p{P}`]+|[\p{P}`]+(?![^ \t-\r])", "", lowered(text)))
+
+
+def shingles(words, width):
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(docs, items, threshold=0.8):
-    wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
-    held = [(doc_id, shingles(text)) for doc_id, text in docs]
-    shares = {(doc_id, item_id, len(item & doc) / len(item)) for doc_id, doc in held for item_id, item in wanted}
+    sized = [(item_id, words, min(len(words), 5)) for item_id, text in items if (words := bare_words(text))]
+    wanted, shares = [(item_id, width, shingles(words, width)) for item_id, words, width in sized], set()
+    for doc_id, text in docs:
+        words = bare_words(text)
+        held = {width: shingles(words, width) for width in {width for _, width, _ in wanted}}
+        shares |= {(doc_id, item_id, len(item & held[width]) / len(item)) for item_id, width, item in wanted}
     return sorted(row for row in shares if row[2] >= threshold)
 
 
@@ -39,13 +46,24 @@ def test_items_of_every_size_are_found_down_to_the_threshold(spark, threshold):
             words[chance.randrange(len(words))] = "changed"
         quoted = words[: chance.randint(len(words) // 2, len(words))]
         docs.append((100 + n, " ".join([prose(20, seed=n + 50), *quoted])))
-    docs += docs[-5:]
+    docs += [*docs[-5:], (300, "Far too short.")]
+    items.append((99, items[3][1]))
     expected = brute_force(docs, items, threshold)
     assert (2**62, 23, 1.0) in expected
-    found = find_leaks(documents(spark, docs), benchmark(spark, [*items, (99, items[3][1])]), threshold=threshold)
+    found = find_leaks(documents(spark, docs), benchmark(spark, items), threshold=threshold)
     assert_rows(found, expected)
 
 
+def test_short_quoted_equal_and_unnumbered_items_are_all_reported(spark):
+    question = "how many moons does the fourth planet really have?"
+    items = [(1, "name the largest ocean"), (2, question), (3, question), (3, question), (None, "Zugzwang")]
+    items += [(4, "a b b c"), (5, "?!")]
+    docs = [(1, "Now NAME the largest ocean, please"), (2, f'She asked "{question}"'), (3, f"« {question[:-1]} ? »")]
+    docs += [(4, "name the largest lake"), (5, "a b c ?!"), (6, f"{very_long(seed=1)} (zugzwang)")]
+    found = find_leaks(documents(spark, docs), benchmark(spark, [*items, (6, "c b a")]))
+    assert [row[:2] for row in rows_of(found)] == [(1, 1), (2, 2), (2, 3), (3, 2), (3, 3), (6, None)]
+
+
 def test_an_empty_side_gives_nothing(spark):
     rows = [(1, prose(9, seed=1))]
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, rows))) == []
@@ -55,6 +73,7 @@ def test_an_empty_side_gives_nothing(spark):
 def test_the_job_reports_on_every_document(spark):
     data_dir = sample_dir("sf0.01")
     docs = table_rows(data_dir, "documents", "doc_id", "text")
-    leaky = {row[0] for row in brute_force(docs, table_rows(data_dir, "benchmark"))}
-    report = jobs.benchmark_leaks(spark, data_dir).select("doc_id", "contaminated")
-    assert leaky and rows_of(report) == sorted((doc_id, doc_id in leaky) for doc_id, _ in docs)
+    leaks = brute_force(docs, table_rows(data_dir, "benchmark"))
+    held = {doc_id: [item_id for holder, item_id, _ in leaks if holder == doc_id] for doc_id, _ in docs}
+    report = jobs.benchmark_leaks(spark, data_dir).drop("containment")
+    assert leaks and rows_of(report) == sorted((doc_id, bool(ids), len(ids), ids) for doc_id, ids in held.items())
