@@ -1,5 +1,7 @@
 """Best-fit-decreasing bin packing, with the bins in a balanced search tree by remaining room."""
 
+import heapq
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -39,6 +41,40 @@ def bins_used(placements: Iterable[Placement]) -> int:
     return 1 + max((placement.bin for placement in placements), default=-1)
 
 
+def levelled(placements: Iterable[Placement], n_bins: int) -> list[Placement]:
+    """The same items in ``n_bins``, moved from fuller bins to the emptiest for as long as that narrows a gap.
+
+    Best fit bounds only the fullest bin. With items of few sizes it can leave the last bins far emptier.
+    """
+    contents, loads = [Counter() for _ in range(n_bins)], [0] * n_bins
+
+    def put(size: int, count: int, chosen: int) -> None:
+        contents[chosen][size] += count
+        loads[chosen] += size * count
+
+    for placement in placements:
+        put(*placement)
+    before = None
+    while loads != before:
+        before, by_load = list(loads), sorted(zip(loads, range(n_bins), strict=True))
+        for _, fuller in by_load[::-1]:
+            while by_load[0][0] != loads[by_load[0][1]]:
+                heapq.heappop(by_load)
+            emptiest = by_load[0][1]
+            if move := _narrowing(contents[fuller], loads[fuller] - loads[emptiest]):
+                for chosen, sign in ((fuller, -1), (emptiest, 1)):
+                    put(move[0], sign * move[1], chosen)
+                    heapq.heappush(by_load, (loads[chosen], chosen))
+    held = [Placement(size, count, n) for n, items in enumerate(contents) for size, count in items.items() if count]
+    return sorted(held, reverse=True)
+
+
+def _narrowing(items: Counter, gap: int) -> tuple[int, int] | None:
+    """The size and the count of those equal items whose move comes closest to closing a gap, if any narrows it."""
+    moves = [(size, min(max(gap // (2 * size), 1), count)) for size, count in items.items() if count and size < gap]
+    return min(moves, key=lambda move: abs(gap - 2 * move[0] * move[1]), default=None)
+
+
 Key = tuple[int, int]
 
 

@@ -11,7 +11,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.best_fit import Placement, best_fit_decreasing, bins_used
+from gridlens.llm.best_fit import Placement, best_fit_decreasing, bins_used, levelled
 from gridlens.llm.corpus import one_row_per_id, texts
 from gridlens.llm.salting import join_crowded, number_rows
 from gridlens.operators.arrow import small_frame
@@ -28,13 +28,13 @@ Histogram = list[tuple[int, int]]
 def assign_shards(docs: DataFrame, *, capacity: int | None = None, n_shards: int | None = None) -> DataFrame:
     """Give each row a ``shard`` from 0 and a gapless ``slot`` in it. Equal texts share a shard.
 
-    Give either the ``capacity`` of a shard in bytes, to get few shards, or ``n_shards``, to get a
-    tight capacity for that many. A group that is larger than the capacity has a shard to itself.
+    Give either the ``capacity`` of a shard in bytes, to get few shards, or ``n_shards``, to get that many,
+    packed at a tight capacity and then levelled. A group that is larger than the capacity has a shard to itself.
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    A null text is the empty one. A repeated row gets a slot each time. Groups of equal size are dealt
-    out by their digests. Rows without an id are left out, and other columns are ignored. No rows give
-    no rows, and fewer groups than shards leave the last shards empty.
+    A null text is the empty one, and texts of any length count whole. A repeated row gets a slot each time.
+    Groups of equal size are dealt out by their digests. Rows without an id are left out, and other columns
+    are ignored. No rows give no rows, and fewer groups than shards leave the last shards empty.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive n_shards.")
@@ -49,6 +49,8 @@ def assign_shards(docs: DataFrame, *, capacity: int | None = None, n_shards: int
     groups = materialize(rows.groupBy("digest").agg(F.sum("size").alias("bytes")))
     histogram = [tuple(row) for row in groups.groupBy("bytes").count().collect()]
     placements = best_fit_decreasing(histogram, capacity or tight_capacity(histogram, n_shards))
+    if n_shards:
+        placements = levelled(placements, n_shards)
 
     ranked = number_rows(groups, "bytes", "digest", "rank").withColumn("page", F.expr(f"rank DIV {PAGE_GROUPS}"))
     homes = ranked.join(_quotas(docs.sparkSession, placements), ["bytes", "page"]).where("rank BETWEEN low AND high")
@@ -57,12 +59,14 @@ def assign_shards(docs: DataFrame, *, capacity: int | None = None, n_shards: int
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Write the texts as one Parquet file per shard, in slot order, into the new folder ``path``.
+    """Write the texts into the new folder ``path``, with a subfolder per shard.
 
+    A large shard is written by several tasks, and its files then follow each other in slot order by name.
     Rows that share an id are all written with the text that sorts last.
     """
     placed = assignment.select("doc_id", "shard", "slot").join(one_row_per_id(texts(docs)), "doc_id")
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def tight_capacity(histogram: Histogram, n_shards: int) -> int:

@@ -5,12 +5,14 @@ import zlib
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyarrow import parquet
 
 from gridlens.llm import jobs, sharding
-from gridlens.llm.best_fit import best_fit_decreasing, bins_used
-from gridlens.llm.sharding import assign_shards, write_shards
-from tests.llm.support import documents, odd_docs, table_rows
+from gridlens.llm.best_fit import best_fit_decreasing, levelled
+from gridlens.llm.sharding import assign_shards, tight_capacity, write_shards
+from tests.llm.support import documents, odd_docs, table_rows, very_long
 from tests.support import as_pandas, rows_of, sample_dir
 
 
@@ -28,6 +30,15 @@ def checked_loads(assignment, docs):
     return sorted(loads)
 
 
+def plain_best_fit(sizes, capacity):
+    loads = []
+    for size in sorted(sizes, reverse=True):
+        if fullest := max((load for load in loads if load + size <= capacity), default=0):
+            loads.remove(fullest)
+        loads.append(fullest + size)
+    return sorted(loads)
+
+
 @pytest.fixture
 def short_docs(monkeypatch):
     monkeypatch.setattr(sharding, "PAGE_GROUPS", 4)
@@ -50,7 +61,7 @@ def test_a_fixed_capacity_takes_as_many_shards_as_packing_in_one_place(spark, sh
     docs = documents(spark, short_docs)
     assignment = assign_shards(docs, capacity=2000)
     loads = checked_loads(assignment, short_docs)
-    assert loads[-1] <= 2000 and len(loads) == bins_used(best_fit_decreasing(Counter(groups.values()).items(), 2000))
+    assert loads == plain_best_fit(groups.values(), 2000)
 
     write_shards(docs, assignment, str(tmp_path / "shards"))
     files = [parquet.read_table(path).to_pydict() for path in tmp_path.glob("shards/shard=*/*.parquet")]
@@ -58,6 +69,31 @@ def test_a_fixed_capacity_takes_as_many_shards_as_packing_in_one_place(spark, sh
     assert sorted(row for file in files for row in zip(file["doc_id"], file["text"], strict=True)) == short_docs
 
 
+@pytest.mark.parametrize("n_docs", [25, 100, 241])
+def test_texts_of_equal_size_are_dealt_out_evenly(spark, n_docs):
+    docs = [(n, f"{n:04d}") for n in range(n_docs)]
+    in_turn = sorted(12 * len(docs[shard::24]) for shard in range(24))
+    assert checked_loads(assign_shards(documents(spark, docs), n_shards=24), docs) == in_turn
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([8, 9, 20, 21, 500]), min_size=1, max_size=200), st.integers(1, 24))
+def test_no_single_move_narrows_a_gap_between_levelled_shards(sizes, n_shards):
+    histogram = list(Counter(sizes).items())
+    placements = levelled(best_fit_decreasing(histogram, tight_capacity(histogram, n_shards)), n_shards)
+    shards = [[size for size, count, at in placements if at == n for _ in range(count)] for n in range(n_shards)]
+    assert sorted(sum(shards, [])) == sorted(sizes)
+    assert all(sum(shard) - size <= min(map(sum, shards)) for shard in shards for size in shard)
+
+
+@pytest.mark.usefixtures("small_pieces")
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, short_docs, tmp_path):
+    docs = documents(spark, [*short_docs, (1, very_long(seed=1))])
+    write_shards(docs, assign_shards(docs, n_shards=2), str(tmp_path / "shards"))
+    files = [parquet.read_table(path)["slot"].to_pylist() for path in sorted(tmp_path.glob("shards/shard=1/*.parquet"))]
+    assert len(files) > 4 and sum(files, []) == list(range(len(short_docs)))
+
+
 def test_few_or_no_documents(spark):
     docs = [(1, "a"), (2, "b")]
     assert checked_loads(assign_shards(documents(spark, docs), n_shards=24), docs) == [9, 9]
