@@ -1,9 +1,11 @@
 """Packing pieces of documents into training sequences, by best fit up a tree.
 
-The leaves each pack a random share of the pieces. A bin that is nearly full is final. The others move
-up to the parent, where they are the items of the next round of best fit.
+The leaves each pack a random share of the pieces. A bin that is nearly full is final. All others move
+up a level, where they are the items of the next round of best fit. A level has fewer nodes than the one
+below, unless its bins are too many for that. Rounds end at a single node, or once they stop saving sequences.
 """
 
+import math
 from functools import partial, reduce
 
 import numpy as np
@@ -19,6 +21,8 @@ from gridlens.runtime import materialize
 
 FAN_IN = 16
 NEARLY_FULL = 0.998
+# A round that saves less than this share of the sequences that it was given is the last.
+LEAST_SAVING = 1e-4
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, leaf_pieces: int = 4096) -> DataFrame:
@@ -26,26 +30,27 @@ def pack_pieces(pieces: DataFrame, capacity: int, leaf_pieces: int = 4096) -> Da
 
     ``pieces`` has ``doc_id``, ``piece`` and a positive ``length``, as from
     :func:`gridlens.llm.tokens.cut_pieces`. Other columns come along, except those named like the
-    two results. A node passes up its emptiest bins, with no more pieces than a leaf or a sequence can
-    hold, so every task's share is bounded. Every piece is placed, repeated ones each time, and equal
-    lengths in order of id. No rows give no rows.
+    two results. A leaf gets about ``leaf_pieces``, and no other node much more than ``FAN_IN`` times as many.
+    Every piece is placed, repeated ones each time, and equal lengths in order of id. No rows give no rows.
     """
     stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
-    widths = [max(1, -(-stored.count() // leaf_pieces))]
-    while widths[-1] > 1:
-        widths.append(-(-widths[-1] // FAN_IN))
-
-    leaf = f"pmod(xxhash64(row.doc_id, row.piece), {widths[0]})"
-    waiting = stored.selectExpr("row", f"{leaf} AS node", "0L AS sequence_id")
+    width, nodes_below, n_given = max(1, -(-stored.count() // leaf_pieces)), 0, math.inf
+    waiting = stored.selectExpr("row", "xxhash64(row.doc_id, row.piece) AS draw", "0L AS sequence_id")
     returns = f"{stored.schema.toDDL()}, sequence_id long, offset long, is_final boolean"
-    levels = []
-    for height, width in enumerate(widths):
-        pass_up = max(leaf_pieces, capacity) if width > 1 else 0
-        pack = partial(_pack_node, capacity=capacity, nodes_below=sum(widths[:height]), pass_up=pass_up)
-        levels.append(materialize(map_groups(waiting, ["node"], pack, returns)))
-        waiting = levels[-1].where("NOT is_final").selectExpr("row", f"node DIV {FAN_IN} AS node", "sequence_id")
-    placed = reduce(lambda lower, higher: lower.union(higher), levels)
-    return placed.where("is_final").select("row.*", "sequence_id", "offset")
+    placed = []
+    while True:
+        pack = partial(_pack_node, capacity=capacity, nodes_below=nodes_below)
+        level = materialize(map_groups(waiting.withColumn("node", F.pmod("draw", width)), ["node"], pack, returns))
+        n_bins, n_underfull, n_pieces = level.selectExpr(
+            "count_if(offset = 0)", "count_if(offset = 0 AND NOT is_final)", "count_if(NOT is_final)"
+        ).first()
+        if width == 1 or n_underfull < 2 or n_bins > (1 - LEAST_SAVING) * n_given:
+            break
+        placed.append(level.where("is_final"))
+        waiting = level.where("NOT is_final").selectExpr("row", "xxhash64(sequence_id) AS draw", "sequence_id")
+        nodes_below, n_given = nodes_below + width, n_underfull
+        width = math.ceil(max(width, n_pieces / leaf_pieces) / FAN_IN)
+    return reduce(lambda one, other: one.union(other), placed, level).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_node(group: pa.Table, capacity: int, nodes_below: int, pass_up: int) -> Columns:
+def _pack_node(group: pa.Table, capacity: int, nodes_below: int) -> Columns:
     keys = [(name, "ascending") for name in ("row.doc_id", "row.piece", "row.length", "sequence_id")]
     group = group.take(pc.sort_indices(group.flatten(), keys))
     lengths = vector(group.flatten(), "row.length")
@@ -75,16 +80,13 @@ def _pack_node(group: pa.Table, capacity: int, nodes_below: int, pass_up: int) -
         home = merged if merged.max() <= home.max() else home
 
     fill = _sums(home, lengths)
-    emptiest = np.argsort(fill, kind="stable")
-    is_final = fill >= NEARLY_FULL * capacity
-    is_final[emptiest[np.cumsum(np.bincount(home)[emptiest]) > pass_up]] = True
     order = np.argsort(home, kind="stable")
     home = home[order]
     return {
         "row": group["row"].take(order),
         "sequence_id": (nodes_below + scalar(group, "node")) << 32 | home,
         "offset": bounds_of(lengths[order])[:-1] - bounds_of(fill)[home],
-        "is_final": is_final[home],
+        "is_final": fill[home] >= NEARLY_FULL * capacity,
     }
 
 

@@ -32,8 +32,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     same ids if the tokenizer lowers case, drops white space, and lets no token span white space or
     run from a letter into punctuation.
 
-    A null or empty text is one piece with just ``end_id``. Invalid UTF-8 becomes U+FFFD. A repeated
-    row gives its pieces each time. Rows without an id are left out, and other columns are ignored.
+    A null or empty text is one piece with just ``end_id``. Invalid UTF-8 becomes U+FFFD, and texts of
+    any length are tokenised whole. A repeated row gives its pieces each time. Rows without an id are left
+    out, and other columns are ignored.
     """
     # Each worker keeps its own copy of a broadcast between tasks, and so the words that it has learnt.
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))

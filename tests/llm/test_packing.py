@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridlens.llm import jobs
+from gridlens.llm import jobs, packing
 from gridlens.llm.best_fit import best_fit_decreasing, bins_used
 from gridlens.llm.packing import assemble_sequences, pack_pieces
 from gridlens.llm.tokens import cut_pieces
-from tests.llm.support import documents, odd_docs, table_rows
+from tests.llm.support import documents, odd_docs, table_rows, very_long
 from tests.support import as_pandas, frame, rows_of, sample_dir
 
 
@@ -82,6 +83,20 @@ def test_a_deep_tree_packs_nearly_as_well_as_one_node(spark, lengths):
     assert count_valid_sequences(packed, 1000) <= 1.01 * best + 1
 
 
+def test_all_underfull_bins_get_another_round_and_a_parent_with_too_many_is_split(spark, monkeypatch):
+    monkeypatch.setattr(packing, "FAN_IN", 4)
+    pieces = spark.range(1600).selectExpr("id AS doc_id", "0 AS piece", "6L AS length")
+    per_node = pack_pieces(pieces, 10, leaf_pieces=50).groupBy(F.shiftright("sequence_id", 32)).count().collect()
+    assert sorted(node for node, _ in per_node) == list(range(32, 40))
+    assert sum(n for _, n in per_node) == 1600 and max(n for _, n in per_node) < 1.5 * 4 * 50
+
+
+def test_a_very_long_text_is_cut_and_packed_whole(spark):
+    docs = [(1, very_long(seed=1)), (2, "short")]
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in direct_pieces(docs, jobs.TOKENIZER_FILE, 4096)]
+    assert rows_of(jobs.packing_plan(documents(spark, docs)).drop("sequence_id", "offset")) == expected
+
+
 def test_no_documents(spark):
     assert rows_of(jobs.packing_plan(documents(spark, []))) == []
 
