@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.corpus import texts
 from gridlens.llm.toxicity_features import FOLDS, Lexicon
+from gridlens.models.boosting import in_fixed_order
 from gridlens.runtime import materialize
 
 # The first fold of the examples is kept from the trees, to calibrate on.
 GROWS_TREES = "fold > 0"
-TRAINING_PARTITIONS = 4
+CALIBRATION_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -40,18 +41,16 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 100_000,
-    max_terms: int = 20_000,
-    n_trees: int = 16,
-    max_depth: int = 3,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, n_trees: int = 16, max_depth: int = 3
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
-    At most ``max_examples`` distinct texts are used, drawn by their hash, and the lexicon has at most
-    ``max_terms`` terms. Labels that are null, or whose id is null or unknown, are ignored. Equal texts
-    count once, and as toxic if any label says so. Other columns are ignored. With no examples at all,
+    At most ``max_examples`` distinct texts are used, drawn by their hash, and each whole however long it is.
+    The lexicon keeps every term for which they give enough evidence. The model doesn't depend on how the
+    rows are partitioned.
+
+    A null text is the empty one. Labels that are null, or whose id is null or unknown, are ignored. Equal
+    texts count once, and as toxic if any label says so. Other columns are ignored. With no examples at all,
     every text scores 0.
     """
     docs = texts(docs)
@@ -66,11 +65,12 @@ def fit_toxicity(
         return ToxicityModel(base_rate or 0.0)
 
     examples = docs.join(F.broadcast(sample), "doc_id").withColumn("text", F.make_valid_utf8("text"))
-    lexicon = Lexicon.learn(examples, base_rate, max_terms)
-    measured = materialize(examples.select("label", "fold", _features(lexicon, F.col("fold"))))
+    lexicon = Lexicon.learn(examples, base_rate)
+    lot = F.xxhash64("text", "label").alias("_lot")
+    measured = materialize(examples.select(lot, "label", "fold", _features(lexicon, F.col("fold"))))
     booster = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, minInstancesPerNode=5, seed=1)
-    trees = booster.fit(measured.where(GROWS_TREES).coalesce(TRAINING_PARTITIONS))
-    calibration = _calibrate(trees.transform(measured.where(f"NOT {GROWS_TREES}")))
+    trees = booster.fit(in_fixed_order(measured.where(GROWS_TREES), max_examples))
+    calibration = calibrate(trees.transform(measured.where(f"NOT {GROWS_TREES}")))
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
@@ -82,10 +82,10 @@ def _features(lexicon: Lexicon, without_fold: Column) -> Column:
     return array_to_vector(measure(F.make_valid_utf8(F.coalesce("text", F.lit(""))), without_fold)).alias("features")
 
 
-def _calibrate(predicted: DataFrame) -> IsotonicRegressionModel:
+def calibrate(predicted: DataFrame) -> IsotonicRegressionModel:
     """Fit the trees' probability to the labels. One imagined example at each end keeps a tiny fit from being flat."""
     ends = predicted.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("int").alias("label"), array_to_vector(F.expr("array(1D - id, id)")).alias("probability")
     )
     regression = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-    return regression.fit(predicted.select("label", "probability").union(ends).coalesce(TRAINING_PARTITIONS))
+    return regression.fit(predicted.select("label", "probability").union(ends).coalesce(CALIBRATION_PARTITIONS))

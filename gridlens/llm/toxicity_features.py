@@ -63,8 +63,8 @@ class Lexicon:
     terms: pa.Table
 
     @staticmethod
-    def learn(examples: DataFrame, toxic_share: float, max_terms: int) -> "Lexicon":
-        """The terms that best tell the texts with ``label`` 1, which are ``toxic_share`` of all, from the others."""
+    def learn(examples: DataFrame, toxic_share: float) -> "Lexicon":
+        """All terms that tell the texts with ``label`` 1, which are ``toxic_share`` of all, from the others."""
 
         def evidence(texts: Column, toxic: Column) -> Column:
             share = F.try_divide(toxic, texts)
@@ -83,9 +83,7 @@ class Lexicon:
         by_term = tallies.repartition("length", "term").groupBy("length", "term")
         counted = by_term.agg(F.array(*without_each_fold).alias("counts"))
         telling = counted.withColumn("weights", F.transform("counts", weight)).where("array_max(weights) > 0")
-        overall = F.col("counts")[FOLDS]
-        best = telling.orderBy(evidence(overall.texts, overall.toxic).desc(), "length", "term").limit(max_terms)
-        return Lexicon(best.select("length", "term", "weights").toArrow())
+        return Lexicon(telling.select("length", "term", "weights").toArrow())
 
     def features(self, texts: pa.Array, folds: pa.Array) -> pa.Array:
         """An array of the ``FEATURES`` for each text, with the weights that leave out its fold."""

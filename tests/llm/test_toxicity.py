@@ -1,15 +1,21 @@
 """The toxicity classifier: its features, its held-out accuracy, and what it may not look at."""
 
+import math
+import random
 import zlib
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
+import regex
+from pyspark.ml.functions import array_to_vector
 
 from gridlens.llm import jobs
-from gridlens.llm.toxicity import fit_toxicity
-from gridlens.llm.toxicity_features import FEATURES, FOLDS, Lexicon
-from tests.llm.support import CLASHING_NAMES, documents, odd_docs, prose, table_rows, write_corpus
-from tests.support import as_pandas, frame, rows_of, sample_dir
+from gridlens.llm.corpus import load
+from gridlens.llm.toxicity import calibrate, fit_toxicity
+from gridlens.llm.toxicity_features import FEATURES, FOLDS, INSULTS, SECOND_PERSON, STYLE_PATTERNS, Lexicon
+from tests.llm.support import CLASHING_NAMES, documents, odd_docs, prose, table_rows, very_long, write_corpus
+from tests.support import as_pandas, assert_rows, frame, rows_of, sample_dir
 
 
 def labels(spark, rows):
@@ -19,7 +25,7 @@ def labels(spark, rows):
 def test_features_measure_tone(spark):
     # Rude sentences, and the insult "grobnik", are made up for the test.
     examples = [("grobnik" if n < 10 else "hello", int(n < 10), 0) for n in range(100)]
-    lexicon = Lexicon.learn(frame(spark, examples, "text string, label int, fold long"), 0.1, max_terms=99)
+    lexicon = Lexicon.learn(frame(spark, examples, "text string, label int, fold long"), 0.1)
     texts = ["You are an 1d10t, MORON!!", "idiot", "you", "Grobniks, grobnik.", "Grobniks, grobnik.", ""]
     rows = lexicon.features(pa.array(texts), pa.array([FOLDS] * 4 + [0, 0])).to_pylist()
     rude, insult, pronoun, learnt, own_fold, empty = (dict(zip(FEATURES, row, strict=True)) for row in rows)
@@ -32,6 +38,70 @@ def test_features_measure_tone(spark):
     assert not any(empty.values())
 
 
+def plain_words(text):
+    return [word.lower().strip("!?,.").translate(str.maketrans("01", "oi")) for word in text.split()]
+
+
+def plain_weight(term, length, examples, toxic_share):
+    marks = [label for text, label, _ in examples if term in [word[: length or None] for word in plain_words(text)]]
+    if not marks or fmean(marks) <= (1 + toxic_share) / 2:
+        return 0
+    expected = [len(marks) * (1 - toxic_share), len(marks) * toxic_share]
+    evidence = 2 * sum(math.log(marks.count(label) / expected[label]) for label in marks)
+    return (sum(marks) / (len(marks) + 1)) ** 2 if evidence >= 12 else 0
+
+
+def plain_features(text, examples, toxic_share):
+    words = plain_words(text)
+    n_words = max(len(words), 1)
+    sources = [[word in INSULTS for word in words]]
+    sources += [[plain_weight(word[: n or None], n, examples, toxic_share) for word in words] for n in (0, 5, 7)]
+    offence = [max(weights) for weights in zip(*sources, strict=True)]
+    pronouns = [place for place, word in enumerate(words) if word in SECOND_PERSON]
+    yield math.log1p(len(words))
+    for weights in (*sources, offence):
+        yield from (sum(map(bool, weights)), sum(weights), sum(weights) / n_words)
+    yield len(pronouns) / n_words
+    yield sum(max([0, *[weight / max(abs(place - at), 1) for at in pronouns]]) for place, weight in enumerate(offence))
+    for pattern in STYLE_PATTERNS.values():
+        yield sum(bool(regex.search(pattern, word)) for word in text.split()) / n_words
+
+
+def test_the_lexicon_and_the_features_equal_a_plain_loop(spark):
+    # The rude words are made up for the test.
+    chance, mild, rude = random.Random(1), "you Du well, FINE a.b.c 1d10t so?".split(), ["grobnik", "GR0BNIKS!", "Zarf"]
+    examples = [(" ".join(chance.choices(mild + rude * (n % 4 == 0), k=n % 9)), n % 4 == 0, n % 5) for n in range(99)]
+    examples = [(text, int(label), fold) for text, label, fold in [*examples, ("zarf", False, 0)]]
+    lexicon = Lexicon.learn(frame(spark, examples, "text string, label int, fold long").repartition(3), 0.25)
+    texts, _, folds = zip(*examples, strict=True)
+    measured = lexicon.features(pa.array(texts), pa.array(folds)).to_pylist()
+    for text, fold, features in zip(texts, folds, measured, strict=True):
+        others = [example for example in examples if example[2] != fold]
+        assert features == pytest.approx(list(plain_features(text, others, 0.25)))
+    assert any(features[FEATURES.index("terms_0_weight")] for features in measured)
+
+
+def test_the_lexicon_keeps_every_telling_term(spark):
+    examples = [(" ".join(f"x{n}" for n in range(25_000)) if n < 5 else "hello", int(n < 5), 0) for n in range(100)]
+    lexicon = Lexicon.learn(frame(spark, examples, "text string, label int, fold long"), 0.05)
+    assert lexicon.terms["length"].to_pylist().count(0) == 25_000
+
+
+def test_the_calibration_is_the_best_rising_fit_to_the_labels(spark):
+    chance = random.Random(2)
+    marks = [0, *[int(chance.random() < n / 40) for n in range(1, 40)], 1]
+    rows = [(n, marks[n], [1 - n / 40, n / 40]) for n in range(1, 40)]
+    predicted = frame(spark, rows, "n int, label int, p array<double>").withColumn("probability", array_to_vector("p"))
+    fitted = [max(min(fmean(marks[a : b + 1]) for b in range(n, 41)) for a in range(n + 1)) for n in range(1, 40)]
+    assert_rows(calibrate(predicted).transform(predicted).select("n", "score"), list(enumerate(fitted, start=1)))
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    docs, marks = (load(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
+    whole, scattered = jobs.score_toxicity(docs, marks), jobs.score_toxicity(docs.repartition(7), marks.repartition(3))
+    assert rows_of(whole.select("doc_id", "score")) == rows_of(scattered.select("doc_id", "score"))
+
+
 def test_held_out_documents_are_classified_well_in_every_language(spark):
     data_dir = sample_dir("sf0.1")
     scores = as_pandas(jobs.toxicity_scores(spark, data_dir), "doc_id")
@@ -62,7 +132,7 @@ def test_odd_rows_are_all_scored(spark):
     examples = [(100 + n, prose(20, seed=n) + (" hello" if n % 3 else " grobnik")) for n in range(150)]
     marks = [(doc_id, int("grobnik" in text)) for doc_id, text in examples]
     odd_marks = [(0, 0), (1, None), (None, 1), (999, 1), (2**62, 0), *marks[:5]]
-    docs = documents(spark, [*odd_docs(), *examples, *examples[:5]])
+    docs = documents(spark, [*odd_docs(), *examples, *examples[:5], (20, f"{very_long(seed=1)} grobnik")])
     model = fit_toxicity(docs, labels(spark, marks + odd_marks), max_examples=120, n_trees=3)
 
     scored = as_pandas(model.score(docs), "doc_id")
