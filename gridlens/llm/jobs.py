@@ -1,6 +1,6 @@
 """Each operator applied to a whole stored table, with the settings used in production.
 
-Results report on the texts by ids, counts and digests. Call the operators for the texts themselves.
+Results report on the texts by ids, counts and digests. The jobs named ``store_...`` write what training reads.
 """
 
 import os
@@ -15,11 +15,11 @@ from gridlens.llm.exact_dedup import exact_duplicates
 from gridlens.llm.hard_negatives import mine_hard_negatives
 from gridlens.llm.html_text import extract_text
 from gridlens.llm.lookup import Corpus
-from gridlens.llm.packing import pack_pieces
+from gridlens.llm.packing import assemble_sequences, pack_pieces
 from gridlens.llm.recompression import remove_repeated_windows
 from gridlens.llm.secret_ledger import SecretLedger
 from gridlens.llm.secret_rules import BASE_RULES
-from gridlens.llm.sharding import assign_shards
+from gridlens.llm.sharding import assign_shards, write_shards
 from gridlens.llm.simhash import near_duplicate_classes
 from gridlens.llm.spelling import count_words, group_variants, letter_runs
 from gridlens.llm.suffix_array import remove_repeated_passages
@@ -27,6 +27,7 @@ from gridlens.llm.tokens import cut_pieces
 from gridlens.llm.toxicity import fit_toxicity
 from gridlens.llm.unigram import unigram_scores
 from gridlens.runtime import output_folder
+from gridlens.sources.table import store
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -54,6 +55,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(load(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def store_sequences(spark: SparkSession, data_dir: str, output_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the training sequences, token ids included, to the table ``sequences``, and return them."""
+    packed = pack_pieces(_pieces(load(spark, data_dir, "documents"), tokenizer_dir), SEQUENCE_TOKENS)
+    return store(assemble_sequences(packed), f"{output_dir}/sequences")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the largest id with the same text, which is the one to keep."""
     return exact_duplicates(load(spark, data_dir, "documents"), keep="largest")
@@ -87,12 +94,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and how much of the most complete one."""
+    """Whether each document contains benchmark items, how many and which, and how much of the most complete one."""
     docs = load(spark, data_dir, "documents")
-    leaks = find_leaks(docs, load(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
+    found = find_leaks(docs, load(spark, data_dir, "benchmark")).groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.max("containment").alias("containment"),
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+    )
     report = texts(docs).join(found, "doc_id", "left").fillna({"n_items": 0, "containment": 0.0})
-    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", item_ids)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +116,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_shards(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the texts as :func:`balanced_shards` places them, into the new folder ``shards``."""
+    write_shards(load(spark, data_dir, "documents"), balanced_shards(spark, data_dir), f"{output_dir}/shards")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and its class of near duplicates."""
     classes = near_duplicate_classes(load(spark, data_dir, "documents"), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
@@ -155,8 +171,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs``, with a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, by_word=True)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -170,5 +185,10 @@ def variant_groups(occurrences: DataFrame) -> DataFrame:
     return group_variants(count_words(occurrences, VARIANT_MIN_LETTERS, VARIANT_MIN_COUNT), dominance=10)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, by_word=True)
+
+
 def _removal_report(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
