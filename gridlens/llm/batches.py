@@ -1,5 +1,6 @@
 """Running NumPy over the Arrow batches of a partition, in pieces of bounded size."""
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,12 +13,19 @@ from gridlens.operators.arrow import Batches, Columns, map_partitions
 # Working arrays take a few dozen times the bytes of the text that they describe.
 SLICE_BYTES = 2**21
 
+_END_OF_WORD = re.compile(rb"\s|\Z")
+
 
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], Columns], returns: str) -> DataFrame:
     """Apply ``function`` to each of the :func:`text_slices` of ``df``."""
     return map_partitions(df, lambda batches: map(function, text_slices(batches)), returns)
 
 
+def map_pieces(df: DataFrame, function: Callable[[pa.RecordBatch], Columns], overlap: int, returns: str) -> DataFrame:
+    """Apply ``function`` to each of the :func:`word_pieces` of ``df``."""
+    return map_partitions(df, lambda batches: map(function, word_pieces(text_slices(batches), overlap)), returns)
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes in their column ``text``. No row is cut."""
     for batch in batches:
@@ -26,6 +34,25 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.Record
             yield batch.slice(first, rows)
 
 
+def word_pieces(slices: Batches, overlap: int) -> Iterator[pa.RecordBatch]:
+    """The :func:`text_slices`, with any text that is longer than a slice cut up into batches of one row.
+
+    Each piece repeats the last ``overlap`` words of the one before, so every run of one word more lies in exactly
+    one. Adds each text's ``row`` in its slice, and as ``first_word`` the number of its words before the piece.
+    """
+    for batch in slices:
+        rows = batch.append_column("row", pa.array(np.arange(len(batch))))
+        rows = rows.append_column("first_word", pa.repeat(0, len(batch)))
+        # A text of that length always begins its slice.
+        if len(text := batch["text"][0].as_buffer()) > SLICE_BYTES:
+            others = {name: rows[name][:1] for name in rows.column_names}
+            for first_word, piece in _cut_words(text, overlap):
+                yield pa.record_batch(others | {"text": one_text(piece), "first_word": [first_word]})
+            rows = rows[1:]
+        if len(rows):
+            yield rows
+
+
 def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal neighbours starts, and its length."""
     opens = np.ones(len(values), dtype=bool)
@@ -57,3 +84,21 @@ def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`bytes_of`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def one_text(content: bytes) -> pa.Array:
+    """A string column with one value, whose bytes are not checked for being UTF-8."""
+    return pa.array([content]).view(pa.string())
+
+
+def _cut_words(text: pa.Buffer, overlap: int) -> Iterator[tuple[int, bytes]]:
+    """Pieces of more than ``overlap`` words each, unless the whole text has no more."""
+    words, first_word, start = [], 0, 0
+    while start < len(text):
+        end = _END_OF_WORD.search(text, start + SLICE_BYTES).start()
+        words, start = words + text[start:end].to_pybytes().split(), end
+        if (n_passed := len(words) - overlap) > 0:
+            yield first_word, b" ".join(words)
+            words, first_word = words[n_passed:], first_word + n_passed
+    if first_word == 0:
+        yield 0, b" ".join(words)

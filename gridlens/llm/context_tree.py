@@ -18,8 +18,8 @@ from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import bytes_of
-from gridlens.llm.lookup import Corpus
+from gridlens.llm.batches import bytes_of, one_text
+from gridlens.llm.lookup import KEY_SLICE_BYTES, Corpus, Keys
 from gridlens.runtime import materialize
 
 # This byte never occurs in UTF-8. It ends every text, and fills the context before its start.
@@ -39,7 +39,7 @@ def context_tree_scores(corpus: Corpus, depth: int = 4) -> DataFrame:
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must lie between 0 and {MAX_DEPTH}.")
-    grams_of = partial(_grams, depth=depth)
+    grams_of = partial(_grams_in_parts, depth=depth)
     counts = corpus.count_keys(grams_of, with_unseen=True)
     sums = corpus.sum_values(grams_of, materialize(gram_probabilities(counts, depth)))
     return sums.select(
@@ -68,6 +68,20 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     return decisions.join(mixed, "node").groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
 
 
+def _grams_in_parts(batch: pa.RecordBatch, depth: int) -> Keys:
+    """A very long text, which can only be the first, comes in pieces that each begin with their context."""
+    rows, first = np.arange(len(batch)), batch["text"][0].as_buffer()
+    if len(first) > KEY_SLICE_BYTES:
+        for start in range(0, len(first) + 1, KEY_SLICE_BYTES):
+            context = min(start, depth)
+            grams, _ = _grams(one_text(first[start - context : start + KEY_SLICE_BYTES].to_pybytes()), depth)
+            own = grams[context : context + KEY_SLICE_BYTES]
+            yield rows[:1], own, np.array([0, len(own)])
+        rows = rows[1:]
+    if len(rows):
+        yield rows, *_grams(batch["text"][rows[0] :], depth)
+
+
 def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = bytes_of(pc.ascii_lower(texts))
     margin = np.full(8, BORDER, dtype=np.uint8)

@@ -19,8 +19,10 @@ from gridlens.llm.corpus import one_row_per_id, texts
 from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
 from gridlens.runtime import materialize
 
-# Gives the 64-bit keys of some texts, at least one each, and the bounds of each text among them.
-KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Gives the 64-bit keys of a slice's texts in parts of bounded size. A part has the rows that it speaks for,
+# their keys, at least one each, and the bounds of each row among these. A very long text has several parts.
+Keys = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+KeysOf = Callable[[pa.RecordBatch], Keys]
 
 BLOCK_BYTES = 2**24
 # What a row takes in a block besides its text.
@@ -81,7 +83,7 @@ def _tally(batches: Batches, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some rows, and how often each occurs."""
     tallies = [np.empty((2, 0), dtype=np.int64)]
     for piece in text_slices(batches, KEY_SLICE_BYTES):
-        tallies.append(np.unique(keys_of(piece["text"])[0], return_counts=True))
+        tallies += [np.unique(keys, return_counts=True) for _, keys, _ in keys_of(piece)]
     keys, counts = np.hstack(tallies)
     index, distinct = pd.factorize(keys, sort=True)
     return distinct, np.bincount(index, counts).astype(np.int64)
@@ -97,13 +99,11 @@ def _add_up(block: pa.Table, keys_of: KeysOf, answers: pa.Table) -> pa.Table:
     values = np.append(vector(answers, "value"), 0.0)
     sums = []
     for piece in text_slices(block.to_batches(), KEY_SLICE_BYTES):
-        keys, bounds = keys_of(piece["text"])
-        index = known.get_indexer(keys)
-        columns = {
-            "doc_id": piece["doc_id"],
-            "n_keys": np.diff(bounds),
-            "n_found": np.add.reduceat(index >= 0, bounds[:-1], dtype=np.int64),
-            "total": np.add.reduceat(values[index], bounds[:-1]),
-        }
-        sums.append(pa.table(columns))
+        (n_keys, n_found), total = np.zeros((2, len(piece)), dtype=np.int64), np.zeros(len(piece))
+        for rows, keys, bounds in keys_of(piece):
+            index = known.get_indexer(keys)
+            n_keys[rows] += np.diff(bounds)
+            n_found[rows] += np.add.reduceat(index >= 0, bounds[:-1], dtype=np.int64)
+            total[rows] += np.add.reduceat(values[index], bounds[:-1])
+        sums.append(pa.table({"doc_id": piece["doc_id"], "n_keys": n_keys, "n_found": n_found, "total": total}))
     return pa.concat_tables(sums)

@@ -17,7 +17,6 @@ anchor has several contexts, as at the edge of a shared passage, are windows com
 
 import math
 from dataclasses import dataclass, fields
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +60,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     """
     docs = texts_by_id(docs)
     suspects = _compare_symbols(docs, width).where("proven OR doubtful").select("doc_id", "start", "size", "proven")
-    windows = compare_names(
-        with_ranges(docs, suspects), partial(_suspect_windows, width=width), ["high", "low"], "proven boolean"
-    )
+    windows = compare_names(with_ranges(docs, suspects), _suspect_windows, width, ["high", "low"], "proven boolean")
     return strike_windows(docs, windows.where("proven OR earlier"), width)
 
 
@@ -131,11 +128,7 @@ def recompress(tokens: np.ndarray, bounds: np.ndarray) -> Symbols:
 def _compare_symbols(docs: DataFrame, width: int) -> DataFrame:
     """Each symbol's range of windows: ``proven`` by an earlier equal, or ``doubtful`` if its contexts vary."""
     symbols = map_bundles(
-        docs,
-        partial(_telling_symbols, width=width),
-        ["name", "context"],
-        _compare_in_bundle,
-        "proven boolean, doubtful boolean",
+        docs, _telling_symbols, width, ["name", "context"], _compare_in_bundle, "proven boolean, doubtful boolean"
     )
     order = Window.partitionBy("name").orderBy("context", "doc_id", "start")
     namesakes = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -211,7 +204,7 @@ def _choose_anchors(symbols: Symbols, n_words: int, width: int) -> np.ndarray:
 def _suspect_windows(batch: pa.RecordBatch, width: int) -> Columns:
     """The ranges that symbols have ``proven`` to be repeats, and the other suspect windows singly."""
     words = Words.of(batch["text"])
-    ranges = read_ranges(batch, words)
+    ranges = read_ranges(batch, words, width)
     proven = cover(len(words), ranges["start"][ranges["proven"]], ranges["size"][ranges["proven"]])
     doubtful = np.flatnonzero(cover(len(words), ranges["start"], ranges["size"]) & ~proven)
     proven_starts, proven_sizes = stretches(proven, np.repeat(np.arange(len(batch)), words.counts))

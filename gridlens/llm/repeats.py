@@ -2,7 +2,8 @@
 
 A *window* is a fixed number of consecutive words of one document. It is a repeat if the same words
 start earlier: in a document with a smaller id, or further left in the same one. Windows travel as
-*ranges*: ``size`` windows of ``doc_id``, the first of which starts at word ``start``.
+*ranges*: ``size`` windows of ``doc_id``, the first of which starts at word ``start``. A very long
+text is worked through in pieces that overlap by just less than a window, and is always cut alike.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,7 +15,7 @@ from pyarrow import compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import binary_column, bounds_of, equal_runs, map_texts, text_slices
+from gridlens.llm.batches import binary_column, bounds_of, equal_runs, map_texts, text_slices, word_pieces
 from gridlens.llm.corpus import one_row_per_id, texts
 from gridlens.llm.words import Words
 from gridlens.operators.arrow import Batches, Columns, bundles, map_partitions, vector
@@ -22,6 +23,9 @@ from gridlens.operators.arrow import Batches, Columns, bundles, map_partitions,
 # A task compares this many ranges among themselves before it sends them on.
 BUNDLE_ROWS = 2**19
 
+# Gives the ranges of a piece of the documents, for windows of a width.
+NameRanges = Callable[[pa.RecordBatch, int], Columns]
+
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """The texts, shuffled once. Every later join to them within one query reuses that shuffle."""
@@ -30,18 +34,19 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 def map_bundles(
     docs: DataFrame,
-    name_ranges: Callable[[pa.RecordBatch], Columns],
+    name_ranges: NameRanges,
+    width: int,
     names: Sequence[str],
     compare: Callable[[Columns], Columns],
     extra: str,
 ) -> DataFrame:
     """Let each task ``compare`` bundles of its own ranges, which come sorted by ``names`` and then by place.
 
-    ``name_ranges`` gives the ranges of a slice of ``docs``. ``compare`` returns them with the columns ``extra``.
+    ``compare`` returns them with the columns ``extra``.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
-        named = (pa.record_batch(name_ranges(piece)) for piece in text_slices(batches))
+        named = (pa.record_batch(name_ranges(piece, width)) for piece in word_pieces(text_slices(batches), width - 1))
         for bundle in bundles(named, BUNDLE_ROWS):
             ordered = bundle.combine_chunks().sort_by([(key, "ascending") for key in (*names, "doc_id", "start")])
             yield compare({name: vector(ordered, name) for name in ordered.column_names})
@@ -57,16 +62,14 @@ def equals_previous(*columns: np.ndarray) -> np.ndarray:
     return equal
 
 
-def compare_names(
-    docs: DataFrame, name_ranges: Callable[[pa.RecordBatch], Columns], names: Sequence[str], extra: str
-) -> DataFrame:
+def compare_names(docs: DataFrame, name_ranges: NameRanges, width: int, names: Sequence[str], extra: str) -> DataFrame:
     """Tell for each range whether one of equal ``names`` lies ``earlier``, and whether any other ``shares`` them.
 
-    ``name_ranges`` gives the ranges of a slice of ``docs``, with the columns ``names`` and ``extra``.
+    ``name_ranges`` gives the ranges with the columns ``names`` and ``extra``.
     Of equal names in a bundle only the earliest goes to its name's partition, so no name is a hot key.
     """
     compare = partial(_compare_locally, names=names)
-    ranges = map_bundles(docs, name_ranges, names, compare, f"{extra}, earlier boolean, shares boolean")
+    ranges = map_bundles(docs, name_ranges, width, names, compare, f"{extra}, earlier boolean, shares boolean")
     order = Window.partitionBy(*names).orderBy("doc_id", "start")
     earlier = F.col("earlier") | (F.row_number().over(order) > 1)
     shares = F.col("shares") | earlier | F.lead("doc_id").over(order).isNotNull()
@@ -80,18 +83,22 @@ def with_ranges(docs: DataFrame, ranges: DataFrame, how: str = "inner") -> DataF
     return docs.join(listed, "doc_id", how)
 
 
-def read_ranges(batch: pa.RecordBatch, words: Words) -> dict[str, np.ndarray]:
-    """The fields of a slice's ``ranges``, with ``start`` counted through all of its texts."""
-    flat = batch["ranges"].flatten()
+def read_ranges(piece: pa.RecordBatch, words: Words, width: int) -> dict[str, np.ndarray]:
+    """The fields of the ``ranges`` as far as they lie in a piece, with ``start`` counted through all of its texts."""
+    flat = piece["ranges"].flatten()
     fields = {field.name: flat.field(field.name).to_numpy(zero_copy_only=False) for field in flat.type}
-    per_text = pc.list_value_length(batch["ranges"]).fill_null(0).to_numpy()
-    return fields | {"start": fields["start"] + np.repeat(words.bounds[:-1], per_text)}
+    text = np.repeat(np.arange(len(piece)), pc.list_value_length(piece["ranges"]).fill_null(0))
+    start = fields["start"] - vector(piece, "first_word")[text]
+    start, end = np.maximum(start, 0), np.minimum(start + fields["size"], words.counts[text] - width + 1)
+    fields |= {"start": start + words.bounds[text], "size": end - start}
+    return {name: values[end > start] for name, values in fields.items()}
 
 
-def locate(batch: pa.RecordBatch, words: Words, positions: np.ndarray) -> Columns:
-    """``doc_id`` and ``start`` of words that are numbered through a slice."""
+def locate(piece: pa.RecordBatch, words: Words, positions: np.ndarray) -> Columns:
+    """``doc_id`` and ``start`` of words that are numbered through a piece."""
     text = words.text_at(positions)
-    return {"doc_id": vector(batch, "doc_id")[text], "start": positions - words.bounds[text]}
+    start = positions - words.bounds[text] + vector(piece, "first_word")[text]
+    return {"doc_id": vector(piece, "doc_id")[text], "start": start}
 
 
 def cover(length: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -113,8 +120,8 @@ def strike_windows(docs: DataFrame, repeated: DataFrame, width: int) -> DataFram
     words) and ``text``: the words that are left, joined by single spaces.
     """
     return map_texts(
-        with_ranges(docs, repeated.select("doc_id", "start", "size"), "left"),
-        partial(_strike, width=width),
+        with_ranges(docs, repeated.selectExpr("doc_id", "start", f"size + {width - 1} AS size"), "left"),
+        _strike,
         "doc_id long, n_words long, n_removed long, removed array<struct<start: long, size: long>>, text binary",
     ).withColumn("text", F.col("text").cast("string"))
 
@@ -126,18 +133,25 @@ def _compare_locally(columns: Columns, names: Sequence[str]) -> Columns:
     return columns | routes | {"earlier": earlier, "shares": earlier | np.roll(earlier, -1)}
 
 
-def _strike(batch: pa.RecordBatch, width: int) -> Columns:
-    words = Words.of(batch["text"])
-    ranges = read_ranges(batch, words)
-    gone = cover(len(words), ranges["start"], ranges["size"] + width - 1)
-    starts, sizes = stretches(gone, np.repeat(np.arange(len(batch)), words.counts))
-    removed = pa.StructArray.from_arrays([locate(batch, words, starts)["start"], sizes], ["start", "size"])
-    word_bytes = np.diff(words.edges)
-    kept = binary_column(words.data[np.repeat(~gone, word_bytes)], bounds_of(word_bytes * ~gone)[words.bounds])
+def _strike(batch: pa.RecordBatch) -> Columns:
+    """Here the ranges are of single words."""
+    (n_words, n_kept_bytes), masks, kept = np.zeros((2, len(batch)), dtype=np.int64), [], []
+    for piece in word_pieces([batch], overlap=0):
+        words, rows = Words.of(piece["text"]), vector(piece, "row")
+        ranges, word_bytes = read_ranges(piece, words, width=1), np.diff(words.edges)
+        masks.append(cover(len(words), ranges["start"], ranges["size"]))
+        kept.append(words.data[np.repeat(~masks[-1], word_bytes)])
+        n_words[rows] += words.counts
+        n_kept_bytes[rows] += np.diff(bounds_of(word_bytes * ~masks[-1])[words.bounds])
+
+    text_of = np.repeat(np.arange(len(batch), dtype=np.int32), n_words)
+    starts, sizes = stretches(np.concatenate(masks), text_of)
+    removed = pa.StructArray.from_arrays([starts - bounds_of(n_words)[text_of[starts]], sizes], ["start", "size"])
+    per_text = np.searchsorted(starts, bounds_of(n_words))
     return {
         "doc_id": batch["doc_id"],
-        "n_words": words.counts,
-        "n_removed": np.diff(bounds_of(gone)[words.bounds]),
-        "removed": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), removed),
-        "text": pc.binary_slice(kept, 0, -1),
+        "n_words": n_words,
+        "n_removed": np.diff(bounds_of(sizes)[per_text]),
+        "removed": pa.ListArray.from_arrays(per_text, removed),
+        "text": pc.binary_slice(binary_column(np.concatenate(kept), bounds_of(n_kept_bytes)), 0, -1),
     }

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import enumerate_each, map_texts
+from gridlens.llm.batches import enumerate_each, map_texts, word_pieces
 from gridlens.llm.corpus import texts
 from gridlens.llm.salting import join_crowded
 from gridlens.llm.words import Words, hash_all
@@ -69,6 +69,14 @@ def covering_masks(radius: int) -> list[int]:
 
 
 def _simhash(batch: pa.RecordBatch, width: int) -> Columns:
+    leads = np.zeros((len(batch), BITS), dtype=np.int64)
+    for piece in word_pieces([batch], width - 1):
+        leads[vector(piece, "row")] += _count_votes(piece, width)
+    return {"doc_id": batch["doc_id"], "fingerprint": np.packbits(leads > 0, bitorder="little").view("<i8")}
+
+
+def _count_votes(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """For each text and bit, by how many the shingles that have it set outnumber the others."""
     words = Words.of(batch["text"], fold_case=True)
     n_shingles = np.maximum(words.counts - width + 1, words.counts > 0)
     text, place = enumerate_each(n_shingles)
@@ -80,8 +88,7 @@ def _simhash(batch: pa.RecordBatch, width: int) -> Columns:
         np.bincount(text * 256 + byte, minlength=len(batch) * 256).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
-    majority = np.packbits(2 * np.hstack(votes) > n_shingles[:, None], bitorder="little")
-    return {"doc_id": batch["doc_id"], "fingerprint": majority.view("<i8")}
+    return 2 * np.hstack(votes) - n_shingles[:, None]
 
 
 def _tiles(prints: DataFrame, masks: list[int], chunk_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import equal_runs, map_texts, text_slices
+from gridlens.llm.batches import equal_runs, map_pieces, text_slices
 from gridlens.llm.repeats import compare_names, locate, read_ranges, stretches, strike_windows, texts_by_id, with_ranges
 from gridlens.llm.words import Words, slide
 from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
@@ -38,11 +38,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: i
         raise ValueError("seed_words must be positive and less than min_words.")
     lengths = {"width": min_words, "seed": seed_words}
     docs = texts_by_id(docs)
-    minimisers = compare_names(docs, partial(_minimisers, **lengths), ["name"], "lead int")
+    minimisers = compare_names(docs, partial(_minimisers, seed=seed_words), min_words, ["name"], "lead int")
     shared = with_ranges(docs, minimisers.where("shares").select("doc_id", "start", "size", "lead"))
-    suffixes = map_texts(
-        shared, partial(_cut_suffixes, width=min_words), "doc_id long, start int, lead int, left binary, suffix binary"
-    )
+    cut = partial(_cut_suffixes, width=min_words)
+    suffixes = map_pieces(shared, cut, min_words - 1, "doc_id long, start int, lead int, left binary, suffix binary")
     order = ["suffix", "doc_id", "start"]
     suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     matches = map_partitions(
@@ -71,7 +70,7 @@ def _minimisers(batch: pa.RecordBatch, width: int, seed: int) -> Columns:
 
 def _cut_suffixes(batch: pa.RecordBatch, width: int) -> Columns:
     words = Words.of(batch["text"])
-    ranges = read_ranges(batch, words)
+    ranges = read_ranges(batch, words, width)
     start, middle = ranges["start"], ranges["start"] + ranges["lead"]
     # A space after every word keeps suffixes with the same first words together in byte order.
     return locate(batch, words, start) | {

@@ -5,8 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.lookup import Corpus
+from gridlens.llm.batches import bounds_of, word_pieces
+from gridlens.llm.lookup import Corpus, Keys
 from gridlens.llm.words import Words
+from gridlens.operators.arrow import vector
 
 END_OF_TEXT = 0
 
@@ -29,7 +31,10 @@ def unigram_scores(corpus: Corpus) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts, fold_case=True)
-    keys = np.insert(words.hashes().view(np.int64), words.bounds[1:], END_OF_TEXT)
-    return keys, words.bounds + np.arange(len(words.bounds))
+def _tokens(batch: pa.RecordBatch) -> Keys:
+    for piece in word_pieces([batch], overlap=0):
+        words = Words.of(piece["text"], fold_case=True)
+        # Order makes no difference, so a text's first piece brings its end.
+        has_end = vector(piece, "first_word") == 0
+        keys = np.insert(words.hashes().view(np.int64), words.bounds[1:][has_end], END_OF_TEXT)
+        yield vector(piece, "row"), keys, words.bounds + bounds_of(has_end)

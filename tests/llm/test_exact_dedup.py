@@ -8,7 +8,7 @@ import pytest
 from gridlens.llm import jobs
 from gridlens.llm.definitions import EXACT_COPIES_SQL
 from gridlens.llm.exact_dedup import exact_duplicates
-from tests.llm.support import documents, lowered, odd_docs, sql_rows
+from tests.llm.support import documents, lowered, odd_docs, sql_rows, very_long
 from tests.support import rows_of, sample_dir
 
 
@@ -17,7 +17,8 @@ from tests.support import rows_of, sample_dir
 def test_groups_are_whole_across_batches_and_partitions(spark, keep):
     crowd = [(100 + n, "The same, again and AGAIN" if n % 2 else f"{'same start ' * 9}{n % 40}") for n in range(200)]
     repeated_rows = [(500, "twice")] * 20 + [(501, "one id"), (501, "two texts")]
-    docs = [*odd_docs(), *crowd, *repeated_rows]
+    long_texts = [(600 + n, very_long(seed=1) + ending) for n, ending in enumerate("aAb")]
+    docs = [*odd_docs(), *crowd, *repeated_rows, *long_texts]
     groups = defaultdict(list)
     for doc_id, text in docs:
         groups[lowered(text)].append(doc_id)

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from gridlens.llm import jobs
 from gridlens.llm.context_tree import context_tree_scores, gram_probabilities
 from gridlens.llm.lookup import Corpus
 from gridlens.llm.unigram import unigram_scores
-from tests.llm.support import documents, lowered, odd_docs, table_rows, words_of, write_corpus
+from tests.llm.support import documents, lowered, odd_docs, table_rows, very_long, words_of, write_corpus
 from tests.support import as_pandas, assert_rows, frame, rows_of, sample_dir
 
 
@@ -76,6 +77,19 @@ def test_unigram_scores_of_odd_texts(spark):
     assert_rows(unigram_scores(corpus), unigram_rows(odd_docs(), lambda doc_id: doc_id not in (4, 10)))
 
 
+def test_a_very_long_text_scores_as_if_it_were_taken_whole(spark):
+    docs = [(1, very_long(seed=1)), (2, "w1 w2")]
+    corpus = Corpus.of(documents(spark, docs), F.lit(True))
+    assert_rows(unigram_scores(corpus), unigram_rows(docs, lambda doc_id: True))
+
+    streams = [b"\xff" + text.encode() + b"\xff" for _, text in docs]
+    grams = [Counter(byte << 8 | before for before, byte in pairwise(stream)) for stream in streams]
+    counts = frame(spark, sum(grams, Counter()).items(), "key long, count long")
+    values = dict(gram_probabilities(counts, depth=1).collect())
+    expected = [(n + 1, own.total(), sum(values[key] * own[key] for key in own)) for n, own in enumerate(grams)]
+    assert_rows(context_tree_scores(corpus, depth=1).drop("bits_per_byte"), expected)
+
+
 def test_with_nothing_to_learn_from_every_byte_costs_eight_bits(spark):
     scores = context_tree_scores(Corpus.of(documents(spark, odd_docs()), F.lit(False)), depth=1)
     expected = sorted((doc_id, len((text or "").encode()) + 1, 8.0) for doc_id, text in odd_docs())

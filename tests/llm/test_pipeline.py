@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gridlens.llm.corpus import SCHEMAS
 from gridlens.runtime import materialize
-from tests.llm.support import CLASHING_NAMES, odd_docs, prose, write_corpus
+from tests.llm.support import CLASHING_NAMES, odd_docs, prose, very_long, write_corpus
 from tests.support import frame, rows_of
 
 ITEM = prose(30, seed=900)
@@ -29,7 +29,7 @@ def data_dir(tmp_path_factory):
 
 
 def test_each_stage_drops_its_own_cases_and_copes_with_odd_rows(spark, data_dir):
-    rows = set(full_rows([*CLEAN, *TOXIC, *PLANTED, *odd_docs()]))
+    rows = set(full_rows([*CLEAN, *TOXIC, *PLANTED, *odd_docs(), (500, very_long(seed=903))]))
     dropped = {
         "toxicity": {doc_id for doc_id, _ in TOXIC},
         "exact_dedup": {100, 0, 3},

@@ -1,11 +1,13 @@
 """Splitting and hashing words as arrays, against doing so one text at a time."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridlens.llm.batches import text_slices
+from gridlens.llm.batches import text_slices, word_pieces
 from gridlens.llm.words import Words, slide
 from gridlens.operators.arrow import whole_groups
 from tests.llm.support import lowered, words_of
@@ -37,6 +39,19 @@ def test_slices_keep_every_row_whole():
     assert sum(pieces, []) == texts and len(pieces) > 2
 
 
+@settings(deadline=None)
+@given(st.text("ab \n\x0b\x1c", max_size=60), st.integers(1, 4))
+def test_every_window_of_a_long_text_lies_in_exactly_one_piece(text, width):
+    def windows(words, first=0):
+        return [(first + start, words[start : start + width]) for start in range(max(len(words) - width + 1, 1))]
+
+    with mock.patch("gridlens.llm.batches.SLICE_BYTES", 5):
+        batches = list(word_pieces([pa.record_batch({"text": [text, "z"]})], width - 1))
+    *pieces, last = [row for batch in batches for row in batch.to_pylist()]
+    found = [window for piece in pieces for window in windows(words_of(piece["text"]), piece["first_word"])]
+    assert found == windows(words_of(text)) and last == {"text": "z", "row": 1, "first_word": 0}
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(-3, 3), min_size=1), st.integers(1, 4))
 def test_groups_are_never_parted(keys, batch_rows):
