@@ -5,8 +5,9 @@ the least hash. Equal windows choose the same place in themselves, so every repe
 suffixes that agree for some words to the right and for the rest of a window to the left.
 
 A first pass over the seeds drops the suffixes that have no equal. The others are cut off where their
-windows end, and sorted by their text. Common prefixes of neighbours then give the matches to the
-right, and those of the reversed words before them the matches to the left.
+windows end, and sorted by their seed's hash and then by their text. Common prefixes of neighbours then
+give the matches to the right, and those of the reversed words before them the matches to the left.
+The sort's ranges are cut on hashes and places alone, so the sample that Spark draws for them holds no text.
 """
 
 from collections.abc import Iterator
@@ -36,17 +37,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, seed_words: i
     """
     if not 0 < seed_words < min_words:
         raise ValueError("seed_words must be positive and less than min_words.")
-    lengths = {"width": min_words, "seed": seed_words}
     docs = texts_by_id(docs)
     minimisers = compare_names(docs, partial(_minimisers, seed=seed_words), min_words, ["name"], "lead int")
     shared = with_ranges(docs, minimisers.where("shares").select("doc_id", "start", "size", "lead"))
     cut = partial(_cut_suffixes, width=min_words)
     suffixes = map_pieces(shared, cut, min_words - 1, "doc_id long, start int, lead int, left binary, suffix binary")
-    order = ["suffix", "doc_id", "start"]
-    suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    seeded = suffixes.withColumn("seed", F.xxhash64(F.substring_index(F.col("suffix").cast("string"), " ", seed_words)))
+    ranged = seeded.repartitionByRange("seed", F.xxhash64("suffix"), "doc_id", "start")
+    suffix_array = ranged.sortWithinPartitions("seed", "suffix", "doc_id", "start")
     matches = map_partitions(
-        suffix_array.select("doc_id", "start", "lead", F.concat("left", "suffix").alias("text")),
-        partial(_match_neighbours, **lengths),
+        suffix_array.select("seed", "doc_id", "start", "lead", F.concat("left", "suffix").alias("text")),
+        partial(_match_neighbours, width=min_words, seed=seed_words),
         "doc_id long, start int, size int, open_window binary",
     )
     is_decided = F.col("open_window").isNull()
@@ -108,8 +109,8 @@ def _match_neighbours(batches: Batches, width: int, seed: int) -> Iterator[Colum
             is_first[suffix_start[rows[first]] - reach] = True
 
         row_of = np.repeat(np.arange(len(block)), words.counts)
-        seed_class = np.cumsum(rightwards < seed)
-        undecided = np.flatnonzero(is_first & np.isin(seed_class, seed_class[[0, -1]])[row_of])
+        seeds = vector(block, "seed")
+        undecided = np.flatnonzero(is_first & ((seeds == seeds[0]) | (seeds == seeds[-1]))[row_of])
         repeated, sizes = stretches(is_window & ~is_first, row_of)
         positions = np.concatenate([undecided, repeated])
         yield {
