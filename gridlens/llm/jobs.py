@@ -99,11 +99,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_leaks(docs, load(spark, data_dir, "benchmark")).groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
         F.max("containment").alias("containment"),
-        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.concat_ws(",", F.sort_array(F.collect_list("item_id")).cast("array<string>")).alias("items"),
     )
-    report = texts(docs).join(found, "doc_id", "left").fillna({"n_items": 0, "containment": 0.0})
-    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
-    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", item_ids)
+    report = texts(docs).join(found, "doc_id", "left").fillna({"n_items": 0, "containment": 0.0, "items": ""})
+    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "items")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,6 @@ def test_the_job_reports_on_every_document(spark):
     data_dir = sample_dir("sf0.01")
     docs = table_rows(data_dir, "documents", "doc_id", "text")
     leaks = brute_force(docs, table_rows(data_dir, "benchmark"))
-    held = {doc_id: [item_id for holder, item_id, _ in leaks if holder == doc_id] for doc_id, _ in docs}
+    held = {doc_id: [str(item_id) for holder, item_id, _ in leaks if holder == doc_id] for doc_id, _ in docs}
     report = jobs.benchmark_leaks(spark, data_dir).drop("containment")
-    assert leaks and rows_of(report) == sorted((doc_id, bool(ids), len(ids), ids) for doc_id, ids in held.items())
+    assert leaks and rows_of(report) == sorted((doc, bool(ids), len(ids), ",".join(ids)) for doc, ids in held.items())

@@ -21,9 +21,10 @@ def brute_force(rows, every):
         scores = {other: sum(a * b for a, b in zip(vectors[anchor], vectors[other], strict=False)) for other in vectors}
         ranked = sorted(set(vectors) - {anchor}, key=lambda other, scores=scores: (-scores[other], other))
         for positive in [other for other in ranked if labels[other] == labels[anchor]][:5]:
-            window = [other for other in ranked if 50 * scores[positive] <= 100 * scores[other] <= 95 * scores[positive]]
+            aim = scores[positive]
+            window = [other for other in ranked if 50 * aim <= 100 * scores[other] <= 95 * aim]
             negatives = [other for other in window if labels[other] != labels[anchor]][:3]
-            triples += [(anchor, positive, n + 1, bad, scores[positive], scores[bad]) for n, bad in enumerate(negatives)]
+            triples += [(anchor, positive, n + 1, other, aim, scores[other]) for n, other in enumerate(negatives)]
     return sorted(triples)
 
 
