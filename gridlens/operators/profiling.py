@@ -21,8 +21,8 @@ def moments(column: str, suffix: str) -> list[Column]:
     return [F.count(column).alias("n"), *[measure(column).alias(f"{name}_{suffix}") for name, measure in named.items()]]
 
 
-def describe(df: DataFrame, keys: Sequence[str], column: str, row_id: str, suffix: str) -> DataFrame:
-    """The :func:`moments` and exact, linearly interpolated quartiles of each series.
+def describe(df: DataFrame, keys: Sequence[str], column: str, row_id: str, suffix: str, *also: Column) -> DataFrame:
+    """The :func:`moments` and exact, linearly interpolated quartiles of each series, beside any other aggregates.
 
     Nulls are not counted, but a series of nulls still gets its row. ``row_id`` is unique within a
     series and breaks ties. Values are ranked by a distributed sort, because ``percentile`` would
@@ -40,7 +40,7 @@ def describe(df: DataFrame, keys: Sequence[str], column: str, row_id: str, suffi
 
     *leading, maximum = moments(column, suffix)
     quartiles = [quantile(share).alias(f"{name}_{suffix}") for name, share in QUARTILES.items()]
-    return ranked.groupBy(*keys).agg(*leading, *quartiles, maximum)
+    return ranked.groupBy(*keys).agg(*leading, *quartiles, maximum, *also)
 
 
 def approximate_quantiles(

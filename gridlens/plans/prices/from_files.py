@@ -34,15 +34,14 @@ def price_forecast_from_files(
 ) -> DataFrame:
     """Read the price files, find each area's season, train, forecast from the cutoff on, and score.
 
-    Writes the tables ``prices``, ``rejected_price_lines``, ``profiles`` (statistics and period),
+    Writes the tables ``prices``, ``rejected_price_lines``, ``profiles`` (statistics, scaler and period),
     ``forecasters`` (weights, scaler and the one-step ``validation_rmse`` of scaled prices),
     ``forecasts`` and ``scores``.
     """
     folder = output_folder(spark, output_dir)
     prices = price_ingest_files(spark, data_dir, folder).where(F.col(PRICE).isNotNull()).drop("file_id")
     profiles = store(_profiles(prices, cutoff), f"{folder}/profiles")
-    areas = materialize(_area_parameters(prices, profiles, horizon, cutoff))
-    areas = areas.where(F.col("n_train") >= min_training_prices)
+    areas = _area_parameters(profiles, horizon).where(F.col("n_train") >= min_training_prices)
 
     forecasters = store(_fit(prices, areas, horizon, cutoff), f"{folder}/forecasters")
     paths = SEASONAL_FORECASTER.forecast(forecasters, ["area_id", *BOUNDS]).withColumn(PREDICTED, unscale("predicted"))
@@ -53,23 +52,23 @@ def price_forecast_from_files(
 
 
 def _profiles(prices: DataFrame, cutoff: datetime) -> DataFrame:
-    """Statistics of all prices, and the period of the training prices, which alone may shape the model."""
+    """Statistics of all prices, and the scaler and period of the training prices, which alone may shape the model."""
     training = prices.where(up_to(cutoff))
     slots = training.groupBy("area_id", slot_of("ts", PRICE_STEP).alias("slot")).agg(F.avg(PRICE).alias(PRICE))
     seasons = detect_seasonality(slots, AREA, F.col("slot"), F.col(PRICE)).drop("n")
-    return describe(prices, AREA, PRICE, row_id="ts", suffix="price").join(seasons, "area_id", "left")
+    training_mean = F.avg(F.when(up_to(cutoff), F.col(PRICE))).alias("train_mean")
+    scaler = F.struct(*scaler_columns(PRICE, up_to(cutoff)), training_mean).alias("scaler")
+    return describe(prices, AREA, PRICE, "ts", "price", scaler).join(seasons, "area_id", "left")
 
 
-def _area_parameters(prices: DataFrame, profiles: DataFrame, horizon: int, cutoff: datetime) -> DataFrame:
+def _area_parameters(profiles: DataFrame, horizon: int) -> DataFrame:
     """Each area's scaler, its scaled training mean, and how many steps its seasonal input looks back.
 
     That is the first multiple of the period to span the horizon, so the input is always an observed price.
     """
-    training_mean = F.avg(F.when(up_to(cutoff), F.col(PRICE))).alias("train_mean")
-    scalers = prices.groupBy("area_id").agg(*scaler_columns(PRICE, up_to(cutoff)), training_mean)
     period = F.when(F.col("is_seasonal"), F.col("period_steps")).otherwise(STEPS_PER_DAY)
-    reach = profiles.select("area_id", (F.ceil(horizon / period) * period).alias("season_steps"))
-    return scalers.join(reach, "area_id").withColumn("scaled_mean", scale("train_mean"))
+    scalers = profiles.select("area_id", "scaler.*", (F.ceil(horizon / period) * period).alias("season_steps"))
+    return scalers.withColumn("scaled_mean", scale("train_mean"))
 
 
 def _fit(prices: DataFrame, areas: DataFrame, horizon: int, cutoff: datetime) -> DataFrame:
