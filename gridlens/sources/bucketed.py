@@ -37,7 +37,8 @@ class BucketedTable:
         """Add or replace the months that ``df`` has rows for. A table that has any keeps its number of buckets."""
         known = self._months.read().first() if self._months.latest() else None
         n_buckets = known.n_buckets if known else n_buckets
-        name, folder = _unused_name(), f"load-{uuid.uuid4().hex[:8]}"
+        folder = f"load-{uuid.uuid4().hex[:8]}"
+        name = _catalog_name(f"{self.path}/{folder}")
         rows = df.to(StructType.fromDDL(self.schema)).withColumn("month", first_of_month("ts"))
         # Spark hashes rows to tasks as it does to buckets, so each task writes one file per month.
         writer = rows.repartition(n_buckets, *self.key).write.bucketBy(n_buckets, self.key).sortBy(self.key)
@@ -54,14 +55,16 @@ class BucketedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands, with its layout known to the planner."""
-        months, name, key = self._months.read().collect(), _unused_name(), ", ".join(self.key)
-        buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {months[0].n_buckets if months else 1} BUCKETS"
-        declaration = f"CREATE TABLE {name} ({self.schema}, month date) USING parquet PARTITIONED BY (month) {buckets}"
-        self.spark.sql(f"{declaration} LOCATION {_quoted(self.path)}")
+        months, key = self._months.read().collect(), ", ".join(self.key)
+        name = _catalog_name(f"{self.path}/{self._months.latest().folder}")
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({self.schema}, month date) USING parquet PARTITIONED BY (month)
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {months[0].n_buckets if months else 1} BUCKETS
+            LOCATION {_quoted(self.path)}""")
         if months:
             places = {row.month: f"{self.path}/{row.folder}/month={row.month}" for row in months}
             added = " ".join(f"PARTITION (month = '{month}') LOCATION {_quoted(at)}" for month, at in places.items())
-            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
         return self.spark.table(name)
 
     def read_during(self, months: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ class BucketedTable:
         return self.read().join(F.broadcast(months.select("month").distinct()), "month", "left_semi")
 
 
-def _unused_name() -> str:
-    return f"gridlens_{uuid.uuid4().hex}"
+def _catalog_name(place: str) -> str:
+    return f"gridlens_{uuid.uuid5(uuid.NAMESPACE_URL, place).hex}"
 
 
 def _quoted(text: str) -> str:

@@ -65,7 +65,7 @@ class SettlingJob(StreamJob):
             raise RuntimeError(f"The job in {self.folder} was closed and takes no more rows.")
         before = self._progress_before(batch_id)
         is_accepted = F.col("verdict") == ACCEPTED
-        # Only a feed that breaks the order of receipt, or was given up as idle, can bring a timely row for a settled time.
+        # Only a feed that breaks the order of receipt, or counted as idle, can bring a timely row for a settled time.
         overtaken = is_accepted & (F.unix_micros("ts") < F.lit(before.horizon))
         self.arrivals.append(
             batch.withColumn("verdict", F.when(overtaken, "out_of_order").otherwise(F.col("verdict"))),
