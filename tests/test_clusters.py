@@ -71,9 +71,7 @@ def test_cells_that_witnesses_leave_undecided_are_cut_finer(spark, monkeypatch,
     monkeypatch.setattr(clusters, "WITNESSES", 2)
     chance, reach = random.Random(4), within_km * KM
     villages = [(chance.uniform(-9, 9) * reach, 180 + chance.uniform(-9, 9) * reach) for _ in range(110)]
-    points = [
-        (lat + chance.gauss(0, reach / 12), lon + chance.gauss(0, reach / 12)) for lat, lon in villages for _ in range(9)
-    ]
+    points = [[chance.gauss(degrees, reach / 12) for degrees in village] for village in villages for _ in range(9)]
     positions = numbered(chance, points + points[:50])
     result = distance_clusters(frame(spark, positions, SCHEMA), "id", within_km)
     assert 10 < assert_equals_brute_force(result, positions, within_km) < 100

@@ -87,6 +87,10 @@ def test_one_key_is_shared_among_tasks(spark, one_key_dir, name):
         ("request_status", {}),
         ("market_boosted_forecast", {"settings": BoostSettings(n_trees=2)}),
         ("market_random_search", {"candidates": 1, "n_trees": 1}),
+        ("market_early_stopping", {"max_trees": 2}),
+        ("frequency_odd_values", {}),
+        ("frequency_range_summaries", {}),
+        ("price_decomposition", {}),
         ("price_autoregression_fit", {}),
         ("recurrent_networks_train", {"kinds": ["RNN"], "batch_size": 512}),
     ],
