@@ -166,13 +166,14 @@ def _snapshots(chance: random.Random) -> list[tuple]:
 
 
 def _rare_snapshots() -> list[tuple]:
-    """Vehicles that report every few hours. Each delay falls on each report in one of them."""
+    """Vehicles with huge ids that report every few hours. Each delay falls on each report in one of them."""
     times = [at(hours=-12), at(hours=-9), at(hours=-9), at(hours=-6, microseconds=1), at(hours=-4), at(), at(hours=9)]
-    return [
-        (1000 + 10 * shift + n, 30 + shift, n, ts, (1.0, *UNUSABLE)[n % 5], ts + timedelta(seconds=DELAYS[n - shift]))
+    reports = [
+        (2**62 + shift, 2**62 + n, ts, (1.0, *UNUSABLE)[n % 5], ts + timedelta(seconds=DELAYS[n - shift]))
         for shift in range(len(DELAYS))
         for n, ts in enumerate(times)
     ]
+    return [(1000 + number, *report) for number, report in enumerate(reports)]
 
 
 def _stations(chance: random.Random) -> list[tuple]:

@@ -1,5 +1,6 @@
 """The reader that cuts files into splits, against the one that takes them whole. All files are made up."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,17 +16,21 @@ from tests.odd_tables import raw_file
 from tests.support import assert_rows, frame, rows_of, stored
 
 
-@pytest.fixture
-def limit_splits(spark):
-    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@contextmanager
+def splits_of(spark, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def assert_readers_agree(files, layout, folder):
+def assert_readers_agree(files, layout, folder, size):
     for file in files.collect():
         (folder / str(file.file_id)).write_bytes(file.file_bytes or b"")
     whole = read_delimited(files.select("file_id", "file_bytes"), layout).where("line_no IS NOT NULL")
-    split = read_in_splits(files.sparkSession, str(folder), layout)
+    with splits_of(files.sparkSession, size):
+        split = read_in_splits(files.sparkSession, str(folder), layout)
     assert split.columns[1:] == whole.columns[1:]
     assert rows_of(split.withColumn("path", F.substring_index("path", "/", -1).cast("long"))) == rows_of(whole) != []
 
@@ -39,27 +44,24 @@ def assert_readers_agree(files, layout, folder):
         ("price_csv", PRICE_CSV, 7),
     ],
 )
-def test_awkward_files_read_alike_at_any_split_size(spark, odd_dir, tmp_path, limit_splits, kind, layout, size):
-    files = spark.createDataFrame(landed(spark, odd_dir, kind).toArrow())
-    limit_splits(size)
-    assert_readers_agree(files, layout, tmp_path)
+def test_awkward_files_read_alike_at_any_split_size(spark, odd_dir, tmp_path, kind, layout, size):
+    assert_readers_agree(landed(spark, odd_dir, kind), layout, tmp_path, size)
 
 
-def test_header_and_footer_are_found_among_empty_lines_with_a_cut_at_every_byte(spark, tmp_path, limit_splits):
+def test_header_and_footer_are_found_among_empty_lines_with_a_cut_at_every_byte(spark, tmp_path):
     content = b"\n\r\n\xe9\r\n\nb\n01/02/2024 00:00:00;50\r\n\r\r\n\xff\rx\n\nend\r\n\r\n\n"
-    limit_splits(1)
-    assert_readers_agree(frame(spark, [(1, content)], "file_id long, file_bytes binary"), RAW, tmp_path)
+    assert_readers_agree(frame(spark, [(1, content)], "file_id long, file_bytes binary"), RAW, tmp_path, size=1)
 
 
-def test_one_large_file_is_loaded_by_many_tasks(spark, tmp_path, limit_splits):
+def test_one_large_file_is_loaded_by_many_tasks(spark, tmp_path):
     times = [datetime(2020, 1, 30) + timedelta(seconds=10 * n) for n in range(40_000)]
     lines = [f"{time:%d/%m/%Y %H:%M:%S};60,{n % 100:03d};" for n, time in enumerate(times)]
     folder = tmp_path / "in" / "area_id=7" / "nominal_hz=60"
     folder.mkdir(parents=True)
     (folder / "dump.txt").write_bytes(raw_file(*lines, "30/01/2020 00:00:00;61;", "cut"))
-    limit_splits(100_000)
 
-    assert len(read_in_splits(spark, str(folder), RAW).inputFiles()) > 10
-    loaded = frequency_bulk_load(spark, str(tmp_path / "in"), str(tmp_path))
+    with splits_of(spark, 100_000):
+        assert len(read_in_splits(spark, str(folder), RAW).inputFiles()) > 10
+        loaded = frequency_bulk_load(spark, str(tmp_path / "in"), str(tmp_path))
     assert_rows(loaded, [(7, "dump.txt", n, time, float(n % 100)) for n, time in enumerate(times)])
     assert rows_of(stored(spark, tmp_path, "rejected_bulk_lines").select("line_no", "line")) == [(40_001, "cut")]
