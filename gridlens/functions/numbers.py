@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -29,9 +29,10 @@ def positive(value: ColumnOrName) -> Column:
     return F.when((value > 0) & (value < math.inf), value)
 
 
-def bounded_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean, kept between the extremes so that equal values have exactly that mean."""
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+def bounded_mean(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The mean of a group or of a window, kept between the extremes so that equal values have exactly that mean."""
+    mean, least, most = (of(value) if over is None else of(value).over(over) for of in (F.avg, F.min, F.max))
+    return F.least(F.greatest(mean, least), most)
 
 
 def one_in(n: int, *columns: ColumnOrName) -> Column:

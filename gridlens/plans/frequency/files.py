@@ -1,4 +1,8 @@
-"""The monthly frequency files, in three stages: clean and archive, restore and fill, profile."""
+"""The monthly frequency files, in three stages: clean and archive, restore and fill, profile.
+
+A file is a single input row. So a window over its lines sees a bounded group that is in one partition already,
+and the task that parses a file also writes its output. Only whole files are shuffled.
+"""
 
 from collections.abc import Callable
 
@@ -7,15 +11,14 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.clock import known_zone, slots_in_month, wall_seconds, wall_to_instant
 from gridlens.functions.frequency import READING_STEP, to_deviation_mhz, to_hz
-from gridlens.functions.numbers import format_plain, round_to_tenth
-from gridlens.operators.cleaning import impute_mean
+from gridlens.functions.numbers import bounded_mean, format_plain, round_to_tenth
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.profiling import describe, moments
 from gridlens.operators.seasonality import detect_seasonality
 from gridlens.runtime import materialize, output_folder, spread
 from gridlens.sources import frequency_files as formats
-from gridlens.sources.archives import fetch_files, unzip, write_files
-from gridlens.sources.delimited import accepted, parse_lines, read_delimited, rejected
+from gridlens.sources.archives import fetch_files, unzip, write_files_and_sift
+from gridlens.sources.delimited import REJECTION_COLUMNS, accepted, is_accepted, parse_lines, read_delimited, rejected
 from gridlens.sources.landing import landed, standing_deliveries
 from gridlens.sources.table import Table, store_all
 
@@ -28,8 +31,10 @@ def frequency_clean_months(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes the folder ``archives`` and the tables ``archive_list`` and ``rejected_raw_lines``.
     """
-    cleaned, _ = clean_months(landed(spark, data_dir, "frequency_raw"), output_folder(spark, output_dir))
-    return cleaned.select("area_id", "file_name", "seq", "wall_time", "deviation_mhz")
+    lines = materialize(cleaned_lines(landed(spark, data_dir, "frequency_raw")))
+    write_archives(lines, output_folder(spark, output_dir))
+    kept = lines.where(formats.is_kept())
+    return kept.select("area_id", "file_name", F.col("line_no").alias("seq"), "wall_time", "deviation_mhz")
 
 
 def frequency_restore_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,8 +42,9 @@ def frequency_restore_archives(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes the folder ``csv`` and the tables ``csv_list``, ``damaged_archives`` and ``rejected_archive_lines``.
     """
-    filled, _ = restore_archives(landed(spark, data_dir, "frequency_zip"), output_folder(spark, output_dir))
-    return filled.select("file_id", "line_no", "area_id", "seq", "wall_time", "frequency_hz", "was_missing")
+    lines = materialize(restored_lines(landed(spark, data_dir, "frequency_zip")))
+    write_restored(lines, output_folder(spark, output_dir))
+    return accepted(lines).select("file_id", "line_no", "area_id", "seq", "wall_time", "frequency_hz", "was_missing")
 
 
 def frequency_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +69,9 @@ def frequency_raw_to_profile(spark: SparkSession, data_dir: str, output_dir: str
             record.replace(work(), deliveries=deliveries)
         return record.read()
 
-    archives = stage("cleaned", lambda: clean_months(raw, folder)[1])
-    exports = stage("restored", lambda: restore_archives(fetch_files(archives, f"{folder}/archives"), folder)[1])
+    archives = stage("cleaned", lambda: write_archives(cleaned_lines(raw), folder))
+    fetched = fetch_files(archives, f"{folder}/archives")
+    exports = stage("restored", lambda: write_restored(restored_lines(fetched), folder))
     profiles = stage("profiled", lambda: profile_files(fetch_files(exports, f"{folder}/csv"), quartiles=False))
     return exports.join(profiles.where(F.col("n") > 0), FILE).select(
         "area_id", "file_name", "n", "n_filled", "mean_hz", "std_hz", "min_hz", "max_hz", "is_seasonal", "period_steps"
@@ -102,47 +109,63 @@ def frequency_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_times_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the archives' local clock times as instants, so that areas in different zones can be compared."""
     archives = landed(spark, data_dir, "frequency_zip")
-    lines = accepted(_member_lines(archives.select("file_id", known_zone("time_zone").alias("zone"), "file_bytes")))
+    members = _members(archives.select("file_id", known_zone("time_zone").alias("zone"), "file_bytes"))
+    lines = accepted(parse_lines(members, formats.ARCHIVE_MEMBER))
     instant = wall_to_instant("wall_time", "zone")
     return lines.select("file_id", "line_no", "wall_time", instant.alias("ts"), "deviation_mhz")
 
 
-def clean_months(raw_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Archive the standing delivery of each area and month. Returns the cleaned rows and the list of archives.
-
-    A delivery without usable lines still replaces its month's archive, by an empty one.
-    """
+def cleaned_lines(raw_files: DataFrame) -> DataFrame:
+    """The parsed lines of each area and month's standing delivery, with ``deviation_mhz`` and an archive ``path``."""
     month = formats.named_month()
     path = F.when(month.isNull(), formats.undated_path(".csv.zip")).otherwise(formats.month_path(month, ".csv.zip"))
     files = standing_deliveries(raw_files).select(*DESCRIPTION, formats.nominal_hz(), path.alias("path"), "file_bytes")
-    lines = materialize(formats.read_raw_lines(files))
-    rows = lines.withColumns({"seq": F.col("line_no"), "deviation_mhz": round_to_tenth(to_deviation_mhz())})
-    line = F.when(formats.is_kept(), formats.indexed_line("seq", "wall_time", format_plain("deviation_mhz")))
-    written = write_files(rows.withColumn("line", line), f"{folder}/archives", FILE, formats.INDEXED_HEADER)
-    listed = written.join(raw_files.select(*DESCRIPTION, "nominal_hz"), FILE, "left")
-    stored = store_all(folder, archive_list=listed, rejected_raw_lines=rejected(lines))
-    return rows.where(formats.is_kept()), stored["archive_list"]
-
-
-def restore_archives(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write each archive as a filled CSV in Hz. Returns the filled rows and the list of CSV files."""
-    lines = materialize(_member_lines(archives.select(*DESCRIPTION, formats.nominal_hz(), "file_bytes")))
-    filled = impute_mean(accepted(lines).withColumn("frequency_hz", to_hz()), FILE, "frequency_hz", row_id="line_no")
-    text = filled.select(
-        "file_id",
-        F.concat(F.lit("file_id="), "file_id", F.lit("/frequency.csv")).alias("path"),
-        formats.indexed_line("seq", "wall_time", format_plain("frequency_hz")).alias("line"),
-        F.col("line_no").alias("seq"),
+    return formats.read_raw_lines(files).withColumn("deviation_mhz", round_to_tenth(to_deviation_mhz()))
+
+
+def write_archives(lines: DataFrame, folder: str) -> DataFrame:
+    """Archive the :func:`cleaned_lines` and report the rejected ones, in one pass. Returns the list of archives.
+
+    A delivery without usable lines still replaces its month's archive, by an empty one.
+    """
+    line = F.when(formats.is_kept(), formats.indexed_line("line_no", "wall_time", format_plain("deviation_mhz")))
+    listed, sifted = _write_indexed(lines.withColumn("line", line), f"{folder}/archives", "nominal_hz")
+    return store_all(folder, archive_list=listed, rejected_raw_lines=rejected(sifted))["archive_list"]
+
+
+def restored_lines(archives: DataFrame) -> DataFrame:
+    """The parsed lines of archives, with their ``frequency_hz`` or, where that ``was_missing``, their file's mean."""
+    members = _members(archives.select(*DESCRIPTION, formats.nominal_hz(), "file_bytes"))
+    lines = read_delimited(members, formats.ARCHIVE_MEMBER).withColumns(
+        {"frequency_hz": F.when(is_accepted(), to_hz()), "was_missing": is_accepted() & F.isnull("deviation_mhz")}
+    )
+    in_file = Window.partitionBy(*FILE)
+    return lines.drop("deviation_mhz").withColumns(
+        {
+            "frequency_hz": F.coalesce("frequency_hz", bounded_mean("frequency_hz", over=in_file)),
+            "n_filled": F.count_if("was_missing").over(in_file),
+            "has_rows": F.bool_or(is_accepted()).over(in_file),
+        }
     )
-    written = write_files(text, f"{folder}/csv", FILE, formats.INDEXED_HEADER)
-    holes = accepted(lines).groupBy(*DESCRIPTION).agg(F.count_if(F.col("deviation_mhz").isNull()).alias("n_filled"))
+
+
+def write_restored(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the :func:`restored_lines` as CSV and report all damage, in one pass. Returns the list of CSV files.
+
+    An archive without usable lines gets no file.
+    """
+    text = {
+        "path": F.when(F.col("has_rows"), F.concat(F.lit("file_id="), "file_id", F.lit("/frequency.csv"))),
+        "line": F.when(is_accepted(), formats.indexed_line("seq", "wall_time", format_plain("frequency_hz"))),
+    }
+    listed, sifted = _write_indexed(lines.withColumns(text), f"{folder}/csv", "n_filled", "problem")
     stored = store_all(
         folder,
-        csv_list=written.join(holes, FILE, "left"),
-        damaged_archives=lines.where(F.col("problem").isNotNull()).select(*DESCRIPTION, "problem"),
-        rejected_archive_lines=rejected(lines),
+        csv_list=listed.drop("problem"),
+        damaged_archives=sifted.where(F.col("problem").isNotNull()).select(*DESCRIPTION, "problem"),
+        rejected_archive_lines=rejected(sifted),
     )
-    return filled, stored["csv_list"]
+    return stored["csv_list"]
 
 
 def profile_files(csv_files: DataFrame, quartiles: bool = True) -> DataFrame:
@@ -160,5 +183,23 @@ def profile_files(csv_files: DataFrame, quartiles: bool = True) -> DataFrame:
     return statistics.join(seasons.drop("n"), FILE, "left").fillna({"is_seasonal": False, "period_steps": 0})
 
 
-def _member_lines(archives: DataFrame) -> DataFrame:
-    return parse_lines(unzip(spread(archives, "file_id")), formats.ARCHIVE_MEMBER)
+def _members(archives: DataFrame) -> DataFrame:
+    return unzip(spread(archives, "file_id"))
+
+
+def _write_indexed(lines: DataFrame, root: str, *facts: str) -> tuple[DataFrame, DataFrame]:
+    """Write files, and list them with the ``facts`` that all lines of one share.
+
+    Also returns the rejected lines and each file's first row, which is where those facts are taken from.
+    """
+    is_first = F.coalesce("line_no", F.lit(0)) == 0
+    about_file = ["area_id", "file_name", *facts]
+    written, sifted = write_files_and_sift(
+        lines.withColumn("seq", F.col("line_no")),
+        root,
+        FILE,
+        formats.INDEXED_HEADER,
+        notable=is_first | F.col("reason").isNotNull(),
+        columns=[*about_file, *REJECTION_COLUMNS],
+    )
+    return written.join(sifted.where(is_first).select(*FILE, *about_file), FILE), sifted

@@ -6,7 +6,7 @@ Spark has no ZIP codec and names its own part files, while archives are exchange
 import io
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import groupby, islice
@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.arrow import Columns, map_rows, mark_group_starts, scalar, slices
-from gridlens.runtime import spread
+from gridlens.runtime import materialize, spread
 from gridlens.sources.storage import Folder
 
 Root = tuple[arrow_fs.FileSystem, str]
@@ -56,11 +56,21 @@ def write_files(lines: DataFrame, root: str, file_keys: list[str], header: str)
 
     Files are written when the returned manifest (``file_keys``, ``path``, ``n_lines``) is computed.
     """
-    rows = lines.select(*file_keys, "path", "seq", "line")
-    schema = rows.select(*file_keys, "path", F.lit(None).cast("long").alias("n_lines")).schema
-    in_order = spread(rows, *file_keys).sortWithinPartitions(*file_keys, "seq")
-    write = partial(_write_partition, root=_reach(lines.sparkSession, root), file_keys=file_keys, header=header)
-    return in_order.mapInArrow(write, schema)
+    return _write(lines, root, file_keys, header, remarks=[])
+
+
+def write_files_and_sift(
+    lines: DataFrame, root: str, file_keys: list[str], header: str, notable: Column, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`write_files` at once. Returns the manifest, and the keys and ``columns`` of the ``notable`` rows.
+
+    Both come from one pass, so the lines needn't be stored or parsed again just to report on a few of them.
+    A file whose ``path`` is null is sifted but not written.
+    """
+    marked = lines.withColumn("_remark", F.when(notable, F.struct(*columns)))
+    outcome = materialize(_write(marked, root, file_keys, header, remarks=["_remark"]))
+    manifest = outcome.where("n_lines IS NOT NULL").drop("_remark")
+    return manifest, outcome.where("n_lines IS NULL").select(*file_keys, "_remark.*")
 
 
 def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
@@ -79,6 +89,14 @@ def read_back_archives(manifest: DataFrame, root: str) -> DataFrame:
     return spread(manifest, "path").mapInArrow(read, schema)
 
 
+def _write(lines: DataFrame, root: str, file_keys: list[str], header: str, remarks: list[str]) -> DataFrame:
+    rows = lines.select(*file_keys, "path", *remarks, "seq", "line")
+    schema = rows.select(*file_keys, "path", *remarks, F.lit(None).cast("long").alias("n_lines")).schema
+    in_order = spread(rows, *file_keys).sortWithinPartitions(*file_keys, "seq").drop("seq")
+    write = partial(_write_partition, root=_reach(lines.sparkSession, root), file_keys=file_keys, header=header)
+    return in_order.mapInArrow(write, schema)
+
+
 def _only_member(content: bytes | None) -> tuple[bytes | None, str | None]:
     if content is None:
         return None, "no_content"
@@ -160,19 +178,31 @@ def _pieces_by_file(batches: Iterable[pa.RecordBatch], file_keys: list[str]) ->
             yield batch.slice(start, end - start)
 
 
+def _notable_rows(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with a remark, as entries of the manifest that count no lines."""
+    for piece in pieces:
+        if "_remark" in piece.column_names and piece["_remark"].null_count < len(piece):
+            notable = piece.drop_columns("line").filter(piece["_remark"].is_valid())
+            yield notable.append_column("n_lines", pa.nulls(len(notable), pa.int64()))
+
+
 def _write_partition(
     batches: Iterable[pa.RecordBatch], root: Root, file_keys: list[str], header: str
 ) -> Iterator[pa.RecordBatch]:
     storage, base = root
     for path, pieces in groupby(_pieces_by_file(batches, file_keys), key=partial(scalar, name="path")):
+        if path is None:
+            yield from _notable_rows(pieces)
+            continue
         n_lines = 0
         with _published(storage, f"{base}/{path}") as stream:
             stream.write(f"{header}\n".encode())
             for piece in pieces:
-                entry, lines = piece.select([*file_keys, "path"]).slice(0, 1), piece["line"].drop_null()
+                entry, lines = piece.drop_columns("line").slice(0, 1), piece["line"].drop_null()
                 if len(lines):
                     together = pa.ListArray.from_arrays([0, len(lines)], lines)
                     stream.write(pc.binary_join(together, pa.scalar("\n", lines.type))[0].as_buffer())
                     stream.write(b"\n")
                 n_lines += len(lines)
+                yield from _notable_rows([piece])
         yield entry.append_column("n_lines", pa.array([n_lines], pa.int64()))

@@ -16,6 +16,8 @@ from gridlens.functions.parsing import field
 from gridlens.runtime import spread
 
 _REJECTED = "rejected_line"
+# All that `rejected` reads of a parsed line, besides its file.
+REJECTION_COLUMNS = ("line_no", _REJECTED, "reason")
 
 
 @dataclass(frozen=True)

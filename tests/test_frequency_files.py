@@ -12,9 +12,21 @@ import pytest
 from pyarrow.fs import FileSystem
 
 from gridlens.plans import frequency
+from gridlens.plans.frequency.files import cleaned_lines, restored_lines, write_archives, write_restored
 from gridlens.sources import archives
+from gridlens.sources.landing import landed
 from tests.odd_tables import raw_file, zipped
-from tests.support import assert_rows, at, crash_before_commit, rows_of, run_sql, sample_dir, stored, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    crash_before_commit,
+    rows_of,
+    run_sql,
+    sample_dir,
+    shuffle_reads,
+    stored,
+    write_tables,
+)
 
 JANUARY = raw_file(
     "01/01/2020 00:00:00;49,987;",
@@ -162,6 +174,33 @@ def test_the_three_stages_go_on_from_the_last_finished_one(spark, tmp_path):
     assert (tmp_path / ARCHIVE).stat().st_mtime_ns == written_at
 
 
+def test_cleaning_and_restoring_shuffle_files_and_never_their_lines(spark, tmp_path):
+    times = [f"01/01/2020 00:{minute:02}:{second:02}" for minute in range(60) for second in range(60)]
+    month = raw_file(*[f"{time};50,010;" for time in times], "02/01/2020 00:00:00;INVA;", "no time;50,000;")
+    delivered = landed(spark, write_tables(tmp_path / "in", landing_files=[raw(1, month)]), "frequency_raw")
+
+    with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
+        listed = write_archives(cleaned_lines(delivered), str(tmp_path))
+        exports = write_restored(restored_lines(archives.fetch_files(listed, f"{tmp_path}/archives")), str(tmp_path))
+    assert sum(map(sum, stages.values())) < 100
+    assert rows_of(exports.select("file_id", "n_lines", "n_filled")) == [(1, 3601, 1)]
+    assert rows_of(stored(spark, tmp_path, "rejected_raw_lines").select("line_no")) == [(3601,)]
+
+
+def test_an_archive_of_only_bad_lines_is_reported_but_gets_no_file(spark, tmp_path, small_pieces):
+    # The unreadable lines are made up.
+    bad = "".join(f"bad {n}\n" for n in range(20))
+    files = [archive(1, zipped(f"h\n{bad}")), archive(2, zipped(f"h\n{bad}5,2020-01-01 00:00:00,1.0"))]
+    files.append(archive(3, zipped("h\n")))
+    frequency.frequency_restore_archives(spark, write_tables(tmp_path / "in", landing_files=files), str(tmp_path))
+
+    assert files_under(tmp_path / "csv") == ["csv/file_id=2/frequency.csv"]
+    assert rows_of(stored(spark, tmp_path, "csv_list").select("file_id", "n_lines", "n_filled")) == [(2, 1, 0)]
+    assert rows_of(stored(spark, tmp_path, "damaged_archives")) == []
+    expected = [(file_id, n, f"bad {n}", "unreadable_seq") for file_id in (1, 2) for n in range(20)]
+    assert sorted(rows_of(stored(spark, tmp_path, "rejected_archive_lines"))) == expected
+
+
 def test_a_month_scan_does_not_open_other_months(spark, tmp_path):
     readings = [(n, 1, at(days=days), 50.0, 50.0, at()) for n, days in enumerate([-1, 0, 200])]
     scanned = frequency.frequency_month_scan(
