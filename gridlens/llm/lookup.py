@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.batches import text_slices
 from gridlens.llm.corpus import one_row_per_id, texts
 from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
-from gridlens.runtime import materialize
+from gridlens.runtime import materialize, shuffle_partitions
 
 # Gives the 64-bit keys of a slice's texts in parts of bounded size. A part has the rows that it speaks for,
 # their keys, at least one each, and the bounds of each row among these. A very long text has several parts.
@@ -66,14 +66,16 @@ class Corpus:
     def sum_values(self, keys_of: KeysOf, table: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_keys``, ``n_found`` as a ``key`` of ``table``, and the ``total`` of their ``value``.
 
-        The texts are shuffled once, however many tables one query looks up.
+        The texts are shuffled once, however many tables one query looks up. Blocks go to the tasks in turn,
+        since a hash would give some tasks several of them and others none.
         """
+        n_tasks = min(self.n_blocks, shuffle_partitions(self.docs.sparkSession))
         # As the block can't be null, no step infers a null check of its own and so loses the shared shuffle.
         block = F.coalesce(F.pmod(F.hash("doc_id"), F.lit(self.n_blocks)), F.lit(0)).alias("block")
-        dealt = self.docs.select(block, "doc_id", "text").repartition("block")
+        dealt = self.docs.select(block, "doc_id", "text").repartitionById(n_tasks, "block")
         blocks = one_row_per_id(dealt, "block").groupBy("block")
         asked = blocks.applyInArrow(lambda docs: _ask(docs, keys_of), "asker int, key long")
-        answers = asked.join(table.select("key", "value"), "key").groupBy("asker")
+        answers = asked.join(table.select("key", "value"), "key").repartitionById(n_tasks, "asker").groupBy("asker")
         return blocks.cogroup(answers).applyInArrow(
             lambda docs, values: _add_up(docs, keys_of, values), "doc_id long, n_keys long, n_found long, total double"
         )

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -96,6 +97,17 @@ def test_with_nothing_to_learn_from_every_byte_costs_eight_bits(spark):
     assert_rows(scores.drop("log10_probability"), expected)
 
 
+def test_blocks_go_to_the_tasks_in_turn_and_stay_there(spark, capsys):
+    docs = [(doc_id, f"w{doc_id % 7} w{doc_id % 5}") for doc_id in range(300)]
+    scores = unigram_scores(replace(Corpus.of(documents(spark, docs), F.lit(True)), n_blocks=16))
+    assert_rows(scores, unigram_rows(docs, lambda doc_id: True))
+
+    placed = scores.select(F.pmod(F.hash("doc_id"), 16), F.spark_partition_id())
+    assert set(map(tuple, placed.collect())) == {(block, block % 8) for block in range(16)}
+    placed.explain()
+    assert "hashpartitioning(block" not in capsys.readouterr().out
+
+
 def test_no_documents(spark, tmp_path):
     assert rows_of(jobs.language_model_scores(spark, write_corpus(tmp_path))) == []
 
