@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.arrow import Batches, Columns, map_partitions, mark_group_starts, vector
@@ -38,29 +38,33 @@ class Sensitivity:
         if self.reach < 1:
             raise ValueError("The reach must be at least one row.")
 
+    def if_odd(self, size: Column, noise: Column) -> Column:
+        """The ``size`` if it stands out from values with a spread of ``noise``, else null."""
+        return F.when(F.abs(size) > self.spreads * F.greatest(noise, F.lit(self.least_spread)), size)
+
+
+def flag_odd_values(df: DataFrame, keys: Sequence[str], column: str, sensitivity: Sensitivity) -> DataFrame:
+    """The :func:`rolling_medians` of the rows with a value. Keys are not null, and ``ts`` is unique within a series.
+
+    Also adds a row's ``spike``, its distance from the level around it, and its ``step``, the level from it on
+    minus the level before it. Each is null unless it is odd.
+    """
+    values = df.where(F.col(column).isNotNull())
+    measured = rolling_medians(values, SeriesOrder.measure(values, keys, ["ts"]), column, sensitivity.reach)
+    spike = sensitivity.if_odd(F.col(column) - F.col("level"), F.col("spread"))
+    step = sensitivity.if_odd(F.expr("level_after - level_before"), F.greatest("spread_before", "spread_after"))
+    return measured.withColumns({"spike": spike, "step": step})
+
 
 def find_odd_values(df: DataFrame, keys: Sequence[str], column: str, sensitivity: Sensitivity) -> DataFrame:
-    """The episodes in which a series spiked or stepped. Keys are not null, and ``ts`` is unique within a series.
+    """The episodes in which a series spiked or stepped, as :func:`flag_odd_values` judges that.
 
-    A row's ``spike`` is its distance from the level around it, and its ``step`` the level from it on minus
-    the level before it. An episode is a run of neighbouring rows that are odd in one ``kind`` and direction.
+    An episode is a run of neighbouring rows that are odd in one ``kind`` and direction.
     Returns the keys, ``kind``, ``start_ts``, ``end_ts``, ``n_rows`` and the ``size`` farthest from zero.
     """
-    values = df.select(*keys, "ts", column).where(F.col(column).isNotNull())
-    measured = rolling_medians(values, SeriesOrder.measure(values, keys, ["ts"]), column, sensitivity.reach)
-    kinds = {
-        "spike": (F.col(column) - F.col("level"), F.col("spread")),
-        "step": (F.col("level_after") - F.col("level_before"), F.greatest("spread_before", "spread_after")),
-    }
-    stacked = [part for kind, (size, noise) in kinds.items() for part in (F.lit(kind), size, noise)]
-    sized = measured.select(*keys, "ts", "follows", F.stack(F.lit(2), *stacked).alias("kind", "size", "noise"))
-    limit = sensitivity.spreads * F.greatest("noise", F.lit(sensitivity.least_spread))
-    odd = materialize(sized.where(F.abs("size") > limit))
-
-    # An episode goes on if the odd row before is also the very row before.
-    continues = F.expr("follows.ts = previous_ts AND sign(size) = sign(previous_size)")
-    order = SeriesOrder.measure(odd, [*keys, "kind"], ["ts"])
-    numbered = order.with_run_number(odd, ["ts", "follows", "size"], continues, "episode")
+    flagged = flag_odd_values(df.select(*keys, "ts", column), keys, column, sensitivity)
+    sized = flagged.select(*keys, "ts", "follows", F.expr("stack(2, 'spike', spike, 'step', step) AS (kind, size)"))
+    numbered = number_episodes(materialize(sized.where("size IS NOT NULL")), [*keys, "kind"], "size")
     episodes = numbered.groupBy(*keys, "kind", "episode").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
@@ -70,18 +74,24 @@ def find_odd_values(df: DataFrame, keys: Sequence[str], column: str, sensitivity
     return episodes.drop("episode")
 
 
+def number_episodes(odd: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Add the ``episode`` of stored odd rows. It goes on if the odd row before is also the very row before."""
+    continues = F.expr(f"follows.ts = previous_ts AND sign({size}) = sign(previous_{size})")
+    return SeriesOrder.measure(odd, keys, ["ts"]).with_run_number(odd, ["ts", "follows", size], continues, "episode")
+
+
 def rolling_medians(df: DataFrame, order: SeriesOrder, column: str, reach: int) -> DataFrame:
     """Add the levels and spreads of ``column``, which has no nulls, in three windows at each row.
 
     ``level`` and ``spread`` cover the row and up to ``reach`` rows on each side. Those named ``_before``
     cover the ``reach`` rows before it and those named ``_after`` as many from it on, and are null if the
-    series lacks any. ``follows`` holds the ordering columns of the row before.
+    series lacks any. ``follows`` holds the ordering columns and the value of the row before.
 
     Spark's ``median`` takes no sliding frame, and sorting a collected window for every row is many times
     slower than doing so for a batch at once. A task holds one batch however long its series are.
     """
     rows = spread(order.with_margins(df, reach, reach), *order.parts)
-    placed = rows.withColumn("follows", F.lag(F.struct(*order.by)).over(order.window))
+    placed = rows.withColumn("follows", F.lag(F.struct(*order.by, column)).over(order.window))
     kept = [*df.columns, "follows"]
     slide = partial(_slide, parts=order.parts, kept=kept, column=column, reach=reach)
     returns = ", ".join(f"{name} double" for name in _MEASURES)
