@@ -4,12 +4,15 @@ from gridlens.plans.frequency.bulk import frequency_bulk_load
 from gridlens.plans.frequency.feed import (
     frequency_archive_export,
     frequency_clip_band,
+    frequency_cycles,
     frequency_daily_quality,
     frequency_dedup_first,
+    frequency_despike,
     frequency_excursions,
     frequency_gap_report,
     frequency_head,
     frequency_impute_mean,
+    frequency_level_segments,
     frequency_minute_autocorrelation,
     frequency_month_coverage,
     frequency_month_scan,
@@ -43,8 +46,10 @@ __all__ = [
     "frequency_clean_months",
     "frequency_clean_stream",
     "frequency_clip_band",
+    "frequency_cycles",
     "frequency_daily_quality",
     "frequency_dedup_first",
+    "frequency_despike",
     "frequency_excursions",
     "frequency_feed_health_stream",
     "frequency_file_audit",
@@ -54,6 +59,7 @@ __all__ = [
     "frequency_head",
     "frequency_impute_mean",
     "frequency_incremental_load",
+    "frequency_level_segments",
     "frequency_minute_autocorrelation",
     "frequency_month_coverage",
     "frequency_month_scan",

@@ -13,9 +13,11 @@ from gridlens.functions.frequency import BAND_HZ, READING_STEP, band_side, clip_
 from gridlens.functions.numbers import format_fixed
 from gridlens.operators.anomalies import Sensitivity, find_odd_values
 from gridlens.operators.cleaning import impute_mean
+from gridlens.operators.cycles import find_cycles
 from gridlens.operators.ordered import SeriesOrder
 from gridlens.operators.profiling import approximate_quantiles, find_gaps, head
 from gridlens.operators.seasonality import autocorrelation
+from gridlens.operators.segments import level_segments, remove_spikes
 from gridlens.runtime import materialize, output_folder
 from gridlens.sources import frequency_files
 from gridlens.sources.archives import read_back_archives, write_files
@@ -158,11 +160,23 @@ def frequency_odd_values(spark: SparkSession, data_dir: str, sensitivity: Sensit
 
     Readings are neighbours in time order, across gaps, days and months. Sizes and spreads are in mHz.
     """
-    deviations = usable_readings(_feed(spark, data_dir)).withColumn("mhz", to_deviation_mhz())
-    episodes = find_odd_values(deviations, AREA, "mhz", sensitivity)
+    episodes = find_odd_values(_deviations(spark, data_dir), AREA, "deviation_mhz", sensitivity)
     return episodes.withColumnsRenamed({"n_rows": "n_readings", "size": "size_mhz"})
 
 
+def frequency_despike(spark: SparkSession, data_dir: str, sensitivity: Sensitivity = METER_SENSITIVITY) -> DataFrame:
+    """Each reading's deviation, with spikes and dropouts replaced by the median of the readings around them."""
+    return remove_spikes(_deviations(spark, data_dir), AREA, "deviation_mhz", sensitivity)
+
+
+def frequency_level_segments(
+    spark: SparkSession, data_dir: str, sensitivity: Sensitivity = METER_SENSITIVITY
+) -> DataFrame:
+    """The stretches between each area's sudden shifts of level, which tell when and for how long a meter was off."""
+    segments = level_segments(_deviations(spark, data_dir), AREA, "deviation_mhz", sensitivity)
+    return segments.withColumnsRenamed({"n_rows": "n_readings", "mean": "mean_mhz", "step": "step_mhz"})
+
+
 def frequency_quantiles_approx(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:
@@ -188,6 +202,12 @@ def frequency_minute_autocorrelation(spark: SparkSession, data_dir: str, max_lag
     )
 
 
+def frequency_cycles(spark: SparkSession, data_dir: str, longest_minutes: int = 120) -> DataFrame:
+    """Which trading cycles each area's frequency follows, of all periods of whole minutes that divide the longest."""
+    deviations = _deviations(spark, data_dir)
+    return find_cycles(deviations, AREA, "deviation_mhz", clock.MINUTE, longest_minutes * clock.MINUTE)
+
+
 def frequency_month_scan(
     spark: SparkSession,
     data_dir: str,
@@ -234,5 +254,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "frequency_readings")
 
 
+def _deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_readings(_feed(spark, data_dir)).select("area_id", "ts", to_deviation_mhz().alias("deviation_mhz"))
+
+
 def _run_extent() -> list[Column]:
     return [F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_readings")]

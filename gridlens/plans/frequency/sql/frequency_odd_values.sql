@@ -1,24 +1,11 @@
-WITH series AS (
-    SELECT area_id, ts, (frequency_hz - nominal_hz) * 1000 AS x FROM kept_readings WHERE frequency_hz IS NOT NULL
-), measured AS (
-    SELECT area_id, ts, row_number() OVER in_order AS place,
-           x - median(x) OVER around AS spike, mad(x) OVER around AS spike_spread,
-           CASE WHEN count(*) OVER earlier = 30 AND count(*) OVER later = 30
-                THEN median(x) OVER later - median(x) OVER earlier END AS step,
-           greatest(mad(x) OVER earlier, mad(x) OVER later) AS step_spread
-    FROM series
-    WINDOW in_order AS (PARTITION BY area_id ORDER BY ts),
-           around AS (PARTITION BY area_id ORDER BY ts ROWS BETWEEN 30 PRECEDING AND 30 FOLLOWING),
-           earlier AS (PARTITION BY area_id ORDER BY ts ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING),
-           later AS (PARTITION BY area_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND 29 FOLLOWING)
-), sized AS (
-    SELECT area_id, ts, place, 'spike' AS kind, spike AS size, spike_spread AS spread FROM measured
+WITH sized AS (
+    SELECT area_id, ts, place, 'spike' AS kind, spike AS size FROM flagged_readings
     UNION ALL
-    SELECT area_id, ts, place, 'step', step, step_spread FROM measured
+    SELECT area_id, ts, place, 'step', step FROM flagged_readings
 ), flagged AS (
     SELECT *, place - row_number() OVER (PARTITION BY area_id, kind, size > 0 ORDER BY ts) AS island
     FROM sized
-    WHERE abs(size) > 7.413 * greatest(spread, 1)
+    WHERE size IS NOT NULL
 )
 SELECT area_id, kind, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
        arg_max(size, abs(size)) AS size_mhz

@@ -19,6 +19,7 @@ from gridlens.plans.prices.networks import (
 )
 from gridlens.plans.prices.profiles import (
     price_autocorrelation,
+    price_cycles,
     price_decomposition,
     price_describe,
     price_regular_grid,
@@ -47,6 +48,7 @@ __all__ = [
     "price_autoregression_fit",
     "price_backtest",
     "price_calendar_covariates",
+    "price_cycles",
     "price_decomposition",
     "price_describe",
     "price_forecast_from_files",

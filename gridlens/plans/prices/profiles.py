@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.clock import DAY, slot_of
 from gridlens.functions.numbers import bounded_mean
+from gridlens.operators.cycles import find_cycles
 from gridlens.operators.decomposition import decompose
 from gridlens.operators.grid import regular_grid
 from gridlens.operators.profiling import describe, series_extent
@@ -49,6 +50,11 @@ def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.withColumn("period_seconds", F.col("period_steps") * PRICE_STEP.seconds)
 
 
+def price_cycles(spark: SparkSession, data_dir: str, longest_days: int = 7) -> DataFrame:
+    """Which cycles each area's prices have, of all periods that divide a week, and how much each one explains."""
+    return find_cycles(standing_prices(spark, data_dir), AREA, PRICE, PRICE_STEP, longest_days * DAY)
+
+
 def price_decomposition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each price into the trend of the week around it, a daily and a weekly cycle, and a remainder.
 

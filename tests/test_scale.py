@@ -89,6 +89,10 @@ def test_one_key_is_shared_among_tasks(spark, one_key_dir, name):
         ("market_random_search", {"candidates": 1, "n_trees": 1}),
         ("market_early_stopping", {"max_trees": 2}),
         ("frequency_odd_values", {}),
+        ("frequency_despike", {}),
+        ("frequency_level_segments", {}),
+        ("frequency_cycles", {}),
+        ("price_cycles", {}),
         ("frequency_range_summaries", {}),
         ("price_decomposition", {}),
         ("price_autoregression_fit", {}),
