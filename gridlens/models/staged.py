@@ -2,12 +2,13 @@
 
 MLlib's booster can neither wait out a rise in that error nor go on from a model. So its decision trees are
 fitted one by one here. A stage grows just the trees that the patience calls for whatever their errors turn
-out to be, measures them in one pass, and stores the residuals that they leave. No tree is grown in vain or
-twice, and a lost executor costs no more than its share of the current stage.
+out to be, and commits them with the residuals that they leave, measuring the errors while it writes these.
+No tree is grown in vain or twice, and a lost executor or a stopped run costs no more than the current stage.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gridlens.models.boosting import BINS, BoostSettings, Problem, in_fixed_order, steady_root
 from gridlens.models.penalised import TreeEnsemble
-from gridlens.runtime import materialize
+from gridlens.runtime import scratch_path
+from gridlens.sources.table import Table
 
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
 
@@ -26,57 +28,88 @@ _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predi
 class Round(NamedTuple):
     """One more tree as a heap, its leaves already weighted, and the errors of the model up to it."""
 
-    heap: dict[str, np.ndarray]
+    heap: dict[str, list]
     train_rmse: float
     validation_rmse: float
 
 
 def fit_until_no_gain(
-    training: DataFrame, validation: DataFrame, problem: Problem, settings: BoostSettings, patience: int
+    training: DataFrame,
+    validation: DataFrame,
+    problem: Problem,
+    settings: BoostSettings,
+    patience: int,
+    stages_path: str | None = None,
 ) -> TreeEnsemble:
     """Grow trees until ``patience`` in a row have not lowered the least validation error, or there are ``n_trees``.
 
     Both frames need a row at least. The model ends with the first tree of that least error, while its learning
-    curves cover all that were grown. Its trees are those that :func:`boosting.fit_boosted` would begin with.
+    curves cover all that were called for. Its trees are those that :func:`boosting.fit_boosted` would begin with.
+
+    If the table at ``stages_path`` ends with stages of the same rows and settings, growing goes on from them,
+    also with another patience or ``n_trees``. The result is that of a first run either way.
     """
     if patience < 1 or min(settings.row_fraction, settings.feature_fraction) < 1:
         raise ValueError("The patience must be positive, and every tree sees all rows and features.")
-    assembler = VectorAssembler(inputCols=list(problem.features), outputCol="features")
-    rows = assembler.transform(problem.marked_examples(training, validation))
-    rows = rows.select("_lot", "_validates", "features", F.col(problem.target).alias("residual"))
-
-    n_train, rounds, best = training.count(), [], 1
+    spark = training.sparkSession
+    table = Table(spark, stages_path or scratch_path(spark))
+    stages = _Stages(table, problem.marked_examples(training, validation), problem, settings)
+    rounds, best = [], 1
     while (due := min(best + patience, settings.n_trees)) > len(rounds):
-        # As in MLlib's booster, the first tree takes the place of the mean and is not shrunk.
-        weights = [settings.learning_rate if number else 1.0 for number in range(len(rounds), due)]
-        stage, rows = _grow_stage(rows, n_train, weights, settings)
-        rounds += stage
+        rounds = stages.first_rounds(due)
         best = 1 + int(np.argmin([grown.validation_rmse for grown in rounds]))
 
     heaps, train_rmse, validation_rmse = map(list, zip(*rounds, strict=True))
-    trees = {part: np.concatenate([heap[part] for heap in heaps[:best]]).tolist() for part in heaps[0]}
-    shape = {"features": list(problem.features), "base": 0.0, "max_depth": settings.max_depth, "n_train": n_train}
-    return TreeEnsemble(shape | trees | {"train_rmse": train_rmse, "validation_rmse": validation_rmse})
-
-
-def _grow_stage(
-    rows: DataFrame, n_train: int, weights: Sequence[float], settings: BoostSettings
-) -> tuple[list[Round], DataFrame]:
-    """Fit a tree for each weight, and store the rows with the ``residual`` that all of them leave."""
-    learner = DecisionTreeRegressor(labelCol="residual", maxDepth=settings.max_depth, maxBins=BINS, seed=settings.seed)
-    learnt = cached = in_fixed_order(rows.where("NOT _validates"), n_train).persist()
-    traced, heaps = rows, []
-    for number, weight in enumerate(weights):
-        tree = learner.fit(learnt)
-        heaps.append(_as_heap(tree, settings.max_depth, weight))
-        learnt = _less_tree(learnt, tree, weight)
-        traced = _less_tree(traced, tree, weight).withColumn(f"square_{number}", F.expr("residual * residual"))
-    cached.unpersist()
-
-    stored = materialize(traced)
-    means = stored.groupBy("_validates").avg(*[f"square_{number}" for number in range(len(weights))]).collect()
-    train_errors, validation_errors = (map(steady_root, side[1:]) for side in sorted(means))
-    return list(map(Round, heaps, train_errors, validation_errors)), stored.select(*rows.columns)
+    trees = {part: [entry for heap in heaps[:best] for entry in heap[part]] for part in heaps[0]}
+    shape = {"features": list(problem.features), "base": 0.0, "max_depth": settings.max_depth}
+    errors = {"n_train": stages.n_train, "train_rmse": train_rmse, "validation_rmse": validation_rmse}
+    return TreeEnsemble(shape | trees | errors)
+
+
+class _Stages:
+    """A table of the latest residuals. Each commit notes its stage's trees and errors, and their ``origin``."""
+
+    def __init__(self, table: Table, examples: DataFrame, problem: Problem, settings: BoostSettings) -> None:
+        self.table, self.settings = table, settings
+        checksum = F.sum(F.xxhash64(*examples.columns).cast("decimal(38)"))
+        self.n_train, checksum = examples.agg(F.count_if(~F.col("_validates")), checksum).first()
+        self.origin = f"{checksum} {replace(settings, n_trees=1)}"
+        assembled = VectorAssembler(inputCols=list(problem.features), outputCol="features").transform(examples)
+        self.targets = assembled.select("_lot", "_validates", "features", F.col(problem.target).alias("residual"))
+
+    def first_rounds(self, n_trees: int) -> list[Round]:
+        """So many rounds, of which those not yet committed are grown as one stage."""
+        if (n_grown := len(self._committed())) < n_trees:
+            self._grow(range(n_grown, n_trees))
+        return self._committed()[:n_trees]
+
+    def _committed(self) -> list[Round]:
+        rounds, commit = [], self.table.latest()
+        while commit and commit.notes["origin"] == self.origin:
+            errors = (map(steady_root, commit.notes[side]) for side in ("train_mse", "validation_mse"))
+            rounds = [*map(Round, commit.notes["heaps"], *errors), *rounds]
+            commit = self.table.latest(before=commit.version)
+        return rounds
+
+    def _grow(self, numbers: Sequence[int]) -> None:
+        depth, seed = self.settings.max_depth, self.settings.seed
+        learner = DecisionTreeRegressor(labelCol="residual", maxDepth=depth, maxBins=BINS, seed=seed)
+        rows = self.table.read().select(*self.targets.columns) if numbers[0] else self.targets
+        learnt = cached = in_fixed_order(rows.where("NOT _validates"), self.n_train).persist()
+        heaps = []
+        for number in numbers:
+            # As in MLlib's booster, the first tree takes the place of the mean and is not shrunk.
+            tree, weight = learner.fit(learnt), self.settings.learning_rate if number else 1.0
+            heaps.append(_as_heap(tree, depth, weight))
+            learnt = _less_tree(learnt, tree, weight)
+            rows = _less_tree(rows, tree, weight).withColumn(f"square_{number}", F.expr("residual * residual"))
+        cached.unpersist()
+
+        errors = {
+            name: F.array(*[F.avg(F.when(side, F.col(f"square_{number}"))) for number in numbers])
+            for name, side in {"train_mse": ~F.col("_validates"), "validation_mse": F.col("_validates")}.items()
+        }
+        self.table.replace(rows, origin=self.origin, heaps=heaps, **errors)
 
 
 def _less_tree(rows: DataFrame, tree: DecisionTreeRegressionModel, weight: float) -> DataFrame:
@@ -84,13 +117,13 @@ def _less_tree(rows: DataFrame, tree: DecisionTreeRegressionModel, weight: float
     return tree.transform(rows).withColumn("residual", rest).drop("prediction")
 
 
-def _as_heap(tree: DecisionTreeRegressionModel, depth: int, weight: float) -> dict[str, np.ndarray]:
+def _as_heap(tree: DecisionTreeRegressionModel, depth: int, weight: float) -> dict[str, list]:
     """A tree in the layout of :mod:`gridlens.models.trees`, so that a model is one row and not a folder per tree.
 
     MLlib shows its nodes to Python only as text, in which they stand in preorder and with all their digits.
     """
     n_leaves = 2**depth
-    feature, threshold, leaf = np.zeros(n_leaves, dtype=int), np.full(n_leaves, np.inf), np.zeros(n_leaves)
+    feature, threshold, leaf = [0] * n_leaves, [np.inf] * n_leaves, [0.0] * n_leaves
     unfilled = [1]
     for found in _NODE.finditer(tree.toDebugString):
         node = unfilled.pop()

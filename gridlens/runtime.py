@@ -55,13 +55,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/gridlens-scratch/{spark.sparkContext.applicationId}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the scratch folder."""
+    return f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into the scratch folder, where it survives the loss of any executor.
 
     It is written as Parquet so that the planner knows its real size. A checkpoint would keep the
     estimate from before any ``explode``, and a large frame could then be taken for one to broadcast.
     """
-    path = f"{scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
