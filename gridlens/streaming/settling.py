@@ -36,8 +36,9 @@ class Progress:
 
 
 class SettlingJob(StreamJob):
-    """Logs each batch in the table ``arrivals``, in a folder per verdict, and appends what settles to ``output``.
+    """Appends what settles to ``output``, and logs a batch's other rows in ``arrivals``, in a folder per verdict.
 
+    Rows that settle in their own batch are never copied, which is nearly all of them when a job catches up.
     ``prepare`` passes every feed through :meth:`with_verdict`. Times settle in whole multiples of ``step``.
     """
 
@@ -67,22 +68,11 @@ class SettlingJob(StreamJob):
         is_accepted = F.col("verdict") == ACCEPTED
         # Only a feed that breaks the order of receipt, or counted as idle, can bring a timely row for a settled time.
         overtaken = is_accepted & (F.unix_micros("ts") < F.lit(before.horizon))
-        self.arrivals.append(
-            batch.withColumn("verdict", F.when(overtaken, "out_of_order").otherwise(F.col("verdict"))),
-            batch_id,
-            last_ts=F.max(F.when(is_accepted, F.unix_micros("ts"))),
-            n_late=F.count_if(F.col("verdict") == "late"),
-            **{feed: F.max(F.when(F.col("feed") == feed, F.unix_micros("received_at"))) for feed in self.feeds},
-        )
-        notes = self.arrivals.commit(batch_id).notes
-        clocks = dict(before.clocks)
-        for feed in self.feeds:
-            if notes[feed] is not None:
-                clocks[feed] = max(notes[feed], clocks.get(feed, notes[feed]))
-        horizon = self._horizon(clocks) if clocks else None
-        held = [*before.waiting, batch_id]
-        waiting = [version for version in held if self._reaches(version, horizon)]
-        self._settle(batch_id, held, Progress(clocks, horizon, waiting, before.n_late + notes["n_late"]))
+        judged = batch.withColumn("verdict", F.when(overtaken, "out_of_order").otherwise(F.col("verdict"))).persist()
+        try:
+            self._take(judged, batch_id, before)
+        finally:
+            judged.unpersist()
 
     def close(self) -> None:
         last = self.arrivals.latest()
@@ -91,7 +81,8 @@ class SettlingJob(StreamJob):
         if last.version not in self.output:
             raise RuntimeError(f"The job in {self.folder} has an unfinished batch. Resume it before closing.")
         before = self._progress_before(last.version + 1)
-        self._settle(last.version + 1, before.waiting, Progress(n_late=before.n_late, is_closed=True))
+        rest = self._accepted(before.waiting, since=before.horizon)
+        self._settle(rest, last.version + 1, Progress(n_late=before.n_late, is_closed=True))
 
     def outlook(self) -> DataFrame:
         """The final output, and that of the waiting rows, which replaces the table ``provisional`` each time."""
@@ -108,6 +99,25 @@ class SettlingJob(StreamJob):
         """How many rows have been late so far."""
         return self._progress_before(None).n_late
 
+    def _take(self, judged: DataFrame, batch_id: int, before: Progress) -> None:
+        is_accepted = F.col("verdict") == ACCEPTED
+        last_ts, n_late, *receipts = judged.agg(
+            F.max(F.when(is_accepted, F.unix_micros("ts"))),
+            F.count_if(F.col("verdict") == "late"),
+            *[F.max(F.when(F.col("feed") == feed, F.unix_micros("received_at"))) for feed in self.feeds],
+        ).first()
+        clocks = dict(before.clocks)
+        for feed, receipt in zip(self.feeds, receipts, strict=True):
+            if receipt is not None:
+                clocks[feed] = max(receipt, clocks.get(feed, receipt))
+        horizon = self._horizon(clocks) if clocks else None
+
+        is_due = F.lit(False) if horizon is None else F.col("ts") < F.timestamp_micros(F.lit(horizon))
+        self.arrivals.append(judged.where(~(is_accepted & is_due)), batch_id, last_ts=last_ts)
+        waiting = [version for version in (*before.waiting, batch_id) if self._reaches(version, horizon)]
+        accepted = judged.where(is_accepted).drop("verdict").unionByName(self._accepted(before.waiting, before.horizon))
+        self._settle(accepted.where(is_due), batch_id, Progress(clocks, horizon, waiting, before.n_late + n_late))
+
     def _horizon(self, clocks: dict[str, int]) -> int:
         idle = max(clocks.values()) - micros(IDLE_TIMEOUT)
         slowest = max(min(clocks.get(feed, idle) for feed in self.feeds), idle)
@@ -117,10 +127,7 @@ class SettlingJob(StreamJob):
         rows = self.arrivals.read_appended(batches).where(F.col("verdict") == ACCEPTED).drop("verdict")
         return rows if since is None else rows.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
 
-    def _settle(self, version: int, held: list[int], progress: Progress) -> None:
-        settled = self._accepted(held, since=self._progress_before(version).horizon)
-        if not progress.is_closed:
-            settled = settled.where(F.col("ts") < F.timestamp_micros(F.lit(progress.horizon).cast("long")))
+    def _settle(self, settled: DataFrame, version: int, progress: Progress) -> None:
         if version not in self.output:
             self.output.append(self.compute(settled, version), version, **asdict(progress))
         if not progress.is_closed:

@@ -132,6 +132,16 @@ def test_a_silent_feed_holds_the_hours_back_only_until_it_counts_as_idle(spark,
     assert rows_of(job.set_aside().select("reading_id", "verdict")) == [(1, "out_of_order")]
 
 
+def test_only_rows_that_wait_or_are_set_aside_are_copied_also_when_a_batch_is_replayed(spark, tmp_path):
+    readings = [reading(hour, at(hours=hour), at(hours=hour)) for hour in range(10)] + [reading(99, at(), at(hours=9))]
+    with crash_before_commit("clean_readings", 0):
+        deliver(CleanReadings(spark, str(tmp_path)), 0, readings)
+    job = CleanReadings(spark, str(tmp_path))
+    deliver(job, 0, readings)
+    assert rows_of(job.result().select("reading_id")) == [(hour,) for hour in range(7)]
+    assert rows_of(job.arrivals.read().select("reading_id")) == [(7,), (8,), (9,), (99,)]
+
+
 def test_the_monitor_reports_the_late_rows_of_both_feeds(spark, odd_dir, tmp_path):
     JOBS["fleet_monitor_stream"](spark, odd_dir, str(tmp_path), batches=2)
     late = [run_sql(f"FROM {feed} WHERE received_at > ts + INTERVAL 2 HOUR", odd_dir) for feed in FleetMonitor.feeds]
