@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from gridlens.functions.battery import imbalance_columns
 from gridlens.functions.clock import HOUR, QUARTER_HOUR, floor_time, utc_date
 from gridlens.operators.asof import asof_join, latest_per_tick
-from gridlens.operators.ledger import build_ledger, energy_flows, fleet_ticks, with_quiet_ticks, with_vehicle
-from gridlens.plans.fleet.batteries import events_and_vehicles, quarantine_events
+from gridlens.operators.ledger import (
+    build_ledger,
+    energy_flows,
+    fleet_ticks,
+    ticks_and_rejects,
+    with_quiet_ticks,
+    with_vehicle,
+)
+from gridlens.plans.fleet.batteries import events_and_vehicles
 from gridlens.runtime import output_folder
 from gridlens.sources.catalog import AREA, load, usable_prices, usable_readings
-from gridlens.sources.table import store
+from gridlens.sources.table import store_all
 
 # An older reading says nothing about the frequency now.
 READING_TOLERANCE = timedelta(seconds=60)
@@ -30,14 +37,12 @@ def fleet_imbalance(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``imbalance_log`` and ``quarantined_events``.
     """
     folder = output_folder(spark, output_dir)
-    events, vehicles = events_and_vehicles(spark, data_dir)
-    quarantine_events(events, vehicles, folder)
+    ticks, rejects = ticks_and_rejects(*events_and_vehicles(spark, data_dir), HOUR)
     readings = usable_readings(load(spark, data_dir, "frequency_readings"))
-    ticks = fleet_ticks(build_ledger(events, vehicles), HOUR)
     measured = ticks.join(latest_per_tick(readings, AREA, HOUR, READING_TOLERANCE), ["area_id", "tick_ts"], "left")
     scores = imbalance_columns("stored_kwh", F.col("frequency_hz") - F.col("nominal_hz"))
     log = measured.withColumns(scores).select("area_id", "tick_ts", "stored_kwh", "frequency_hz", *scores)
-    return store(log, f"{folder}/imbalance_log")
+    return store_all(folder, imbalance_log=log, quarantined_events=rejects)["imbalance_log"]
 
 
 def battery_event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,16 @@ def test_listings_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
     assert assert_matches_sql(stored(spark, tmp_path, "quarantined_entries"), without_id, odd_dir) > 0
 
 
+def test_the_imbalance_sets_aside_the_events_that_validation_does(spark, odd_dir, tmp_path, limit_tasks):
+    limit_tasks(32)
+    jobs = ("fleet_imbalance", "battery_event_validation")
+    for name in jobs:
+        getattr(fleet, name)(spark, odd_dir, str(tmp_path / name))
+    in_passing, validated = (stored(spark, tmp_path / name, "quarantined_events") for name in jobs)
+    assert in_passing.schema == validated.schema and validated.select("reason").distinct().count() == 5
+    assert in_passing.count() == validated.count() and in_passing.exceptAll(validated).isEmpty()
+
+
 def test_every_event_ends_accepted_or_quarantined_however_often_validation_runs(spark, odd_dir, tmp_path):
     for _ in range(2):
         fleet.battery_event_validation(spark, odd_dir, str(tmp_path))

@@ -82,6 +82,7 @@ def test_one_key_is_shared_among_tasks(spark, one_key_dir, name):
     [
         ("battery_ledger", {}),
         ("battery_event_frequency", {}),
+        ("fleet_imbalance", {}),
         ("fleet_reserve_hourly", {}),
         ("station_search", {}),
         ("request_status", {}),
