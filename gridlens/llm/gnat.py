@@ -55,7 +55,7 @@ class Tree:
         """The leaf under ``node`` that each vector belongs to."""
         leaves, children = np.full(len(vectors), node), self.children[node]
         if children:
-            for nearest, rows in _groups(_distances(vectors, self.points[children]).argmin(axis=1)):
+            for nearest, rows in groups(_distances(vectors, self.points[children]).argmin(axis=1)):
                 leaves[rows] = self.place(vectors[rows], children[nearest])
         return leaves
 
@@ -65,7 +65,7 @@ class Tree:
         low, high, nodes = self.low.copy(), self.high.copy(), leaves
         while nodes.any():
             vectors, nodes = vectors[nodes > 0], nodes[nodes > 0]
-            for node, rows in _groups(nodes):
+            for node, rows in groups(nodes):
                 distances = self._from_references(parents[node], vectors[rows])
                 known = node, slice(distances.shape[1])
                 low[known] = np.minimum(low[known], distances.min(axis=0))
@@ -73,8 +73,10 @@ class Tree:
             nodes = parents[nodes]
         return replace(self, low=low, high=high)
 
-    def visits(self, queries: np.ndarray, floors: np.ndarray, ceilings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that may hold a score within some query's windows, and those queries.
+    def visits(
+        self, queries: np.ndarray, floors: np.ndarray, ceilings: np.ndarray, among: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf that may hold a score within some query's windows, and those queries: of all, or ``among`` some.
 
         ``floors`` and ``ceilings`` have a row per query. Floors that the caller raises meanwhile count from then on.
         """
@@ -89,7 +91,7 @@ class Tree:
                 if reached.any():
                     yield from descend(child, asking[reached])
 
-        return descend(0, np.arange(len(queries)))
+        return descend(0, np.arange(len(queries)) if among is None else among)
 
     def _from_references(self, node: int, vectors: np.ndarray) -> np.ndarray:
         """Distances from the origin, which is the root's point, and from the split points of a node's children."""
@@ -108,6 +110,13 @@ class Tree:
         return ((nearest[:, None] <= outer) & (farthest[:, None] >= inner) & (floors <= ceilings)).any(axis=1)
 
 
+def groups(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value, and where it stands."""
+    order = np.argsort(values, kind="stable")
+    for start, size in zip(*equal_runs(values[order]), strict=True):
+        yield values[order[start]], order[start : start + size]
+
+
 def _divide(vectors: np.ndarray, degree: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Split points, each the candidate farthest from those before it, and the vectors nearest to them."""
     if degree < 2:
@@ -117,7 +126,7 @@ def _divide(vectors: np.ndarray, degree: int) -> list[tuple[np.ndarray, np.ndarr
     while len(chosen) < degree:
         chosen.append(apart[chosen].min(axis=0).argmax())
     points = candidates[chosen]
-    parts = [(points[nearest], vectors[rows]) for nearest, rows in _groups(_distances(vectors, points).argmin(axis=1))]
+    parts = [(points[nearest], vectors[rows]) for nearest, rows in groups(_distances(vectors, points).argmin(axis=1))]
     return parts if max(len(members) for _, members in parts) <= MOST_TO_ONE_CHILD * len(vectors) else []
 
 
@@ -125,10 +134,3 @@ def _distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(float, copy=False)
     squares = np.square(vectors).sum(axis=1)[:, None] + np.square(points).sum(axis=1) - 2 * vectors @ points.T
     return np.sqrt(squares.clip(0))
-
-
-def _groups(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value, and where it stands."""
-    order = np.argsort(values, kind="stable")
-    for start, size in zip(*equal_runs(values[order]), strict=True):
-        yield values[order[start]], order[start : start + size]

@@ -1,5 +1,6 @@
 """The search within one task's block of vectors: down a tree of its own, and exactly through the leaves reached."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,10 +8,12 @@ import pyarrow as pa
 from pyarrow import compute as pc
 
 from gridlens.llm.batches import binary_column, bytes_of, enumerate_each
-from gridlens.llm.gnat import Tree
+from gridlens.llm.gnat import Tree, groups
 from gridlens.operators.arrow import vector
 
 LEAF_ROWS = 512
+# Labels are dealt into this many families. A tree per label would be too small to pay where labels are many.
+LABEL_FAMILIES = 17
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
@@ -42,30 +45,49 @@ class Grid:
 
 
 class Block:
-    """Rows with ``vec_id``, ``label`` and a packed ``vector``, in order of their ids."""
+    """Rows with ``vec_id``, ``label`` and a packed ``vector``, in order of their ids.
 
-    def __init__(self, rows: pa.RecordBatch, grid: Grid) -> None:
+    They are searched for other rows with a query's label, or else for those with another. In the first case
+    each family of labels has a tree of its own, and a query enters just one.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, grid: Grid, same_label: bool) -> None:
         self.grid, self.ids, self.labels = grid, vector(rows, "vec_id"), vector(rows, "label")
-        self.vectors = grid.unpack(rows["vector"])
-        tree = Tree.grow(self.vectors, LEAF_ROWS)
-        self.leaves = tree.place(self.vectors)
-        self.tree = tree.covering(self.vectors, self.leaves)
+        self.vectors, self.same_label = grid.unpack(rows["vector"]), same_label
+        self.trees = {family: self._grow(members) for family, members in self._families(self.labels)}
 
-    def search(self, queries: pa.RecordBatch, k: int, same_label: bool) -> "Shortlists":
-        """The best ``k`` in each window of each query, of the other rows with its label or of those with another."""
+    def search(self, queries: pa.RecordBatch, k: int) -> "Shortlists":
+        """The best ``k`` rows in each window of each query."""
         vectors, ids, labels = self.grid.unpack(queries["vector"]), vector(queries, "vec_id"), vector(queries, "label")
         best = Shortlists(*windows_of(queries), k)
-        for leaf, asking in self.tree.visits(vectors, best.floors, best.ceilings):
-            members = np.flatnonzero(self.leaves == leaf)
+        for members, asking in self._leaves(vectors, labels, best):
             for rows in np.split(members, range(LEAF_ROWS, len(members), LEAF_ROWS)):
                 scores = vectors[asking] @ self.vectors[rows].T
                 least = best.floors[asking].min(axis=1, keepdims=True).astype(scores.dtype)
                 query, row = np.divmod(np.flatnonzero(scores >= least), len(rows))
                 score, query, row = scores[query, row].astype(np.int64), asking[query], rows[row]
-                suits = ((labels[query] == self.labels[row]) == same_label) & (ids[query] != self.ids[row])
+                suits = ((labels[query] == self.labels[row]) == self.same_label) & (ids[query] != self.ids[row])
                 best.offer(query[suits], row[suits], score[suits])
         return best
 
+    def _families(self, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        return groups(labels % (LABEL_FAMILIES if self.same_label else 1))
+
+    def _grow(self, members: np.ndarray) -> tuple[Tree, dict[int, np.ndarray]]:
+        """A tree over some rows, and the rows in each of its leaves."""
+        vectors = self.vectors[members]
+        tree = Tree.grow(vectors, LEAF_ROWS)
+        leaves = tree.place(vectors)
+        return tree.covering(vectors, leaves), {leaf: members[rows] for leaf, rows in groups(leaves)}
+
+    def _leaves(self, vectors: np.ndarray, labels: np.ndarray, best: "Shortlists") -> Iterator[tuple[np.ndarray, ...]]:
+        """The rows of each leaf that some queries can't rule out, and those queries."""
+        for family, relatives in self._families(labels):
+            if family in self.trees:
+                tree, members = self.trees[family]
+                for leaf, asking in tree.visits(vectors, best.floors, best.ceilings, among=relatives):
+                    yield members[leaf], asking
+
 
 class Shortlists:
     """The ``scores`` and ``rows`` that lead so far, by query, window and rank. Ties go to the earlier row.

@@ -41,6 +41,8 @@ from gridlens.runtime import materialize, shuffle_partitions, task_rows
 SAMPLES_PER_CELL = 256
 MIN_SAMPLES_PER_CELL = 16
 ROWS_AT_ONCE = 2048
+# A vector counts as one row for every so many dimensions, so that blocks and the sample are bounded in bytes.
+ROW_DIMENSIONS = 128
 
 _QUERY = "vec_id long, label long, vector binary, floors array<long>, ceilings array<long>"
 
@@ -69,9 +71,11 @@ class VectorIndex:
         grid = Grid(scale, dimensions or 1, int(most or 0))
 
         # Every further block is one more copy of a query, so they are small only to keep all tasks busy.
-        block_rows = min(max(n_rows // shuffle_partitions(spark), task_rows(spark) // 8, 1), task_rows(spark))
+        weight = math.ceil(grid.dimensions / ROW_DIMENSIONS)
+        most_rows = math.ceil(task_rows(spark) / weight)
+        block_rows = min(max(n_rows // shuffle_partitions(spark), most_rows // 8, 1), most_rows)
         n_cells = math.ceil(n_rows / block_rows)
-        drawn = usable.orderBy(F.xxhash64("vec_id")).limit(min(sample_rows, SAMPLES_PER_CELL * n_cells))
+        drawn = usable.orderBy(F.xxhash64("vec_id")).limit(min(sample_rows // weight, SAMPLES_PER_CELL * n_cells))
         sample = grid.round_down(drawn.select("embedding").toArrow()["embedding"].combine_chunks())
         tree = Tree.grow(sample, max(len(sample) // max(n_cells, 1), MIN_SAMPLES_PER_CELL))
 
@@ -106,8 +110,8 @@ class VectorIndex:
         together = self.rows.unionByName(visits, allowMissingColumns=True).repartitionById(n_tasks, "block")
 
         def run(batches: Batches) -> Iterator[Columns]:
-            for block, queries in _blocks_and_visitors(batches, grid):
-                yield report(block, queries, block.search(queries, k, same_label))
+            for block, queries in _blocks_and_visitors(batches, grid, same_label):
+                yield report(block, queries, block.search(queries, k))
 
         return map_partitions(together.sortWithinPartitions("block", F.isnotnull("floors"), "vec_id"), run, returns)
 
@@ -169,7 +173,7 @@ def _measure(rows: DataFrame, grid: Grid, tree: Tree) -> tuple[Tree, np.ndarray]
     return replace(tree, low=low, high=high), sizes
 
 
-def _blocks_and_visitors(batches: Batches, grid: Grid) -> Iterator[tuple[Block, pa.RecordBatch]]:
+def _blocks_and_visitors(batches: Batches, grid: Grid, same_label: bool) -> Iterator[tuple[Block, pa.RecordBatch]]:
     runs = (batch.slice(*run) for batch in batches for run in zip(*equal_runs(vector(batch, "block")), strict=True))
     for _, pieces in groupby(runs, key=partial(scalar, name="block")):
         held, block = [], None
@@ -178,7 +182,7 @@ def _blocks_and_visitors(batches: Batches, grid: Grid) -> Iterator[tuple[Block,
             if block is None:
                 held.append(piece.slice(0, n_rows))
             for queries in slices([piece.slice(n_rows)], ROWS_AT_ONCE):
-                block = block or Block(pa.concat_batches(held), grid)
+                block = block or Block(pa.concat_batches(held), grid, same_label)
                 yield block, queries
 
 

@@ -81,6 +81,16 @@ def test_a_crowd_of_equal_vectors_is_cut_into_blocks_and_loses_no_tie(spark, lim
     assert mined(spark, rows, every=15) == brute_force(rows, every=15)
 
 
+def test_wide_vectors_get_smaller_blocks_and_labels_that_share_a_tree_stay_apart(spark, limit_tasks):
+    limit_tasks(400)
+    noise = np.random.default_rng(4)
+    labels = [3, 3 + vector_block.LABEL_FAMILIES, 3 - vector_block.LABEL_FAMILIES, 4]
+    rows = [(n, noise.uniform(0, 1, 1024).tolist(), labels[n % 4] if n else 99) for n in range(900)]
+    sizes = VectorIndex.build(embeddings(spark, rows), 256.0, sample_rows=2000).rows.groupBy("block").count().collect()
+    assert sum(size for _, size in sizes) == 900 and max(size for _, size in sizes) < 75
+    assert mined(spark, rows, every=151) == brute_force(rows, every=151) != []
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0], 1), (1, [1.0, 9.0], 1), (2, [0.5], 2), (3, [0.95, 0.0, 7.0], 2), (4, [0.499], 2)]
     usable += [(5, [0.954], 2), (6, [], 1), (7, [0.0, -1.0], 3), (8, [-1.0], 1), (2**63 - 1, [0.5, 0.1], 2)]
