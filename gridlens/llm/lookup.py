@@ -48,7 +48,10 @@ class Corpus:
         """
         marked = texts(docs.withColumn("learn", F.coalesce(learn_from, F.lit(False))), "learn")
         total = marked.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-        return Corpus(marked, max(-(-total // block_bytes), docs.sparkSession.sparkContext.defaultParallelism))
+        n_blocks = max(-(-total // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        # A few blocks left over would double some tasks' work. Sharing them out makes a block at most half larger.
+        n_tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
+        return Corpus(marked, n_tasks * round(n_blocks / n_tasks))
 
     def count_keys(self, keys_of: KeysOf, with_unseen: bool = False) -> DataFrame:
         """Each ``key`` of the documents to learn from, and its ``count``. ``with_unseen`` adds the others' at zero."""

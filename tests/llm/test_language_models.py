@@ -128,3 +128,9 @@ def test_the_job_counts_exactly_and_compresses_held_out_texts(spark, capsys):
     result.explain()
     plan = capsys.readouterr().out.partition("Initial Plan")[0]
     assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize(("n_full", "n_blocks"), [(1025, 1024), (1031, 1032)])
+def test_every_task_gets_the_same_number_of_blocks(spark, n_full, n_blocks):
+    docs = spark.range(n_full).selectExpr("id AS doc_id", "repeat('a', 84) AS text")
+    assert Corpus.of(docs, F.lit(True), block_bytes=100).n_blocks == n_blocks
