@@ -24,9 +24,10 @@ class LiveLedger(SettlingJob):
         self.output = self.table("ledger")
         self.charges = self.table("charges", key=["vehicle_id"])
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        checked = self.with_verdict(check_events(events, self.vehicles), "battery_events", F.col("reason"))
-        return checked.select(*events.columns, "area_id", "capacity_kwh", "feed", "verdict")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Events meet the register here, since a batch, unlike a stream, can tell which vehicles are busy."""
+        checked = self.with_verdict(check_events(batch, self.vehicles), "battery_events", F.col("reason"))
+        super().write_batch(checked.select(*batch.columns, "area_id", "capacity_kwh", "feed", "verdict"), batch_id)
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
         events = settled.drop("feed", "received_at").distinct()

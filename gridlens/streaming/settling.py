@@ -39,7 +39,7 @@ class SettlingJob(StreamJob):
     """Appends what settles to ``output``, and logs a batch's other rows in ``arrivals``, in a folder per verdict.
 
     Rows that settle in their own batch are never copied, which is nearly all of them when a job catches up.
-    ``prepare`` passes every feed through :meth:`with_verdict`. Times settle in whole multiples of ``step``.
+    Every feed has first passed through :meth:`with_verdict`. Times settle in whole multiples of ``step``.
     """
 
     step: ClassVar[timedelta] = timedelta(microseconds=1)

@@ -137,22 +137,43 @@ def filtered_copy(source: str, folder: Path, **conditions: str) -> str:
 
 
 @contextmanager
-def shuffle_reads(spark: SparkSession, folder: Path, measure: str) -> Iterator[dict[int, list[int]]]:
-    """Once the block has ended: for every stage in its event log, what each task read from shuffles."""
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict[str, Any]]]:
+    """Once the block has ended: the entries of its event log."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = "events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri())
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings, context.hadoopConfiguration())
     log.start()
     context.addSparkListener(log)
-    stages: dict[int, list[int]] = {}
+    events: list[dict[str, Any]] = []
     try:
-        yield stages
+        yield events
         context.listenerBus().waitUntilEmpty(60_000)
     finally:
         context.removeSparkListener(log)
         log.stop()
-    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+    events += map(json.loads, (folder / "events").read_text().splitlines())
+
+
+def largest_broadcast(events: Sequence[dict[str, Any]]) -> int:
+    """The most rows that one join in an event log had broadcast."""
+    nodes, counters = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], set()
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            counters |= {own["accumulatorId"] for own in node["metrics"] if own["name"] == "number of output rows"}
+    updates = [update for event in events for update in event.get("accumUpdates", [])]
+    return max((n_rows for counter, n_rows in updates if counter in counters), default=0)
+
+
+@contextmanager
+def shuffle_reads(spark: SparkSession, folder: Path, measure: str) -> Iterator[dict[int, list[int]]]:
+    """Once the block has ended: for every stage in its event log, what each task read from shuffles."""
+    stages: dict[int, list[int]] = {}
+    with logged_events(spark, folder) as events:
+        yield stages
+    for event in events:
         if metrics := event.get("Task Metrics"):
             stages.setdefault(event["Stage ID"], []).append(metrics["Shuffle Read Metrics"][measure])
 
