@@ -42,13 +42,21 @@ def join_salted(
 
 
 def join_skewed(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt: str, how: str = "inner", also: Column | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    salt: str,
+    how: str = "inner",
+    also: Column | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join a table that is too large to copy whole, on ``keys`` and on the condition ``also``.
 
     Only the keys with more rows than one task should get are salted, each as finely as it needs, and
     only their facts are copied. Counting them reads ``rows`` a second time, which costs no scan if
     they come from a shuffle. Rows with a null key match nothing, and are spread as well.
+
+    Turn ``may_broadcast`` off if a side takes far more memory than the size of its files suggests.
     """
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("_salts"))
     crowded = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_CROWDED_KEYS))
@@ -57,6 +65,8 @@ def join_skewed(
     share = F.when(has_key, F.pmod(F.xxhash64(salt), n_salts)).otherwise(F.xxhash64(salt))
     salted = rows.join(crowded, list(keys), "left").select(*rows.columns, F.coalesce(share, F.lit(0)).alias("_salt"))
     copies = facts.join(crowded, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if not may_broadcast:
+        copies = copies.hint("merge")
 
     renamed = {key: f"_fact_{key}" for key in (*keys, "_salt")}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()] + ([] if also is None else [also])

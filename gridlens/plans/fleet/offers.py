@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.battery import CHARGE_KW, DISCHARGE_KW, max_power_w, transfer_hours
@@ -60,14 +60,16 @@ def vehicle_charge_plan(
     The actual cost takes the spot price where there is one, and else the forecast. It is compared with
     that of charging at once. Writes the table ``charge_schedule``, with the energy for every quarter hour.
     """
-    slots = _ranked_slots(spark, data_dir, horizon, cutoff)
+    offers = _ranked_slots(spark, data_dir, horizon, cutoff)
     wanted = transfer_hours(positive("capacity_kwh"), CHARGE_KW) * CHARGE_KW
     batteries = load(spark, data_dir, "vehicles").where(F.col("area_id").isNotNull() & wanted.isNotNull())
     n_draws = F.greatest(F.ceil(F.least(wanted / SLOT_KWH, F.lit(horizon))), F.lit(1)).cast("int")
-    draws = batteries.withColumn("turn", F.explode(F.sequence(F.lit(1), n_draws)))
-    energy = F.least(wanted - (F.col("turn") - 1) * SLOT_KWH, F.lit(SLOT_KWH)).alias("energy_kwh")
-    draws = draws.select("vehicle_id", "area_id", "turn", energy)
-    planned = join_skewed(draws, slots, ["area_id", "turn"], salt="vehicle_id")
+    demands = batteries.select("vehicle_id", "area_id", wanted.alias("wanted_kwh"), n_draws.alias("n_draws"))
+    # A battery meets a model's slots as one list, no longer than the horizon, so rows multiply only after the join.
+    offered = join_skewed(demands, offers, AREA, salt="vehicle_id", may_broadcast=False)
+    draws = offered.select(*demands.columns, "model_name", F.inline(F.slice("slots", 1, F.col("n_draws"))))
+    energy = F.least(F.col("wanted_kwh") - (F.col("turn") - 1) * SLOT_KWH, F.lit(SLOT_KWH)).alias("energy_kwh")
+    planned = draws.select("vehicle_id", "area_id", "turn", energy, "model_name", "ts", PREDICTED, ACTUAL, "at_once_eur_mwh")
     schedule = store(planned, f"{output_folder(spark, output_dir)}/charge_schedule")
 
     costs = {"planned_cost_eur": PREDICTED, "actual_cost_eur": ACTUAL, "at_once_cost_eur": "at_once_eur_mwh"}
@@ -86,15 +88,17 @@ def _reserve(charge: Column) -> dict[str, Column]:
 
 
 def _ranked_slots(spark: SparkSession, data_dir: str, horizon: int, cutoff: datetime) -> DataFrame:
-    """Per model, area and ``turn``: the slot that is next cheapest, and the price of the one that is next in time."""
+    """Each model's ``slots`` in an area: per ``turn`` the next cheapest, and the price of the one next in time."""
     is_whole_step = micros_between(F.lit(cutoff), "ts") % micros(PRICE_STEP) == 0
     is_slot = ~up_to(cutoff) & up_to(cutoff + horizon * PRICE_STEP) & is_whole_step
     forecasts = usable_forecasts(load(spark, data_dir, "price_forecasts")).where(is_slot)
     priced = align(forecasts, standing_prices(spark, data_dir).where(is_slot), "left")
     priced = priced.withColumn(ACTUAL, F.coalesce(ACTUAL, PREDICTED))
 
-    offer = Window.partitionBy("model_name", "area_id")
-    by_price = priced.withColumn("turn", F.row_number().over(offer.orderBy(PREDICTED, "ts")))
-    by_time = priced.withColumn("turn", F.row_number().over(offer.orderBy("ts")))
-    key = ["model_name", "area_id", "turn"]
-    return by_price.join(by_time.select(*key, F.col(ACTUAL).alias("at_once_eur_mwh")), key)
+    offers = priced.groupBy("model_name", "area_id").agg(
+        F.sort_array(F.collect_list(F.struct(PREDICTED, "ts", ACTUAL))).alias("by_price"),
+        F.sort_array(F.collect_list(F.struct("ts", ACTUAL)))[ACTUAL].alias("at_once_eur_mwh"),
+    )
+    turns = F.sequence(F.lit(1), F.size("by_price")).alias("turn")
+    cheapest = [F.col("by_price")[name].alias(name) for name in ("ts", PREDICTED, ACTUAL)]
+    return offers.select("model_name", "area_id", F.arrays_zip(turns, *cheapest, "at_once_eur_mwh").alias("slots"))

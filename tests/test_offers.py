@@ -2,7 +2,7 @@
 
 from gridlens.plans import fleet
 from gridlens.plans.prices.series import CUTOFF, PRICE_STEP
-from tests.support import assert_rows, stored, write_tables
+from tests.support import assert_rows, largest_broadcast, logged_events, stored, write_tables
 
 
 def test_a_battery_charges_in_its_cheapest_slots_until_it_is_full_or_they_run_out(spark, tmp_path):
@@ -17,3 +17,16 @@ def test_a_battery_charges_in_its_cheapest_slots_until_it_is_full_or_they_run_ou
     assert_rows(plans, [(1, "desk", 3.75, 0.0, 0.275, 0.225), (2, "desk", 10.0, 0.175, 0.45, 0.45)])
     schedule = stored(spark, tmp_path, "charge_schedule").where("vehicle_id = 1").select("ts", "energy_kwh")
     assert_rows(schedule, [(CUTOFF + 2 * PRICE_STEP, 2.5), (CUTOFF + 3 * PRICE_STEP, 1.25)])
+
+
+def test_neither_the_batteries_nor_their_draws_are_broadcast(spark, tmp_path):
+    slots = [(area, CUTOFF + k * PRICE_STEP, float(k)) for area in range(40) for k in range(1, 292)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        vehicles=[(n, n % 40, 80.0, None, None, None, None, None) for n in range(200)],
+        price_forecasts=[(n, "desk", *slot) for n, slot in enumerate(slots)],
+    )
+    with logged_events(spark, tmp_path) as events:
+        plans = fleet.vehicle_charge_plan(spark, data_dir)
+        assert_rows(plans, [(n, "desk", 100.0, 2.05, 2.05, 2.05) for n in range(200)])
+    assert largest_broadcast(events) < 200
