@@ -106,3 +106,16 @@ def test_one_busy_vehicle_is_not_left_to_one_task(spark, tmp_path, job):
     with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
         assert assert_matches_sql(job(spark, data_dir, batches=1), sql_definitions()[job.__name__], data_dir) == 1
     assert max(map(max, stages.values())) < 0.4 * len(times)
+
+
+def test_a_backlog_far_from_any_alarm_never_reaches_the_state(spark, tmp_path):
+    times = [at(seconds=50 * n) for n in range(12_000)]
+    readings = [reading(n, ts, 50.0 if n % 1000 else 49.0) for n, ts in enumerate(times)]
+    # One alarm is displaced, and another comes a batch after its events.
+    readings += [reading(-1, times[1000], 50.0), reading(-2, times[5900], 51.0, received_at=times[6040])]
+    events = [event(n, 1 + n % 3, ts, 1.0) for n, ts in enumerate(times)]
+    data_dir = write_tables(tmp_path, vehicles=REGISTER, frequency_readings=readings, battery_events=events)
+    with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
+        result = fleet_response_stream(spark, data_dir, batches=2)
+        assert assert_matches_sql(result, sql_definitions()["fleet_response_stream"], data_dir) == 12
+    assert max(map(sum, stages.values())) < 0.2 * len(times)
