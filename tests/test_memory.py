@@ -4,7 +4,7 @@ import pytest
 
 from gridlens.plans.definitions import sql_definitions
 from gridlens.plans.registry import JOBS
-from tests.support import assert_matches_sql, at, largest_broadcast, logged_events, write_tables
+from tests.support import assert_matches_sql, at, largest_broadcast, logged_events, most_groups_in_a_task, write_tables
 
 VEHICLES = 500
 ROWS = 12_000
@@ -30,3 +30,16 @@ def test_the_live_ledger_copies_only_the_busy_vehicles_of_the_register(spark, fl
         ledger = JOBS["battery_ledger_stream"](spark, fleet_dir, batches=2)
         assert_matches_sql(ledger, sql_definitions()["battery_ledger_stream"], fleet_dir)
     assert largest_broadcast(events) < 2 * VEHICLES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "battery_event_frequency",
+    ],
+)
+def test_repeats_are_found_without_one_task_grouping_a_whole_file(spark, fleet_dir, tmp_path, limit_tasks, name):
+    limit_tasks(256)
+    with logged_events(spark, tmp_path) as events:
+        assert assert_matches_sql(JOBS[name](spark, fleet_dir), sql_definitions()[name], fleet_dir)
+    assert 0 < most_groups_in_a_task(events) < 0.3 * ROWS
