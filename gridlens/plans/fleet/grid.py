@@ -10,6 +10,7 @@ from gridlens.functions.clock import HOUR, QUARTER_HOUR, floor_time, utc_date
 from gridlens.operators.asof import asof_join, latest_per_tick
 from gridlens.operators.ledger import (
     build_ledger,
+    distinct_events,
     energy_flows,
     fleet_ticks,
     ticks_and_rejects,
@@ -48,7 +49,7 @@ def fleet_imbalance(spark: SparkSession, data_dir: str, output_dir: str | None =
 def battery_event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every battery event with the frequency last measured in its vehicle's area, if that was within a minute."""
     events, vehicles = events_and_vehicles(spark, data_dir)
-    located = with_vehicle(events.select("event_id", "vehicle_id", "ts").distinct(), vehicles)
+    located = with_vehicle(distinct_events(events, ["event_id", "vehicle_id", "ts"]), vehicles)
     readings = usable_readings(load(spark, data_dir, "frequency_readings")).select("area_id", "ts", "frequency_hz")
     paired = asof_join(
         located.select("event_id", "area_id", "ts"), readings, AREA, "event_id", READING_TOLERANCE, "reading"

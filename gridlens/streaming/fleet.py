@@ -8,6 +8,7 @@ from gridlens.functions.clock import HOUR, floor_time
 from gridlens.functions.numbers import finite, is_finite, positive
 from gridlens.operators.cleaning import keep_first
 from gridlens.operators.ledger import check_events, closing_charge, event_order, post_events, with_vehicle
+from gridlens.runtime import spread_by_size
 from gridlens.sources.catalog import usable_readings
 from gridlens.streaming.job import AggregatingJob
 from gridlens.streaming.settling import SettlingJob
@@ -30,7 +31,7 @@ class LiveLedger(SettlingJob):
         super().write_batch(checked.select(*batch.columns, "area_id", "capacity_kwh", "feed", "verdict"), batch_id)
 
     def compute(self, settled: DataFrame, version: int) -> DataFrame:
-        events = settled.drop("feed", "received_at").distinct()
+        events = spread_by_size(settled.drop("feed", "received_at"), "event_id").distinct()
         if self.charges.latest(before=version):
             events = with_vehicle(events, self.charges.read(before=version))
         return post_events(events, event_order(settled)).drop("area_id")

@@ -155,18 +155,31 @@ def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict[str,
     events += map(json.loads, (folder / "events").read_text().splitlines())
 
 
-def largest_broadcast(events: Sequence[dict[str, Any]]) -> int:
-    """The most rows that one join in an event log had broadcast."""
+def row_counters(events: Sequence[dict[str, Any]], step: str) -> set[int]:
+    """The accumulators in an event log that count the output rows of one kind of step."""
     nodes, counters = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], set()
     while nodes:
         node = nodes.pop()
         nodes += node["children"]
-        if node["nodeName"] == "BroadcastExchange":
+        if node["nodeName"] == step:
             counters |= {own["accumulatorId"] for own in node["metrics"] if own["name"] == "number of output rows"}
+    return counters
+
+
+def largest_broadcast(events: Sequence[dict[str, Any]]) -> int:
+    """The most rows that one join in an event log had broadcast."""
+    counters = row_counters(events, "BroadcastExchange")
     updates = [update for event in events for update in event.get("accumUpdates", [])]
     return max((n_rows for counter, n_rows in updates if counter in counters), default=0)
 
 
+def most_groups_in_a_task(events: Sequence[dict[str, Any]]) -> int:
+    """The most groups that one task in an event log held in the hash table of an aggregation."""
+    counters = row_counters(events, "HashAggregate")
+    updates = [own for event in events if "Task Metrics" in event for own in event["Task Info"]["Accumulables"]]
+    return max((int(own["Update"]) for own in updates if own["ID"] in counters), default=0)
+
+
 @contextmanager
 def shuffle_reads(spark: SparkSession, folder: Path, measure: str) -> Iterator[dict[int, list[int]]]:
     """Once the block has ended: for every stage in its event log, what each task read from shuffles."""
