@@ -7,7 +7,7 @@ from gridlens.functions.battery import CHARGE_KW, DISCHARGE_KW, transfer_hours
 from gridlens.functions.numbers import positive
 from gridlens.operators.cleaning import keep_first
 from gridlens.operators.ledger import build_ledger, check_events, closing_charge, counted_events, event_order
-from gridlens.runtime import output_folder
+from gridlens.runtime import output_folder, spread_by_size
 from gridlens.sources.catalog import load
 from gridlens.sources.table import store
 
@@ -70,7 +70,7 @@ def battery_event_validation(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     events, vehicles = events_and_vehicles(spark, data_dir)
-    passed = check_events(events.distinct(), vehicles).where("reason IS NULL")
+    passed = check_events(spread_by_size(events, "event_id").distinct(), vehicles).where("reason IS NULL")
     store(passed.select(*events.columns), f"{folder}/accepted_events")
     return quarantine_events(events, vehicles, folder).select("event_id", "vehicle_id", "reason", "n_copies")
 
