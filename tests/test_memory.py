@@ -39,6 +39,7 @@ def test_the_live_ledger_copies_only_the_busy_vehicles_of_the_register(spark, fl
         "fleet_reserve_hourly",
         "battery_event_validation",
         "battery_daily_balance",
+        "battery_ledger",
     ],
 )
 def test_repeats_are_found_without_one_task_grouping_a_whole_file(spark, fleet_dir, tmp_path, limit_tasks, name):
