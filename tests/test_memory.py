@@ -40,9 +40,13 @@ def test_the_live_ledger_copies_only_the_busy_vehicles_of_the_register(spark, fl
         "battery_event_validation",
         "battery_daily_balance",
         "battery_ledger",
+        "battery_sessions",
     ],
 )
-def test_repeats_are_found_without_one_task_grouping_a_whole_file(spark, fleet_dir, tmp_path, limit_tasks, name):
+def test_no_task_groups_a_whole_file_to_find_repeats(spark, fleet_dir, tmp_path, limit_tasks, request, name):
+    if name == "battery_sessions":
+        # There are nearly as many sessions as events, and so small a shuffle of them would be merged into one task.
+        request.getfixturevalue("small_pieces")
     limit_tasks(256)
     with logged_events(spark, tmp_path) as events:
         assert assert_matches_sql(JOBS[name](spark, fleet_dir), sql_definitions()[name], fleet_dir)
