@@ -44,6 +44,7 @@ def test_the_live_ledger_copies_only_the_busy_vehicles_of_the_register(spark, fl
         "battery_time_to_full",
         "fleet_energy_cost",
         "fleet_energy_hourly",
+        "fleet_imbalance",
     ],
 )
 def test_no_task_groups_a_whole_file_to_find_repeats(spark, fleet_dir, tmp_path, limit_tasks, request, name):
