@@ -4,6 +4,8 @@ MLlib's booster can neither wait out a rise in that error nor go on from a model
 fitted one by one here. A stage grows just the trees that the patience calls for whatever their errors turn
 out to be, and commits them with the residuals that they leave, measuring the errors while it writes these.
 No tree is grown in vain or twice, and a lost executor or a stopped run costs no more than the current stage.
+
+Each of those fits bins all rows anew. A large table is therefore binned once, and its stages pass on shards.
 """
 
 import re
@@ -17,8 +19,10 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.models.boosting import BINS, BoostSettings, Problem, in_fixed_order, steady_root
-from gridlens.models.penalised import TreeEnsemble
+from gridlens.models.binned import binned_once, is_worth_sharding, plain_grower
+from gridlens.models.penalised import TreeEnsemble, as_model, grown_together
+from gridlens.models.problem import BINS, BoostSettings, Problem, in_fixed_order, steady_root
+from gridlens.models.trees import Coding
 from gridlens.runtime import scratch_path
 from gridlens.sources.table import Table
 
@@ -70,7 +74,7 @@ class _Stages:
     """A table of the latest residuals. Each commit notes its stage's trees and errors, and their ``origin``."""
 
     def __init__(self, table: Table, examples: DataFrame, problem: Problem, settings: BoostSettings) -> None:
-        self.table, self.settings = table, settings
+        self.table, self.examples, self.problem, self.settings = table, examples, problem, settings
         checksum = F.sum(F.xxhash64(*examples.columns).cast("decimal(38)"))
         self.n_train, checksum = examples.agg(F.count_if(~F.col("_validates")), checksum).first()
         self.origin = f"{checksum} {replace(settings, n_trees=1)}"
@@ -92,6 +96,25 @@ class _Stages:
         return rounds
 
     def _grow(self, numbers: Sequence[int]) -> None:
+        """A run goes on in the layout in which it began, whatever the session's task size is now."""
+        if numbers[0] and "edges" in (notes := self.table.latest().notes):
+            self._grow_shards(numbers, Coding(np.array(notes["edges"]), 0.0, notes["grain"]), self.table.read())
+        elif not numbers[0] and is_worth_sharding(self.examples.sparkSession, self.n_train, [self.settings]):
+            self._grow_shards(numbers, *binned_once(self.examples, self.problem, [self.settings], self.n_train))
+        else:
+            self._grow_rows(numbers)
+
+    def _grow_shards(self, numbers: Sequence[int], coding: Coding, shards: DataFrame) -> None:
+        grower = plain_grower(replace(self.settings, n_trees=len(numbers)), coding, is_resumed=numbers[0] > 0)
+        with grown_together(shards, [grower]) as left:
+            model, parts = as_model(grower, self.problem).row, ("split_feature", "threshold", "leaf")
+            by_tree = {part: np.reshape(model[part], (len(numbers), -1)).tolist() for part in parts}
+            heaps = [{part: by_tree[part][tree] for part in parts} for tree in range(len(numbers))]
+            errors = {f"{side}_mse": np.square(model[f"{side}_rmse"]).tolist() for side in ("train", "validation")}
+            bins = {"edges": coding.edges.tolist(), "grain": coding.grain}
+            self.table.replace(left, origin=self.origin, heaps=heaps, **errors, **bins)
+
+    def _grow_rows(self, numbers: Sequence[int]) -> None:
         depth, seed = self.settings.max_depth, self.settings.seed
         learner = DecisionTreeRegressor(labelCol="residual", maxDepth=depth, maxBins=BINS, seed=seed)
         rows = self.table.read().select(*self.targets.columns) if numbers[0] else self.targets
