@@ -34,7 +34,7 @@ def clamped_balance(
     if order.is_cut:
         steps = order.with_carry(steps, _chunk_openings(steps, order), F.col("_carried"))
         steps = steps.withColumn("_opening", F.coalesce("_carried", "_opening")).drop("_carried")
-    in_order = spread(steps, *order.parts).sortWithinPartitions(*order.parts, *order.by)
+    in_order = spread(steps, *order.parts, finer=order.finer).sortWithinPartitions(*order.parts, *order.by)
     return in_order.mapInArrow(partial(_walk, parts=order.parts, kept=kept), schema)
 
 
@@ -45,6 +45,7 @@ def _chunk_openings(steps: DataFrame, order: SeriesOrder) -> DataFrame:
         order.parts,
         partial(_reduce_chunk, by=order.by),
         "_shift double, _low double, _high double, _opening double",
+        order.finer,
     )
     return map_groups(maps, order.keys, _open_chunks, f"{CHUNK} int, _carried double")
 

@@ -2,9 +2,19 @@
 
 import pytest
 
+from gridlens import runtime
+from gridlens.operators import joins
 from gridlens.plans.definitions import sql_definitions
 from gridlens.plans.registry import JOBS
-from tests.support import assert_matches_sql, at, largest_broadcast, logged_events, most_groups_in_a_task, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    largest_broadcast,
+    logged_events,
+    most_groups_in_a_task,
+    shuffle_reads,
+    write_tables,
+)
 
 VEHICLES = 500
 ROWS = 12_000
@@ -56,3 +66,29 @@ def test_no_task_groups_a_whole_file_to_find_repeats(spark, fleet_dir, tmp_path,
     with logged_events(spark, tmp_path) as events:
         assert assert_matches_sql(JOBS[name](spark, fleet_dir), sql_definitions()[name], fleet_dir)
     assert 0 < most_groups_in_a_task(events) < 0.3 * ROWS
+
+
+@pytest.fixture
+def outgrown_session(spark, limit_tasks, monkeypatch):
+    """Far too few shuffle partitions for the events, and a register that is too large to broadcast."""
+    partitions = runtime.shuffle_partitions(spark)
+    limit_tasks(256)
+    monkeypatch.setattr(runtime, "GROUPING_FACTOR", 2)
+    monkeypatch.setattr(joins, "_BROADCAST_TASKS", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+@pytest.mark.usefixtures("outgrown_session")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fleet_reserve_hourly",
+    ],
+)
+def test_the_rows_and_not_the_session_decide_how_many_tasks_sort(spark, fleet_dir, tmp_path, name):
+    with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
+        assert assert_matches_sql(JOBS[name](spark, fleet_dir), sql_definitions()[name], fleet_dir)
+    large = {stage: rows for stage, rows in stages.items() if sum(rows) >= 0.3 * ROWS}
+    assert large and {stage: rows for stage, rows in large.items() if max(rows) >= 0.2 * ROWS} == {}
