@@ -16,7 +16,7 @@ from gridlens.operators.ledger import (
     post_events,
 )
 from gridlens.plans.fleet.batteries import events_and_vehicles
-from gridlens.runtime import materialize, output_folder
+from gridlens.runtime import fineness, materialize, output_folder, spread, spread_by_size
 from gridlens.sources.table import Table
 from gridlens.streaming.replay import arrival_cuts
 
@@ -45,12 +45,20 @@ class BalanceStore:
         fresh = events.where(F.col("ts").isNotNull() & is_due)
         if self.journal.latest():
             self._finish_run(rated)
-            fresh = materialize(fresh.join(self.journal.read(), "event_id", "left_anti"))
+            fresh = materialize(self._unknown(fresh))
             if fresh.isEmpty() and self._rerated(rated).isEmpty():
                 return
-        self.journal.append(fresh.withColumn("event_date", utc_date("ts")))
+        # A task sorts all its rows by day before it writes them.
+        self.journal.append(spread_by_size(fresh, "event_id").withColumn("event_date", utc_date("ts")))
         self._finish_run(rated)
 
+    def _unknown(self, events: DataFrame) -> DataFrame:
+        """The events that the journal lacks. Its ids compress so well that Spark might otherwise broadcast them."""
+        known = self.journal.read().select("event_id")
+        finer = max(fineness(events), fineness(known))
+        events, known = (spread(side, "event_id", finer=finer) for side in (events, known))
+        return events.join(known.hint("merge"), "event_id", "left_anti")
+
     def _finish_run(self, rated: DataFrame) -> None:
         version = self.journal.latest().version
         if version in self.balances:
