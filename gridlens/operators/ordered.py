@@ -125,11 +125,14 @@ class SeriesOrder:
             df, latest = self.with_carry(df, closings, opening.alias("_opening")), F.coalesce(latest, "_opening")
         return df.withColumn(column, latest).drop(CHUNK, "_opening")
 
-    def with_run_number(self, df: DataFrame, compared: Sequence[str], continues: Column, name: str) -> DataFrame:
+    def with_run_number(
+        self, df: DataFrame, compared: Sequence[str], continues: Column, name: str, keep_parts: bool = False
+    ) -> DataFrame:
         """Number each series' runs of neighbouring rows from 1.
 
         A row stays in the run where ``continues`` is true. That condition sees the ``compared``
         columns of the row, and those of the row before it as ``previous_<column>``.
+        With ``keep_parts`` the result has the :attr:`parts`, by which it can be grouped without a shuffle.
         """
         opens = F.when(continues, 0).otherwise(1)
 
@@ -152,8 +155,11 @@ class SeriesOrder:
             edges = beside_previous(chunks, Window.partitionBy(*self.keys).orderBy(CHUNK), prefix="_last_")
             carried = F.sum(F.col("_runs") + opens - 1).over(self.earlier_chunks) + opens - 1
             rows, runs_before = self.with_carry(df, edges, carried.alias("_before")), F.coalesce("_before", F.lit(0))
+        elif self.finer > 1:
+            rows = self._by_chunk(df)
         number = F.sum(opens).over(self._so_far) + runs_before
-        return beside_previous(rows, self.window).select(*df.columns, number.alias(name))
+        kept = [*df.columns, CHUNK] if keep_parts and self.is_cut else df.columns
+        return beside_previous(rows, self.window).select(*kept, number.alias(name))
 
     def _margin(self, df: DataFrame, n_rows: int, direction: Callable[[str], Column]) -> DataFrame:
         """For each chunk, the first rows that are met on leaving it in a direction."""

@@ -7,7 +7,7 @@ from gridlens.functions.battery import CHARGE_KW, DISCHARGE_KW, transfer_hours
 from gridlens.functions.numbers import positive
 from gridlens.operators.cleaning import keep_first
 from gridlens.operators.ledger import build_ledger, check_events, closing_charge, counted_events, event_order
-from gridlens.runtime import output_folder, spread_by_size
+from gridlens.runtime import output_folder, spread, spread_by_size
 from gridlens.sources.catalog import load
 from gridlens.sources.table import store
 
@@ -40,10 +40,10 @@ def battery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     active = events.where((F.col("power_kw") != 0) & (F.col("duration_h") > 0))
     directed = counted_events(active, vehicles).withColumn("charges", F.col("power_kw") > 0)
     continues = F.col("charges") == F.col("previous_charges")
-    sessions = (
-        event_order(active)
-        .with_run_number(directed, ["charges"], continues, "session_no")
-        .groupBy("vehicle_id", "session_no", "charges", "capacity_kwh", "efficiency")
+    order, session = event_order(active), ["session_no", "charges", "capacity_kwh", "efficiency"]
+    pieces = (
+        order.with_run_number(directed, ["charges"], continues, "session_no", keep_parts=True)
+        .groupBy(*order.parts, *session)
         .agg(
             F.min("ts").alias("start_ts"),
             F.count("*").alias("n_events"),
@@ -51,6 +51,10 @@ def battery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.abs("power_kw") * F.col("duration_h")).alias("energy_kwh"),
         )
     )
+    # A session may span chunks. There can be as many as events, so their pieces are joined by as many tasks.
+    totals = [F.sum(name).alias(name) for name in ("n_events", "active_h", "energy_kwh")]
+    dealt = spread(pieces, "vehicle_id", "session_no", finer=order.finer) if order.is_cut else pieces
+    sessions = dealt.groupBy("vehicle_id", *session).agg(F.min("start_ts").alias("start_ts"), *totals)
     return sessions.select(
         "vehicle_id",
         "session_no",

@@ -87,6 +87,7 @@ def outgrown_session(spark, limit_tasks, monkeypatch):
         "fleet_reserve_hourly",
         "battery_daily_balance",
         "battery_ledger",
+        "battery_sessions",
     ],
 )
 def test_the_rows_and_not_the_session_decide_how_many_tasks_sort(spark, fleet_dir, tmp_path, name):
