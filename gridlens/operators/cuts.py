@@ -68,8 +68,7 @@ class Cuts:
         passed = F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= here)), F.lit(0))
         df = df.withColumn(CHUNK, F.lit(0))
         for span in reversed(_spans(self.most)):
-            pages = F.broadcast(self.pages.where(F.col("_span") == span))
-            paged = df.join(pages, same_series(self.keys) & (F.col(CHUNK) == F.col("_from")), "left")
+            paged = join_by_chunk(df, self.pages.where(F.col("_span") == span), self.keys, "_from")
             df = paged.withColumn(CHUNK, F.col(CHUNK) + span * passed).select(*df.columns)
         return df
 
@@ -86,6 +85,20 @@ def same_series(keys: Sequence[str]) -> Column:
     return F.struct(*keys) == F.col(SERIES)
 
 
+def join_by_chunk(labelled: DataFrame, facts: DataFrame, keys: Sequence[str], chunk: str) -> DataFrame:
+    """Left-join a small table whose rows name a ``SERIES`` and, in the column ``chunk``, one of its chunks.
+
+    Spark gives even a tiny broadcast table a whole memory page, up to 64 MB, unless its key fits 64 bits.
+    So the key is the chunk and a 32-bit hash of the series, and each match is then checked on the series itself.
+    """
+    own, named = F.struct(*keys), F.col(SERIES)
+    # Equal values of different types hash differently.
+    named_hash = F.hash(*[named[key].try_cast(labelled.schema[key].dataType) for key in keys])
+    # Written as an equality, the check would become part of the key.
+    matches = (F.hash(*keys) == named_hash) & (F.col(CHUNK) == F.col(chunk)) & own.between(named, named)
+    return labelled.join(F.broadcast(facts), matches, "left")
+
+
 def _spans(most: int) -> list[int]:
     return [_FAN_OUT**level for level in range(most.bit_length()) if _FAN_OUT**level <= most]
 

@@ -76,7 +76,8 @@ def join_skewed(
 def join_register(rows: DataFrame, register: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join a table with one row per key that grows with ``rows``, such as that of all vehicles.
 
-    A small job finds the busy keys in a thin sample of ``rows``. Only these are salted and copied.
+    A register with few rows is broadcast. Left to choose, Spark might sort all ``rows`` in a fixed number of tasks.
+    For a larger one, a small job finds the busy keys in a thin sample of ``rows``. Only these are salted and copied.
     A stream can't be sampled, so all its keys are. The sample also tells among how many tasks a large join is shared.
     """
     per_task = task_rows(rows.sparkSession)
@@ -85,6 +86,8 @@ def join_register(rows: DataFrame, register: DataFrame, key: str, row_id: str) -
         register = register.hint("merge")
     if rows.isStreaming:
         return join_salted(rows, register, [key], "left", salt=row_id)
+    if not is_shuffled:
+        return rows.join(F.broadcast(register), key, "left")
 
     stride, on = per_task // _SAMPLED_PER_TASK, [key]
     sample = rows.where(F.col(key).isNotNull() & one_in(stride, row_id))
@@ -94,7 +97,7 @@ def join_register(rows: DataFrame, register: DataFrame, key: str, row_id: str) -
         n_salts = F.when(F.col(key).isin(list(busy)), F.element_at(salts_of, F.col(key))).otherwise(1)
         register = register.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         rows, on = rows.withColumn("_salt", F.pmod(F.hash(row_id), n_salts)), [key, "_salt"]
-    if is_shuffled and (finer := fineness(sample, stride)) > 1:
+    if (finer := fineness(sample, stride)) > 1:
         rows, register = (spread(side, *on, finer=finer) for side in (rows, register))
         register = register.hint("merge")
     return rows.join(register, on, "left").drop("_salt")

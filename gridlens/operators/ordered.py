@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlens.operators.cuts import CHUNK, SERIES, Cuts, same_series
+from gridlens.operators.cuts import CHUNK, SERIES, Cuts, join_by_chunk
 from gridlens.runtime import spread
 
 BORROWED = "_borrowed"
@@ -78,8 +78,7 @@ class SeriesOrder:
         Rows of series that were not cut get nulls.
         """
         carry = per_chunk.select(F.struct(*self.keys).alias(SERIES), F.col(CHUNK).alias("_carry_to"), *carried)
-        matches = same_series(self.keys) & (F.col(CHUNK) == F.col("_carry_to"))
-        return self._by_chunk(self.chunked(df).join(F.broadcast(carry), matches, "left").drop(SERIES, "_carry_to"))
+        return self._by_chunk(join_by_chunk(self.chunked(df), carry, self.keys, "_carry_to").drop(SERIES, "_carry_to"))
 
     def with_margins(self, df: DataFrame, before: int, after: int = 0) -> DataFrame:
         """Label rows with their chunk, and copy so many rows before and after each chunk into it as ``BORROWED``."""

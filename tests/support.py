@@ -180,6 +180,11 @@ def most_groups_in_a_task(events: Sequence[dict[str, Any]]) -> int:
     return max((int(own["Update"]) for own in updates if own["ID"] in counters), default=0)
 
 
+def most_memory_in_a_task(events: Sequence[dict[str, Any]]) -> int:
+    """The most bytes that one task in an event log used for its sorts, aggregations and joins."""
+    return max(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)
+
+
 @contextmanager
 def shuffle_reads(spark: SparkSession, folder: Path, measure: str) -> Iterator[dict[int, list[int]]]:
     """Once the block has ended: for every stage in its event log, what each task read from shuffles."""

@@ -12,6 +12,7 @@ from tests.support import (
     largest_broadcast,
     logged_events,
     most_groups_in_a_task,
+    most_memory_in_a_task,
     shuffle_reads,
     write_tables,
 )
@@ -99,3 +100,43 @@ def test_the_rows_and_not_the_session_decide_how_many_tasks_sort(spark, fleet_di
         assert assert_matches_sql(JOBS[name](spark, fleet_dir), sql_definitions()[name], fleet_dir)
     large = {stage: rows for stage, rows in stages.items() if sum(rows) >= 0.3 * ROWS}
     assert large and {stage: rows for stage, rows in large.items() if max(rows) >= 0.2 * ROWS} == {}
+
+
+LEDGER_JOBS = [
+    "battery_ledger",
+]
+
+
+@pytest.fixture
+def bulky_register(spark, outgrown_session, monkeypatch):
+    """A register with few rows, whose files are nevertheless above Spark's threshold for a broadcast."""
+    monkeypatch.setattr(joins, "_BROADCAST_TASKS", VEHICLES)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("bulky_register")
+@pytest.mark.parametrize("name", LEDGER_JOBS)
+def test_events_are_not_sorted_in_a_few_tasks_to_meet_a_short_register(spark, fleet_dir, tmp_path, name):
+    with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
+        assert assert_matches_sql(JOBS[name](spark, fleet_dir), sql_definitions()[name], fleet_dir)
+    assert 0 < max(map(max, stages.values())) < 0.2 * ROWS
+
+
+@pytest.mark.parametrize("name", LEDGER_JOBS)
+def test_a_longer_history_of_one_vehicle_takes_no_more_memory_in_a_task(spark, tmp_path, limit_tasks, name):
+    limit_tasks(64)
+    peaks = []
+    for n_events in (500, 5000):
+        folder = tmp_path / str(n_events)
+        data_dir = write_tables(
+            folder,
+            vehicles=[(1, 1, 60.0, 400.0, 0.5, False, False, None)],
+            battery_events=[(n, 1, at(seconds=n), n % 7 - 3.0, 1.0, at()) for n in range(n_events)],
+            spot_prices=[(n, 1, at(minutes=15 * n), 10.0 * n) for n in range(4)],
+        )
+        with logged_events(spark, folder) as events:
+            assert assert_matches_sql(JOBS[name](spark, data_dir), sql_definitions()[name], data_dir)
+        peaks.append(most_memory_in_a_task(events))
+    assert 0 < peaks[1] < 1.1 * peaks[0]
