@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructType
 
 from gridlens.operators.arrow import Columns, map_groups, mark_group_starts, scalar, vector
 from gridlens.operators.cuts import CHUNK
@@ -22,20 +22,29 @@ from gridlens.runtime import spread
 
 
 def clamped_balance(
-    df: DataFrame, order: SeriesOrder, kept: Sequence[str], change: Column, ceiling: Column, opening: Column
+    df: DataFrame,
+    order: SeriesOrder,
+    kept: Sequence[str],
+    change: Column,
+    ceiling: Column,
+    opening: Column,
+    ends: str | None = None,
 ) -> DataFrame:
     """The columns ``kept``, each row's ``balance`` after its ``change``, and the part of it that was ``applied``.
 
     ``kept`` includes the order's columns, which are never null. ``ceiling`` and ``opening`` are
-    constant within a series.
+    constant within a series. ``ends`` names an added column that is true for each series' last row,
+    and otherwise only where a chunk or an Arrow batch ends.
     """
     schema = StructType([df.schema[name] for name in kept]).add("balance", DoubleType()).add("applied", DoubleType())
+    if ends:
+        schema = schema.add(ends, BooleanType())
     steps = df.select(*kept, change.alias("_shift"), ceiling.alias("_high"), opening.alias("_opening"))
     if order.is_cut:
         steps = order.with_carry(steps, _chunk_openings(steps, order), F.col("_carried"))
         steps = steps.withColumn("_opening", F.coalesce("_carried", "_opening")).drop("_carried")
     in_order = spread(steps, *order.parts, finer=order.finer).sortWithinPartitions(*order.parts, *order.by)
-    return in_order.mapInArrow(partial(_walk, parts=order.parts, kept=kept), schema)
+    return in_order.mapInArrow(partial(_walk, parts=order.parts, kept=kept, ends=ends), schema)
 
 
 def _chunk_openings(steps: DataFrame, order: SeriesOrder) -> DataFrame:
@@ -85,7 +94,9 @@ def _open_chunks(maps: pa.Table) -> Columns:
     return {CHUNK: maps[CHUNK], "_carried": np.concatenate([[opening], closings[:-1]])}
 
 
-def _walk(batches: Iterable[pa.RecordBatch], parts: Sequence[str], kept: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _walk(
+    batches: Iterable[pa.RecordBatch], parts: Sequence[str], kept: Sequence[str], ends: str | None
+) -> Iterator[pa.RecordBatch]:
     carried = 0.0
     for batch, starts in mark_group_starts(batches, parts):
         shift, ceiling, opening = _bounded_shift(batch), vector(batch, "_high"), vector(batch, "_opening").astype(float)
@@ -96,4 +107,6 @@ def _walk(batches: Iterable[pa.RecordBatch], parts: Sequence[str], kept: Sequenc
         _, balance, _ = _compose(shift, np.where(starts, first, 0), np.where(starts, first, ceiling))
         applied = balance - np.where(starts, opening, np.roll(balance, 1))
         carried = balance[-1]
-        yield batch.select(kept).append_column("balance", pa.array(balance)).append_column("applied", pa.array(applied))
+        posted = batch.select(kept).append_column("balance", pa.array(balance))
+        posted = posted.append_column("applied", pa.array(applied))
+        yield posted.append_column(ends, pa.array(np.append(starts[1:], True))) if ends else posted

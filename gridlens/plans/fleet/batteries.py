@@ -7,7 +7,7 @@ from gridlens.functions.battery import CHARGE_KW, DISCHARGE_KW, transfer_hours
 from gridlens.functions.numbers import positive
 from gridlens.operators.cleaning import keep_first
 from gridlens.operators.ledger import build_ledger, check_events, closing_charge, counted_events, event_order
-from gridlens.runtime import output_folder, spread, spread_by_size
+from gridlens.runtime import fineness, output_folder, spread, spread_by_size
 from gridlens.sources.catalog import load
 from gridlens.sources.table import store
 
@@ -20,9 +20,11 @@ def battery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_time_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's charge after all its events, and the hours left to fill or empty it at the standard rates."""
     events, vehicles = events_and_vehicles(spark, data_dir)
-    ledger = build_ledger(events, vehicles)
-    final = ledger.groupBy("vehicle_id").agg(F.max("ts").alias("last_ts"), closing_charge().alias("stored_kwh"))
-    batteries = vehicles.where(positive("capacity_kwh").isNotNull()).join(final, "vehicle_id", "left")
+    closings = build_ledger(events, vehicles, ends="may_be_last").where("may_be_last")
+    rated, finer = vehicles.where(positive("capacity_kwh").isNotNull()), fineness(vehicles)
+    closings, rated = (spread(side, "vehicle_id", finer=finer) for side in (closings, rated))
+    final = closings.groupBy("vehicle_id").agg(F.max("ts").alias("last_ts"), closing_charge().alias("stored_kwh"))
+    batteries = rated.join(final, "vehicle_id", "left")
     stored, capacity = F.col("stored_kwh"), F.col("capacity_kwh")
     return batteries.fillna({"stored_kwh": 0.0}).select(
         "vehicle_id",

@@ -104,6 +104,7 @@ def test_the_rows_and_not_the_session_decide_how_many_tasks_sort(spark, fleet_di
 
 LEDGER_JOBS = [
     "battery_ledger",
+    "battery_time_to_full",
 ]
 
 
@@ -140,3 +141,23 @@ def test_a_longer_history_of_one_vehicle_takes_no_more_memory_in_a_task(spark, t
             assert assert_matches_sql(JOBS[name](spark, data_dir), sql_definitions()[name], data_dir)
         peaks.append(most_memory_in_a_task(events))
     assert 0 < peaks[1] < 1.1 * peaks[0]
+
+
+@pytest.fixture(scope="module")
+def lone_vehicles_dir(tmp_path_factory):
+    """Every vehicle is a fleet of its own, with two events that lie hours apart."""
+    n_vehicles = ROWS // 2
+    return write_tables(
+        tmp_path_factory.mktemp("lone_vehicles"),
+        vehicles=[(n, n, 60.0, 400.0, 0.5, False, False, None) for n in range(n_vehicles)],
+        battery_events=[(n, n % n_vehicles, at(seconds=n), n % 7 - 2.0, 1.0, at()) for n in range(ROWS)],
+        spot_prices=[(n, n, at(), float(n)) for n in range(100)],
+    )
+
+
+@pytest.mark.usefixtures("outgrown_session")
+@pytest.mark.parametrize("name", ["battery_time_to_full"])
+def test_more_vehicles_and_fleets_are_summed_up_in_more_tasks(spark, lone_vehicles_dir, tmp_path, name):
+    with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
+        assert assert_matches_sql(JOBS[name](spark, lone_vehicles_dir), sql_definitions()[name], lone_vehicles_dir)
+    assert 0 < max(map(max, stages.values())) < 0.2 * ROWS
