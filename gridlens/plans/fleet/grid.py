@@ -17,8 +17,9 @@ from gridlens.operators.ledger import (
     with_quiet_ticks,
     with_vehicle,
 )
+from gridlens.operators.totals import sum_groups
 from gridlens.plans.fleet.batteries import events_and_vehicles
-from gridlens.runtime import output_folder
+from gridlens.runtime import fineness, output_folder, spread
 from gridlens.sources.catalog import AREA, load, usable_prices, usable_readings
 from gridlens.sources.table import store_all
 
@@ -59,15 +60,15 @@ def battery_event_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fleet and day, the energy that really went in and out, and its net cost at the area's spot prices."""
-    quarter_hours = (
-        build_ledger(*events_and_vehicles(spark, data_dir))
-        .where(F.col("area_id").isNotNull())
-        .groupBy("area_id", floor_time("ts", QUARTER_HOUR).alias("ts"))
-        .agg(F.count("*").alias("n_events"), F.sum("applied_kwh").alias("net_kwh"), *energy_flows())
-    )
+    events, vehicles = events_and_vehicles(spark, data_dir)
+    ledger, finer = build_ledger(events, vehicles), fineness(events)
+    timed = ledger.where(F.col("area_id").isNotNull()).withColumn("ts", floor_time("ts", QUARTER_HOUR))
+    sums = [F.count("*").alias("n_events"), F.sum("applied_kwh").alias("net_kwh"), *energy_flows()]
+    quarter_hours = sum_groups(timed, ["area_id", "ts"], sums, "event_id", finer)
     priced = quarter_hours.join(usable_prices(load(spark, data_dir, "spot_prices")), ["area_id", "ts"], "left")
     price = F.col("price_eur_mwh")
-    return priced.groupBy("area_id", utc_date("ts").alias("event_date")).agg(
+    dated = spread(priced.withColumn("event_date", utc_date("ts")), "area_id", "event_date", finer=finer)
+    return dated.groupBy("area_id", "event_date").agg(
         F.sum("charged_kwh").alias("charged_kwh"),
         F.sum("discharged_kwh").alias("discharged_kwh"),
         F.sum(F.coalesce(F.col("net_kwh") * price / 1000, F.lit(0.0))).alias("net_cost_eur"),

@@ -105,6 +105,7 @@ def test_the_rows_and_not_the_session_decide_how_many_tasks_sort(spark, fleet_di
 LEDGER_JOBS = [
     "battery_ledger",
     "battery_time_to_full",
+    "fleet_energy_cost",
 ]
 
 
@@ -156,7 +157,7 @@ def lone_vehicles_dir(tmp_path_factory):
 
 
 @pytest.mark.usefixtures("outgrown_session")
-@pytest.mark.parametrize("name", ["battery_time_to_full"])
+@pytest.mark.parametrize("name", ["battery_time_to_full", "fleet_energy_cost"])
 def test_more_vehicles_and_fleets_are_summed_up_in_more_tasks(spark, lone_vehicles_dir, tmp_path, name):
     with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
         assert assert_matches_sql(JOBS[name](spark, lone_vehicles_dir), sql_definitions()[name], lone_vehicles_dir)
