@@ -29,7 +29,9 @@ READING_TOLERANCE = timedelta(seconds=60)
 
 def fleet_energy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's stored energy at the start of every hour, silent vehicles and quiet hours included."""
-    return with_quiet_ticks(fleet_ticks(build_ledger(*events_and_vehicles(spark, data_dir)), HOUR), HOUR)
+    events, vehicles = events_and_vehicles(spark, data_dir)
+    finer = fineness(events)
+    return with_quiet_ticks(fleet_ticks(build_ledger(events, vehicles), HOUR, finer), HOUR, finer)
 
 
 def fleet_imbalance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,19 @@ import pytest
 from gridlens import runtime
 from gridlens.operators import joins
 from gridlens.plans.definitions import sql_definitions
+from gridlens.plans.fleet.batteries import events_and_vehicles, quarantine_events
 from gridlens.plans.registry import JOBS
 from tests.support import (
     assert_matches_sql,
+    assert_rows,
     at,
     largest_broadcast,
     logged_events,
     most_groups_in_a_task,
     most_memory_in_a_task,
+    rows_of,
     shuffle_reads,
+    stored,
     write_tables,
 )
 
@@ -106,6 +110,7 @@ LEDGER_JOBS = [
     "battery_ledger",
     "battery_time_to_full",
     "fleet_energy_cost",
+    "fleet_energy_hourly",
 ]
 
 
@@ -157,8 +162,20 @@ def lone_vehicles_dir(tmp_path_factory):
 
 
 @pytest.mark.usefixtures("outgrown_session")
-@pytest.mark.parametrize("name", ["battery_time_to_full", "fleet_energy_cost"])
+@pytest.mark.parametrize("name", ["battery_time_to_full", "fleet_energy_cost", "fleet_energy_hourly"])
 def test_more_vehicles_and_fleets_are_summed_up_in_more_tasks(spark, lone_vehicles_dir, tmp_path, name):
     with shuffle_reads(spark, tmp_path, "Total Records Read") as stages:
         assert assert_matches_sql(JOBS[name](spark, lone_vehicles_dir), sql_definitions()[name], lone_vehicles_dir)
     assert 0 < max(map(max, stages.values())) < 0.2 * ROWS
+
+
+@pytest.mark.usefixtures("outgrown_session")
+def test_hours_summed_in_lanes_keep_every_unusable_event_apart(spark, odd_dir, tmp_path, limit_tasks):
+    limit_tasks(32)
+    events, vehicles = events_and_vehicles(spark, odd_dir)
+    assert runtime.fineness(events) > 1
+    log = JOBS["fleet_imbalance"](spark, odd_dir, str(tmp_path))
+    assert assert_matches_sql(log, sql_definitions()["fleet_imbalance"], odd_dir)
+    expected = rows_of(quarantine_events(events, vehicles, str(tmp_path / "expected")))
+    assert expected
+    assert_rows(stored(spark, tmp_path, "quarantined_events"), expected)
