@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import jobs
+from gridlens.llm.batches import small_batches
 from gridlens.llm.corpus import load, one_row_per_id
 from gridlens.llm.decontamination import find_leaks
 from gridlens.llm.exact_dedup import exact_duplicates
@@ -21,30 +22,35 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, learnt from the table ``labels``, doesn't reject. Repeats fare alike."""
-    scored = jobs.score_toxicity(_documents(docs), load(spark, sf_dir, "labels"))
+    with small_batches(spark):
+        scored = jobs.score_toxicity(_documents(docs), load(spark, sf_dir, "labels"))
     return scored.where(F.col("score") < jobs.TOXIC_FROM).select(COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A to Z, keep that with the largest id, and each id once."""
-    return _only(docs, exact_duplicates(docs, keep="largest").where("kept"))
+    with small_batches(spark):
+        return _only(docs, exact_duplicates(docs, keep="largest").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the document with the smallest id, and that once."""
-    classes = near_duplicate_classes(docs, jobs.SIMHASH_SHINGLE_WORDS, jobs.SIMHASH_MAX_DISTANCE)
+    with small_batches(spark):
+        classes = near_duplicate_classes(docs, jobs.SIMHASH_SHINGLE_WORDS, jobs.SIMHASH_MAX_DISTANCE)
     return _only(docs, classes.where("doc_id = component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that contain no item of the table ``benchmark``. Rows that share an id fare alike."""
-    leaks = materialize(find_leaks(docs, load(spark, sf_dir, "benchmark")).select("doc_id"))
+    with small_batches(spark):
+        leaks = materialize(find_leaks(docs, load(spark, sf_dir, "benchmark")).select("doc_id"))
     return _documents(docs).join(leaks, "doc_id", "anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, repeated ones too, in a training sequence."""
-    return jobs.packing_plan(docs)
+    with small_batches(spark):
+        return jobs.packing_plan(docs)
 
 
 STAGES = [
@@ -59,8 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder, and read by the next stage."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 

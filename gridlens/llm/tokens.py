@@ -1,11 +1,11 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
@@ -16,10 +16,14 @@ from gridlens.llm.words import Words
 from gridlens.operators.arrow import Batches, Columns, map_partitions, vector
 
 ID_TYPE = np.dtype("<u4")
-# A worker forgets the words that it has tokenised when they get more than this.
-REMEMBERED_WORDS = 2**20
+# A worker forgets the words that it has tokenised when they and their ids take more than this.
+REMEMBERED_BYTES = 2**25
+# Every slice adds a chunk to the remembered words, and many small chunks are slow to search.
+MAX_CHUNKS = 256
 WORDS_PER_CALL = 512
 
+_WORD_IDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut the ids after every ``max_tokens``.
@@ -36,13 +40,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     any length are tokenised whole. A repeated row gives its pieces each time. Rows without an id are left
     out, and other columns are ignored.
     """
-    # Each worker keeps its own copy of a broadcast between tasks, and so the words that it has learnt.
+    # Each worker keeps its own copy of a broadcast between tasks, and so its tokenizer and the words it has learnt.
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), {}))
 
     def run(batches: Batches) -> Iterator[Columns]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or _Encoder(*shared.value)
+            definition, kept = shared.value
+            encoder = kept["encoder"] = kept.get("encoder") or _Encoder(definition)
             ids, bounds = encoder.by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
             totals = np.diff(bounds) + 1
             text, piece = enumerate_each(-(-totals // max_tokens))
@@ -62,12 +66,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
 class _Encoder:
     """Both methods give the ids of all texts in one array, and the bounds of each text in it."""
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = known
+        # As Python objects in a dictionary, the same words would take about four times the memory.
+        self.known = _WORD_IDS.empty_table()
 
     def whole(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.array(self._encode(text.as_py()).ids, ID_TYPE) for text in values]
@@ -75,24 +80,35 @@ class _Encoder:
 
     def by_word(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(_simplified(values))
-        vocabulary, index = words.vocabulary()
-        distinct = vocabulary.to_numpy(zero_copy_only=False)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(filterfalse(self.known.__contains__, distinct))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        data, edges = bytes_of(pa.array(list(map(self.known.get, distinct)), pa.large_binary()).take(index))
+        distinct, index = words.vocabulary()
+        data, edges = bytes_of(self._look_up(distinct).take(index))
         return data.view(ID_TYPE), edges[words.bounds] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Those not yet known are tokenised and remembered."""
+        found = self.known.filter(pc.is_in(self.known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, found["word"].combine_chunks())))
+        if len(new):
+            ids = [self._encode_words(new.slice(start, WORDS_PER_CALL)) for start in range(0, len(new), WORDS_PER_CALL)]
+            learnt = pa.table([new, pa.concat_arrays(ids)], schema=_WORD_IDS)
+            self._remember(learnt)
+            found = pa.concat_tables([found, learnt])
+        return found["ids"].combine_chunks().take(pc.index_in(distinct, found["word"].combine_chunks()))
+
+    def _remember(self, learnt: pa.Table) -> None:
+        self.known = pa.concat_tables([self.known, learnt])
+        if self.known.get_total_buffer_size() > REMEMBERED_BYTES:
+            self.known = _WORD_IDS.empty_table()
+        elif self.known["word"].num_chunks > MAX_CHUNKS:
+            self.known = self.known.combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Tokenise words as one text, which costs less than half as much as a call for each."""
-        text = b" ".join(words).decode()
+        text = b" ".join(words.to_numpy(zero_copy_only=False)).decode()
         encoding = self._encode(text)
         word_starts = bounds_of(np.fromiter(map(len, text.split(" ")), np.int64) + 1)
         bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        encoded = binary_column(np.array(encoding.ids, ID_TYPE), ID_TYPE.itemsize * bounds)
-        self.known.update(zip(words, encoded.to_numpy(zero_copy_only=False), strict=True))
+        return binary_column(np.array(encoding.ids, ID_TYPE), ID_TYPE.itemsize * bounds)
 
     def _encode(self, text: str) -> Encoding:
         return self.tokenizer.encode(text, add_special_tokens=False)

@@ -2,21 +2,24 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridlens.llm import jobs, packing
+from gridlens.llm import jobs, packing, tokens
 from gridlens.llm.best_fit import best_fit_decreasing, bins_used
 from gridlens.llm.packing import assemble_sequences, pack_pieces
 from gridlens.llm.tokens import cut_pieces
-from tests.llm.support import documents, odd_docs, table_rows, very_long
+from tests.llm.support import documents, odd_docs, prose, table_rows, very_long
 from tests.support import as_pandas, frame, rows_of, sample_dir
 
 
@@ -41,6 +44,32 @@ def count_valid_sequences(packed, capacity):
     return pieces.sequence_id.nunique()
 
 
+@pytest.fixture
+def run_task(spark, monkeypatch):
+    """Tokenises by word in this process, as one worker does task after task, so that its memory can be measured."""
+    monkeypatch.setattr(tokens, "map_partitions", lambda df, function, returns: function)
+    task = cut_pieces(documents(spark, []), tokenizer_file(jobs.TOKENIZER_FILE), 256, 1, by_word=True)
+
+    def run(docs):
+        batch = pa.record_batch(list(map(list, zip(*docs, strict=True))), names=["doc_id", "text"])
+        return [tuple(row.values()) for columns in task([batch]) for row in pa.table(columns).to_pylist()]
+
+    run([(0, "first")])
+    return run
+
+
+def bytes_kept(run_task, texts):
+    """How much more memory the worker holds after a task for each text."""
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for text in texts:
+            run_task([(1, text)])
+        return tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 60), max_size=200))
 def test_the_tree_chooses_as_a_scan_of_all_bins_does(sizes):
@@ -97,6 +126,31 @@ def test_a_very_long_text_is_cut_and_packed_whole(spark):
     assert rows_of(jobs.packing_plan(documents(spark, docs)).drop("sequence_id", "offset")) == expected
 
 
+def test_a_remembered_word_takes_little_more_than_its_letters_and_ids(run_task):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 5000)) for start in range(0, 30_000, 5000)]
+    assert bytes_kept(run_task, texts) < 64 * 30_000
+
+
+def test_remembered_words_are_bounded_in_bytes_however_long_they_are(run_task, monkeypatch):
+    monkeypatch.setitem(vars(tokens), "REMEMBERED_BYTES", 200_000)
+    chance = random.Random(5)
+    assert bytes_kept(run_task, [chance.randbytes(2500).hex() for _ in range(60)]) < 2 * 200_000
+
+
+def test_a_worker_builds_its_tokenizer_once(run_task):
+    with mock.patch.object(tokens, "Tokenizer", wraps=Tokenizer) as built:
+        run_task([(1, "second")])
+    assert not built.from_str.called
+
+
+@pytest.mark.parametrize("limit", [0, 8000, 2**25])
+def test_ids_do_not_depend_on_what_a_worker_remembers(run_task, monkeypatch, limit):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", limit)
+    monkeypatch.setattr(tokens, "MAX_CHUNKS", 3)
+    docs = list(enumerate([*[prose(40, seed, vocabulary=600) for seed in range(30)], "", " ", "漢字 🙂 \x00"] * 2))
+    assert [piece for doc in docs for piece in run_task([doc])] == list(direct_pieces(docs, jobs.TOKENIZER_FILE, 256))
+
+
 def test_no_documents(spark):
     assert rows_of(jobs.packing_plan(documents(spark, []))) == []
 
