Hand the state of vehicle_silence_stream fewer columns

Symptom: vehicle_silence_stream spent 172 of its 182 CPU seconds in Python, on 1.0 million snapshots of 50,000 vehicles.
Evidence: nearly all of it is in the stateful stages, where PySpark converts seven columns to pandas anew for every vehicle and batch; the timestamp is the dearest of them.
Fix: the state function gets three columns: the vehicle, the clock as microseconds with its watermark, and the spell as one struct. The stored state and the alerts are unchanged.
Effect: at 1 GB of input CPU 3166 -> 1961 s, shuffle 0.27 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 12596 -> 6183 s, shuffle 1.60 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 2971 -> 1752 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -58,7 +58,11 @@ class SilenceAlerts(StatefulJob):
         signs = snapshots.where(~is_late())
         spells = map_partitions(signs, partial(_spells, limit=self.limit), f"vehicle_id long, clock long, {_SPELL}")
         timed = spells.withColumn("clock", F.timestamp_millis("clock"))
-        by_vehicle = timed.withWatermark("clock", f"{_TRAIL_MS} milliseconds").groupBy("vehicle_id")
+        marked = timed.withWatermark("clock", f"{_TRAIL_MS} milliseconds")
+        # PySpark converts each column to pandas anew for every vehicle, and a timestamp at four times the cost
+        # of a number. So the spell travels as one column, and the clock as microseconds with its watermark.
+        clock = F.unix_micros("clock").alias("clock", metadata=marked.schema["clock"].metadata)
+        by_vehicle = marked.select("vehicle_id", clock, F.struct(*Spell._fields).alias("spell")).groupBy("vehicle_id")
         return by_vehicle.applyInPandasWithState(
             partial(_watch, limit=self.limit),
             outputStructType=f"vehicle_id long, {_SPELL}",
@@ -88,7 +92,8 @@ def _spells(batches: Batches, limit: int) -> Iterator[Columns]:
             "clock": _whole_ms(np.maximum.reduceat(vector(signs, "received_at"), first)),
             "first_seen": seen[first],
             "last_seen": seen[last],
-            **{name: signs[name].take(last) for name in ("vehicle_id", "snapshot_id", "area_id", "gauge_kwh")},
+            "gauge_kwh": vector(signs, "gauge_kwh")[last],
+            **{name: signs[name].take(last) for name in ("vehicle_id", "snapshot_id", "area_id")},
         }
 
 
@@ -101,7 +106,7 @@ def _watch(key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState, l
     watermark = state.getCurrentWatermarkMs()
     spells = [Spell(*spell) for spell in state.get[0]] if state.exists else []
     for rows in frames:
-        arrived = map(Spell, *[rows[name].tolist() for name in Spell._fields])
+        arrived = [Spell(**spell) for spell in rows["spell"].tolist()]
         # Only a feed that breaks the order of receipt can bring a spell whose alert was due already.
         spells = _merged([*spells, *[spell for spell in arrived if timer(spell) >= watermark]], limit)
 

@@ -56,6 +56,30 @@ def test_a_silent_vehicle_raises_one_alert_without_a_row_of_its_own_and_across_r
     assert deliver(*last_words, snapshot(8, 1, at(hours=9))) == (alerts, 2)
 
 
+def test_a_vehicles_state_is_handed_few_columns_and_no_timestamp(spark, tmp_path):
+    snapshots = load_stream(spark, str(tmp_path), "battery_snapshots")
+    watching = SilenceAlerts(spark, str(tmp_path / "job")).prepare(snapshots)._jdf.queryExecution().analyzed()
+    handed = watching.child().schema().fields()
+    assert [field.dataType().typeName() for field in handed] == ["long", "long", "struct"]
+
+
+@pytest.mark.usefixtures("small_pieces")
+def test_silences_are_found_among_repeated_snapshots_and_those_that_lack_values(spark, tmp_path):
+    gauges = [None, math.nan, math.inf, 5.0]
+    snapshots = [snapshot(n, n % 4, at(hours=n // 4 * 4), gauge=gauges[n % 4]) for n in range(16)]
+    no_vehicle, no_area = snapshot(20, None, at(hours=1)), (21, 7, None, at(hours=1), 5.0, at(hours=1))
+    odd = [no_vehicle, no_area, snapshot(22, 8, None, received_at=at(days=9))]
+    data_dir = write_tables(tmp_path, battery_snapshots=[*snapshots, *odd, *snapshots])
+    alerts = vehicle_silence_stream(spark, data_dir, batches=2)
+    assert assert_matches_sql(alerts, sql_definitions()["vehicle_silence_stream"], data_dir) == 10
+
+
+def test_a_snapshot_whose_receipt_the_watermark_has_passed_is_left_out(spark, tmp_path):
+    job = SilenceAlerts(spark, str(tmp_path / "job"))
+    assert restart_with(job, tmp_path, [snapshot(1, 1, at(hours=2))]) == 1
+    assert restart_with(job, tmp_path, [snapshot(2, 2, at()), snapshot(3, 3, at(milliseconds=1))]) == 2
+
+
 def test_a_response_appears_once_its_minute_has_settled_and_then_leaves_the_state(spark, tmp_path):
     def deliver(readings, events):
         job = FleetResponse(spark, str(tmp_path / "job"), frame(spark, REGISTER, SCHEMAS["vehicles"]))
