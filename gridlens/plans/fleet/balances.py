@@ -34,14 +34,19 @@ class BalanceStore:
         self.capacities = Table(spark, f"{folder}/capacities")
         self.balances = Table(spark, f"{folder}/daily_balances", key=VEHICLE_DAY)
 
-    def load(self, events: DataFrame, vehicles: DataFrame, received_through: int) -> None:
+    def load(
+        self, events: DataFrame, vehicles: DataFrame, received_through: int, loaded_through: int | None = None
+    ) -> None:
         """Load the events that the journal lacks, of those received through an instant in microseconds since 1970.
 
         Events are told by their ids, so one that turns up after later ones were loaded still counts.
         A vehicle whose capacity is new, changed or gone has all its days restated or removed.
+        If these same ``events`` have just been loaded through an earlier instant, ``loaded_through`` skips that part.
         """
         rated = vehicles.where(positive("capacity_kwh").isNotNull()).select("vehicle_id", "area_id", "capacity_kwh")
         is_due = F.col("received_at") <= F.timestamp_micros(F.lit(received_through))
+        if loaded_through is not None:
+            is_due &= F.col("received_at") > F.timestamp_micros(F.lit(loaded_through))
         fresh = events.where(F.col("ts").isNotNull() & is_due)
         if self.journal.latest():
             self._finish_run(rated)
@@ -71,19 +76,23 @@ class BalanceStore:
 
     def _restate(self, fresh: DataFrame, rated: DataFrame, version: int) -> None:
         """Recompute each vehicle from the day of its earliest fresh event, or from the start if it was rerated."""
-        rerated = self._rerated(rated, version).withColumn("event_date", F.lit(date.min.isoformat()).cast("date"))
+        outset = F.lit(date.min.isoformat()).cast("date")
+        rerated = self._rerated(rated, version).withColumn("event_date", outset)
         starts = fresh.select(*VEHICLE_DAY).union(rerated).groupBy("vehicle_id").agg(F.min("event_date").alias("since"))
         touched = materialize(starts.join(rated, "vehicle_id", "left"))
         stored = self.balances.read().join(touched, "vehicle_id")
         settled = stored.where(F.col("event_date") < F.col("since"))
         openings = settled.groupBy("vehicle_id").agg(F.max_by("closing_kwh", "event_date").alias("opening_kwh"))
 
-        first_day = touched.agg(F.min(F.unix_date("since"))).first()[0]
+        # An unrated vehicle has stored days only if it lost its capacity in this run.
+        is_gone = F.col("capacity_kwh").isNull() & (F.col("since") <= outset)
+        first_day, n_gone = touched.agg(F.min(F.unix_date("since")), F.count_if(is_gone)).first()
         events = self.journal.read().where(F.unix_date("event_date") >= F.lit(first_day))
         counted = counted_events(events, materialize(touched.join(openings, "vehicle_id", "left")))
-        restated = daily_balances(post_events(counted.where(utc_date("ts") >= F.col("since")), event_order(events)))
-        struck_off = stored.where("capacity_kwh IS NULL").select(*VEHICLE_DAY)
-        changes = restated.unionByName(struck_off, allowMissingColumns=True)
+        changes = daily_balances(post_events(counted.where(utc_date("ts") >= F.col("since")), event_order(events)))
+        if n_gone:
+            struck_off = stored.where("capacity_kwh IS NULL").select(*VEHICLE_DAY)
+            changes = changes.unionByName(struck_off, allowMissingColumns=True)
         self.balances.upsert(changes, version, remove=F.col("n_events").isNull())
 
     def _rerated(self, rated: DataFrame, before: int | None = None) -> DataFrame:
@@ -114,6 +123,8 @@ def battery_daily_balance(
     """
     days = BalanceStore(spark, output_folder(spark, output_dir))
     events, vehicles = events_and_vehicles(spark, data_dir)
+    loaded_through = None
     for received_through in arrival_cuts(events.select(F.unix_micros("received_at")), runs):
-        days.load(events, vehicles, received_through)
+        days.load(events, vehicles, received_through, loaded_through)
+        loaded_through = received_through
     return days.balances.read()

@@ -4,6 +4,7 @@ import pytest
 
 from gridlens.plans import fleet, prices, stations
 from gridlens.plans.definitions import sql_definitions
+from gridlens.plans.fleet.balances import BalanceStore
 from gridlens.plans.frequency.incremental import MonthStore
 from gridlens.sources.catalog import load
 from gridlens.sources.landing import landed
@@ -86,6 +87,29 @@ def test_balances_follow_the_register_as_vehicles_come_change_and_go(spark, tmp_
     assert {row.vehicle_id for row in table.read_appended([table.latest().version]).collect()} == {1, 3}
 
 
+def test_a_later_run_rereads_nothing_that_an_earlier_one_settled(spark, tmp_path, monkeypatch):
+    events = [(n, 1, at(days=n), 10.0, 1.0, at(days=n)) for n in range(5)]
+    odd = [events[2], events[4], (5, None, at(days=3), 1.0, 1.0, at(days=3)), (6, 1, None, 1.0, 1.0, at(days=3))]
+    odd += [(7, 1, at(days=1), 1.0, 1.0, None), (8, 2, at(days=4), 1.0, 1.0, at(days=4))]
+    register = [(1, 1, 60.0, 400.0, 0.5, False, False, None)]
+    data_dir = write_tables(tmp_path / "in", battery_events=events + odd, vehicles=register)
+    looked_up, rereads, unknown, upsert = [], [], BalanceStore._unknown, Table.upsert
+
+    def noting_ids(store, rows):
+        looked_up.extend(row.event_id for row in rows.collect())
+        return unknown(store, rows)
+
+    def noting_files(table, rows, *args, **options):
+        rereads.extend(name for name in rows.inputFiles() if "/daily_balances/" in name)
+        return upsert(table, rows, *args, **options)
+
+    monkeypatch.setattr(BalanceStore, "_unknown", noting_ids)
+    monkeypatch.setattr(Table, "upsert", noting_files)
+    balances = fleet.battery_daily_balance(spark, data_dir, str(tmp_path))
+    assert rows_of(balances.select("n_events", "closing_kwh")) == [(1, 10.0 * n) for n in range(1, 6)]
+    assert (sorted(looked_up), rereads) == ([3, 4, 4, 5, 8], [])
+
+
 def test_listings_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
     stations.station_upsert(spark, odd_dir, str(tmp_path))
     without_id = f"SELECT *, 'no_id' AS reason FROM ({SQL['station_dump_read']}) WHERE station_id IS NULL"
